@@ -1,0 +1,21 @@
+"""Every query that SQL can state, against that statement."""
+
+from importlib.resources import files
+
+import pytest
+
+from tallyhouse.queries.catalog import all_queries
+from tests.support import assert_matches_sql
+
+QUERIES = all_queries()
+STATED = sorted(
+    entry.name.removesuffix(".sql")
+    for entry in files("tallyhouse.queries").joinpath("sql").iterdir()
+    if entry.is_file()
+)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_data(spark, data_dir, name):
+    snapshot = data_dir / "sf0.01"
+    assert_matches_sql(QUERIES[name](spark, str(snapshot)), name, snapshot)
