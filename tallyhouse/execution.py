@@ -2,7 +2,6 @@
 
 import contextvars
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,11 +10,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Folder, OwnFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: contextvars.ContextVar[Folder | None] = contextvars.ContextVar("scratch", default=None)
+_scope: contextvars.ContextVar[list[OwnFolder]] = contextvars.ContextVar("scratch")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a reliable checkpoint that lasts as long as a `scratch_path`."""
+    _shared_folder(rows.sparkSession)
+    saved = rows.checkpoint()
+    _free_later(OwnFolder.of_checkpoint(saved))
+    return saved
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,41 +31,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     What is written there lasts until the enclosing `scratch_scope` ends or, outside one, until
     the application does.
     """
-    scope = _scope.get()
-    if scope:
-        return scope.child(f"{label}-{uuid.uuid4().hex}")
-    return _shared_folder(spark).subfolder_until_exit("tallyhouse").child(label)
+    folder = OwnFolder.inside(Folder(spark, _shared_folder(spark)), "tallyhouse")
+    _free_later(folder)
+    return folder.child(label)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block, so that a long run does not pile them up."""
-    with _shared_folder(spark).temporary_subfolder("tallyhouse") as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
-
-    This cuts the lineage, lets each later reader prune columns, and tells the planner the size.
-    """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the block. Lost partitions are computed again."""
-    rows = rows.persist()
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch data made inside the block, so that a long run does not pile it up."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -71,11 +59,20 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
-    path = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        if spark.sparkContext.master.split("[")[0] != "local":
+def _free_later(folder: OwnFolder) -> None:
+    made = _scope.get(None)
+    if made is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Return the application's checkpoint folder, first setting it up if the session has none."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        path = spark.conf.get(_CHECKPOINT_SETTING, None)
+        if not path and context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tallyhouse-")
-        spark.sparkContext.setCheckpointDir(path)
-    return Folder(spark, path)
+        context.setCheckpointDir(path or tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import cached, materialize, run_together
+from tallyhouse.execution import materialize, run_together
 from tallyhouse.operators.components import label_components
 from tallyhouse.operators.lookup import Lookup
 
@@ -76,23 +76,21 @@ def _fit_date_factors(stores: DataFrame, day_totals: np.ndarray) -> np.ndarray:
     if not len(day_totals):
         return day_totals
     # Stores that sold on the same days act as one, and most sold on all of them.
-    with cached(stores.groupBy("days").agg(F.sum("total").alias("total"))) as patterns:
-
-        def rescale(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
-            scaled = patterns.select("*", _store_factor(_literal_array(np.exp(log_factors), "double")))
-            sums = (
-                scaled.selectExpr(
-                    "store_factor", "total * ln(store_factor) / size(days) AS fit", "days"
-                )
-                .withColumn("day", F.explode("days"))
-                .groupBy("day")
-                .sum("store_factor", "fit")
-                .collect()
-            )
-            _, store_factors, fits = np.array(sorted(sums)).T
-            return np.log(day_totals / store_factors), fits.sum() + day_totals @ log_factors
-
-        return np.exp(_accelerated_fixed_point(rescale, np.log(day_totals)))
+    patterns = materialize(stores.groupBy("days").agg(F.sum("total").alias("total")))
+
+    def rescale(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
+        sums = (
+            patterns.select("*", _store_factor(_literal_array(np.exp(log_factors), "double")))
+            .selectExpr("store_factor", "total * ln(store_factor) / size(days) AS fit", "days")
+            .withColumn("day", F.explode("days"))
+            .groupBy("day")
+            .sum("store_factor", "fit")
+            .collect()
+        )
+        _, store_factors, fits = np.array(sorted(sums)).T
+        return np.log(day_totals / store_factors), fits.sum() + day_totals @ log_factors
+
+    return np.exp(_accelerated_fixed_point(rescale, np.log(day_totals)))
 
 
 def _accelerated_fixed_point(

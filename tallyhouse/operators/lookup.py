@@ -36,6 +36,10 @@ class Lookup:
         copies = salted.select(*keys, "_salt").distinct().join(self.table, list(keys))
         return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
+    def join_unique(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows that have no hot key, and so need no salt if the table is large."""
+        return rows.join(F.broadcast(self.table) if self._is_small else self.table, list(keys), how)
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

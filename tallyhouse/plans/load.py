@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import cached, materialize, run_together, scratch_scope
+from tallyhouse.execution import materialize, run_together, scratch_scope
 from tallyhouse.feed import FIELD_COUNT
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.admission import PENDING, header_matches, screen_files
@@ -74,7 +74,8 @@ class Load:
         """Write the files' data and final statuses, and return them as an unpublished change."""
         spark = self.warehouse.spark
         change = self.warehouse.change()
-        with scratch_scope(spark), scan_files(spark, self.paths) as scanned:
+        with scratch_scope():
+            scanned = scan_files(spark, self.paths)
             statuses = materialize(_final_statuses(self.pending, scanned.headers()))
             admitted = statuses.where(F.col("status") == SUCCESS)
             names = admitted.selectExpr("file_name AS source_file")
@@ -90,12 +91,11 @@ class Load:
 
     def stage(self) -> None:
         """Only replace the staged lines of the files that would load, for `process_staged`."""
-        spark = self.warehouse.spark
-        with scratch_scope(spark), scan_files(spark, self.paths) as scanned:
+        with scratch_scope(), self.warehouse.change() as change:
+            scanned = scan_files(change.spark, self.paths)
             admitted = self.pending.join(scanned.headers(), "file_name").where(header_matches())
             names = materialize(admitted.select("file_name"))
-            with self.warehouse.change() as change:
-                _stage(change, scanned.data_lines(names), names.toDF("source_file"))
+            _stage(change, scanned.data_lines(names), names.toDF("source_file"))
 
     def outcomes(self) -> DataFrame:
         """Report `outcome`, `row_count` and `error_message` for every listed file.
@@ -123,7 +123,7 @@ def load_folder(
 
 def process_staged(warehouse: Warehouse, time_reader: TimeReader = read_time) -> DataFrame:
     """Validate, quarantine, merge and log all staged files, and return the new run-log rows."""
-    with scratch_scope(warehouse.spark), warehouse.change() as change:
+    with scratch_scope(), warehouse.change() as change:
         lines = change.read(STAGING)
         checked = check_staged(change, lines, time_reader)
         _store_checked(change, checked, lines.select("source_file").distinct())
@@ -170,11 +170,11 @@ def _stage(change: Change, lines: DataFrame, files: DataFrame) -> None:
 
 def _store_checked(change: Change, checked: DataFrame, files: DataFrame) -> None:
     """Send checked lines to the facts, the quarantine and the run log, parsing them only once."""
-    with cached(checked):
-        counts = files.join(file_counts(checked), "source_file", "left").fillna(0)
-        run_together(
-            change.spark,
-            lambda: upsert_sales(change, valid_sales(checked)),
-            lambda: quarantine_rejects(change, rejected_lines(checked)),
-            lambda: log_attempts(change, counts),
-        )
+    checked = materialize(checked)
+    counts = files.join(file_counts(checked), "source_file", "left").fillna(0)
+    run_together(
+        change.spark,
+        lambda: upsert_sales(change, valid_sales(checked)),
+        lambda: quarantine_rejects(change, rejected_lines(checked)),
+        lambda: log_attempts(change, counts),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize
 from tallyhouse.operators.ledger import apply_status_events
-from tallyhouse.operators.lookup import join_lookup
+from tallyhouse.operators.lookup import Lookup, join_lookup
 from tallyhouse.operators.merge import KEY, fact_changes
 from tallyhouse.operators.running import position, with_running
 from tallyhouse.operators.summary import STORE_DAY, apply_deltas
@@ -63,9 +63,9 @@ def replace_transactions(change: Change, table: Table, rows: DataFrame) -> None:
     Only the files that lose a row are rewritten, wherever in time that row lay. So a load of new
     sales just appends, and a sale that moves to another date leaves nothing under its old one.
     """
-    replaced = rows.where("stored IS NOT NULL").select(KEY, f"stored.{DATA_FILE}")
-    files = data_files(replaced) if change.files_of(table) else []
-    unchanged = change.read(table, files).join(replaced, KEY, "left_anti")
+    replaced = Lookup(rows.where("stored IS NOT NULL").select(KEY))
+    files = data_files(rows.select(f"stored.{DATA_FILE}"))
+    unchanged = replaced.join_unique(change.read(table, files), [KEY], "left_anti")
     change.replace(table, files, unchanged.unionByName(table.conform(rows)))
 
 

@@ -1,6 +1,7 @@
 """A Spark session tuned for the library's jobs. Their results do not depend on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One load generates more classes than the default cache holds, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this type has row-group statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loading ICU's case tables costs every new JVM several seconds.
@@ -28,3 +30,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Override session settings for a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

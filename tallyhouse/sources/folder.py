@@ -5,10 +5,9 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -32,7 +31,7 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
-    def create(self) -> Folder:
+    def create(self) -> Self:
         self._files.mkdirs(self._location)
         return self
 
@@ -78,20 +77,27 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self.child(name)), destination):
             raise OSError(f"could not rename {self.child(name)} to {target}")
 
-    @contextmanager
-    def temporary_subfolder(self, prefix: str) -> Iterator[Folder]:
-        """Make a subfolder under a new name, and remove it after the block."""
-        folder = self._new_subfolder(prefix)
-        try:
-            yield folder
-        finally:
-            self._files.delete(folder._location, True)
 
-    def subfolder_until_exit(self, prefix: str) -> Folder:
-        """Make a subfolder under a new name, to be removed when the application ends."""
-        folder = self._new_subfolder(prefix)
-        self._files.deleteOnExit(folder._location)
-        return folder
+class OwnFolder(Folder):
+    """A folder that this run made under a fresh name: the only kind that the library removes."""
+
+    @classmethod
+    def inside(cls, parent: Folder, prefix: str) -> OwnFolder:
+        return cls(parent.spark, parent.child(f"{prefix}-{uuid.uuid4().hex}")).create()
+
+    @classmethod
+    def of_checkpoint(cls, saved: DataFrame) -> OwnFolder:
+        """Locate the files of a DataFrame that `checkpoint` has just returned."""
+        return cls(saved.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
 
-    def _new_subfolder(self, prefix: str) -> Folder:
-        return Folder(self.spark, self.child(f"{prefix}-{uuid.uuid4().hex}")).create()
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._location)

@@ -1,17 +1,17 @@
 """The landing folder: which files are in it, and their headers and numbered data lines."""
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import cached, materialize
+from tallyhouse.execution import materialize
 from tallyhouse.functions.text import BYTE_ORDER_MARK, decoded_file_name, strip
 from tallyhouse.operators.lookup import join_lookup
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.folder import Folder, literal_path
 
 # Spark passes over names that start with "_" or ".", and Hadoop paths cannot hold a colon.
@@ -87,18 +87,26 @@ class ScannedFiles:
         )
 
 
-@contextmanager
-def scan_files(spark: SparkSession, paths: Sequence[str]) -> Iterator[ScannedFiles]:
+def scan_files(spark: SparkSession, paths: Sequence[str]) -> ScannedFiles:
     """Read UTF-8 text files with distinct names. Undecodable bytes become U+FFFD."""
-    with cached(_counted_lines(spark, paths)) as lines:
-        splits = lines.groupBy("encoded_name", "file_size", "split_start").agg(
-            F.expr("min_by(text, row_count) AS first_text"),
-            F.expr("count(filled_count) AS filled_lines"),
-            F.expr("max(filled_count) AS last_count"),
-            F.expr("sum(bytes) AS bytes"),
-        )
-        named = splits.withColumn("file_name", decoded_file_name("encoded_name"))
-        yield ScannedFiles(lines, materialize(named))
+    # Most landed files are tiny. By default each would get a task to look it up, and no task would
+    # read more than 32 of them.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with temporary_settings(spark, for_small_files):
+        lines = materialize(_counted_lines(spark, paths))
+    splits = lines.groupBy("encoded_name", "file_size", "split_start").agg(
+        F.expr("min_by(text, row_count) AS first_text"),
+        F.expr("count(filled_count) AS filled_lines"),
+        F.expr("max(filled_count) AS last_count"),
+        F.expr("sum(bytes) AS bytes"),
+    )
+    named = splits.withColumn("file_name", decoded_file_name("encoded_name"))
+    return ScannedFiles(lines, materialize(named))
 
 
 def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

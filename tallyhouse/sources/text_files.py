@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.folder import Folder, OwnFolder
 
 # Tasks carry this module's functions with them, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,7 +47,7 @@ def write_text_files(
     )
     preamble = b"" if header is None else f"{header}\n".encode()
     target = Folder(lines.sparkSession, folder)
-    with target.temporary_subfolder("_parts") as work:
+    with OwnFolder.inside(target, "_parts") as work:
         return (
             encoded.mapInArrow(partial(_write_parts, work.path), "file_name string, part string")
             .withColumn("part_no", F.spark_partition_id())

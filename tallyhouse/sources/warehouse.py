@@ -138,10 +138,10 @@ class Change(Version):
     def append(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows. Pass `clustered=True` to spare the shuffle if they are in table order."""
         rows = table.conform(rows)
-        if not clustered:
+        if table.cluster_by and not clustered:
             # Unlike a repartition, a rebalance spreads a value that is too large for one task.
-            rows = rows.hint("rebalance", *table.cluster_by[:1])
-            rows = rows.sortWithinPartitions(*table.cluster_by) if table.cluster_by else rows
+            rows = rows.hint("rebalance", table.cluster_by[0])
+            rows = rows.sortWithinPartitions(*table.cluster_by)
         path = self._warehouse.root.child(f"{table.name}/{self.number}-{uuid.uuid4().hex}")
         rows.write.parquet(path)
         self.adopt(table, path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.execution import cached, materialize, run_together
+from tallyhouse.execution import materialize, run_together
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.metrics import additive_counts
 from tallyhouse.operators.validation import check_lines, rejected_lines, valid_sales
@@ -27,12 +27,9 @@ LINE_OUTCOMES = Table(
         "line_count": "bigint",
         "first_line_no": "bigint",
     },
-    cluster_by=("source_file",),
 )
 
-FILE_COUNTS = Table(
-    "live_file_counts", {"source_file": "string", **FILE_COUNT_COLUMNS}, cluster_by=("source_file",)
-)
+FILE_COUNTS = Table("live_file_counts", {"source_file": "string", **FILE_COUNT_COLUMNS})
 
 SEEN_IDS = Table(
     "live_file_ids",
@@ -52,13 +49,13 @@ def track_file_counts(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 
 def _route_batch(change: Change, checked: DataFrame) -> None:
-    with cached(checked):
-        run_together(
-            change.spark,
-            lambda: change.append(CLEAN_LINES, valid_sales(checked), clustered=True),
-            lambda: quarantine_rejects(change, rejected_lines(checked)),
-            lambda: _add_outcomes(change, checked),
-        )
+    checked = materialize(checked)
+    run_together(
+        change.spark,
+        lambda: change.append(CLEAN_LINES, valid_sales(checked), clustered=True),
+        lambda: quarantine_rejects(change, rejected_lines(checked)),
+        lambda: _add_outcomes(change, checked),
+    )
 
 
 def _add_outcomes(change: Change, checked: DataFrame) -> None:
@@ -80,24 +77,24 @@ def _add_outcomes(change: Change, checked: DataFrame) -> None:
 
 
 def _count_batch(change: Change, checked: DataFrame) -> None:
-    with cached(checked):
-        pair = list(SEEN_IDS.columns)
-        ids = valid_sales(checked).select(*pair).distinct()
-        seen = change.read(SEEN_IDS).withColumn("is_seen", F.lit(True))
-        new_ids = materialize(ids.join(seen, pair, "left").where("is_seen IS NULL").select(*pair))
-        counts = (
-            checked.groupBy("source_file")
-            .agg(*additive_counts())
-            .join(new_ids.groupBy("source_file").count(), "source_file", "left")
-            .withColumn("duplicate_count", F.expr("valid_count - coalesce(count, 0)"))
-        )
+    checked = materialize(checked)
+    pair = list(SEEN_IDS.columns)
+    ids = valid_sales(checked).select(*pair).distinct()
+    seen = change.read(SEEN_IDS).withColumn("is_seen", F.lit(True))
+    new_ids = materialize(ids.join(seen, pair, "left").where("is_seen IS NULL").select(*pair))
+    counts = (
+        checked.groupBy("source_file")
+        .agg(*additive_counts())
+        .join(new_ids.groupBy("source_file").count(), "source_file", "left")
+        .withColumn("duplicate_count", F.expr("valid_count - coalesce(count, 0)"))
+    )
 
-        def add(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(FILE_COUNTS.conform(counts))
-            return both.groupBy("source_file").agg(*summed(*FILE_COUNT_COLUMNS))
+    def add(stored: DataFrame) -> DataFrame:
+        both = stored.unionByName(FILE_COUNTS.conform(counts))
+        return both.groupBy("source_file").agg(*summed(*FILE_COUNT_COLUMNS))
 
-        run_together(
-            change.spark,
-            lambda: change.append(SEEN_IDS, new_ids),
-            lambda: change.update(FILE_COUNTS, checked.select("source_file"), add),
-        )
+    run_together(
+        change.spark,
+        lambda: change.append(SEEN_IDS, new_ids),
+        lambda: change.update(FILE_COUNTS, checked.select("source_file"), add),
+    )

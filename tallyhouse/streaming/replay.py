@@ -29,7 +29,7 @@ def replay_rows(
 ) -> None:
     """Stream all rows of a table through `job`, dealt out over the deliveries regardless of order."""
     spark = warehouse.spark
-    with scratch_scope(spark):
+    with scratch_scope():
         outbox = Folder(spark, scratch_path(spark, "outbox"))
         inbox = Folder(spark, scratch_path(spark, "inbox")).create()
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
@@ -45,7 +45,7 @@ def replay_rows(
 def replay_landing(archive: DataFrame, warehouse: Warehouse, deliveries: int = DELIVERIES) -> None:
     """Land archived files in name order in a watched folder, and load them as they come."""
     spark = warehouse.spark
-    with scratch_scope(spark):
+    with scratch_scope():
         folder = Folder(spark, scratch_path(spark, "landing")).create().path
         names = archive.select("file_name").distinct()
         ranked = with_running(names, [], ["file_name"], rank=position())

@@ -17,7 +17,7 @@ from tallyhouse.tables import SALE_COLUMNS, Table
 LIVE_SALES = Table(
     "live_sales",
     {**SALE_COLUMNS, "source_file": "string", "line_no": "bigint", "line_count": "bigint"},
-    cluster_by=("business_date", "store_id"),
+    cluster_by=("business_date",),
 )
 
 

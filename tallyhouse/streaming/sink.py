@@ -34,7 +34,7 @@ def for_each_batch(
     """Handle micro-batches, with the checkpoint kept beside the tables that it belongs to."""
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark):
+        with scratch_scope():
             handle(batch, batch_id)
 
     checkpoint = warehouse.root.child(f"_streams/{name}")

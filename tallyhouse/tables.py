@@ -72,7 +72,6 @@ LEDGER = Table(
         "started_at": "timestamp",
         "ingested_at": "timestamp",
     },
-    cluster_by=("file_name",),
 )
 
 STAGING = Table(
@@ -84,7 +83,7 @@ STAGING = Table(
 FACTS = Table(
     "fact_sales",
     {**SALE_COLUMNS, "processed_at": "timestamp", "source_file": "string"},
-    cluster_by=("business_date", "store_id"),
+    cluster_by=("business_date",),
 )
 
 QUARANTINE = Table(

@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyhouse.operators.running import BLOCK_ROWS_SETTING
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, temporary_settings
 from tallyhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,19 +37,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in original.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture
