@@ -82,7 +82,7 @@ _SPELLING = (
     rf"\A(?:{_FIELD}[-/. ]{_FIELD}[-/. ]{_FIELD}"
     r"|(\d{8}|\d{6})|(\d{4})[-.](\d{3})|J(\d{1,7}))"
     r"(?:(?: ?T ?| )(?:(\d\d?):([0-5]?\d)(?::([0-5]?\d|60))?|(\d\d)([0-5]\d)([0-5]\d)?)"
-    r"(\.\d+)?(?: ?([AP])M)?)?"
+    r"(\.\d+)?(?: ?([AP])M\b)?)?"
     r"(?: ?([+-])(0?\d|1[0-5])(?::?([0-5]\d))?(?::([0-5]\d))?| ?([A-Z][\w/+-]*))?\z"
 )
 _GROUPS = {

@@ -32,9 +32,9 @@ LATE_ROWS = (50, 100)
 _DONOR_ODDS = 16
 
 
-def planned_fault() -> Column:
+def planned_fault(true_id: str = KEY) -> Column:
     """Name the kind of fault that a fact is to get, or `none`."""
-    slot = draw("fault", KEY, 0, FAULT_ODDS - 1).cast("int")
+    slot = draw("fault", true_id, 0, FAULT_ODDS - 1).cast("int")
     return F.coalesce(F.get(F.lit(list(FAULT_KINDS)), slot), F.lit("none"))
 
 
@@ -43,7 +43,9 @@ def corrupt_fields(facts: DataFrame) -> DataFrame:
 
     The true id is kept as `source_id`, and the price comes back as `price_text`.
     """
-    planned = facts.select("*", planned_fault().alias("fault"), F.col(KEY).alias("source_id"))
+    if "source_id" not in facts.columns:
+        facts = facts.withColumn("source_id", F.col(KEY))
+    planned = facts.withColumn("fault", planned_fault("source_id"))
     fault = F.col("fault")
     emptied = fault == "null_required_field"
     id_emptied = draw("emptied field", "source_id", 0, 1) == 0

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.execution import scratch_path
 from tallyhouse.operators import faults
-from tallyhouse.sources.snapshot import read_table
+from tallyhouse.plans.drill import run_drill
+from tallyhouse.sources.snapshot import read_table, trial_warehouse
 from tallyhouse.tables import FACTS
 
 
@@ -34,3 +36,9 @@ def inject_late_rows(spark: SparkSession, snapshot: str) -> DataFrame:
     return faults.backdate_rows(read_table(spark, snapshot, FACTS)).select(
         "transaction_id", "file_day", "sold_at", "is_late"
     )
+
+
+def fault_drill(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Export the sales with all kinds of faults, load them, and compare found with planted."""
+    facts = read_table(spark, snapshot, FACTS)
+    return run_drill(facts, scratch_path(spark, "feed"), trial_warehouse(spark, snapshot))
