@@ -4,20 +4,27 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING
-from tallyhouse.operators.running import BLOCK_ROWS_SETTING
 from tallyhouse.session import build_session, temporary_settings
+from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.tables import FACTS
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that every test shows that the session's zone is not used.
+    # The tests' jobs are too short to repay the JVM's optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, so that every test shows that the session's is not used.
         "spark.sql.session.timeZone": "America/New_York",
+        # The suite runs thousands of jobs in the default heap.
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "20",
+        "spark.ui.retainedStages": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +36,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_facts(spark, data_dir):
+    return read_table(spark, str(data_dir / "sf0.01"), FACTS)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -39,15 +51,3 @@ def configure(spark):
     """Change session settings for one test."""
     with ExitStack() as stack:
         yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
-
-
-@pytest.fixture
-def as_if_huge(configure):
-    """Make small inputs take the paths meant for large ones: salted joins, blocks and splits."""
-    configure(
-        {
-            BROADCAST_LIMIT_SETTING: -1,
-            BLOCK_ROWS_SETTING: 4,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )

@@ -7,11 +7,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.feed import HEADER
+from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING
+from tallyhouse.operators.running import BLOCK_ROWS_SETTING
 from tallyhouse.queries.expected_sql import expected_sql
 from tallyhouse.tables import (
     CORE_TABLES,
@@ -24,6 +27,13 @@ from tallyhouse.tables import (
 
 SNAPSHOT_TABLES = (*CORE_TABLES, LANDING_ARCHIVE, STATUS_EVENTS, RULE_REQUESTS)
 
+# Settings that send small inputs down the paths meant for large ones.
+AS_IF_HUGE = {
+    BROADCAST_LIMIT_SETTING: -1,
+    BLOCK_ROWS_SETTING: 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -95,6 +105,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(table), key=lambda row: [(value is not None, value) for value in row])
 
 
+def write_snapshot(folder: Path, rows: dict[str, list[tuple]]) -> None:
+    """Write the given rows by table name. Tables that are not given are written empty."""
+    for table in SNAPSHOT_TABLES:
+        content = arrow_table(table.schema, rows.get(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
+
+
 def open_snapshot(snapshot: Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for table in SNAPSHOT_TABLES:
@@ -102,11 +119,10 @@ def open_snapshot(snapshot: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, name: str, snapshot: Path) -> None:
+def assert_matches_sql(actual: pa.Table, name: str, snapshot: Path) -> None:
     """Compare column names, column types and rows with those of a query's SQL statement."""
     with open_snapshot(snapshot) as database:
         expected = pa.table(database.sql(expected_sql(name)))
-    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     found, wanted = (Counter(map(_comparable, _tuples(table))) for table in (actual, expected))
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])

@@ -1,11 +1,15 @@
-"""Every query that SQL can state, against that statement."""
+"""Every query that SQL can state, against that statement, on three very different snapshots."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
+from tallyhouse.execution import scratch_scope
 from tallyhouse.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tallyhouse.session import temporary_settings
+from tests.awkward_snapshot import write_awkward_snapshot
+from tests.support import AS_IF_HUGE, assert_matches_sql, write_snapshot
 
 QUERIES = all_queries()
 STATED = sorted(
@@ -15,7 +19,32 @@ STATED = sorted(
 )
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def results(request, spark, data_dir, tmp_path_factory):
+    """Run the selected queries a few at a time, as each alone leaves most cores idle."""
+    snapshot = tmp_path_factory.mktemp(request.param)
+    if request.param == "sample":
+        snapshot = data_dir / "sf0.01"
+    elif request.param == "awkward":
+        write_awkward_snapshot(snapshot)
+    else:
+        write_snapshot(snapshot, {})
+
+    def run(name: str):
+        with scratch_scope():
+            return QUERIES[name](spark, str(snapshot)).toArrow()
+
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_sql.__name__
+    }
+    settings = AS_IF_HUGE if request.param == "awkward" else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return snapshot, {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_dir, name):
-    snapshot = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(snapshot)), name, snapshot)
+def test_query_matches_its_sql(results, name):
+    snapshot, outcomes = results
+    assert_matches_sql(outcomes[name].result(), name, snapshot)
