@@ -95,9 +95,12 @@ def _file_pairs(members: DataFrame, files_per_tile: int) -> DataFrame:
     form a tile of their own. So no task holds more than two bands.
     """
     banded = members.selectExpr("*", f"int(ceil(files / {files_per_tile})) AS bands").selectExpr(
-        "*", "int(pmod(xxhash64(source_file), bands)) AS band", "explode(sequence(0, bands - 1)) other"
+        "*",
+        "int(pmod(xxhash64(source_file), bands)) AS band",
+        "explode(sequence(0, bands - 1)) AS other",
     )
-    tiles = banded.groupBy(KEY, "weight", F.least("band", "other"), F.greatest("band", "other")).agg(
+    tile = [KEY, "weight", F.least("band", "other"), F.greatest("band", "other")]
+    tiles = banded.groupBy(*tile).agg(
         F.expr("collect_list(source_file) FILTER (WHERE band <= other) AS these"),
         F.expr("collect_list(source_file) FILTER (WHERE band >= other) AS those"),
         F.expr("any(band = other) AS one_band"),

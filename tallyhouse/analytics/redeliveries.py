@@ -51,7 +51,10 @@ def changed_lines(archive: DataFrame, staged: DataFrame, ledger: DataFrame) -> D
     return (
         old.unionByName(new)
         .groupBy(*text)
-        .agg(F.expr("count_if(is_staged) staged_count"), F.expr("count_if(!is_staged) landed_count"))
+        .agg(
+            F.expr("count_if(is_staged) AS staged_count"),
+            F.expr("count_if(NOT is_staged) AS landed_count"),
+        )
         .where("staged_count != landed_count")
         .selectExpr(
             "file_name AS source_file", "raw_line", "staged_count", "landed_count", "would_skip"

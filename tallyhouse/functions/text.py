@@ -1,5 +1,8 @@
 """Expressions on raw text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +24,13 @@ def first_field(line: Column | str) -> Column:
 
 def csv_value(text: Column) -> Column:
     """Quote a value for CSV only if it holds a comma, a double quote or a line break."""
-    quoted = F.format_string('"%s"', F.regexp_replace(text, '"', '""'))
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    mark = F.lit('"')
+    quoted = F.concat(mark, F.replace(text, mark, F.lit('""')), mark)
+    needs_quotes = reduce(or_, (text.contains(special) for special in ',"\r\n'))
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
-def decoded_file_name(encoded: Column | str) -> Column:
+def decoded_file_name(encoded: str) -> Column:
     """Undo the percent-encoding of `_metadata.file_name`, in which a plus is not a space."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
+    return F.expr(f"IF(contains({encoded}, '%'), {decoded}, {encoded})")

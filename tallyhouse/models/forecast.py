@@ -9,7 +9,7 @@ from tallyhouse.execution import materialize
 from tallyhouse.operators.summary import STORE_DAY, store_days
 
 # How many weeks of a store's own history the chain's weekday pattern is worth.
-_CHAIN_WEIGHT = 4
+_CHAIN_WEIGHT = 2
 
 
 def forecast_week(summary: DataFrame, first_day: date) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyhouse.operators.lookup import Lookup
 _TOLERANCE = 1e-11
 _MAX_PASSES = 2_000
 _REMEMBERED_PASSES = 64
+_LONGEST_LEAP = 5
 
 
 def estimate_missing_sales(facts: DataFrame) -> DataFrame:
@@ -30,10 +31,9 @@ def estimate_missing_sales(facts: DataFrame) -> DataFrame:
     cells = materialize(
         facts.groupBy("store_id", F.unix_date("business_date").alias("epoch_day")).count()
     )
-    day_totals = cells.groupBy("epoch_day").agg(F.sum("count").alias("total")).toPandas()
-    day_totals = day_totals.sort_values("epoch_day")
-    epoch_days = _literal_array(day_totals["epoch_day"].to_numpy(), "int")
-    # Days are numbered by their place among the selling days, and there is at most one per date.
+    # The calendar bounds these totals and the broadcast of the days, which are numbered in order.
+    totals = dict(sorted(cells.groupBy("epoch_day").sum("count").collect()))
+    epoch_days = _literal_array(np.array(list(totals)), "int")
     days = facts.sparkSession.range(1).select(F.posexplode(epoch_days).alias("day", "epoch_day"))
     stores = materialize(
         cells.join(F.broadcast(days), "epoch_day")
@@ -42,7 +42,7 @@ def estimate_missing_sales(facts: DataFrame) -> DataFrame:
     )
     factors, linked_days = run_together(
         facts.sparkSession,
-        lambda: _fit_date_factors(stores, day_totals["total"].to_numpy(dtype=float)),
+        lambda: _fit_date_factors(stores, np.array(list(totals.values()), dtype=float)),
         lambda: Lookup(label_components(days, "day", _day_links(stores))),
     )
 
@@ -107,7 +107,7 @@ def _accelerated_fixed_point(
     residuals: list[np.ndarray] = []
     for _ in range(_MAX_PASSES):
         image, likelihood = step(point)
-        if likelihood < best - 1e-12 * abs(best):
+        if not np.isfinite(image).all() or likelihood < best - 1e-12 * abs(best):
             point = images[-1] + (point - images[-1]) / 4
             continue
         if np.abs(image - point).max() < _TOLERANCE:
@@ -116,7 +116,10 @@ def _accelerated_fixed_point(
         images = [*images[-_REMEMBERED_PASSES:], image]
         residuals = [*residuals[-_REMEMBERED_PASSES:], image - point]
         weights = np.linalg.lstsq(np.diff(residuals, axis=0).T, residuals[-1], rcond=1e-10)[0]
-        point = image - np.clip(np.diff(images, axis=0).T @ weights, -5, 5)
+        leap = np.diff(images, axis=0).T @ weights
+        # Scaling all date factors alike changes nothing, so that part of a leap is only drift.
+        leap -= leap.mean()
+        point = image - leap / max(1, np.abs(leap).max() / _LONGEST_LEAP)
     raise RuntimeError(f"the date factors did not settle within {_MAX_PASSES} passes")
 
 

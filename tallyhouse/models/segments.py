@@ -40,7 +40,7 @@ def hourly_profiles(facts: DataFrame, min_sales: int) -> DataFrame:
 def segment_stores(
     facts: DataFrame, segments: int = 4, min_sales: int = 20, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Put each store in a `segment`, named by its smallest store, at some `distance` from its centre."""
+    """Give each store its `segment`, named by its smallest store, and `distance` to the centre."""
     profiles = materialize(hourly_profiles(facts, min_sales))
     centres = _starting_centres(profiles, segments, sample_size)
     if not len(centres):

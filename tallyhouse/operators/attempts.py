@@ -20,17 +20,15 @@ def last_attempts(run_log: DataFrame) -> DataFrame:
     )
 
 
-def mark_stale(quarantine: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Add `is_stale`: whether a row was quarantined before its file's last attempt."""
-    latest = attempts.select("source_file", "run_at")
-    return join_lookup(quarantine, latest, ["source_file"], "left").selectExpr(
-        *quarantine.columns, "(quarantined_at < run_at) IS TRUE AS is_stale"
-    )
+def drop_stale(quarantine: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Remove the rows that were quarantined before their file's attempt in `last_attempts`."""
+    return _mark_stale(quarantine, attempts).where("NOT is_stale").drop("is_stale")
 
 
-def recount_errors(attempts: DataFrame, marked_quarantine: DataFrame) -> DataFrame:
+def recount_errors(attempts: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Correct `last_attempts` to count only the lines that the attempt itself rejected."""
-    errors = marked_quarantine.groupBy("source_file").agg(
+    marked = _mark_stale(quarantine.select("id", "source_file", "quarantined_at"), attempts)
+    errors = marked.groupBy("source_file").agg(
         F.expr("count_if(NOT is_stale) AS error_count"),
         F.expr("count_if(is_stale) AS stale_quarantine_rows"),
     )
@@ -40,3 +38,10 @@ def recount_errors(attempts: DataFrame, marked_quarantine: DataFrame) -> DataFra
         .fillna(0, ["error_count", "stale_quarantine_rows"])
         .withColumn("valid_count", F.expr("raw_count - error_count"))
     )
+
+
+def _mark_stale(quarantine: DataFrame, attempts: DataFrame) -> DataFrame:
+    latest = attempts.select("source_file", "run_at")
+    return join_lookup(quarantine, latest, ["source_file"], "left").selectExpr(
+        *quarantine.columns, "(quarantined_at < run_at) IS TRUE AS is_stale"
+    )

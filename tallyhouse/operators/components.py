@@ -1,7 +1,7 @@
 """Connected components, for things that are linked directly or through chains of any length.
 
-This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), with each task also contracting all that its own share of the edges connects. The
+This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014), with each task also collapsing all that its own share of the edges connects. The
 number of edges never grows, and the number of passes is polylogarithmic.
 """
 
@@ -38,7 +38,7 @@ def label_components(
     nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Add `component` to distinct nodes: the smallest node that two-column `edges` lead to."""
-    stars = _contract(edges, edges_per_task).toDF(node, "component")
+    stars = _as_stars(edges, edges_per_task).toDF(node, "component")
     return nodes.join(stars, node, "left").withColumn("component", F.coalesce("component", node))
 
 
@@ -48,7 +48,7 @@ def with_component_totals(labelled: DataFrame, *aggregates) -> DataFrame:
     return join_lookup(labelled, labelled.groupBy("component").agg(*aggregates), ["component"])
 
 
-def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _as_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Rewire the edges until each leads from a node straight to the smallest of its component."""
     edges = materialize(
         edges.toDF("a", "b")
@@ -62,7 +62,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
     while True:
         tasks = edges.count() // edges_per_task + 1
         shares = edges.repartition(tasks, *placement)
-        edges = materialize(shares.mapInArrow(_contract_share, edges.schema))
+        edges = materialize(shares.mapInArrow(_stars_of_share, edges.schema))
         if tasks == 1 or _are_stars(edges):
             return edges
         edges = materialize(_skip_to_grandparents(edges))
@@ -84,7 +84,7 @@ def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars_of_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     share = list(batches)
     if not share:
         return

@@ -1,4 +1,4 @@
-"""A many-to-one join that withstands a key holding a large share of the rows."""
+"""Joins that choose their method by a measured size, and withstand hot keys."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 16
 _SALTS = 4096
+_MAX_LISTED_KEYS = 500
 
 
 class Lookup:
@@ -25,11 +26,14 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        self._is_small = _size_in_bytes(self.table) <= int(limit)
+        self._is_small = _fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
+        """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+        The salt is a hash of the whole row, so `rows` must be deterministic and should include
+        what tells its rows apart.
+        """
         if self._is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), _SALTS))
@@ -44,17 +48,39 @@ class Lookup:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `Lookup` that is needed once.
+    """Join `rows` to a `Lookup` that is needed once."""
+    return Lookup(lookup).join(rows, keys, how)
+
 
-    The salt is a hash of the whole row, so `rows` should include what tells its rows apart.
+def prune_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows without one of the keys, if those are few enough to broadcast.
+
+    Ahead of a join, this keeps a small batch from shuffling a whole stored table. `keys` is read
+    twice, so it should come from a materialized DataFrame.
     """
-    return Lookup(lookup).join(rows, keys, how)
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows
+
+
+def filter_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows without one of the values in one-column `keys`, if those are very few.
+
+    They become a literal list, which reaches the scan and skips the row groups of a table that is
+    clustered by that column.
+    """
+    values = [row[0] for row in keys.distinct().take(_MAX_LISTED_KEYS + 1)]
+    if len(values) <= _MAX_LISTED_KEYS:
+        return rows.where(F.col(keys.columns[0]).isin(values))
+    return rows
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _fits_broadcast(table: DataFrame) -> bool:
     terms = [str(_FIELD_BYTES * len(table.columns))] + [
         f"coalesce(octet_length({field.name}), 0)"
         for field in table.schema
         if isinstance(field.dataType, StringType)
     ]
-    return table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
+    size = table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return size <= int(limit)

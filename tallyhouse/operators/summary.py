@@ -21,7 +21,7 @@ def store_days(facts: DataFrame) -> DataFrame:
 
 def store_day_deltas(images: DataFrame) -> DataFrame:
     """Total what change images add to, or take from, each store-day that they really alter."""
-    signed = images.withColumn("sign", F.expr("IF(change_type = 'UPDATE_BEFORE', -1, 1)"))
+    signed = images.withColumn("sign", F.expr("IF(change_type = 'UPDATE_BEFORE', -1L, 1L)"))
     return (
         signed.selectExpr(
             *STORE_DAY,

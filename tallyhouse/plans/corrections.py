@@ -7,7 +7,7 @@ from tallyhouse.analytics.products import product_catalog
 from tallyhouse.execution import materialize, run_together
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.admission import resized_files
-from tallyhouse.operators.attempts import last_attempts, mark_stale, recount_errors
+from tallyhouse.operators.attempts import drop_stale, last_attempts, recount_errors
 from tallyhouse.operators.ledger import FAILED, SUCCESS
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.merge import KEY, all_versions, redelivery_effects, winning_versions
@@ -113,12 +113,14 @@ def release_mended(warehouse: Warehouse) -> DataFrame:
 def forget_earlier_attempts(warehouse: Warehouse) -> DataFrame:
     """Reduce run log and quarantine to each file's last attempt, and return the corrected log."""
     with warehouse.change() as change:
-        attempts = last_attempts(change.read(RUN_LOG))
-        quarantine = mark_stale(change.read(QUARANTINE), attempts)
-        corrected = materialize(recount_errors(attempts, quarantine))
+        attempts = materialize(last_attempts(change.read(RUN_LOG)))
+        corrected = materialize(recount_errors(attempts, change.read(QUARANTINE)))
+        repeated = corrected.where("stale_quarantine_rows > 0")
         run_together(
             warehouse.spark,
             lambda: change.overwrite(RUN_LOG, corrected),
-            lambda: change.overwrite(QUARANTINE, quarantine.where("NOT is_stale")),
+            lambda: change.update(
+                QUARANTINE, repeated.select("source_file"), lambda held: drop_stale(held, repeated)
+            ),
         )
     return corrected

@@ -1,4 +1,4 @@
-"""An end-to-end test of the load on real volumes: write a faulty feed, load it, count the faults."""
+"""A test of the load at real volumes: write a faulty feed, load it and count the faults."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

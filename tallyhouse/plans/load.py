@@ -78,15 +78,16 @@ class Load:
             scanned = scan_files(spark, self.paths)
             statuses = materialize(_final_statuses(self.pending, scanned.headers()))
             admitted = statuses.where(F.col("status") == SUCCESS)
-            names = admitted.selectExpr("file_name AS source_file")
-            lines = scanned.data_lines(admitted.select("file_name", "column_count"))
-            checked = check_lines(lines, F.col("column_count"), self.time_reader)
-            run_together(
-                spark,
-                lambda: _store_checked(change, checked, names),
-                lambda: _stage(change, lines, names),
-                lambda: _record_statuses(change, statuses),
-            )
+            steps = [lambda: _record_statuses(change, statuses)]
+            if not admitted.isEmpty():
+                names = admitted.selectExpr("file_name AS source_file")
+                lines = scanned.data_lines(admitted.select("file_name", "column_count"))
+                checked = check_lines(lines, F.col("column_count"), self.time_reader)
+                steps += [
+                    lambda: _store_checked(change, checked, names),
+                    lambda: _stage(change, lines, names),
+                ]
+            run_together(spark, *steps)
         return change
 
     def stage(self) -> None:

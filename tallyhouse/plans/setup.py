@@ -40,4 +40,6 @@ def full_run(warehouse: Warehouse, folder: str, time_reader: TimeReader = read_t
 def _add_rules(change: Change, requests: DataFrame) -> None:
     # Using each pattern once fails this job on one that does not compile, not every later load.
     compiles = F.expr("regexp_count(expected_cols, name_pattern) >= 0")
-    change.append(REGISTRY, new_rules(change.read(REGISTRY), requests).where(compiles))
+    stored = change.read(REGISTRY)
+    rules = stored.unionByName(new_rules(stored, requests).where(compiles))
+    change.overwrite(REGISTRY, rules)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize
 from tallyhouse.operators.ledger import apply_status_events
-from tallyhouse.operators.lookup import Lookup, join_lookup
+from tallyhouse.operators.lookup import Lookup, join_lookup, prune_if_few
 from tallyhouse.operators.merge import KEY, fact_changes
 from tallyhouse.operators.running import position, with_running
 from tallyhouse.operators.summary import STORE_DAY, apply_deltas
@@ -40,9 +40,15 @@ def log_attempts(change: Change, counts: DataFrame) -> None:
 
 
 def find_fact_changes(change: Change, sales: DataFrame, *stored_columns: str) -> DataFrame:
-    """Compute `fact_changes` once, for `apply_fact_changes`. `stored` has the named columns."""
+    """Compute the `fact_changes` of materialized sales, with the named columns in `stored`."""
     wanted = dict.fromkeys([KEY, "sold_at", DATA_FILE, *stored_columns])
-    return materialize(fact_changes(change.read_located(FACTS).select(*wanted), sales))
+    return materialize(fact_changes(rivals(change, FACTS, sales).select(*wanted), sales))
+
+
+def rivals(change: Change, table: Table, sales: DataFrame) -> DataFrame:
+    """Locate stored rows that include all those with the id of one of some materialized sales."""
+    located = change.read_located(table)
+    return prune_if_few(located, sales.select(KEY)) if change.files_of(table) else located
 
 
 def apply_fact_changes(change: Change, changes: DataFrame) -> None:
@@ -51,7 +57,7 @@ def apply_fact_changes(change: Change, changes: DataFrame) -> None:
 
 
 def upsert_sales(change: Change, sales: DataFrame) -> DataFrame:
-    """Merge sales into the stored facts and return the `fact_changes` that this made."""
+    """Merge materialized sales into the facts and return the `fact_changes` that this made."""
     changes = find_fact_changes(change, sales)
     apply_fact_changes(change, changes)
     return changes

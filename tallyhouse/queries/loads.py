@@ -1,10 +1,9 @@
 """Trial runs of the load and of the jobs that correct it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.analytics.reconciliation import rows_per_file
-from tallyhouse.execution import scratch_path
+from tallyhouse.execution import materialize, scratch_path
 from tallyhouse.operators.admission import csv_files
 from tallyhouse.operators.validation import sales_of
 from tallyhouse.plans import corrections
@@ -45,7 +44,7 @@ def ingest_rerun(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Abandon a load after it wrote its data, start again, and report the ledger with row counts."""
+    """Abandon a load after it wrote its data, start again, and count each file's stored rows."""
     warehouse = trial_warehouse(spark, snapshot, REGISTRY, LEDGER, FACTS, QUARANTINE, RUN_LOG)
     folder = trial_landing_folder(spark, snapshot)
     before = warehouse.version()
@@ -99,7 +98,7 @@ def back_out_file(
     warehouse = trial_warehouse(spark, snapshot, STAGING, FACTS)
     before = warehouse.version()
     with warehouse.change() as change:
-        upsert_sales(change, sales_of(change.read(STAGING)))
+        upsert_sales(change, materialize(sales_of(change.read(STAGING))))
     return corrections.back_out(warehouse, file_name, earlier=before).select(
         "transaction_id", "action", "sold_at", "store_id", "quantity", "price", "source_file"
     )

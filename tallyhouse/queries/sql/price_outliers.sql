@@ -6,7 +6,7 @@ WITH medians AS (
 )
 SELECT
     transaction_id, store_id, sku, price, median_price,
-    if(price > median_price, 'HIGH', 'LOW') AS direction
+    if(price > 3 * median_price, 'HIGH', 'LOW') AS direction
 FROM fact_sales
 JOIN medians USING (sku)
 WHERE price > 3 * median_price OR 3 * price < median_price

@@ -17,15 +17,15 @@ def archived_files(archive: DataFrame) -> DataFrame:
     """Describe each file: `file_size` in bytes, `header`, its `header_pos` and `data_lines`."""
     lines = archive.select(
         "file_name",
+        "line_text",
         F.expr("CASE WHEN line_text IS NOT NULL THEN line_pos END AS line_pos"),
-        F.expr("octet_length(line_text) + 1 AS bytes"),
-        strip("line_text").alias("text"),
+        (strip("line_text") != "").alias("is_filled"),
     )
     files = lines.groupBy("file_name").agg(
-        F.expr("coalesce(sum(bytes), 0) AS file_size"),
-        F.expr("coalesce(min_by(text, line_pos), '') AS header"),
+        F.expr("coalesce(sum(octet_length(line_text) + 1), 0) AS file_size"),
+        strip(F.expr("coalesce(min_by(line_text, line_pos), '')")).alias("header"),
         F.expr("min(line_pos) AS header_pos"),
-        F.expr("count_if(text != '') AS filled_lines"),
+        F.expr("count_if(is_filled) AS filled_lines"),
     )
     return files.selectExpr(
         "* EXCEPT (filled_lines)", "filled_lines - int(header != '') AS data_lines"

@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import filter_if_few
 from tallyhouse.sources.folder import Folder, literal_path
 from tallyhouse.tables import Table
 
@@ -108,8 +109,11 @@ class Version:
         files = self.files_of(table)
         if len(files) <= 1:
             return files
-        stored_keys = self.read_located(table).select(*keys.columns, DATA_FILE).distinct()
-        return data_files(stored_keys.join(keys.distinct(), keys.columns, "left_semi"))
+        located = self.read_located(table)
+        if tuple(keys.columns) == table.cluster_by[:1]:
+            located = filter_if_few(located, keys)
+        stored_keys = located.select(*keys.columns, DATA_FILE).distinct()
+        return data_files(stored_keys.join(keys.distinct(), keys.columns))
 
 
 class Change(Version):

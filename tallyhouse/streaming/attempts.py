@@ -40,13 +40,14 @@ def track_attempts(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def _pair_batch(change: Change, batch: DataFrame) -> None:
-    earlier = change.read(SEEN_EVENTS)
-    fresh = materialize(batch.join(earlier, "event_id", "left_anti").distinct())
-    files = Lookup(fresh.select("file_name").distinct())
+    batch = materialize(batch.distinct())
+    files = Lookup(batch.select("file_name").distinct())
+    earlier = files.join(change.read(SEEN_EVENTS), ["file_name"], "left_semi")
+    fresh = batch.join(earlier, "event_id", "left_anti")
 
     def pair_anew(stored: DataFrame) -> DataFrame:
-        events = files.join(earlier, ["file_name"], "left_semi").unionByName(fresh)
-        return files.join(stored, ["file_name"], "left_anti").unionByName(load_attempts(events))
+        attempts = load_attempts(earlier.unionByName(fresh))
+        return files.join(stored, ["file_name"], "left_anti").unionByName(attempts)
 
     run_together(
         change.spark,

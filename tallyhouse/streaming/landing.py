@@ -37,7 +37,7 @@ def watch_folder(
         unannounced = listing.where(is_unannounced).join(
             failed, ["file_name", "file_size"], "left_anti"
         )
-        announced = listing.where(~is_unannounced).join(batch, "file_path", "left_semi")
+        announced = listing.where(~is_unannounced).join(batch, "file_name", "left_semi")
         Load.plan(warehouse, announced.unionByName(unannounced), time_reader).run()
 
     arrivals = (
@@ -46,7 +46,9 @@ def watch_folder(
         .option("maxFilesPerTrigger", files_per_batch)
         # A file moved into the folder keeps its modification time, however old.
         .option("maxFileAge", "36500d")
+        # Otherwise a subfolder named like `day=1` would be taken for the only place to look.
+        .option("recursiveFileLookup", True)
         .load(literal_path(folder))
-        .selectExpr("path AS file_path")
+        .selectExpr("substring_index(path, '/', -1) AS file_name")
     )
     return for_each_batch(arrivals, warehouse, "landing", load_arrivals)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.execution import materialize, run_together
 from tallyhouse.functions.measures import summed
+from tallyhouse.operators.lookup import filter_if_few
 from tallyhouse.operators.metrics import additive_counts
 from tallyhouse.operators.validation import check_lines, rejected_lines, valid_sales
 from tallyhouse.plans.writes import quarantine_rejects
@@ -78,16 +79,13 @@ def _add_outcomes(change: Change, checked: DataFrame) -> None:
 
 def _count_batch(change: Change, checked: DataFrame) -> None:
     checked = materialize(checked)
-    pair = list(SEEN_IDS.columns)
-    ids = valid_sales(checked).select(*pair).distinct()
-    seen = change.read(SEEN_IDS).withColumn("is_seen", F.lit(True))
-    new_ids = materialize(ids.join(seen, pair, "left").where("is_seen IS NULL").select(*pair))
-    counts = (
-        checked.groupBy("source_file")
-        .agg(*additive_counts())
-        .join(new_ids.groupBy("source_file").count(), "source_file", "left")
-        .withColumn("duplicate_count", F.expr("valid_count - coalesce(count, 0)"))
-    )
+    batch_counts = materialize(checked.groupBy("source_file").agg(*additive_counts()))
+    files = batch_counts.select("source_file")
+    ids = SEEN_IDS.conform(valid_sales(checked)).distinct()
+    seen = filter_if_few(change.read(SEEN_IDS), files)
+    new_ids = materialize(ids.join(seen, ids.columns, "left_anti"))
+    counts = batch_counts.join(new_ids.groupBy("source_file").count(), "source_file", "left")
+    counts = counts.withColumn("duplicate_count", F.expr("valid_count - coalesce(count, 0)"))
 
     def add(stored: DataFrame) -> DataFrame:
         both = stored.unionByName(FILE_COUNTS.conform(counts))
@@ -96,5 +94,5 @@ def _count_batch(change: Change, checked: DataFrame) -> None:
     run_together(
         change.spark,
         lambda: change.append(SEEN_IDS, new_ids),
-        lambda: change.update(FILE_COUNTS, checked.select("source_file"), add),
+        lambda: change.update(FILE_COUNTS, files, add),
     )

@@ -27,7 +27,7 @@ StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 def replay_rows(
     rows: DataFrame, job: StreamingJob, warehouse: Warehouse, deliveries: int = DELIVERIES
 ) -> None:
-    """Stream all rows of a table through `job`, dealt out over the deliveries regardless of order."""
+    """Stream all rows of a table through `job`, dealt out over the deliveries by hash."""
     spark = warehouse.spark
     with scratch_scope():
         outbox = Folder(spark, scratch_path(spark, "outbox"))

@@ -8,7 +8,7 @@ from tallyhouse.execution import materialize, run_together
 from tallyhouse.operators.merge import KEY, VERSION_COLUMNS, change_images, latest_sales, precedence
 from tallyhouse.operators.summary import store_day_deltas
 from tallyhouse.operators.validation import sales_of
-from tallyhouse.plans.writes import replace_transactions, restate_summary
+from tallyhouse.plans.writes import replace_transactions, restate_summary, rivals
 from tallyhouse.sources.warehouse import Change, Warehouse
 from tallyhouse.streaming.sink import into_warehouse
 from tallyhouse.tables import SALE_COLUMNS, Table
@@ -49,7 +49,8 @@ def track_store_days(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 def _live_changes(change: Change, sales: DataFrame) -> DataFrame:
     """Return the new live row of each id in a batch, with the row it replaces as `stored`."""
-    stored = change.read_located(LIVE_SALES).selectExpr(KEY, f"struct(* EXCEPT ({KEY})) AS stored")
+    sales = materialize(sales)
+    stored = rivals(change, LIVE_SALES, sales).selectExpr(KEY, "struct(*) AS stored")
     contested = (
         latest_sales(sales, [KEY], F.count("*").alias("line_count"))
         .join(stored, KEY, "left")

@@ -58,6 +58,7 @@ REGISTRY = Table(
         "description": "string",
         "priority": "int",
     },
+    cluster_by=("priority",),
 )
 
 LEDGER = Table(

@@ -114,13 +114,13 @@ def _landed_files(chance: random.Random, staged: dict[str, list[str]]) -> dict[s
         "sales_day_3.csv": [HEADER, *staged["sales_day_3.csv"][1:], line("edited")],
         "sales_day_10.csv": [HEADER],
         "sales_day_73.csv": ["id,when", *_lines(chance, 2)],
-        "sales_day_0.csv": [None, f" {HEADER}\r", "", *_lines(chance, 25), " \x1f", HEADER],
+        "sales_day_0.csv": [None, f" {HEADER}\r", "", *_lines(chance, 25), "\u00a0\x1f", HEADER],
         "sales_day_4.csv": [HEADER, *original],
-        "sales_day_5.csv": [f"﻿{HEADER}", *_lines(chance, 2)],
+        "sales_day_5.csv": [f"\ufeff{HEADER}", *_lines(chance, 2)],
         "sales_day_6.csv": [None],
         "sales_day_7.csv": ["", HEADER, *_lines(chance, 2)],
         "sales_day_8.csv": [",".join(reversed(HEADER.split(","))), *reversed(original)],
-        "sales_till_9 [copy] 100%+é{a}*.csv": [HEADER, "", *(f"　{t}\r" for t in original)],
+        "sales_till_9 [copy] 100%+é{a}*.csv": [HEADER, "", *(f"\u3000{t}\r" for t in original)],
         "sales_till_1.csv": [HEADER, *_lines(chance, 10)],
         "sales_kiosk_1.csv": [f"{HEADER},terminal_id", *(f"{t},K1" for t in original), line("k")],
         "old_stand.csv": [HEADER],

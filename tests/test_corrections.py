@@ -45,7 +45,10 @@ def test_released_lines_move_from_the_quarantine_into_the_facts(warehouse):
         line("free", name="", price="0"),
         line("unknown", name="", sku="Z"),
     ]
-    held = [(n, "f.csv", None, t, "NULL_SKU_NAME", utc("2026-02-01")) for n, t in enumerate(nameless)]
+    held = [
+        (number, "f.csv", None, text, "NULL_SKU_NAME", utc("2026-02-01"))
+        for number, text in enumerate(nameless)
+    ]
     store(warehouse, QUARANTINE, held)
 
     assert rows_of(release_mended(warehouse), "id", "remaining_reason") == list(

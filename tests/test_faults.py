@@ -1,7 +1,7 @@
 """The planted faults. The corrupted values in these tests are made up on purpose."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -69,7 +69,8 @@ def test_duplicates_need_a_donor_and_a_second_store(spark):
     donor = fact("donor", quantity=2**31 - 1, price="99999999.99")
 
     def duplicates(*facts) -> list:
-        return rows_of(plant_duplicates(facts_frame(spark, facts)).where("is_duplicate"), "store_id")
+        planted = plant_duplicates(facts_frame(spark, facts))
+        return rows_of(planted.where("is_duplicate"), "store_id")
 
     assert duplicates(donor, fact(doomed, store="south")) == [("south",)]
     assert duplicates(donor, fact(doomed)) == []
@@ -84,8 +85,8 @@ def test_late_rows_stay_in_their_file_and_move_to_its_earlier_days(sample_facts,
         assert changed == ({"sold_at"} if row["is_late"] else set())
         if row["is_late"]:
             assert row["sold_at"].microsecond == 0
-            moves[row["file_day"], str(row["sold_at"].date())] += 1
-    assert set(moves) == {(3, "2026-01-01"), (3, "2026-01-02"), (6, "2026-01-04"), (6, "2026-01-05")}
+            moves[row["file_day"], row["sold_at"].date()] += 1
+    assert set(moves) == {(day, date(2026, 1, day - back)) for day in (3, 6) for back in (1, 2)}
     for day in (3, 6):
         assert 50 <= sum(count for (file_day, _), count in moves.items() if file_day == day) <= 100
 

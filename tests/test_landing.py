@@ -23,7 +23,7 @@ def test_line_numbers_hold_across_many_splits(spark, tmp_path, configure, genera
     )
     chance = random.Random(1)
     texts = {
-        name: [chance.choice(["", " \r", f" é{n}\r", f"{n}" * chance.randrange(9)]) for n in range(600)]
+        name: [chance.choice(["", " \r", f" é{n}\r", str(n) * (n % 9)]) for n in range(600)]
         for name in ("a.csv", "b.csv")
     }
     texts["a.csv"][100:100] = ["x" * 3000, *[""] * 2000]
@@ -51,11 +51,11 @@ def test_headers_keep_byte_order_marks_and_blank_first_lines(spark, tmp_path):
     assert rows_of(scanned.headers()) == [
         ("blank first", "", 2),
         ("latin", "h", 1),
-        ("mark", "﻿h", 1),
-        ("mark, open end", "﻿h", 1),
+        ("mark", "\ufeffh", 1),
+        ("mark, open end", "\ufeffh", 1),
         ("open end", "h", 1),
     ]
-    assert ("latin", 1, "caf�") in rows_of(lines)
+    assert ("latin", 1, "caf\ufffd") in rows_of(lines)
 
 
 def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path, configure):

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from tallyhouse import Warehouse, full_run, load_folder, serve_views, set_up
+from tallyhouse import Warehouse, full_run, load_folder, set_up
 from tallyhouse.feed import HEADER
 from tallyhouse.functions.free_form_time import read_free_form_time
 from tallyhouse.operators.registry import rule_request

@@ -163,7 +163,8 @@ def test_segments_settle_on_all_stores_from_a_small_sample(sample_facts):
 
 def test_few_distinct_profiles_each_get_a_segment(spark):
     facts = hourly_facts(spark, {"a": [1] * 20, "b": [1] * 40, "c": [2] * 20})
-    assert rows_of(segment_stores(facts)) == [("a", 20, "a", 0), ("b", 40, "a", 0), ("c", 20, "c", 0)]
+    expected = [("a", 20, "a", 0), ("b", 40, "a", 0), ("c", 20, "c", 0)]
+    assert rows_of(segment_stores(facts)) == expected
 
 
 def test_no_facts_give_no_estimates(spark):

@@ -93,7 +93,8 @@ def test_a_late_event_renumbers_and_closes_attempts(warehouse, deliver):
 def test_a_watched_folder_is_loaded_once_despite_a_crash(warehouse, tmp_path):
     set_up(warehouse)
     files = {"sales_day_1.csv": feed_text(line("a"), "TOTAL"), "sales_day_2.csv": ""}
-    folder = land(tmp_path / "in box", files)
+    folder = land(tmp_path / "in box", files | {"note at 10:30.txt": "ignored"})
+    land(tmp_path / "in box" / "day=9", {"sales_day_9.csv": feed_text(line("nested"))})
     warehouse.on_publish.add(crash)
     with pytest.raises(StreamingQueryException, match="power cut"):
         catch_up(watch_folder(warehouse, folder))
