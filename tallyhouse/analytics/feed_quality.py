@@ -9,7 +9,13 @@ from tallyhouse.functions.coercion import is_number, read_quantity, read_time
 from tallyhouse.functions.dates import file_date
 from tallyhouse.functions.measures import summed
 from tallyhouse.functions.text import first_field
-from tallyhouse.operators.validation import TEXT_FIELDS, is_late, well_formed_fields
+from tallyhouse.operators.validation import (
+    TEXT_FIELDS,
+    field_rules,
+    is_late,
+    type_fields,
+    well_formed_fields,
+)
 
 # 2^15 registers give the distinct counts a standard error of about 0.6%.
 _HLL_REGISTER_BITS = 15
@@ -57,6 +63,20 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def broken_rule_sets(lines: DataFrame) -> DataFrame:
+    """Count the well-formed lines per set of rules that they break, not just the first.
+
+    Relaxing a rule frees only the lines that break no other, which the quarantine cannot show.
+    """
+    broken = F.array(*(F.when(is_broken, name) for name, is_broken in field_rules().items()))
+    return (
+        type_fields(well_formed_fields(lines))
+        .groupBy(F.array_join(broken, "+").alias("broken_rules"))
+        .agg(F.count("*").alias("line_count"))
+        .where("broken_rules != ''")
+    )
+
+
 def store_scorecard(checked: DataFrame) -> DataFrame:
     """Score each store by its well-formed lines: rejected, late, and the most common fault."""
     by_reason = (

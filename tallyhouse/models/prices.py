@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.medians import lower_medians
+from tallyhouse.operators.merge import KEY, latest_sales
+from tallyhouse.operators.validation import type_fields, well_formed_fields
 
 
 @dataclass(frozen=True)
@@ -28,19 +30,37 @@ class PriceModel:
         return cls(products, Lookup(lower_medians(markups, "store_id", "markup", "usual_markup")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `expected_price` to the rows of known SKUs. An unknown store has no mark-up."""
-        known = self.stores.join(self.products.join(rows, ["sku"]), ["store_id"], "left")
-        return known.selectExpr(
+        """Add `expected_price`, which is null for an unknown SKU. A new store has no mark-up."""
+        factors = self.stores.join(self.products.join(rows, ["sku"], "left"), ["store_id"], "left")
+        return factors.selectExpr(
             *rows.columns, "double(usual_price) * exp(nvl(usual_markup, 0)) AS expected_price"
         )
 
 
 def priced_sales(facts: DataFrame) -> DataFrame:
     priced = facts.where("sku != '' AND price > 0")
-    return priced.select("transaction_id", "store_id", "sku", "price")
+    return priced.select(KEY, "store_id", "sku", "price")
 
 
 def held_out_prices(facts: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the sales before `cutoff`, and predict the prices of the later ones."""
+    """Learn from the sales before `cutoff`, and predict the later prices of known SKUs."""
     is_past = F.col("business_date") < cutoff
-    return PriceModel.fit(facts.where(is_past)).predict(priced_sales(facts.where(~is_past)))
+    predicted = PriceModel.fit(facts.where(is_past)).predict(priced_sales(facts.where(~is_past)))
+    return predicted.where("expected_price IS NOT NULL")
+
+
+def value_unpriced_sales(quarantine: DataFrame, facts: DataFrame) -> DataFrame:
+    """Estimate the revenue of the sales that are missing only for want of a readable price.
+
+    Each transaction counts once, by its latest rejected line, and not at all once it is loaded.
+    `estimated_revenue` is null for a SKU that has never been sold.
+    """
+    rejected = quarantine.where("error_reason = 'INVALID_PRICE'")
+    typed = type_fields(well_formed_fields(rejected, "raw_data")).where("quantity > 0")
+    # Line numbers may be missing or recur with each attempt, so the quarantine's id breaks ties.
+    lines = typed.selectExpr(
+        KEY, "sold_at", "source_file", "id AS line_no", "store_id", "sku", "quantity"
+    )
+    missing = latest_sales(lines).join(facts, KEY, "left_anti")
+    valued = PriceModel.fit(facts).predict(missing.select(KEY, "store_id", "sku", "quantity"))
+    return valued.withColumn("estimated_revenue", F.expr("expected_price * quantity"))

@@ -60,21 +60,27 @@ def type_fields(fields: DataFrame, time_reader: TimeReader = read_time) -> DataF
     )
 
 
-def apply_rules(typed: DataFrame, expected_fields: Column | int = FIELD_COUNT) -> DataFrame:
-    """Add `error_reason` to typed lines: the first rule that a line breaks, or null."""
-    expected = F.lit(expected_fields)
+def field_rules() -> dict[str, Column]:
+    """Map each reason, in order of precedence, to the condition on a typed line that gives it."""
     # The sign is judged before rounding, so 0.004 is a valid price of 0.00.
     exact_price = read_decimal(F.col("price_text"), "decimal(38,18)")
     price_is_positive = F.expr("price > 0") | (F.expr("price <=> 0") & (exact_price > 0))
-    reason = (
-        F.when(F.col("field_count") != expected, _count_mismatch(expected))
-        .when(F.expr("transaction_id = ''"), "NULL_TRANSACTION_ID")
-        .when(F.expr("sold_at IS NULL"), "INVALID_TIMESTAMP")
-        .when(F.expr(f"length(sku) > {MAX_SKU_LENGTH}"), "SKU_TOO_LONG")
-        .when(F.expr("sku_name = ''"), "NULL_SKU_NAME")
-        .when(F.expr("(quantity > 0) IS NOT TRUE"), "INVALID_QUANTITY")
-        .when(~price_is_positive.eqNullSafe(True), "INVALID_PRICE")
-    )
+    return {
+        "NULL_TRANSACTION_ID": F.expr("transaction_id = ''"),
+        "INVALID_TIMESTAMP": F.expr("sold_at IS NULL"),
+        "SKU_TOO_LONG": F.expr(f"length(sku) > {MAX_SKU_LENGTH}"),
+        "NULL_SKU_NAME": F.expr("sku_name = ''"),
+        "INVALID_QUANTITY": F.expr("(quantity > 0) IS NOT TRUE"),
+        "INVALID_PRICE": ~price_is_positive.eqNullSafe(True),
+    }
+
+
+def apply_rules(typed: DataFrame, expected_fields: Column | int = FIELD_COUNT) -> DataFrame:
+    """Add `error_reason`: a wrong field count, else the first broken field rule, else null."""
+    expected = F.lit(expected_fields)
+    reason = F.when(F.col("field_count") != expected, _count_mismatch(expected))
+    for name, is_broken in field_rules().items():
+        reason = reason.when(is_broken, name)
     return _computed_once(typed, error_reason=reason)
 
 

@@ -14,7 +14,7 @@ from tallyhouse.operators.merge import KEY, all_versions, redelivery_effects, wi
 from tallyhouse.operators.quarantine import mend_missing_names
 from tallyhouse.operators.staging import lines_with_ids
 from tallyhouse.operators.validation import clean_sales, valid_sales
-from tallyhouse.plans.load import Load, check_staged
+from tallyhouse.plans.load import check_staged, load_files
 from tallyhouse.plans.writes import upsert_sales
 from tallyhouse.sources.landing import list_files
 from tallyhouse.sources.warehouse import Version, Warehouse
@@ -30,7 +30,7 @@ def reload_resized(
     """
     before = warehouse.version()
     resized = resized_files(list_files(warehouse.spark, folder), before.read(LEDGER))
-    outcomes = Load.plan(warehouse, resized, time_reader).run()
+    outcomes = load_files(warehouse, resized, time_reader)
     attempted = outcomes.where(F.col("outcome").isin(SUCCESS, FAILED))
     reloaded = Lookup(
         attempted.where(F.col("outcome") == SUCCESS).selectExpr("file_name AS source_file")

@@ -1,11 +1,11 @@
 """The load: from landed files to staged lines, quarantine, facts, run log and ledger.
 
-All pending files go through one plan rather than one by one, and the warehouse changes twice.
+Pending files go through one plan together rather than one by one, and the warehouse changes twice.
 First the ledger shows the files as `PROCESSING`. Then their data and their final statuses are
 published together, so a load that stops at any point can simply be started again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,41 +26,18 @@ from tallyhouse.plans.writes import (
     unstage_files,
     upsert_sales,
 )
-from tallyhouse.sources.landing import UNREADABLE_NAME, list_files, scan_files
+from tallyhouse.sources.landing import FILES_PER_PAGE, UNREADABLE_NAME, list_files, scan_files
 from tallyhouse.sources.warehouse import Change, Version, Warehouse
 from tallyhouse.tables import LEDGER, REGISTRY, RUN_LOG, STAGING
 
 
 @dataclass(frozen=True)
 class Load:
-    """One pass over some landed files. `run` does it all; the steps are there for schedulers."""
+    """Pending files that are loaded together. `announce`, `write` and publishing make a load."""
 
     warehouse: Warehouse
-    screened: DataFrame
+    pending: DataFrame
     paths: Sequence[str]
-    time_reader: TimeReader = read_time
-
-    @classmethod
-    def plan(
-        cls, warehouse: Warehouse, files: DataFrame, time_reader: TimeReader = read_time
-    ) -> "Load":
-        """Decide from the stored registry and ledger which of the listed files are pending."""
-        stored = warehouse.version()
-        screened = materialize(screen_files(files, stored.read(REGISTRY), stored.read(LEDGER)))
-        # Spark's readers take paths as a list. It is no longer than the listing it came from.
-        pending = screened.where(F.col("decision") == PENDING).select("file_path").collect()
-        return cls(warehouse, screened, [row.file_path for row in pending], time_reader)
-
-    @property
-    def pending(self) -> DataFrame:
-        return self.screened.where(F.col("decision") == PENDING)
-
-    def run(self) -> DataFrame:
-        """Load the pending files and return the `outcomes`. With none, nothing is written."""
-        if self.paths:
-            self.announce()
-            self.warehouse.publish(self.write())
-        return self.outcomes()
 
     def announce(self) -> None:
         """Publish the status `PROCESSING` for the pending files."""
@@ -70,7 +47,7 @@ class Load:
         with self.warehouse.change() as change:
             _record_statuses(change, started)
 
-    def write(self) -> Change:
+    def write(self, time_reader: TimeReader = read_time) -> Change:
         """Write the files' data and final statuses, and return them as an unpublished change."""
         spark = self.warehouse.spark
         change = self.warehouse.change()
@@ -82,7 +59,7 @@ class Load:
             if not admitted.isEmpty():
                 names = admitted.selectExpr("file_name AS source_file")
                 lines = scanned.data_lines(admitted.select("file_name", "column_count"))
-                checked = check_lines(lines, F.col("column_count"), self.time_reader)
+                checked = check_lines(lines, F.col("column_count"), time_reader)
                 steps += [
                     lambda: _store_checked(change, checked, names),
                     lambda: _stage(change, lines, names),
@@ -91,35 +68,76 @@ class Load:
         return change
 
     def stage(self) -> None:
-        """Only replace the staged lines of the files that would load, for `process_staged`."""
+        """Only replace the staged lines of the files that have their rule's header."""
         with scratch_scope(), self.warehouse.change() as change:
             scanned = scan_files(change.spark, self.paths)
             admitted = self.pending.join(scanned.headers(), "file_name").where(header_matches())
             names = materialize(admitted.select("file_name"))
             _stage(change, scanned.data_lines(names), names.toDF("source_file"))
 
-    def outcomes(self) -> DataFrame:
-        """Report `outcome`, `row_count` and `error_message` for every listed file.
-
-        The outcome is `NOT_CSV`, `SKIPPED`, `UNKNOWN_TYPE`, or a pending file's ledger status.
-        """
-        ledger = self.warehouse.read(LEDGER).selectExpr(
-            "file_name", f"'{PENDING}' AS decision", "status", "row_count", "error_message"
-        )
-        return self.screened.join(ledger, ["file_name", "decision"], "left").selectExpr(
-            "file_name",
-            "file_size",
-            "coalesce(status, decision) AS outcome",
-            "coalesce(row_count, 0) AS row_count",
-            "error_message",
-        )
-
 
 def load_folder(
     warehouse: Warehouse, folder: str, time_reader: TimeReader = read_time
 ) -> DataFrame:
     """Load the pending CSV files directly in a folder, and report what became of every file."""
-    return Load.plan(warehouse, list_files(warehouse.spark, folder), time_reader).run()
+    return load_files(warehouse, list_files(warehouse.spark, folder), time_reader)
+
+
+def load_files(
+    warehouse: Warehouse,
+    files: DataFrame,
+    time_reader: TimeReader = read_time,
+    files_per_load: int = FILES_PER_PAGE,
+) -> DataFrame:
+    """Load the pending ones among some listed files. With none, nothing is written.
+
+    Every file is reported with `row_count`, `error_message` and an `outcome`: `NOT_CSV`,
+    `SKIPPED`, `UNKNOWN_TYPE`, `FAILED` or `SUCCESS`.
+    """
+    screened = screen(warehouse, files)
+    for load in plan_loads(warehouse, screened, files_per_load):
+        load.announce()
+        warehouse.publish(load.write(time_reader))
+    ledger = warehouse.read(LEDGER).selectExpr(
+        "file_name", f"'{PENDING}' AS decision", "status", "row_count", "error_message"
+    )
+    return screened.join(ledger, ["file_name", "decision"], "left").selectExpr(
+        "file_name",
+        "file_size",
+        "coalesce(status, decision) AS outcome",
+        "coalesce(row_count, 0) AS row_count",
+        "error_message",
+    )
+
+
+def stage_folder(warehouse: Warehouse, folder: str) -> None:
+    """Do the first half of a load: stage the files that would load, for `process_staged`."""
+    for load in plan_loads(warehouse, screen(warehouse, list_files(warehouse.spark, folder))):
+        load.stage()
+
+
+def screen(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Decide from the stored registry and ledger which of the listed files are pending."""
+    stored = warehouse.version()
+    return materialize(screen_files(files, stored.read(REGISTRY), stored.read(LEDGER)))
+
+
+def plan_loads(
+    warehouse: Warehouse, screened: DataFrame, files_per_load: int = FILES_PER_PAGE
+) -> Iterator[Load]:
+    """Divide the pending files into loads, as Spark's readers take their paths as a list.
+
+    One load is usually enough. Several come in name order, which gives the same result.
+    """
+    name = F.col("file_name")
+    pending = screened.where(F.col("decision") == PENDING)
+    waiting = pending
+    while page := waiting.select(name, "file_path").orderBy(name).take(files_per_load):
+        last_name = page[-1].file_name
+        yield Load(warehouse, waiting.where(name <= last_name), [row.file_path for row in page])
+        if len(page) < files_per_load:
+            return
+        waiting = pending.where(name > last_name)
 
 
 def process_staged(warehouse: Warehouse, time_reader: TimeReader = read_time) -> DataFrame:

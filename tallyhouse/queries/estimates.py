@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.forecast import held_out_week
 from tallyhouse.models.missing_sales import estimate_missing_sales
-from tallyhouse.models.prices import held_out_prices
+from tallyhouse.models.prices import held_out_prices, value_unpriced_sales
 from tallyhouse.models.segments import segment_stores
-from tallyhouse.sources.snapshot import read_table
-from tallyhouse.tables import FACTS
+from tallyhouse.sources.snapshot import read_table, read_tables
+from tallyhouse.tables import FACTS, QUARANTINE
 
 # By default the feed's first six weeks are learned from, and later days are held out.
 DEFAULT_CUTOFF = date(2026, 2, 12)
@@ -22,6 +22,11 @@ def expected_price_model(
     return held_out_prices(read_table(spark, snapshot, FACTS), cutoff)
 
 
+def unpriced_sales_value(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Estimate the revenue that the quarantine holds back because a price was unreadable."""
+    return value_unpriced_sales(*read_tables(spark, snapshot, QUARANTINE, FACTS))
+
+
 def store_revenue_forecast(
     spark: SparkSession, snapshot: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

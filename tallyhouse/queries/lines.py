@@ -102,6 +102,11 @@ def field_profile(spark: SparkSession, snapshot: str) -> DataFrame:
     return feed_quality.profile_fields(_staged(spark, snapshot))
 
 
+def rule_failure_combinations(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Count the staged lines by all the rules they break, to see what relaxing one would free."""
+    return feed_quality.broken_rule_sets(_staged(spark, snapshot))
+
+
 def store_quality_scorecard(spark: SparkSession, snapshot: str) -> DataFrame:
     """Score each store's feed by rejected and late lines, with its most common fault."""
     return feed_quality.store_scorecard(_checked(spark, snapshot))

@@ -8,7 +8,7 @@ from tallyhouse.operators.admission import csv_files
 from tallyhouse.operators.validation import sales_of
 from tallyhouse.plans import corrections
 from tallyhouse.plans.export import export_daily_files, read_exported_records
-from tallyhouse.plans.load import Load, load_folder, process_staged
+from tallyhouse.plans.load import load_folder, plan_loads, process_staged, screen, stage_folder
 from tallyhouse.plans.merging import store_summary
 from tallyhouse.plans.setup import full_run
 from tallyhouse.plans.writes import upsert_sales
@@ -49,9 +49,9 @@ def ingest_resume(spark: SparkSession, snapshot: str) -> DataFrame:
     folder = trial_landing_folder(spark, snapshot)
     before = warehouse.version()
 
-    interrupted = Load.plan(warehouse, list_files(spark, folder))
-    interrupted.announce()
-    interrupted.write()
+    for never_published in plan_loads(warehouse, screen(warehouse, list_files(spark, folder))):
+        never_published.announce()
+        never_published.write()
     load_folder(warehouse, folder)
 
     after = warehouse.version()
@@ -68,7 +68,7 @@ def ingest_resume(spark: SparkSession, snapshot: str) -> DataFrame:
 def stage_replace(spark: SparkSession, snapshot: str) -> DataFrame:
     """Stage the admitted files in place of their earlier lines, and return all of staging."""
     warehouse = trial_warehouse(spark, snapshot, REGISTRY, LEDGER, STAGING)
-    Load.plan(warehouse, list_files(spark, trial_landing_folder(spark, snapshot))).stage()
+    stage_folder(warehouse, trial_landing_folder(spark, snapshot))
     return warehouse.read(STAGING)
 
 

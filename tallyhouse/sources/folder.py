@@ -35,17 +35,17 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def file_sizes(self) -> dict[str, int]:
-        """Map the name of every file directly in this folder to its size in bytes."""
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """Stream the name and the size in bytes of every file directly in this folder."""
         if self.path.startswith("file:"):
             # A mounted folder can be listed without several JVM calls per file.
             with os.scandir(self.path.removeprefix("file:")) as entries:
-                return {entry.name: entry.stat().st_size for entry in entries if entry.is_file()}
-        return {
-            status.getPath().getName(): status.getLen()
-            for status in self._files.listStatus(self._location)
-            if status.isFile()
-        }
+                yield from ((e.name, e.stat().st_size) for e in entries if e.is_file())
+            return
+        statuses = self._files.listStatusIterator(self._location)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield status.getPath().getName(), status.getLen()
 
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob pattern, if any does."""

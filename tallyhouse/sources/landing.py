@@ -3,12 +3,13 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize
+from tallyhouse.execution import materialize, scratch_path
 from tallyhouse.functions.text import BYTE_ORDER_MARK, decoded_file_name, strip
 from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.session import temporary_settings
@@ -17,22 +18,34 @@ from tallyhouse.sources.folder import Folder, literal_path
 # Spark passes over names that start with "_" or ".", and Hadoop paths cannot hold a colon.
 UNREADABLE_NAME = r"\A[_.]|:"
 
+# The most file names that are held outside a DataFrame at a time.
+FILES_PER_PAGE = 100_000
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+_LISTING = pa.schema({"file_name": pa.string(), "file_size": pa.int64(), "file_path": pa.string()})
+
+
+def list_files(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
     """List `file_name`, `file_size` and `file_path` for the files directly in a folder.
 
     Spark's own listings leave out empty files and descend into subfolders; this one does neither.
+    A long listing goes to a scratch table page by page, so it is never held whole.
     """
     landing = Folder(spark, folder)
-    sizes = landing.file_sizes()
-    listing = pa.table(
-        {
-            "file_name": pa.array(sizes.keys(), pa.string()),
-            "file_size": pa.array(sizes.values(), pa.int64()),
-            "file_path": pa.array(map(landing.child, sizes), pa.string()),
-        }
-    )
-    return spark.createDataFrame(listing)
+    entries = landing.file_sizes()
+
+    def next_page() -> pa.Table:
+        sizes = dict(islice(entries, page_size))
+        paths = [landing.child(name) for name in sizes]
+        return pa.table([list(sizes), list(sizes.values()), paths], schema=_LISTING)
+
+    page = next_page()
+    if len(page) < page_size:
+        return spark.createDataFrame(page)
+    table = scratch_path(spark, "listing")
+    while len(page):
+        spark.createDataFrame(page).write.parquet(table, mode="append")
+        page = next_page()
+    return spark.read.parquet(literal_path(table))
 
 
 @dataclass(frozen=True)

@@ -153,6 +153,8 @@ class Change(Version):
     def replace(self, table: Table, files: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some of a table's files."""
         retired = set(files)
+        if unknown := retired.difference(self.files_of(table)):
+            raise ValueError(f"{min(unknown)} is not a file of {table.name}")
         self.files[table.name] = [path for path in self.files_of(table) if path not in retired]
         self.append(table, rows)
 

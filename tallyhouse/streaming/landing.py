@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.ledger import FAILED
-from tallyhouse.plans.load import Load
+from tallyhouse.plans.load import load_files
 from tallyhouse.sources.folder import literal_path
-from tallyhouse.sources.landing import UNREADABLE_NAME, list_files
+from tallyhouse.sources.landing import FILES_PER_PAGE, UNREADABLE_NAME, list_files
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import for_each_batch
 from tallyhouse.tables import LEDGER
@@ -20,7 +20,7 @@ def watch_folder(
     warehouse: Warehouse,
     folder: str,
     time_reader: TimeReader = read_time,
-    files_per_batch: int = 100_000,
+    files_per_batch: int = FILES_PER_PAGE,
 ) -> DataStreamWriter:
     """Run the load on each batch of files that appears, whole, in a folder.
 
@@ -38,7 +38,7 @@ def watch_folder(
             failed, ["file_name", "file_size"], "left_anti"
         )
         announced = listing.where(~is_unannounced).join(batch, "file_name", "left_semi")
-        Load.plan(warehouse, announced.unionByName(unannounced), time_reader).run()
+        load_files(warehouse, announced.unionByName(unannounced), time_reader)
 
     arrivals = (
         spark.readStream.format("binaryFile")

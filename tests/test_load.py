@@ -11,7 +11,7 @@ from tallyhouse.feed import HEADER
 from tallyhouse.functions.free_form_time import read_free_form_time
 from tallyhouse.operators.registry import rule_request
 from tallyhouse.plans.corrections import forget_earlier_attempts
-from tallyhouse.plans.load import Load, process_staged
+from tallyhouse.plans.load import load_files, plan_loads, process_staged, screen, stage_folder
 from tallyhouse.plans.setup import register_rules
 from tallyhouse.sources.landing import list_files
 from tallyhouse.tables import CORE_TABLES, FACTS, LEDGER, QUARANTINE, REGISTRY, RUN_LOG, STAGING
@@ -202,7 +202,7 @@ def test_moved_sales_leave_their_old_date_and_only_they_are_restamped(loaded, tm
 def test_a_load_that_stops_shows_nothing_and_can_be_restarted(first_load, warehouse, tmp_path):
     set_up(warehouse)
     folder = land(tmp_path / "landing", FILES)
-    stopped = Load.plan(warehouse, list_files(warehouse.spark, folder))
+    (stopped,) = plan_loads(warehouse, screen(warehouse, list_files(warehouse.spark, folder)))
     stopped.announce()
     stopped.write()
     assert rows_of(warehouse.read(LEDGER).select("status").distinct()) == [("PROCESSING",)]
@@ -215,15 +215,16 @@ def test_a_load_that_stops_shows_nothing_and_can_be_restarted(first_load, wareho
 
 def test_one_load_equals_loading_file_by_file_in_name_order(first_load, warehouse, tmp_path):
     set_up(warehouse)
-    for name in sorted(FILES):
-        load_folder(warehouse, land(tmp_path / name, {name: FILES[name]}))
+    files = list_files(warehouse.spark, land(tmp_path / "landing", FILES), page_size=3)
+    load_files(warehouse, files, files_per_load=1)
+    assert warehouse.version().number == 1 + 2 * 6
     assert contents(warehouse) == contents(first_load[0])
 
 
 def test_staged_files_are_processed_by_their_own_rule(spark, warehouse, tmp_path):
     register_rules(warehouse, rule_request(spark, "kiosk", f"{HEADER},terminal"))
     kiosk = {"kiosk.csv": f"{HEADER},terminal\n{line('k1')},7\n{line('k2')}\n"}
-    Load.plan(warehouse, list_files(spark, land(tmp_path / "in", kiosk))).stage()
+    stage_folder(warehouse, land(tmp_path / "in", kiosk))
     assert rows_of(process_staged(warehouse), "raw_count", "valid_count") == [(2, 1)]
     assert rows_of(warehouse.read(FACTS), "transaction_id") == [("k1",)]
     assert rows_of(warehouse.read(QUARANTINE), "error_reason") == [
@@ -252,3 +253,13 @@ def test_a_load_can_read_local_free_form_times(warehouse, tmp_path):
     reader = partial(read_free_form_time, zone="Europe/Berlin", date_order="DMY")
     full_run(warehouse, land(tmp_path / "in", files), reader)
     assert rows_of(warehouse.read(FACTS), "sold_at") == [(utc("2026-01-01T23:30"),)]
+
+
+def test_folders_may_lie_on_any_hadoop_file_system(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.test.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://test/data/warehouse")
+    for day in (1, 2):
+        land(tmp_path / "in", {f"sales_day_{day}.csv": feed_text(line("t", f"2026-01-0{day}"))})
+        full_run(warehouse, "viewfs://test/data/in")
+    assert rows_of(warehouse.read(FACTS), "source_file") == [("sales_day_2.csv",)]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.forecast import held_out_week
 from tallyhouse.models.missing_sales import estimate_missing_sales
-from tallyhouse.models.prices import held_out_prices
+from tallyhouse.models.prices import held_out_prices, value_unpriced_sales
 from tallyhouse.models.segments import hourly_profiles, segment_stores
 from tallyhouse.queries.estimates import DEFAULT_CUTOFF
-from tests.support import fact, facts_frame, rows_of
+from tallyhouse.tables import QUARANTINE
+from tests.support import fact, facts_frame, frame, line, rows_of, utc
 
 
 def day_text(day: int) -> str:
@@ -50,6 +51,24 @@ def test_expected_prices_learn_markups_and_ignore_slips(spark):
     assert dict(predicted) == pytest.approx({"a": 10, "dear": 12, "unseen": 10}, rel=1e-3)
 
 
+def test_unpriced_sales_are_valued_once_unless_loaded_since(spark):
+    lines = [
+        line("twice", price="tbd", quantity=9),
+        line("twice", "2026-01-02", price="tbd", quantity=3),
+        line("loaded", price=""),
+        line("unknown", sku="", price="0"),
+        "TOTAL",
+    ]
+    rejected = [(n, "f", None, t, "INVALID_PRICE", utc("2026-02-01")) for n, t in enumerate(lines)]
+    valued = value_unpriced_sales(
+        frame(spark, QUARANTINE.schema, rejected), facts_frame(spark, [fact("loaded", price="2")])
+    )
+    assert rows_of(valued, "transaction_id", "estimated_revenue") == [
+        ("twice", 6.0),
+        ("unknown", None),
+    ]
+
+
 def test_the_forecast_beats_last_week(sample_facts):
     forecast = held_out_week(sample_facts, DEFAULT_CUTOFF)
     totals = sample_facts.groupBy("store_id", "business_date").agg(F.expr("sum(price * quantity)"))
