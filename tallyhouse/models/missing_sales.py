@@ -1,26 +1,18 @@
 """How many sales a store would have reported on the days it reported none.
 
 The count of a store-day is modelled as a store factor times a date factor, fitted so that every
-store and every date keeps its total over the observed store-days (quasi-independence). Stores stay
-distributed throughout. The only parameters held between passes are the date factors, one number
-per calendar day, since the best store factors follow from them.
+store and every date keeps its total over the observed store-days (quasi-independence).
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize, run_together
+from tallyhouse.models.date_factors import fit_date_factors
 from tallyhouse.operators.components import label_components
 from tallyhouse.operators.lookup import Lookup
 
-_TOLERANCE = 1e-11
-_MAX_PASSES = 2_000
-_REMEMBERED_PASSES = 64
-_LONGEST_LEAP = 5
-
 
 def estimate_missing_sales(facts: DataFrame) -> DataFrame:
     """Estimate `expected_transactions` for the chain's selling days inside each store's gaps.
@@ -42,7 +34,7 @@ def estimate_missing_sales(facts: DataFrame) -> DataFrame:
     )
     factors, linked_days = run_together(
         facts.sparkSession,
-        lambda: _fit_date_factors(stores, np.array(list(totals.values()), dtype=float)),
+        lambda: fit_date_factors(stores, np.array(list(totals.values()), dtype=float)),
         lambda: Lookup(label_components(days, "day", _day_links(stores))),
     )
 
@@ -71,58 +63,6 @@ def _store_factor(date_factors: Column) -> Column:
     return (F.col("total") / exposure).alias("store_factor")
 
 
-def _fit_date_factors(stores: DataFrame, day_totals: np.ndarray) -> np.ndarray:
-    """Fit by iterative proportional scaling, one aggregation per pass."""
-    if not len(day_totals):
-        return day_totals
-    # Stores that sold on the same days act as one, and most sold on all of them.
-    patterns = materialize(stores.groupBy("days").agg(F.sum("total").alias("total")))
-
-    def rescale(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
-        sums = (
-            patterns.select("*", _store_factor(_literal_array(np.exp(log_factors), "double")))
-            .selectExpr("store_factor", "total * ln(store_factor) / size(days) AS fit", "days")
-            .withColumn("day", F.explode("days"))
-            .groupBy("day")
-            .sum("store_factor", "fit")
-            .collect()
-        )
-        _, store_factors, fits = np.array(sorted(sums)).T
-        return np.log(day_totals / store_factors), fits.sum() + day_totals @ log_factors
-
-    return np.exp(_accelerated_fixed_point(rescale, np.log(day_totals)))
-
-
-def _accelerated_fixed_point(
-    step: Callable[[np.ndarray], tuple[np.ndarray, float]], start: np.ndarray
-) -> np.ndarray:
-    """Find the fixed point of `step`, which also returns the likelihood of the point it was given.
-
-    Plain steps always gain likelihood, but need thousands of passes when stores overlap little in
-    time. Anderson acceleration extrapolates from the recent steps, and a guess that loses
-    likelihood is pulled back towards the plain step.
-    """
-    point, best = start, -np.inf
-    images: list[np.ndarray] = []
-    residuals: list[np.ndarray] = []
-    for _ in range(_MAX_PASSES):
-        image, likelihood = step(point)
-        if not np.isfinite(image).all() or likelihood < best - 1e-12 * abs(best):
-            point = images[-1] + (point - images[-1]) / 4
-            continue
-        if np.abs(image - point).max() < _TOLERANCE:
-            return image
-        best = likelihood
-        images = [*images[-_REMEMBERED_PASSES:], image]
-        residuals = [*residuals[-_REMEMBERED_PASSES:], image - point]
-        weights = np.linalg.lstsq(np.diff(residuals, axis=0).T, residuals[-1], rcond=1e-10)[0]
-        leap = np.diff(images, axis=0).T @ weights
-        # Scaling all date factors alike changes nothing, so that part of a leap is only drift.
-        leap -= leap.mean()
-        point = image - leap / max(1, np.abs(leap).max() / _LONGEST_LEAP)
-    raise RuntimeError(f"the date factors did not settle within {_MAX_PASSES} passes")
-
-
 def _literal_array(values: np.ndarray, element_type: str) -> Column:
     """Make a constant array in one call to the JVM, where `lit` would make one per element."""
     return F.from_json(F.lit(str(values.tolist())), f"array<{element_type}>")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models.date_factors import fit_date_factors
 from tallyhouse.models.forecast import held_out_week
 from tallyhouse.models.missing_sales import estimate_missing_sales
 from tallyhouse.models.prices import held_out_prices, value_unpriced_sales
@@ -131,6 +132,16 @@ def test_missing_sales_equal_the_exact_solution(spark, layout):
     assert estimates_for(spark, counts) == pytest.approx(expected, rel=1e-6)
 
 
+def test_date_factors_are_the_same_when_dates_must_share_periods(spark):
+    chance = np.random.default_rng(6)
+    counts = chance.integers(1, 50, (9, 14)) * (chance.random((9, 14)) < 0.8)
+    rows = [(np.flatnonzero(store).tolist(), int(store.sum())) for store in counts]
+    stores = frame(spark, "days array<int>, total bigint", rows)
+    factors = fit_date_factors(stores, counts.sum(axis=0), max_periods=4)
+    exact = newton_fit({cell: count for cell, count in np.ndenumerate(counts) if count})[0]
+    assert factors / factors[0] == pytest.approx(exact / exact[0])
+
+
 def test_missing_sales_are_unknown_without_a_link_and_absent_on_closed_days(spark):
     assert estimates_for(spark, {(0, 0): 1, (0, 3): 2, (1, 1): 4}) == {(0, 1): None}
 
