@@ -33,47 +33,44 @@ from tallyhouse.tables import LEDGER, REGISTRY, RUN_LOG, STAGING
 
 @dataclass(frozen=True)
 class Load:
-    """Pending files that are loaded together. `announce`, `write` and publishing make a load."""
+    """Pending files that are loaded together: their rows from `screen`, and their paths."""
 
-    warehouse: Warehouse
     pending: DataFrame
     paths: Sequence[str]
 
-    def announce(self) -> None:
-        """Publish the status `PROCESSING` for the pending files."""
+    def announce(self, change: Change) -> None:
+        """Give the files the status `PROCESSING`."""
         started = self.pending.selectExpr(
             "*", f"'{PROCESSING}' AS status", "0L AS row_count", "string(NULL) AS error_message"
         )
-        with self.warehouse.change() as change:
-            _record_statuses(change, started)
-
-    def write(self, time_reader: TimeReader = read_time) -> Change:
-        """Write the files' data and final statuses, and return them as an unpublished change."""
-        spark = self.warehouse.spark
-        change = self.warehouse.change()
-        with scratch_scope():
-            scanned = scan_files(spark, self.paths)
-            statuses = materialize(_final_statuses(self.pending, scanned.headers()))
-            admitted = statuses.where(F.col("status") == SUCCESS)
-            steps = [lambda: _record_statuses(change, statuses)]
-            if not admitted.isEmpty():
-                names = admitted.selectExpr("file_name AS source_file")
-                lines = scanned.data_lines(admitted.select("file_name", "column_count"))
-                checked = check_lines(lines, F.col("column_count"), time_reader)
-                steps += [
-                    lambda: _store_checked(change, checked, names),
-                    lambda: _stage(change, lines, names),
-                ]
-            run_together(spark, *steps)
-        return change
-
-    def stage(self) -> None:
+        _record_statuses(change, started)
+
+    @scratch_scope()
+    def write(self, change: Change, time_reader: TimeReader = read_time) -> None:
+        """Write the files' data and their final statuses."""
+        scanned = scan_files(change.spark, self.paths)
+        statuses = materialize(_final_statuses(self.pending, scanned.headers()))
+        admitted = statuses.where(F.col("status") == SUCCESS)
+        if admitted.isEmpty():
+            _record_statuses(change, statuses)
+            return
+        names = admitted.selectExpr("file_name AS source_file")
+        lines = scanned.data_lines(admitted.select("file_name", "column_count"))
+        checked = check_lines(lines, F.col("column_count"), time_reader)
+        run_together(
+            change.spark,
+            lambda: _store_checked(change, checked, names),
+            lambda: _stage(change, lines, names),
+            lambda: _record_statuses(change, statuses),
+        )
+
+    @scratch_scope()
+    def stage(self, change: Change) -> None:
         """Only replace the staged lines of the files that have their rule's header."""
-        with scratch_scope(), self.warehouse.change() as change:
-            scanned = scan_files(change.spark, self.paths)
-            admitted = self.pending.join(scanned.headers(), "file_name").where(header_matches())
-            names = materialize(admitted.select("file_name"))
-            _stage(change, scanned.data_lines(names), names.toDF("source_file"))
+        scanned = scan_files(change.spark, self.paths)
+        admitted = self.pending.join(scanned.headers(), "file_name").where(header_matches())
+        names = materialize(admitted.select("file_name"))
+        _stage(change, scanned.data_lines(names), names.toDF("source_file"))
 
 
 def load_folder(
@@ -94,11 +91,15 @@ def load_files(
     Every file is reported with `row_count`, `error_message` and an `outcome`: `NOT_CSV`,
     `SKIPPED`, `UNKNOWN_TYPE`, `FAILED` or `SUCCESS`.
     """
-    screened = screen(warehouse, files)
-    for load in plan_loads(warehouse, screened, files_per_load):
-        load.announce()
-        warehouse.publish(load.write(time_reader))
-    ledger = warehouse.read(LEDGER).selectExpr(
+    # Each change builds on the last, so this job fails if another one loads the files meanwhile.
+    current = warehouse.version()
+    screened = screen(current, files)
+    for load in plan_loads(screened, files_per_load):
+        with warehouse.change(after=current) as announced:
+            load.announce(announced)
+        with warehouse.change(after=announced) as current:
+            load.write(current, time_reader)
+    ledger = current.read(LEDGER).selectExpr(
         "file_name", f"'{PENDING}' AS decision", "status", "row_count", "error_message"
     )
     return screened.join(ledger, ["file_name", "decision"], "left").selectExpr(
@@ -112,19 +113,17 @@ def load_files(
 
 def stage_folder(warehouse: Warehouse, folder: str) -> None:
     """Do the first half of a load: stage the files that would load, for `process_staged`."""
-    for load in plan_loads(warehouse, screen(warehouse, list_files(warehouse.spark, folder))):
-        load.stage()
+    with warehouse.change() as change:
+        for load in plan_loads(screen(change, list_files(warehouse.spark, folder))):
+            load.stage(change)
 
 
-def screen(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def screen(stored: Version, files: DataFrame) -> DataFrame:
     """Decide from the stored registry and ledger which of the listed files are pending."""
-    stored = warehouse.version()
     return materialize(screen_files(files, stored.read(REGISTRY), stored.read(LEDGER)))
 
 
-def plan_loads(
-    warehouse: Warehouse, screened: DataFrame, files_per_load: int = FILES_PER_PAGE
-) -> Iterator[Load]:
+def plan_loads(screened: DataFrame, files_per_load: int = FILES_PER_PAGE) -> Iterator[Load]:
     """Divide the pending files into loads, as Spark's readers take their paths as a list.
 
     One load is usually enough. Several come in name order, which gives the same result.
@@ -134,7 +133,7 @@ def plan_loads(
     waiting = pending
     while page := waiting.select(name, "file_path").orderBy(name).take(files_per_load):
         last_name = page[-1].file_name
-        yield Load(warehouse, waiting.where(name <= last_name), [row.file_path for row in page])
+        yield Load(waiting.where(name <= last_name), [row.file_path for row in page])
         if len(page) < files_per_load:
             return
         waiting = pending.where(name > last_name)

@@ -49,9 +49,11 @@ def ingest_resume(spark: SparkSession, snapshot: str) -> DataFrame:
     folder = trial_landing_folder(spark, snapshot)
     before = warehouse.version()
 
-    for never_published in plan_loads(warehouse, screen(warehouse, list_files(spark, folder))):
-        never_published.announce()
-        never_published.write()
+    for load in plan_loads(screen(before, list_files(spark, folder))):
+        with warehouse.change() as announced:
+            load.announce(announced)
+        never_published = warehouse.change()
+        load.write(never_published)
     load_folder(warehouse, folder)
 
     after = warehouse.version()

@@ -47,9 +47,12 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.version().read(table)
 
-    def change(self) -> Change:
-        """Begin the next version. In a `with` block it is published unless the block raises."""
-        return Change(self, self.version())
+    def change(self, after: Version | None = None) -> Change:
+        """Begin the version that follows `after`, by default the newest.
+
+        In a `with` block it is published unless the block raises.
+        """
+        return Change(self, after or self.version())
 
     def publish(self, change: Change) -> None:
         """Make everything written through `change` visible at once."""

@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,9 +12,10 @@ from tallyhouse.feed import HEADER
 from tallyhouse.functions.free_form_time import read_free_form_time
 from tallyhouse.operators.registry import rule_request
 from tallyhouse.plans.corrections import forget_earlier_attempts
-from tallyhouse.plans.load import load_files, plan_loads, process_staged, screen, stage_folder
+from tallyhouse.plans.load import load_files, process_staged, stage_folder
 from tallyhouse.plans.setup import register_rules
 from tallyhouse.sources.landing import list_files
+from tallyhouse.sources.warehouse import ConcurrentChangeError
 from tallyhouse.tables import CORE_TABLES, FACTS, LEDGER, QUARANTINE, REGISTRY, RUN_LOG, STAGING
 from tests.support import feed_text, land, line, rows_of, utc
 
@@ -199,12 +201,13 @@ def test_moved_sales_leave_their_old_date_and_only_they_are_restamped(loaded, tm
     assert {key for key, _ in restamped} == {"t1", "t3", "t5"}
 
 
-def test_a_load_that_stops_shows_nothing_and_can_be_restarted(first_load, warehouse, tmp_path):
+def test_a_stopped_load_shows_nothing_and_restarts(first_load, warehouse, tmp_path, monkeypatch):
     set_up(warehouse)
     folder = land(tmp_path / "landing", FILES)
-    (stopped,) = plan_loads(warehouse, screen(warehouse, list_files(warehouse.spark, folder)))
-    stopped.announce()
-    stopped.write()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr("tallyhouse.plans.load.log_attempts", Mock(side_effect=OSError("disk full")))
+        load_folder(warehouse, folder)
+    assert list(tmp_path.glob("warehouse/fact_sales/*/*.parquet"))
     assert rows_of(warehouse.read(LEDGER).select("status").distinct()) == [("PROCESSING",)]
     assert all(warehouse.read(table).isEmpty() for table in (STAGING, FACTS, QUARANTINE, RUN_LOG))
 
@@ -213,6 +216,16 @@ def test_a_load_that_stops_shows_nothing_and_can_be_restarted(first_load, wareho
     assert contents(restarted) == contents(first_load[0])
 
 
+def test_a_load_that_is_overtaken_counts_nothing_twice(warehouse, tmp_path):
+    set_up(warehouse)
+    folder = land(tmp_path / "landing", {"sales_day_1.csv": feed_text(line("a"))})
+    rival = Warehouse(warehouse.spark, warehouse.root.path)
+    warehouse.on_publish.add(lambda _: load_folder(rival, folder))
+    with pytest.raises(ConcurrentChangeError):
+        load_folder(warehouse, folder)
+    assert warehouse.read(RUN_LOG).count() == 1
+
+
 def test_one_load_equals_loading_file_by_file_in_name_order(first_load, warehouse, tmp_path):
     set_up(warehouse)
     files = list_files(warehouse.spark, land(tmp_path / "landing", FILES), page_size=3)
