@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import summed
 from tallyhouse.operators.validation import is_late
 from tallyhouse.tables import FILE_COUNT_COLUMNS
 
@@ -30,3 +31,9 @@ def file_counts(checked: DataFrame) -> DataFrame:
         .withColumn("duplicate_count", F.expr("valid_count - distinct_ids"))
         .selectExpr("source_file", *FILE_COUNT_COLUMNS)
     )
+
+
+def with_empty_files(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a row of zeros for each `source_file` that has no counts, such as a header-only file."""
+    both = counts.unionByName(files.select("source_file"), allowMissingColumns=True)
+    return both.groupBy("source_file").agg(*summed(*FILE_COUNT_COLUMNS))

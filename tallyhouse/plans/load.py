@@ -16,7 +16,7 @@ from tallyhouse.feed import FIELD_COUNT
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.admission import PENDING, header_matches, screen_files
 from tallyhouse.operators.ledger import FAILED, PROCESSING, SUCCESS
-from tallyhouse.operators.metrics import file_counts
+from tallyhouse.operators.metrics import file_counts, with_empty_files
 from tallyhouse.operators.registry import route_files
 from tallyhouse.operators.validation import check_lines, rejected_lines, valid_sales
 from tallyhouse.plans.writes import (
@@ -189,10 +189,9 @@ def _stage(change: Change, lines: DataFrame, files: DataFrame) -> None:
 def _store_checked(change: Change, checked: DataFrame, files: DataFrame) -> None:
     """Send checked lines to the facts, the quarantine and the run log, parsing them only once."""
     checked = materialize(checked)
-    counts = files.join(file_counts(checked), "source_file", "left").fillna(0)
     run_together(
         change.spark,
         lambda: upsert_sales(change, valid_sales(checked)),
         lambda: quarantine_rejects(change, rejected_lines(checked)),
-        lambda: log_attempts(change, counts),
+        lambda: log_attempts(change, with_empty_files(file_counts(checked), files)),
     )

@@ -69,9 +69,11 @@ def replace_transactions(change: Change, table: Table, rows: DataFrame) -> None:
     Only the files that lose a row are rewritten, wherever in time that row lay. So a load of new
     sales just appends, and a sale that moves to another date leaves nothing under its old one.
     """
-    replaced = Lookup(rows.where("stored IS NOT NULL").select(KEY))
     files = data_files(rows.select(f"stored.{DATA_FILE}"))
-    unchanged = replaced.join_unique(change.read(table, files), [KEY], "left_anti")
+    unchanged = change.read(table, files)
+    if files:
+        replaced = Lookup(rows.where("stored IS NOT NULL").select(KEY))
+        unchanged = replaced.join_unique(unchanged, [KEY], "left_anti")
     change.replace(table, files, unchanged.unionByName(table.conform(rows)))
 
 
