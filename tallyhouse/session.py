@@ -1,4 +1,4 @@
-"""A Spark session tuned for the library's jobs. Their results do not depend on these settings."""
+"""A Spark session tuned for the library's jobs. They also run in any other session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,7 +15,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this type has row-group statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loading ICU's case tables costs every new JVM several seconds.
+    # Loading ICU's case tables costs every new JVM several seconds. Turn them back on if the JVMs
+    # have a locale with its own case rules, such as Turkish.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression dominates the planning of a load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -147,6 +147,7 @@ def _facts(chance: random.Random) -> list[tuple]:
     ]
     return [
         *facts,
+        fact("held out", "2026-02-14", "newcomer"),
         fact("a,b", "2025-12-30T01:02:03.999", name=f'two\n{HEADER}\n"lines"\r', price="0.05"),
         fact('"', "2026-03-08T02:30", sku="\n", name=" padded ", quantity=2**31 - 1),
     ]
