@@ -12,12 +12,12 @@ from tallyhouse.sources.folder import literal_path
 from tallyhouse.sources.text_files import write_text_files
 
 
-def export_daily_files(sales: DataFrame, folder: str, price: str = "price") -> int:
-    """Write one CSV file per `business_date`, replacing earlier exports, and count the files."""
+def export_daily_files(sales: DataFrame, folder: str, price: str = "price") -> None:
+    """Write one CSV file per `business_date`, replacing earlier exports of those dates."""
     lines = sales.select(
         daily_file_name("business_date").alias("file_name"), _feed_line(price).alias("line_text")
     )
-    return write_text_files(lines, folder, header=HEADER)
+    write_text_files(lines, folder, header=HEADER)
 
 
 def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:

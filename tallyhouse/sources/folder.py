@@ -27,6 +27,7 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
+        self.is_mounted = self.path.startswith("file:")
 
     def child(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
@@ -37,7 +38,7 @@ class Folder:
 
     def file_sizes(self) -> Iterator[tuple[str, int]]:
         """Stream the name and the size in bytes of every file directly in this folder."""
-        if self.path.startswith("file:"):
+        if self.is_mounted:
             # A mounted folder can be listed without several JVM calls per file.
             with os.scandir(self.path.removeprefix("file:")) as entries:
                 yield from ((e.name, e.stat().st_size) for e in entries if e.is_file())

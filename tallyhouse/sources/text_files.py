@@ -1,41 +1,52 @@
 """A sink for text files with exact names, which Spark's own writers cannot give.
 
-Lines are shuffled and encoded by many tasks, each writing a part of a file, however large that
-file is. What is left per file is a streaming byte copy of its parts and a rename. Every attempt
-writes under a name of its own, so retried and speculative tasks do no harm.
+Lines are shuffled and encoded by many tasks, each writing a part of a file. The parts are then
+copied into place as plain bytes. In a mounted folder many tasks do that too, each filling its own
+stretch of a large file. Stores such as HDFS and S3 take one writer per file, which streams them.
+A file appears whole or not at all, and retried or speculative tasks do no harm.
 """
 
-import shutil
+import hashlib
+import os
 import sys
 import uuid
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.execution import materialize, scratch_scope
 from tallyhouse.sources.folder import Folder, OwnFolder
 
 # Tasks carry this module's functions with them, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A multiple of any page size, so that no two machines write to one page of a network file.
+STRETCH_BYTES = 128 << 20
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
 def write_text_files(
-    lines: DataFrame, folder: str, *, order_by: str | None = None, header: str | None = None
-) -> int:
-    """Write `line_text` into one UTF-8 file per `file_name`, and return the number of files.
-
-    A null `line_text` adds no line but still makes its file. Each file appears whole, replacing
-    one of the same name; other files in the folder are left alone.
+    lines: DataFrame,
+    folder: str,
+    *,
+    order_by: str | None = None,
+    header: str | None = None,
+    stretch_bytes: int = STRETCH_BYTES,
+) -> None:
+    """Write `line_text` into one UTF-8 file per `file_name`, replacing files of those names only.
+
+    A null `line_text` adds no line but still makes its file.
     """
     if order_by:
         order = ["file_name", order_by]
@@ -47,25 +58,100 @@ def write_text_files(
     )
     preamble = b"" if header is None else f"{header}\n".encode()
     target = Folder(lines.sparkSession, folder)
-    with OwnFolder.inside(target, "_parts") as work:
-        return (
-            encoded.mapInArrow(partial(_write_parts, work.path), "file_name string, part string")
-            .withColumn("part_no", F.spark_partition_id())
-            .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
-            .sortWithinPartitions("file_name", "part_no")
-            .mapInArrow(partial(_join_parts, work.path, target.path, preamble), "file_name string")
+    if not target.is_mounted:
+        stretch_bytes = sys.maxsize
+
+    with scratch_scope(), OwnFolder.inside(target, "_parts") as work:
+        tasks = _Tasks(work.path, target.path, preamble)
+        parts = encoded.mapInArrow(tasks.write_parts, "file_name string, part string, size bigint")
+        # A rerun task may order its lines differently, so all stretches must use one set of parts.
+        parts = materialize(parts.withColumn("part_no", F.spark_partition_id()))
+        (
+            _copy_orders(parts, len(preamble), stretch_bytes)
+            .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "start")
+            .sortWithinPartitions("file_name", "start", "part_no")
+            .mapInArrow(tasks.fill_stretches, "file_name string")
+            .distinct()
+            .mapInArrow(tasks.publish_shared_drafts, "file_name string")
             .count()
         )
 
 
-def _write_parts(work: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, work = _open_folder(work)
-    for name, chunks in groupby(_file_chunks(batches), key=itemgetter(0)):
-        part = f"{work}/{uuid.uuid4().hex}"
-        with files.open_output_stream(part) as output:
-            for _, content in chunks:
-                output.write(content)
-        yield pa.record_batch({"file_name": [name], "part": [part]})
+def _copy_orders(parts: DataFrame, preamble_bytes: int, stretch_bytes: int) -> DataFrame:
+    """Say which bytes of each part (`skip`, `length`) go into the stretch beginning at `start`."""
+    in_file = Window.partitionBy("file_name")
+    placed = parts.withColumns(
+        {
+            "part_end": F.sum("size").over(in_file.orderBy("part_no")) + preamble_bytes,
+            "is_shared": F.sum("size").over(in_file) + preamble_bytes >= stretch_bytes,
+        }
+    )
+    stretches = f"sequence((part_end - size) DIV {stretch_bytes}, part_end DIV {stretch_bytes})"
+    return placed.selectExpr("*", f"explode({stretches}) AS stretch").selectExpr(
+        "file_name",
+        "is_shared",
+        "part_no",
+        "part",
+        f"stretch * {stretch_bytes} AS start",
+        "greatest(start - (part_end - size), 0) AS skip",
+        f"size - skip - greatest(part_end - start - {stretch_bytes}, 0) AS length",
+    )
+
+
+@dataclass(frozen=True)
+class _Tasks:
+    """The three steps that run on executors."""
+
+    work: str
+    target: str
+    preamble: bytes
+
+    def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, work = _open_folder(self.work)
+        for name, chunks in groupby(_file_chunks(batches), key=itemgetter(0)):
+            if name in (None, "", ".", "..") or "/" in name:
+                raise ValueError(f"not a plain file name: {name!r}")
+            part = f"{work}/{uuid.uuid4().hex}"
+            with files.open_output_stream(part) as output:
+                size = sum(output.write(content) for _, content in chunks)
+            yield pa.record_batch({"file_name": [name], "part": [part], "size": [size]})
+
+    def fill_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finish the files of one stretch, and name those whose draft other tasks fill too."""
+        (files, work), (_, target) = _open_folder(self.work), _open_folder(self.target)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        stretch_of = itemgetter("file_name", "start", "is_shared")
+        for (name, start, is_shared), orders in groupby(rows, key=stretch_of):
+            if is_shared:
+                untruncated = os.open(_shared_draft(work, name), os.O_WRONLY | os.O_CREAT, 0o666)
+                with open(untruncated, "wb") as output:
+                    output.seek(start)
+                    self._copy(files, orders, output)
+                yield pa.record_batch({"file_name": [name]})
+            else:
+                draft = f"{work}/{uuid.uuid4().hex}"
+                with files.open_output_stream(draft) as output:
+                    self._copy(files, orders, output)
+                files.move(draft, f"{target}/{name}")
+
+    def publish_shared_drafts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (_, work), (_, target) = _open_folder(self.work), _open_folder(self.target)
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                # Renaming a link leaves the draft in place for a retry.
+                link = f"{work}/{uuid.uuid4().hex}"
+                os.link(_shared_draft(work, name), link)
+                os.replace(link, f"{target}/{name}")
+            yield batch
+
+    def _copy(self, files: FileSystem, orders: Iterable[dict], output: BinaryIO) -> None:
+        if output.tell() == 0:
+            output.write(self.preamble)
+        for order in orders:
+            with files.open_input_file(order["part"]) as part:
+                part.seek(order["skip"])
+                for remaining in range(order["length"], 0, -_COPY_BUFFER_BYTES):
+                    output.write(part.read(min(remaining, _COPY_BUFFER_BYTES)))
 
 
 def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -78,23 +164,8 @@ def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
             start = end
 
 
-def _join_parts(
-    work: str, target: str, preamble: bytes, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    files, work = _open_folder(work)
-    _, target = _open_folder(target)
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for name, parts in groupby(rows, key=itemgetter("file_name")):
-        if name in (None, "", ".", "..") or "/" in name:
-            raise ValueError(f"not a plain file name: {name!r}")
-        draft = f"{work}/{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as output:
-            output.write(preamble)
-            for row in parts:
-                with files.open_input_stream(row["part"]) as part:
-                    shutil.copyfileobj(part, output, _COPY_BUFFER_BYTES)
-        files.move(draft, f"{target}/{name}")
-        yield pa.record_batch({"file_name": [name]})
+def _shared_draft(work: str, name: str) -> str:
+    return f"{work}/{hashlib.sha256(name.encode()).hexdigest()}"
 
 
 def _open_folder(path: str) -> tuple[FileSystem, str]:

@@ -1,7 +1,7 @@
 import random
+import sys
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.feed import HEADER
 from tallyhouse.plans.export import export_daily_files
@@ -58,16 +58,22 @@ def test_headers_keep_byte_order_marks_and_blank_first_lines(spark, tmp_path):
     assert ("latin", 1, "caf\ufffd") in rows_of(lines)
 
 
-def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path, configure):
+@pytest.mark.parametrize("stretch_bytes", [16, 1000, sys.maxsize])
+def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path, configure, stretch_bytes):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    lines = spark.range(5000, numPartitions=4).select(
-        F.lit("one.txt").alias("file_name"),
-        (-F.col("id")).alias("place"),
-        F.col("id").cast("string").alias("line_text"),
-    )
-    assert write_text_files(lines, str(tmp_path), order_by="place") == 1
-    assert [path.name for path in tmp_path.iterdir()] == ["one.txt"]
-    assert (tmp_path / "one.txt").read_text() == "".join(f"{n}\n" for n in reversed(range(5000)))
+    files = {
+        "long": [f"é{number}" for number in range(5000)],
+        "wide": ["x" * 3000, None, ""],
+        "exactly one stretch": ["0123456789"],
+        "no lines.gz": [None],
+    }
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts)]
+    lines = frame(spark, "file_name string, n int, line_text string", rows[::-1])
+    write_text_files(lines, str(tmp_path), order_by="n", header="head", stretch_bytes=stretch_bytes)
+    assert {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()} == {
+        name: "".join(f"{text}\n" for text in ["head", *texts] if text is not None)
+        for name, texts in files.items()
+    }
 
 
 def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
