@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folder import Folder, OwnFolder
+from tallyhouse.sources.folder import Folder, OwnFolder, literal_path
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +25,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, for loops that join their own last result.
+
+    A checkpoint inherits the planner's size estimate, which such a loop squares on every pass
+    until the arithmetic alone stalls planning. A table is known by its real size.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path on shared storage.
 

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize
+from tallyhouse.execution import materialize, materialize_as_table
 from tallyhouse.operators.lookup import join_lookup
 
 # Tasks carry this module's functions with them, so executors need not install the package.
@@ -65,7 +65,7 @@ def _as_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
         edges = materialize(shares.mapInArrow(_stars_of_share, edges.schema))
         if tasks == 1 or _are_stars(edges):
             return edges
-        edges = materialize(_skip_to_grandparents(edges))
+        edges = materialize_as_table(_skip_to_grandparents(edges))
         placement = ["node"]
 
 

@@ -80,7 +80,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, configure, how):
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10**6])
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark, capsys, edges_per_task):
     chain = random.Random(2).sample(range(100), 100)
     hub = [(299, leaf) for leaf in range(200, 299)]
     links = [*zip(chain, chain[1:], strict=False), *hub, (250, 299), (150, 150)]
@@ -92,6 +92,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark, edges_per_task):
         edges_per_task,
     )
     assert dict(rows_of(labelled)) == expected
+    labelled.explain("cost")
+    assert "E+" not in capsys.readouterr().out, "size estimates grew with the passes"
 
 
 @pytest.mark.parametrize("files_per_tile", [1, 3, 100])
