@@ -26,12 +26,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, for loops that join their own last result.
+    """Compute `rows` once into a scratch Parquet table.
 
-    A checkpoint inherits the planner's size estimate, which such a loop squares on every pass
-    until the arithmetic alone stalls planning. A table is known by its real size.
+    Unlike a checkpoint, a table can be read column by column and is known to the planner by its
+    real size. That suits large results, and loops that join their own last result.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return save_table(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new Parquet table and return a scan of it."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 

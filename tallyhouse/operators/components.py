@@ -48,6 +48,16 @@ def with_component_totals(labelled: DataFrame, *aggregates) -> DataFrame:
     return join_lookup(labelled, labelled.groupBy("component").agg(*aggregates), ["component"])
 
 
+def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task, give each node number the smallest that the columns of `ends` link it to."""
+    root = np.arange(nodes)
+    while not np.array_equal(*(roots := root[ends])):
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
 def _as_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Rewire the edges until each leads from a node straight to the smallest of its component."""
     edges = materialize(
@@ -63,7 +73,7 @@ def _as_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
         tasks = edges.count() // edges_per_task + 1
         shares = edges.repartition(tasks, *placement)
         edges = materialize(shares.mapInArrow(_stars_of_share, edges.schema))
-        if tasks == 1 or _are_stars(edges):
+        if _are_stars(edges):
             return edges
         edges = materialize_as_table(_skip_to_grandparents(edges))
         placement = ["node"]
@@ -91,10 +101,6 @@ def _stars_of_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     edges = pa.Table.from_batches(share)
     names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
     ends = np.stack([pc.index_in(column, names).to_numpy() for column in edges.columns])
-    root = np.arange(len(names))
-    while not np.array_equal(*(roots := root[ends])):
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
+    root = smallest_connected(ends, len(names))
     children = np.flatnonzero(root != np.arange(len(names)))
     yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})

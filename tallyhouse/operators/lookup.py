@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from tallyhouse.execution import materialize
+from tallyhouse.execution import materialize, materialize_as_table
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 16
-_SALTS = 4096
+_SHARES_PER_PARTITION = 4
+_SAMPLES_PER_SHARE = 32
 _MAX_LISTED_KEYS = 500
 
 
 class Lookup:
-    """A table of scalar columns with one row per key, computed once and measured.
+    """A table with few rows per key, computed once and measured.
 
     If it is small it is broadcast, and the other side is not shuffled at all. Otherwise the other
-    side is salted and each lookup row is copied to just the salts that its key occurs with: a rare
-    key costs one copy, and a hot key is spread over thousands of tasks.
+    side is computed once too, and only the keys that a sample of it shows to be hot are salted,
+    each over a number of tasks in proportion to its rows.
     """
 
     def __init__(self, table: DataFrame):
@@ -29,15 +30,23 @@ class Lookup:
         self._is_small = _fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`.
-
-        The salt is a hash of the whole row, so `rows` must be deterministic and should include
-        what tells its rows apart.
-        """
+        """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), _SALTS))
-        copies = salted.select(*keys, "_salt").distinct().join(self.table, list(keys))
+        rows = materialize_as_table(rows)
+        hot = F.broadcast(_hot_keys(rows, keys))
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            hashed = side.withColumn("_key", _key_hash(keys)).join(hot, "_key", "left")
+            return hashed.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
+
+        # A row's place in the scratch table is the same when a task is run again.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        salted = with_salts(rows.withColumn("_salt", place))
+        salted = salted.withColumn("_salt", F.pmod("_salt", "_salts")).drop("_salts")
+        copies = with_salts(self.table).selectExpr(
+            "* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt"
+        )
         return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
     def join_unique(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,12 +84,30 @@ def filter_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Divide a sample of the rows into equal shares, and list the keys that fill more than one.
+
+    So the list is shorter than the number of shares. It balances a join and never changes it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample_rows = partitions * _SHARES_PER_PARTITION * _SAMPLES_PER_SHARE
+    fraction = min(1.0, sample_rows / max(rows.count(), 1))
+    sample = rows.select(_key_hash(keys).alias("_key")).sample(fraction, seed=0)
+    shares = sample.groupBy("_key").agg(F.ceil(F.count("*") / _SAMPLES_PER_SHARE).alias("_salts"))
+    return materialize(shares.where("_salts > 1"))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    terms = [str(_FIELD_BYTES * len(table.columns))] + [
-        f"coalesce(octet_length({field.name}), 0)"
-        for field in table.schema
-        if isinstance(field.dataType, StringType)
-    ]
+    terms = [str(_FIELD_BYTES * len(table.columns))]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            terms.append(f"coalesce(octet_length({field.name}), 0)")
+        elif isinstance(field.dataType, ArrayType | StructType):
+            terms.append(f"coalesce(2 * octet_length(to_json({field.name})), 0)")
     size = table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     return size <= int(limit)
