@@ -3,8 +3,8 @@
 One zstandard dictionary is built from good text and one from bad. A text is compressed with each,
 piece by piece so that the dictionaries matter all along it. The normalised difference of the two
 sizes is turned into a probability by a logistic fit on labelled texts that neither dictionary has
-seen. That fit also gets the compression ratio: text that only repeats itself shrinks to nothing
-under both dictionaries, and its difference says little.
+seen. The difference says little about a text that is very short, or that only repeats itself and
+shrinks to nothing either way, so the fit also gets the length and the compression ratio.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,10 +21,11 @@ from tallyhouse.llm.training import Features, fit_logistic, labelled_sample, pro
 
 THRESHOLD = 0.5
 
-_PIECE_BYTES = 2048
+_PIECE_BYTES = 512
 _LEVEL = 3
 # Added to sizes before dividing, so that a byte or two cannot decide a very short text.
 _SLACK_BYTES = 64
+_MEASURES = 3
 _RIDGE = 0.02
 
 
@@ -36,7 +37,7 @@ class Dictionaries:
     good: bytes
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """Return the normalised size difference and the log compression ratio of each text."""
+        """Return each text's normalised size difference, log compression ratio and shortness."""
         compressors = [_compressor(self.bad), _compressor(self.good)]
         sizes = np.full((len(texts), 3), float(_SLACK_BYTES))
         for size, text in zip(sizes, texts, strict=True):
@@ -44,7 +45,8 @@ class Dictionaries:
             packed = (sum(len(each.compress(piece)) for piece in pieces) for each in compressors)
             size += (*packed, sum(map(len, pieces)))
         bad, good, raw = sizes.T
-        return np.column_stack([(bad - good) / (bad + good), np.log(np.minimum(bad, good) / raw)])
+        ratio = np.minimum(bad, good) / raw
+        return np.column_stack([(bad - good) / (bad + good), np.log(ratio), _SLACK_BYTES / raw])
 
 
 @dataclass(frozen=True)
@@ -71,13 +73,13 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 4_000,
-    pieces_per_dictionary: int = 4_000,
+    pieces_per_dictionary: int = 16_000,
     dictionary_bytes: int = 110 << 10,
 ) -> QualityModel:
     """Fit a model to the `text` of documents whose `label` is 1 (good) or 0 (bad).
 
     At most `rows_per_class` documents of each label are used. Half of them give each dictionary
-    at most `pieces_per_dictionary` pieces of 2 KB, and the other half calibrate the score.
+    at most `pieces_per_dictionary` pieces of 512 bytes, and the other half calibrate the score.
     Without any labels, every text that has words scores 0.5.
     """
     sample = labelled_sample(docs, labels, rows_per_class)
@@ -98,7 +100,7 @@ def fit_quality(
 
     measured = sorted(texts.where(calibrates).select("label", measure("text")).collect())
     classes = np.array([row[0] for row in measured], int)
-    measures = np.array([row[1] for row in measured]).reshape(-1, 2)
+    measures = np.array([row[1] for row in measured]).reshape(-1, _MEASURES)
     return QualityModel(dictionaries, *_calibrate(measures, classes, sample.row_weights(classes)))
 
 
@@ -111,11 +113,11 @@ def _calibrate(
     measures: np.ndarray, labels: np.ndarray, row_weights: np.ndarray
 ) -> tuple[tuple[float, ...], float]:
     if not len(labels):
-        return (0.0, 0.0), 0.0
+        return (0.0,) * _MEASURES, 0.0
     centre, spread = measures.mean(0), measures.std(0) + 1e-6
     row, column = np.indices(measures.shape).reshape(2, -1)
     features = Features(row, column, ((measures - centre) / spread).ravel())
-    fitted = fit_logistic(features, labels, row_weights, np.zeros(3), _RIDGE)
+    fitted = fit_logistic(features, labels, row_weights, np.zeros(_MEASURES + 1), _RIDGE)
     slopes = fitted[:-1] / spread
     return tuple(slopes.tolist()), float(fitted[-1] - slopes @ centre)
 
