@@ -81,7 +81,7 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     kept, repeated = without_documents(docs, surplus), surplus.where("is_first").select("doc_id")
     if repeated.isEmpty():
         return kept
-    copies = Lookup(repeated).join(docs, ["doc_id"], "left_semi")
+    copies = Lookup(repeated).join_unique(docs, ["doc_id"], "left_semi")
     return kept.unionByName(copies.dropDuplicates(["doc_id"]))
 
 

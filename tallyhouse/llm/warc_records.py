@@ -34,7 +34,7 @@ class Record:
 
 @dataclass(frozen=True)
 class Gap:
-    """Bytes that hold no sound record, and the first check that failed there."""
+    """Bytes that hold no sound record, and the check that failed at their start."""
 
     start: int
     stop: int
@@ -60,22 +60,18 @@ def encode(headers: Mapping[str, str], block: bytes) -> bytes:
 def salvage(stream: BinaryIO, start: int, stop: int, max_bytes: int) -> Iterator[Record | Gap]:
     """Yield the records, plain or gzipped, that begin in a range of a file, and the gaps between.
 
-    After a failed check, reading goes on at the next gzip member or version line that passes.
-    A record over `max_bytes` fails. The last item is always a gap, which is empty if the range
-    ends well, and says how far the range's last record reaches.
+    After a failed check, a gap leads to the next gzip member or version line, which is tried in
+    turn. A record over `max_bytes` fails. The last item is an empty gap where reading stopped.
     """
-    position, gap_start, reason = start, start, None
+    position = start
     while position < stop:
         try:
-            end = yield from _records_at(stream, position, max_bytes)
+            position = yield from _records_at(stream, position, max_bytes)
         except _Damage as damage:
-            reason = reason or str(damage)
-            position = _next_start(stream, position + 1, stop)
-            continue
-        if reason:
-            yield Gap(gap_start, position, reason)
-        position, gap_start, reason = end, end, None
-    yield Gap(gap_start, position, reason)
+            gap = Gap(position, _next_start(stream, position + 1, stop), str(damage))
+            position = gap.stop
+            yield gap
+    yield Gap(position, position, None)
 
 
 def _next_start(stream: BinaryIO, position: int, stop: int) -> int:
