@@ -45,7 +45,7 @@ class Dictionaries:
             packed = (sum(len(each.compress(piece)) for piece in pieces) for each in compressors)
             size += (*packed, sum(map(len, pieces)))
         bad, good, raw = sizes.T
-        ratio = np.minimum(bad, good) / raw
+        ratio = np.maximum(bad, good) / raw
         return np.column_stack([(bad - good) / (bad + good), np.log(ratio), _SLACK_BYTES / raw])
 
 

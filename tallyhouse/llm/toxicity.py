@@ -37,11 +37,11 @@ EXCEPTIONS = (
 
 _STARTER_WEIGHT = 40.0
 _STARTER_INTERCEPT = -3.0
-_SLACK_WORDS = 50
+_SLACK_WORDS = 10
 _STEM_LENGTHS = range(4, 9)
 _MIN_TOXIC_TEXTS = 3
-_RIDGE = 1e-4
-_LASSO = 0.01
+_RIDGE = 1e-5
+_LASSO = 0.002
 
 
 class Matcher:

@@ -87,7 +87,7 @@ def fit_logistic(
     """Fit a weight per column and, last, an intercept, by accelerated proximal gradient steps.
 
     All are drawn towards `prior` by `ridge`, so that is the result without rows. The weights are
-    also drawn towards zero by `lasso` and stay at or above `lowest`.
+    also drawn there by `lasso`, and stay at or above `lowest`.
     """
     rows, columns = len(labels), len(prior)
     row = np.concatenate([features.row, np.arange(rows)])
@@ -102,7 +102,7 @@ def fit_logistic(
         errors = row_weights * (probability(np.bincount(row, value * ahead[column], rows)) - labels)
         slope = np.bincount(column, value * errors[row], columns) + ridge * (ahead - prior)
         moved = ahead - step * slope
-        shrunk = moved - np.clip(moved, -lasso * step, lasso * step)
+        shrunk = moved - np.clip(moved - prior, -lasso * step, lasso * step)
         moved[:-1] = np.maximum(shrunk[:-1], lowest)
         if np.abs(moved - ahead).max() < _SETTLED:
             return moved
