@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize, materialize_as_table
 from tallyhouse.llm.corpus import SPACED_WORD, identified, matches_of, whole_text
-from tallyhouse.operators.lookup import Lookup, join_lookup
+from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.operators.running import position, running_sum, with_running
 
 # A source is packed in 2 ** 12 stretches, so no task holds all of a large one.
@@ -63,8 +63,8 @@ class Mix:
         piece = F.struct(*place, "block_offset", "doc_offset", "length")
         wanted = self.pieces.groupBy("doc_id").agg(F.collect_list(piece).alias("pieces"))
         cut = (
-            Lookup(wanted)
-            .join_unique(docs.select("doc_id", "text"), ["doc_id"])
+            docs.select("doc_id", "text")
+            .join(wanted, "doc_id")
             .select("doc_id", "pieces", matches_of(whole_text(), SPACED_WORD).alias("tokens"))
             .select("doc_id", "tokens", F.inline_outer("pieces"))
             .withColumn("text", F.expr("concat_ws(' ', slice(tokens, doc_offset + 1, length))"))
