@@ -1,8 +1,10 @@
 """Fitting the date factors of a store-by-date count model, by Newton's method.
 
 Given the date factors, each store's factor follows from its total. So the stores stay distributed,
-and a pass reduces them to a gradient, with one entry per date, and a curvature matrix of fixed
-size. Plain proportional scaling would need thousands of passes where stores overlap little in time.
+and a pass reduces them to an exact gradient, with one entry per date, and a sparse curvature. The
+true curvature links every two dates of a store; here each date keeps a few links, drawn so that
+they weigh the same on average. That slows the steps a little and does not move the solution. Plain
+proportional scaling would need thousands of passes where stores overlap little in time.
 """
 
 import sys
@@ -21,20 +23,17 @@ from tallyhouse.execution import materialize
 # Tasks carry this module's functions with them, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With more dates than this, neighbours share a row of the curvature matrix, and proportional
-# scaling settles the differences between them.
-MAX_PERIODS = 1_024
-
-_TOLERANCE = 1e-11
+_LINKS_PER_CELL = 16
+_CELLS_AT_ONCE = 50_000
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
+_TOLERANCE = 1e-10
 _MAX_PASSES = 1_000
 _LONGEST_STEP = 20
 # The factors are fixed only up to a common scale, which leaves the curvature singular.
 _RIDGE = 1e-9
 
 
-def fit_date_factors(
-    stores: DataFrame, day_totals: np.ndarray, max_periods: int = MAX_PERIODS
-) -> np.ndarray:
+def fit_date_factors(stores: DataFrame, day_totals: np.ndarray) -> np.ndarray:
     """Find factors under which every day's modelled total equals its entry in `day_totals`.
 
     Each store has its `total`, and in `days` the positions of the days on which it was observed.
@@ -42,16 +41,15 @@ def fit_date_factors(
     days = len(day_totals)
     if not days:
         return day_totals
-    periods = np.arange(days) * min(days, max_periods) // days
     # Stores that sold on the same days act as one, and most sold on all of them.
     patterns = materialize(stores.groupBy("days").agg(F.sum("total").alias("total")))
 
     # One step of proportional scaling brings the start close enough not to overshoot.
-    _, fitted, _ = _sum_over_stores(patterns, day_totals, periods)
+    _, fitted, _ = _sum_over_stores(patterns, day_totals)
     log_factors, step, best = np.log(day_totals / fitted * day_totals), np.zeros(days), -np.inf
     for _ in range(_MAX_PASSES):
         trial = log_factors + step
-        log_exposure, fitted, overlap = _sum_over_stores(patterns, np.exp(trial), periods)
+        log_exposure, fitted, links = _sum_over_stores(patterns, np.exp(trial))
         likelihood = day_totals @ trial - log_exposure
         if likelihood < best - _TOLERANCE * day_totals.sum():
             step /= 4
@@ -59,45 +57,67 @@ def fit_date_factors(
             return np.exp(trial)
         else:
             log_factors, best = trial - trial.mean(), likelihood
-            step = _next_step(day_totals, fitted, overlap, periods)
+            step = _next_step(day_totals, fitted, *links)
     raise RuntimeError(f"the date factors did not settle within {_MAX_PASSES} passes")
 
 
 def _next_step(
-    actual: np.ndarray, fitted: np.ndarray, overlap: np.ndarray, periods: np.ndarray
+    actual: np.ndarray, fitted: np.ndarray, day: np.ndarray, other: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
-    period_actual, period_fitted = np.bincount(periods, actual), np.bincount(periods, fitted)
-    curvature = np.diag(period_fitted * (1 + _RIDGE)) - overlap
-    between_periods = np.linalg.solve(curvature, period_actual - period_fitted)[periods]
-    within_periods = np.log(actual / fitted / (period_actual / period_fitted)[periods])
-    step = between_periods + within_periods
+    """Solve for Newton's step by conjugate gradients. The curvature is the links' Laplacian."""
+    days, ridge = len(actual), _RIDGE * fitted
+    diagonal = np.bincount(day, weight, days) + np.bincount(other, weight, days) + ridge
+    step, direction, residual, previous = np.zeros(days), np.zeros(days), actual - fitted, np.inf
+    goal = 1e-10 * residual @ (residual / diagonal)
+    for _ in range(10 * days):
+        if (size := residual @ (residual / diagonal)) <= goal:
+            break
+        direction = residual / diagonal + size / previous * direction
+        flow = weight * (direction[day] - direction[other])
+        bent = np.bincount(day, flow, days) - np.bincount(other, flow, days) + ridge * direction
+        length = size / (direction @ bent)
+        step, residual, previous = step + length * direction, residual - length * bent, size
     return step / max(1, np.abs(step).max() / _LONGEST_STEP)
 
 
-def _sum_over_stores(
-    patterns: DataFrame, factors: np.ndarray, periods: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    terms = patterns.mapInArrow(partial(_terms, factors, periods), "slot bigint, term double")
-    sums = terms.groupBy("slot").sum("term").toArrow().sort_by("slot")[1].to_numpy()
-    fitted, overlap = np.split(sums[1:], [len(factors)])
-    return sums[0], fitted, overlap.reshape(periods[-1] + 1, -1)
+def _sum_over_stores(patterns: DataFrame, factors: np.ndarray) -> tuple[float, np.ndarray, list]:
+    """Return the log exposure, the fitted day totals, and the links' two days and weights."""
+    terms = patterns.mapInArrow(partial(_terms, factors), "day long, other long, term double")
+    sums = terms.groupBy("day", "other").sum("term").toArrow()
+    day, other, term = (column.to_numpy() for column in sums.columns)
+    fitted = np.bincount(day[day == other], term[day == other], len(factors))
+    return term[day > other].sum(), fitted, [column[day < other] for column in (day, other, term)]
 
 
-def _terms(
-    factors: np.ndarray, periods: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up a task's log exposure, fitted day totals and period overlaps in one flat vector."""
-    width = periods[-1] + 1
-    sums = np.zeros(1 + len(factors) + width**2)
+def _terms(factors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield a sparse matrix: links above its diagonal, fitted totals on it, log exposure below."""
     for batch in batches:
-        totals = batch["total"].to_numpy()
-        days = batch["days"].flatten().to_numpy()
-        stores = pc.list_parent_indices(batch["days"]).to_numpy()
-        exposure = np.bincount(stores, factors[days])
-        shares = factors[days] / exposure[stores]
-        by_period = np.zeros((len(totals), width))
-        np.add.at(by_period, (stores, periods[days]), shares)
-        fitted = np.bincount(days, shares * totals[stores], len(factors))
-        overlap = by_period.T * totals @ by_period
-        sums += np.hstack([totals @ np.log(exposure), fitted, overlap.ravel()])
-    yield pa.record_batch({"slot": np.arange(len(sums)), "term": sums})
+        stride = _CELLS_AT_ONCE // pc.max(batch["days"].value_lengths()).as_py() + 1
+        for start in range(0, len(batch), stride):
+            entries = _entries(factors, batch.slice(start, stride))
+            day, other, term = map(np.hstack, zip(*entries, strict=True))
+            places, place = np.unique(day * (len(factors) + 1) + other, return_inverse=True)
+            day, other = np.divmod(places, len(factors) + 1)
+            yield pa.record_batch({"day": day, "other": other, "term": np.bincount(place, term)})
+
+
+def _entries(factors: np.ndarray, patterns: pa.RecordBatch) -> Iterator[tuple]:
+    totals = patterns["total"].to_numpy()
+    days = patterns["days"].flatten().to_numpy().astype(np.int64)
+    lengths = patterns["days"].value_lengths().to_numpy()
+    stores, last = np.repeat([np.arange(len(totals)), np.cumsum(lengths) - 1], lengths, axis=1)
+    exposure = np.bincount(stores, factors[days])
+    shares = factors[days] / exposure[stores]
+    fitted = shares * totals[stores]
+    yield 1, 0, totals @ np.log(exposure)
+    yield days, days, fitted
+
+    # Partners lie at evenly spaced quantiles of the store's shares. These depend on the day alone,
+    # so similar stores draw the same few links.
+    reached = np.cumsum(shares)
+    for link in range(_LINKS_PER_CELL):
+        quantile = (link + (days + 1) * _GOLDEN_RATIO % 1) / _LINKS_PER_CELL
+        partner = np.minimum(np.searchsorted(reached, stores + quantile), last)
+        weight = fitted * shares[partner] / (shares + shares[partner]) / _LINKS_PER_CELL
+        ends = np.sort([days, days[partner]], axis=0)
+        yield *ends, np.where(ends[0] < ends[1], weight, 0)

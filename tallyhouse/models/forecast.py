@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from tallyhouse.execution import materialize
 from tallyhouse.operators.summary import STORE_DAY, store_days
 
-# How many weeks of a store's own history the chain's weekday pattern is worth.
-_CHAIN_WEIGHT = 2
+# Candidates for how many weeks of a store's own history the chain's weekday pattern is worth.
+_CHAIN_WEIGHTS = (1, 2, 4, 8, 16)
 
 
 def forecast_week(summary: DataFrame, first_day: date) -> DataFrame:
     """Forecast the seven days from `first_day` from the store-day totals before it.
 
     Level and pattern are medians over the days with sales, so outages, missing files and one-off
-    peaks do not carry forward. A store with little history leans on the chain's pattern.
+    peaks do not carry forward. A store with little history leans on the chain's pattern, as much
+    as would have been best for the week before.
     """
+    summary = materialize(summary.where(F.col("business_date") < first_day))
+    error = F.expr("sum(abs(CAST(forecast_revenue AS decimal(31,2)) - total_revenue)) AS error")
+    rehearsed = _forecasts(summary, first_day - timedelta(days=7)).join(summary, list(STORE_DAY))
+    best = rehearsed.groupBy("chain_weight").agg(error).orderBy("error", "chain_weight").first()
+    is_chosen = F.col("chain_weight") == (best.chain_weight if best else _CHAIN_WEIGHTS[0])
+    return _forecasts(summary, first_day).where(is_chosen).drop("chain_weight")
+
+
+def _forecasts(summary: DataFrame, first_day: date) -> DataFrame:
+    """Forecast a week once for every `chain_weight`."""
     history = summary.where(F.col("business_date") < first_day).select(
         "store_id",
         F.pmod(F.datediff("business_date", F.lit(first_day)), 7).alias("weekday"),
@@ -32,7 +43,7 @@ def forecast_week(summary: DataFrame, first_day: date) -> DataFrame:
     chain = patterns.groupBy("weekday").agg(
         F.expr("double(avg(CAST(least(nvl(own, 1), 3) AS decimal(7,6)))) AS chain")
     )
-    weight = f"nvl(weeks / (weeks + {_CHAIN_WEIGHT}), 0)"
+    weight = "nvl(weeks / (weeks + chain_weight), 0)"
     factor = f"{weight} * nvl(own, 1) + (1 - {weight}) * nvl(chain, 1)"
     return (
         patterns.select("store_id", "level")
@@ -40,7 +51,9 @@ def forecast_week(summary: DataFrame, first_day: date) -> DataFrame:
         .withColumn("weekday", F.expr("explode(sequence(0, 6))"))
         .join(patterns.drop("level"), ["store_id", "weekday"], "left")
         .join(F.broadcast(chain), "weekday", "left")
+        .withColumn("chain_weight", F.explode(F.lit(list(_CHAIN_WEIGHTS))))
         .select(
+            "chain_weight",
             "store_id",
             F.date_add(F.lit(first_day), "weekday").alias("business_date"),
             F.expr(f"level * ({factor}) AS forecast_revenue"),

@@ -1,8 +1,8 @@
 """Peer groups of stores that sell at the same hours of the day, by k-means.
 
-Starting centres come from many cheap restarts on a sample of fixed size. Lloyd's passes then run
-on all stores as Spark aggregations, until the centres stand still. Unlike MLlib's k-means, the
-outcome does not depend on how the input happens to be partitioned.
+Many restarts are seeded and compared side by side, all on every store. Lloyd's passes then refine
+the best as Spark aggregations, until the centres stand still. Unlike MLlib's k-means, the outcome
+does not depend on how the input happens to be partitioned.
 """
 
 import numpy as np
@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize
 from tallyhouse.functions.dates import utc_hour
-from tallyhouse.functions.hashing import draw
-
-SAMPLE_SIZE = 2_000
+from tallyhouse.models.restarts import best_start
 
 _SHARES = [f"share_{hour}" for hour in range(24)]
-_RESTARTS = 50
 _MAX_PASSES = 300
 _SETTLED_DISTANCE = 0.0002
 
@@ -37,12 +34,11 @@ def hourly_profiles(facts: DataFrame, min_sales: int) -> DataFrame:
     )
 
 
-def segment_stores(
-    facts: DataFrame, segments: int = 4, min_sales: int = 20, sample_size: int = SAMPLE_SIZE
-) -> DataFrame:
+def segment_stores(facts: DataFrame, segments: int = 4, min_sales: int = 20) -> DataFrame:
     """Give each store its `segment`, named by its smallest store, and `distance` to the centre."""
     profiles = materialize(hourly_profiles(facts, min_sales))
-    centres = _starting_centres(profiles, segments, sample_size)
+    points = profiles.select(F.xxhash64("store_id").alias("lot"), F.array(*_SHARES).alias("point"))
+    centres = best_start(points, segments)
     if not len(centres):
         return profiles.selectExpr("store_id", "transactions", "store_id segment", "0D distance")
 
@@ -86,38 +82,3 @@ def _segment_means(assigned: DataFrame) -> tuple[list[str], np.ndarray]:
     means = (F.expr(f"double(avg(CAST({name} AS decimal(15,14))))") for name in _SHARES)
     rows = sorted(assigned.groupBy("centre").agg(F.min("store_id"), *means).collect())
     return [row[1] for row in rows], np.array([row[2:] for row in rows])
-
-
-def _starting_centres(profiles: DataFrame, segments: int, sample_size: int) -> np.ndarray:
-    distinct = profiles.groupBy(F.array(*_SHARES).alias("profile")).count()
-    priority = draw("segment sample", "profile", 1, 2**52) / F.col("count")
-    sample = distinct.orderBy(priority, "profile").take(sample_size)
-    points = np.array([row["profile"] for row in sample])
-    if len(points) <= segments:
-        return points
-    weights = np.array([row["count"] for row in sample], dtype=float)
-    random = np.random.default_rng(0)
-    attempts = (_cluster_sample(points, weights, segments, random) for _ in range(_RESTARTS))
-    return min(attempts, key=lambda centres: weights @ _squares(points, centres).min(axis=1))
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> np.ndarray:
-    """Run k-means++ once on weighted points."""
-    centres = random.choice(points, 1, p=weights / weights.sum())
-    while len(centres) < segments:
-        odds = weights * _squares(points, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    for _ in range(_MAX_PASSES):
-        members = np.eye(segments)[_squares(points, centres).argmin(axis=1)].T * weights
-        if not members.any(axis=1).all():
-            break
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return centres
-
-
-def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)

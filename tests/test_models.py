@@ -132,14 +132,16 @@ def test_missing_sales_equal_the_exact_solution(spark, layout):
     assert estimates_for(spark, counts) == pytest.approx(expected, rel=1e-6)
 
 
-def test_date_factors_are_the_same_when_dates_must_share_periods(spark):
+def test_date_factors_settle_over_years_of_barely_overlapping_stores(spark):
     chance = np.random.default_rng(6)
-    counts = chance.integers(1, 50, (9, 14)) * (chance.random((9, 14)) < 0.8)
-    rows = [(np.flatnonzero(store).tolist(), int(store.sum())) for store in counts]
+    exact, sizes = chance.integers(1, 30, 1_100), chance.integers(1, 9, 1_079)
+    days = np.arange(1_079)[:, None] + [0, 7, 21]
+    counts = sizes[:, None] * exact[days]
+    rows = zip(days.tolist(), counts.sum(axis=1).tolist(), strict=True)
     stores = frame(spark, "days array<int>, total bigint", rows)
-    factors = fit_date_factors(stores, counts.sum(axis=0), max_periods=4)
-    exact = newton_fit({cell: count for cell, count in np.ndenumerate(counts) if count})[0]
-    assert factors / factors[0] == pytest.approx(exact / exact[0])
+    ratios = fit_date_factors(stores, np.bincount(days.ravel(), counts.ravel())) / exact
+    # Only the days of one weekday are linked, so each weekday has a scale of its own.
+    assert ratios == pytest.approx(np.resize(ratios[:7], 1_100), rel=1e-5)
 
 
 def test_missing_sales_are_unknown_without_a_link_and_absent_on_closed_days(spark):
@@ -184,11 +186,22 @@ def test_segments_are_as_tight_as_the_best_division(spark):
     assert (result.distance**2).sum() == pytest.approx(best)
 
 
-def test_segments_settle_on_all_stores_from_a_small_sample(sample_facts):
-    result = segment_stores(sample_facts, sample_size=6)
+def test_segments_settle_alike_however_the_facts_are_split(sample_facts):
+    result = segment_stores(sample_facts)
     assert_settled(sample_facts, result.toPandas())
     assert result.select("segment").distinct().count() == 4
-    assert rows_of(segment_stores(sample_facts.repartition(5), sample_size=6)) == rows_of(result)
+    assert rows_of(segment_stores(sample_facts.repartition(5))) == rows_of(result)
+
+
+def test_one_night_store_among_ten_thousand_gets_its_own_segment(spark):
+    hour = "CASE WHEN id = 10000 THEN 2 WHEN sale = 0 THEN 19 + id % 5 ELSE 8 + 3 * (id % 3) END"
+    facts = (
+        spark.range(10_001)
+        .selectExpr("id", "explode(sequence(0, 150 + id % 401)) AS sale")
+        .selectExpr("string(id) AS store_id", f"timestamp_seconds(3600 * ({hour})) AS sold_at")
+    )
+    sizes = dict(rows_of(segment_stores(facts).groupBy("segment").count()))
+    assert sizes == {"0": 3_334, "1": 3_333, "1001": 3_333, "10000": 1}
 
 
 def test_few_distinct_profiles_each_get_a_segment(spark):
