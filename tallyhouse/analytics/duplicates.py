@@ -10,7 +10,7 @@ from tallyhouse.operators.components import (
     shared_value_edges,
     with_component_totals,
 )
-from tallyhouse.operators.lookup import Lookup, join_lookup
+from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.operators.merge import KEY, precedence
 from tallyhouse.operators.staging import lines_with_repeated_ids
 from tallyhouse.operators.validation import sales_of
@@ -64,16 +64,15 @@ def overlapping_files(sales: DataFrame, files_per_tile: int = FILES_PER_TILE) ->
     weighted file set, so a million ids in a hundred copies of a file cost what a single id does.
     """
     carriers = materialize(sales.select("source_file", KEY).distinct())
-    shared = (
-        _file_pairs(_weighted_file_sets(carriers), files_per_tile)
-        .groupBy("file_a", "file_b")
+    sizes = carriers.groupBy("source_file").agg(F.count("*").alias("ids"))
+    members = join_lookup(_weighted_file_sets(carriers), sizes, ["source_file"])
+    return (
+        _file_pairs(members.withColumn("file", F.struct("source_file", "ids")), files_per_tile)
+        .groupBy("file_a", "file_b", "ids_a", "ids_b")
         .agg(F.sum("weight").alias("shared_ids"))
+        .select("file_a", "file_b", "shared_ids", "ids_a", "ids_b")
+        .withColumn("containment", F.expr("shared_ids / least(ids_a, ids_b)"))
     )
-    sizes = Lookup(carriers.groupBy("source_file").agg(F.count("*").alias("ids")))
-    for side in "ab":
-        sized = sizes.join(shared.withColumn("source_file", F.col(f"file_{side}")), ["source_file"])
-        shared = sized.drop("source_file").withColumnRenamed("ids", f"ids_{side}")
-    return shared.withColumn("containment", F.expr("shared_ids / least(ids_a, ids_b)"))
 
 
 def _weighted_file_sets(carriers: DataFrame) -> DataFrame:
@@ -101,13 +100,15 @@ def _file_pairs(members: DataFrame, files_per_tile: int) -> DataFrame:
     )
     tile = [KEY, "weight", F.least("band", "other"), F.greatest("band", "other")]
     tiles = banded.groupBy(*tile).agg(
-        F.expr("collect_list(source_file) FILTER (WHERE band <= other) AS these"),
-        F.expr("collect_list(source_file) FILTER (WHERE band >= other) AS those"),
+        F.expr("collect_list(file) FILTER (WHERE band <= other) AS these"),
+        F.expr("collect_list(file) FILTER (WHERE band >= other) AS those"),
         F.expr("any(band = other) AS one_band"),
     )
     return (
         tiles.selectExpr("weight", "one_band", "those", "explode(these) AS this")
         .selectExpr("weight", "one_band", "this", "explode(those) AS that")
         .where("this < that OR NOT one_band")
-        .selectExpr("least(this, that) AS file_a", "greatest(this, that) AS file_b", "weight")
+        .selectExpr("least(this, that) AS a", "greatest(this, that) AS b", "weight")
+        .select("a.*", "b.*", "weight")
+        .toDF("file_a", "ids_a", "file_b", "ids_b", "weight")
     )

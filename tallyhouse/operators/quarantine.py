@@ -33,7 +33,7 @@ def resolutions(quarantine: DataFrame, facts: DataFrame, lines: DataFrame) -> Da
         "id", "source_file", "error_reason", F.nullif(first_field("raw_data"), F.lit("")).alias(KEY)
     )
     sought = Lookup(rejected.select(KEY).distinct())
-    stored = sought.join(facts.select(KEY), [KEY], "left_semi")
+    stored = sought.join_unique(facts.select(KEY), [KEY], "left_semi")
     staged = sales_of(lines_with_ids(lines, sought))
     found = (
         stored.selectExpr(KEY, "true AS is_stored")

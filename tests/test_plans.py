@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyhouse.queries.catalog import all_queries
 
 
@@ -51,3 +52,8 @@ def test_the_store_summary_reads_four_columns(plan_of):
 
 def test_picking_late_rows_pushes_its_dates_into_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[[^\n]*In\(business_date", plan_of("inject_late_rows"))
+
+
+def test_overlap_expands_its_pairs_once_without_broadcasts(plan_of, configure):
+    configure({BROADCAST_LIMIT_SETTING: -1})
+    assert plan_of("file_overlap").count("Generate explode(those") == 1
