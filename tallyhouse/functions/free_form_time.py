@@ -28,11 +28,20 @@ ZONE_ABBREVIATIONS = {
     "WEST": "+01:00",
     "BST": "+01:00",
     "CET": "+01:00",
+    "MET": "+01:00",
+    "WAT": "+01:00",
     "CEST": "+02:00",
+    "MEST": "+02:00",
     "EET": "+02:00",
+    "IST": "+02:00",
     "SAST": "+02:00",
     "EEST": "+03:00",
+    "EAT": "+03:00",
+    "IDT": "+03:00",
     "MSK": "+03:00",
+    "PKT": "+05:00",
+    "NPT": "+05:45",
+    "ICT": "+07:00",
     "HKT": "+08:00",
     "SGT": "+08:00",
     "AWST": "+08:00",
@@ -46,6 +55,7 @@ ZONE_ABBREVIATIONS = {
     "NZDT": "+13:00",
     "NDT": "-02:30",
     "ADT": "-03:00",
+    "BRT": "-03:00",
     "NST": "-03:30",
     "AST": "-04:00",
     "EDT": "-04:00",
@@ -74,6 +84,9 @@ _REWRITES = (
     (r"[\s,]+", " "),
     (r"\A | \z", ""),
     (r"\AEPOCH\z", "1970-01-01 UTC"),
+    # After a zone word, an offset counts westwards.
+    (r" (?:UTC|GMT)\+(?=\d)", " -"),
+    (r" (?:UTC|GMT)-(?=\d)", " +"),
     (rf"\A((?:{_MONTH}) \d\d?|\d\d? (?:{_MONTH})) (\d\d?:.*?) (\d{{4}})\b", "$1 $3 $2"),
 )
 
@@ -105,6 +118,7 @@ _GROUPS = {
     "zone": "$20",
 }
 
+_DAY_MICROS = 86_400_000_000
 _JULIAN_DAY_OF_EPOCH = 2_440_588
 # Two-digit years below this lie in the 2000s, the others in the 1900s.
 _CENTURY_PIVOT = 70
@@ -112,12 +126,16 @@ _CENTURY_PIVOT = 70
 Parts = Mapping[str, Column]
 
 
-def read_free_form_time(text: Column, zone: str = "UTC", date_order: str = "MDY") -> Column:
+def read_free_form_time(
+    text: Column, zone: str = "UTC", date_order: Column | str = "MDY"
+) -> Column:
     """Read a time in any covered spelling, or give null. ISO text takes the strict, fast path.
 
-    `zone` applies where the text names none, and `date_order` settles dates like `01/02/03`.
+    `zone` applies where the text names none, and `date_order` settles dates like `01/02/03`. A
+    local time that a clock change skips takes the offset before it, and one that it repeats the
+    offset after it.
     """
-    if date_order not in DATE_ORDERS:
+    if isinstance(date_order, str) and date_order not in DATE_ORDERS:
         raise ValueError(f"date_order must be one of {DATE_ORDERS}")
     tidy = F.upper(text)
     for pattern, replacement in _REWRITES:
@@ -127,12 +145,12 @@ def read_free_form_time(text: Column, zone: str = "UTC", date_order: str = "MDY"
 
     def instant(found: Column) -> Column:
         parts = {name: found[index] for index, name in enumerate(_GROUPS)}
-        return F.when(F.size(found) == len(_GROUPS), _instant(parts, zone, date_order))
+        return F.when(F.size(found) == len(_GROUPS), _instant(parts, zone, F.lit(date_order)))
 
     return F.coalesce(read_time(text, zone), _let(groups, instant))
 
 
-def _instant(parts: Parts, default_zone: str, date_order: str) -> Column:
+def _instant(parts: Parts, default_zone: str, date_order: Column) -> Column:
     micros = F.rpad(F.substring(parts["fraction"], 2, 6), 6, "0").cast("bigint")
     seconds = (
         _epoch_day(parts, date_order).cast("bigint") * 86_400
@@ -144,10 +162,22 @@ def _instant(parts: Parts, default_zone: str, date_order: str) -> Column:
         .when(parts["zone"] == "", default_zone)
         .otherwise(F.try_element_at(_zone_table(), parts["zone"]))
     )
-    return F.to_utc_timestamp(F.timestamp_micros(seconds * 1_000_000 + micros), zone)
+    local = F.struct((seconds * 1_000_000 + micros).alias("micros"), zone.alias("zone"))
+    return _let(local, lambda time: _latest_instant(time["micros"], time["zone"]))
 
 
-def _epoch_day(parts: Parts, date_order: str) -> Column:
+def _latest_instant(local: Column, zone: Column) -> Column:
+    """Convert local microseconds. Spark alone would take the first of two repeated times."""
+
+    def shifted(convert: Callable[[Column, Column], Column], micros: Column) -> Column:
+        return F.unix_micros(convert(F.timestamp_micros(micros), zone))
+
+    by_next_day = shifted(F.to_utc_timestamp, local + _DAY_MICROS) - _DAY_MICROS
+    fits = shifted(F.from_utc_timestamp, by_next_day) == local
+    return F.timestamp_micros(F.when(fits, by_next_day).otherwise(shifted(F.to_utc_timestamp, local)))
+
+
+def _epoch_day(parts: Parts, date_order: Column) -> Column:
     compact = parts["compact"]
     new_year = _day_of(parts["ordinal_year"], F.lit("1"), F.lit("1"))
     ordinal = new_year + _number(parts["ordinal_day"]) - 1
@@ -162,16 +192,17 @@ def _epoch_day(parts: Parts, date_order: str) -> Column:
     )
 
 
-def _day_of_fields(parts: Parts, date_order: str) -> Column:
+def _day_of_fields(parts: Parts, date_order: Column) -> Column:
     """Assign three fields to year, month and day. A long year or a month name beats the order."""
     first, second, third = parts["first"], parts["second"], parts["third"]
-    month_first = _is_name(first)
-    year_first = (F.length(first) > 2) | (F.lit(date_order == "YMD") & (F.length(third) <= 2))
-    day_first = _is_name(second) | F.lit(date_order == "DMY")
+    earlier = F.when(_is_name(first), second).otherwise(first)
+    year_leads = (F.length(earlier) > 2) | ((date_order == "YMD") & (F.length(third) <= 2))
     return (
-        F.when(~month_first & year_first, _day_of(first, second, third))
-        .when(~month_first & day_first, _day_of(third, second, first))
-        .when(month_first | F.lit(date_order == "MDY"), _day_of(third, first, second))
+        F.when(_is_name(first) & year_leads, _day_of(second, first, third))
+        .when(year_leads, _day_of(first, second, third))
+        .when(_is_name(first), _day_of(third, first, second))
+        .when(_is_name(second) | (date_order == "DMY"), _day_of(third, second, first))
+        .when(date_order == "MDY", _day_of(third, first, second))
     )
 
 
@@ -207,7 +238,7 @@ def _zone_table() -> Column:
     """Map upper-cased zone words to ids that the JVM knows, as Spark fails on any other."""
     listing = "SELECT reflect('java.time.ZoneId', 'getAvailableZoneIds')"
     known = SparkSession.active().sql(listing).first()[0].strip("[]").split(", ")
-    zones = ZONE_ABBREVIATIONS | {name.upper(): name for name in sorted(known) if "/" in name}
+    zones = {name.upper(): name for name in sorted(known)} | ZONE_ABBREVIATIONS
     entries = ",".join(f"{word}={zone}" for word, zone in zones.items())
     return F.str_to_map(F.lit(entries), F.lit(","), F.lit("="))
 

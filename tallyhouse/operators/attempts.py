@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import join_lookup
+from tallyhouse.operators.validation import is_late
 
 
 def last_attempts(run_log: DataFrame) -> DataFrame:
@@ -40,6 +41,19 @@ def recount_errors(attempts: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
+def count_as_valid(run_log: DataFrame, released: DataFrame) -> DataFrame:
+    """Move released quarantine rows from the errors of their attempt to its valid lines."""
+    moved = released.groupBy("source_file", F.col("quarantined_at").alias("run_at")).agg(
+        F.count("*").alias("lines"), F.count_if(is_late()).alias("late_lines")
+    )
+    adjusted = {
+        "valid_count": F.expr("valid_count + nvl(lines, 0)"),
+        "error_count": F.expr("error_count - nvl(lines, 0)"),
+        "late_record_count": F.expr("late_record_count + nvl(late_lines, 0)"),
+    }
+    return run_log.join(moved, ["source_file", "run_at"], "left").withColumns(adjusted)
+
+
 def _mark_stale(quarantine: DataFrame, attempts: DataFrame) -> DataFrame:
     latest = attempts.select("source_file", "run_at")
     return join_lookup(quarantine, latest, ["source_file"], "left").selectExpr(

@@ -3,27 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.execution import materialize_as_table
 from tallyhouse.feed import DAILY_FILE_PATTERN, HEADER
 from tallyhouse.operators.running import position, with_running
 
-MAX_RULES = 1_000
+_RULES_PER_PASS = 500
 
 
 def route_files(files: DataFrame, registry: DataFrame, name: str = "file_name") -> DataFrame:
     """Add `name_pattern`, `expected_cols` and `column_count` of each file's rule, or nulls.
 
     The rule is the one of lowest priority, then smallest pattern, among those that match at the
-    start of the name. Rules are hand-written configuration, so they become one CASE expression
-    whose patterns compile once per task, instead of a join of every file with every rule.
+    start of the name. Rules become a CASE expression whose patterns compile once per task, instead
+    of a join of every file with every rule. A long registry is applied in several passes.
     """
-    rules = registry.orderBy("priority", "name_pattern").take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"the registry may hold at most {MAX_RULES} rules")
-    chosen = F.when(F.lit(False), F.lit(None).cast("array<string>"))
-    for rule in rules:
-        matches = F.col(name).rlike(rf"\A(?:{rule.name_pattern})")
-        chosen = chosen.when(matches, F.lit([rule.name_pattern, rule.expected_cols]))
-    return files.withColumn("rule", chosen).selectExpr(
+    order = F.struct("priority", "name_pattern")
+    routed, waiting = files.withColumn("rule", F.lit(None).cast("array<string>")), registry
+    while rules := waiting.orderBy(order).take(_RULES_PER_PASS):
+        chosen = F.when(F.col("rule").isNotNull(), F.col("rule"))
+        for rule in rules:
+            matches = F.col(name).rlike(rf"\A(?:{rule.name_pattern})")
+            chosen = chosen.when(matches, F.lit([rule.name_pattern, rule.expected_cols]))
+        routed = routed.withColumn("rule", chosen)
+        if len(rules) < _RULES_PER_PASS:
+            break
+        routed = materialize_as_table(routed)
+        waiting = registry.where(order > F.struct(F.lit(rule.priority), F.lit(rule.name_pattern)))
+    return routed.selectExpr(
         "* EXCEPT (rule)",
         "rule[0] AS name_pattern",
         "rule[1] AS expected_cols",

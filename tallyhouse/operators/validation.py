@@ -94,8 +94,20 @@ def check_lines(
     A checked line has `source_file`, `line_no`, `field_count`, the cleaned sale columns and
     `error_reason`. Only rejected lines keep their text, as `raw_data`.
     """
-    judged = apply_rules(type_fields(split_fields(lines), time_reader), expected_fields)
-    return clean_sales(judged).selectExpr(
+    return check_field_count(check_fields(lines, time_reader), expected_fields)
+
+
+def check_fields(lines: DataFrame, time_reader: TimeReader = read_time) -> DataFrame:
+    """Do the part of `check_lines` that needs only `raw_line`, keeping the given columns."""
+    judged = apply_rules(type_fields(split_fields(lines), time_reader), F.col("field_count"))
+    return clean_sales(judged).select(*lines.columns, "field_count", *SALE_COLUMNS, "error_reason")
+
+
+def check_field_count(lines: DataFrame, expected_fields: Column | int) -> DataFrame:
+    """Finish `check_lines` on the result of `check_fields`."""
+    expected = F.lit(expected_fields)
+    mismatch = F.when(F.col("field_count") != expected, _count_mismatch(expected))
+    return lines.withColumn("error_reason", F.coalesce(mismatch, "error_reason")).selectExpr(
         "source_file",
         "line_no",
         "field_count",

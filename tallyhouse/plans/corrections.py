@@ -1,5 +1,7 @@
 """Jobs that put right what earlier loads left behind."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallyhouse.analytics.products import product_catalog
 from tallyhouse.execution import materialize, run_together
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.admission import resized_files
-from tallyhouse.operators.attempts import drop_stale, last_attempts, recount_errors
+from tallyhouse.operators.attempts import count_as_valid, drop_stale, last_attempts, recount_errors
 from tallyhouse.operators.ledger import FAILED, SUCCESS
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.merge import KEY, all_versions, redelivery_effects, winning_versions
@@ -17,8 +19,8 @@ from tallyhouse.operators.validation import clean_sales, valid_sales
 from tallyhouse.plans.load import check_staged, load_files
 from tallyhouse.plans.writes import upsert_sales
 from tallyhouse.sources.landing import list_files
-from tallyhouse.sources.warehouse import Version, Warehouse
-from tallyhouse.tables import FACTS, LEDGER, QUARANTINE, RUN_LOG, STAGING
+from tallyhouse.sources.warehouse import Change, Version, Warehouse
+from tallyhouse.tables import FACTS, FILE_COUNT_COLUMNS, LEDGER, QUARANTINE, RUN_LOG, STAGING, Table
 
 
 def reload_resized(
@@ -63,8 +65,8 @@ def back_out(
     """Leave the facts as if a file had never come, and report each one `RESTORED` or `DELETED`.
 
     Displaced versions are sought in the other files' staged lines and, if given, in the facts of
-    an `earlier` version. The file's own staged lines go, so that they cannot be restored in turn.
-    Its ledger row stays, so that the next load does not bring it back.
+    an `earlier` version. The file's staged and quarantined lines go, and it stays on record as
+    loaded without any lines. So the counts still balance, and the next load does not bring it back.
     """
     is_withdrawn = F.col("source_file") == file_name
     with warehouse.change() as change:
@@ -72,7 +74,7 @@ def back_out(
         lines = lines_with_ids(change.read(STAGING).where(~is_withdrawn), withdrawn)
         old_facts = earlier.read(FACTS) if earlier else change.read(FACTS, files=[])
         displaced = all_versions(
-            withdrawn.join(old_facts.where(~is_withdrawn), [KEY], "left_semi"),
+            withdrawn.join_unique(old_facts.where(~is_withdrawn), [KEY], "left_semi"),
             valid_sales(check_staged(change, lines, time_reader)),
         )
         restored = materialize(winning_versions(displaced))
@@ -80,6 +82,9 @@ def back_out(
             warehouse.spark,
             lambda: change.delete(FACTS, is_withdrawn),
             lambda: change.delete(STAGING, is_withdrawn),
+            lambda: change.delete(QUARANTINE, is_withdrawn),
+            lambda: _zero_counts(change, RUN_LOG, "source_file", file_name, FILE_COUNT_COLUMNS),
+            lambda: _zero_counts(change, LEDGER, "file_name", file_name, ["row_count"]),
         )
         change.append(FACTS, restored.withColumn("processed_at", F.lit(change.time)))
     return withdrawn.table.join(restored, KEY, "left").selectExpr(
@@ -88,17 +93,20 @@ def back_out(
 
 
 def release_mended(warehouse: Warehouse) -> DataFrame:
-    """Mend lines rejected for a missing name, and move those that now pass into the facts."""
+    """Mend lines rejected for a missing name, and move those that now pass into the facts.
+
+    The attempt that rejected such a line counts it as valid from then on.
+    """
     with warehouse.change() as change:
         catalog = product_catalog(change.read(FACTS))
         mended = materialize(mend_missing_names(change.read(QUARANTINE), catalog))
-        released = mended.where("error_reason IS NULL").select("id")
+        released = clean_sales(mended).where("error_reason IS NULL")
+        ids, files = released.select("id"), released.select("source_file")
         run_together(
             warehouse.spark,
-            lambda: upsert_sales(change, valid_sales(clean_sales(mended))),
-            lambda: change.update(
-                QUARANTINE, released, lambda held: held.join(released, "id", "left_anti")
-            ),
+            lambda: upsert_sales(change, valid_sales(released)),
+            lambda: change.update(QUARANTINE, ids, lambda held: held.join(ids, "id", "left_anti")),
+            lambda: change.update(RUN_LOG, files, lambda log: count_as_valid(log, released)),
         )
     return mended.selectExpr(
         "id",
@@ -124,3 +132,9 @@ def forget_earlier_attempts(warehouse: Warehouse) -> DataFrame:
             ),
         )
     return corrected
+
+
+def _zero_counts(change: Change, table: Table, key: str, name: str, counts: Iterable[str]) -> None:
+    zeroed = {count: F.when(F.col(key) == name, 0).otherwise(F.col(count)) for count in counts}
+    keys = change.spark.range(1).select(F.lit(name).alias(key))
+    change.update(table, keys, lambda rows: rows.withColumns(zeroed))

@@ -8,16 +8,26 @@ from tallyhouse.feed import HEADER
 from tallyhouse.functions.dates import daily_file_name, utc_text
 from tallyhouse.functions.text import csv_value, decoded_file_name
 from tallyhouse.operators.running import running_sum, with_running
-from tallyhouse.sources.folder import literal_path
+from tallyhouse.sources.folder import Folder, literal_path
 from tallyhouse.sources.text_files import write_text_files
 
+# A table inside the folder, hidden from Spark's readers, of the files that exports have written.
+_EXPORTED = "_exported"
+
 
 def export_daily_files(sales: DataFrame, folder: str, price: str = "price") -> None:
-    """Write one CSV file per `business_date`, replacing earlier exports of those dates."""
+    """Write one CSV file per `business_date`, replacing the files of earlier exports.
+
+    A day that an earlier export wrote and that now has no sales is left with only its header.
+    """
+    spark = sales.sparkSession
     lines = sales.select(
         daily_file_name("business_date").alias("file_name"), _feed_line(price).alias("line_text")
     )
-    write_text_files(lines, folder, header=HEADER)
+    record = Folder(spark, Folder(spark, folder).child(_EXPORTED)).create().path
+    earlier = spark.read.schema("file_name string").parquet(literal_path(record))
+    lines.select("file_name").subtract(earlier).write.parquet(record, mode="append")
+    write_text_files(lines.unionByName(earlier, allowMissingColumns=True), folder, header=HEADER)
 
 
 def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,23 +2,31 @@
 
 Pending files go through one plan together rather than one by one, and the warehouse changes twice.
 First the ledger shows the files as `PROCESSING`. Then their data and their final statuses are
-published together, so a load that stops at any point can simply be started again.
+published together, so a load that stops at any point can simply be started again. A file that
+cannot be read whole, is not UTF-8 or has the wrong header fails alone, and adds no row anywhere.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize, run_together, scratch_scope
+from tallyhouse.execution import materialize, materialize_as_table, run_together, scratch_scope
 from tallyhouse.feed import FIELD_COUNT
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.admission import PENDING, header_matches, screen_files
 from tallyhouse.operators.ledger import FAILED, PROCESSING, SUCCESS
 from tallyhouse.operators.metrics import file_counts, with_empty_files
 from tallyhouse.operators.registry import route_files
-from tallyhouse.operators.validation import check_lines, rejected_lines, valid_sales
+from tallyhouse.operators.validation import (
+    check_field_count,
+    check_fields,
+    check_lines,
+    rejected_lines,
+    valid_sales,
+)
 from tallyhouse.plans.writes import (
     log_attempts,
     quarantine_rejects,
@@ -26,17 +34,25 @@ from tallyhouse.plans.writes import (
     unstage_files,
     upsert_sales,
 )
-from tallyhouse.sources.landing import FILES_PER_PAGE, UNREADABLE_NAME, list_files, scan_files
+from tallyhouse.sources.landing import FILES_PER_PAGE, list_files, scan_files
 from tallyhouse.sources.warehouse import Change, Version, Warehouse
 from tallyhouse.tables import LEDGER, REGISTRY, RUN_LOG, STAGING
 
 
+# Why a file can fail, in the order of the checks. Its ledger message begins with the text.
+FAILURES = {
+    "UNREADABLE": "the file is gone or could not be read to its end",
+    "NOT_UTF8": "the file is not UTF-8",
+    "BAD_HEADER": "the header must be",
+}
+
+
 @dataclass(frozen=True)
 class Load:
-    """Pending files that are loaded together: their rows from `screen`, and their paths."""
+    """Pending files that are loaded together: their rows from `screen`, and their sizes by path."""
 
     pending: DataFrame
-    paths: Sequence[str]
+    sizes: Mapping[str, int]
 
     def announce(self, change: Change) -> None:
         """Give the files the status `PROCESSING`."""
@@ -48,15 +64,15 @@ class Load:
     @scratch_scope()
     def write(self, change: Change, time_reader: TimeReader = read_time) -> None:
         """Write the files' data and their final statuses."""
-        scanned = scan_files(change.spark, self.paths)
-        statuses = materialize(_final_statuses(self.pending, scanned.headers()))
+        scanned = scan_files(change.spark, self.sizes, partial(check_fields, time_reader=time_reader))
+        statuses = materialize(_final_statuses(self.pending, scanned.contents()))
         admitted = statuses.where(F.col("status") == SUCCESS)
         if admitted.isEmpty():
             _record_statuses(change, statuses)
             return
         names = admitted.selectExpr("file_name AS source_file")
         lines = scanned.data_lines(admitted.select("file_name", "column_count"))
-        checked = check_lines(lines, F.col("column_count"), time_reader)
+        checked = check_field_count(lines, F.col("column_count"))
         run_together(
             change.spark,
             lambda: _store_checked(change, checked, names),
@@ -66,10 +82,10 @@ class Load:
 
     @scratch_scope()
     def stage(self, change: Change) -> None:
-        """Only replace the staged lines of the files that have their rule's header."""
-        scanned = scan_files(change.spark, self.paths)
-        admitted = self.pending.join(scanned.headers(), "file_name").where(header_matches())
-        names = materialize(admitted.select("file_name"))
+        """Only replace the staged lines of the files that a load would not fail."""
+        scanned = scan_files(change.spark, self.sizes)
+        statuses = _final_statuses(self.pending, scanned.contents())
+        names = materialize(statuses.where(F.col("status") == SUCCESS).select("file_name"))
         _stage(change, scanned.data_lines(names), names.toDF("source_file"))
 
 
@@ -131,9 +147,9 @@ def plan_loads(screened: DataFrame, files_per_load: int = FILES_PER_PAGE) -> Ite
     name = F.col("file_name")
     pending = screened.where(F.col("decision") == PENDING)
     waiting = pending
-    while page := waiting.select(name, "file_path").orderBy(name).take(files_per_load):
+    while page := waiting.select(name, "file_path", "file_size").orderBy(name).take(files_per_load):
         last_name = page[-1].file_name
-        yield Load(waiting.where(name <= last_name), [row.file_path for row in page])
+        yield Load(waiting.where(name <= last_name), {path: size for _, path, size in page})
         if len(page) < files_per_load:
             return
         waiting = pending.where(name > last_name)
@@ -143,7 +159,7 @@ def process_staged(warehouse: Warehouse, time_reader: TimeReader = read_time) ->
     """Validate, quarantine, merge and log all staged files, and return the new run-log rows."""
     with scratch_scope(), warehouse.change() as change:
         lines = change.read(STAGING)
-        checked = check_staged(change, lines, time_reader)
+        checked = materialize_as_table(check_staged(change, lines, time_reader))
         _store_checked(change, checked, lines.select("source_file").distinct())
     return change.read(RUN_LOG).where(F.col("run_at") == change.time)
 
@@ -156,20 +172,26 @@ def check_staged(
     return check_lines(routed, F.expr(f"coalesce(column_count, {FIELD_COUNT})"), time_reader)
 
 
-def _final_statuses(pending: DataFrame, headers: DataFrame) -> DataFrame:
+def failure_cause() -> Column:
+    """Name the key of `FAILURES` that a ledger row's message stands for, or give null."""
+    message = F.col("error_message")
+    return F.coalesce(*(F.when(message.startswith(text), key) for key, text in FAILURES.items()))
+
+
+def _final_statuses(pending: DataFrame, contents: DataFrame) -> DataFrame:
+    found = F.expr("""IF(header IS NULL, 'the file is empty', concat("is '", header, "'"))""")
+    wrong_header = F.format_string(f"{FAILURES['BAD_HEADER']} '%s' but %s", "expected_cols", found)
     problem = (
-        F.when(F.col("file_name").rlike(UNREADABLE_NAME), "Spark cannot open a file of this name")
-        .when(F.col("header").isNull(), "the file is empty")
-        .when(
-            ~header_matches(),
-            F.format_string("the header must be '%s' but is '%s'", "expected_cols", "header"),
-        )
+        F.when(F.expr("NOT coalesce(is_whole, file_size = 0)"), FAILURES["UNREADABLE"])
+        .when(~F.col("is_utf8"), FAILURES["NOT_UTF8"])
+        .when(~header_matches(), wrong_header)
     )
     return (
-        pending.join(headers, "file_name", "left")
+        pending.join(contents, "file_name", "left")
         .withColumn("error_message", problem)
         .selectExpr(
-            "* EXCEPT (header, data_lines)",
+            *pending.columns,
+            "error_message",
             f"IF(error_message IS NULL, '{SUCCESS}', '{FAILED}') AS status",
             "IF(error_message IS NULL, data_lines, 0) AS row_count",
         )
@@ -187,8 +209,7 @@ def _stage(change: Change, lines: DataFrame, files: DataFrame) -> None:
 
 
 def _store_checked(change: Change, checked: DataFrame, files: DataFrame) -> None:
-    """Send checked lines to the facts, the quarantine and the run log, parsing them only once."""
-    checked = materialize(checked)
+    """Send materialized checked lines to the facts, the quarantine and the run log."""
     run_together(
         change.spark,
         lambda: upsert_sales(change, valid_sales(checked)),

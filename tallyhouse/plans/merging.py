@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize, run_together
+from tallyhouse.execution import materialize, materialize_as_table, run_together
 from tallyhouse.operators.constraints import constraint_violations, typed_rows
 from tallyhouse.operators.lookup import Lookup, join_lookup
 from tallyhouse.operators.merge import KEY, VERSION_COLUMNS, change_images
@@ -21,7 +21,7 @@ from tallyhouse.tables import FACTS, STORE_DAYS
 def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Upsert sales, and return the written facts, each `INSERTED`, `UPDATED` or `KEPT`."""
     with warehouse.change() as change:
-        changes = upsert_sales(change, materialize(sales))
+        changes = upsert_sales(change, materialize_as_table(sales))
     updated = Lookup(changes.where("stored IS NOT NULL").selectExpr(KEY, "true AS was_stored"))
     action = (
         F.when(F.col("was_stored"), "UPDATED")
@@ -43,7 +43,8 @@ def merge_and_restate(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Upsert sales, adjust a current stored summary to match, and return the altered figures."""
     with warehouse.change() as change:
         old_summary = change.read(STORE_DAYS)
-        changes = find_fact_changes(change, materialize(sales), *VERSION_COLUMNS)
+        sales = materialize_as_table(sales)
+        changes = materialize(find_fact_changes(change, sales, *VERSION_COLUMNS))
         deltas = materialize(store_day_deltas(change_images(changes)))
         run_together(
             warehouse.spark,

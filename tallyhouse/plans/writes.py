@@ -1,15 +1,16 @@
 """The table writes that jobs are made of. Each adds to an unpublished `Change`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize
 from tallyhouse.operators.ledger import apply_status_events
-from tallyhouse.operators.lookup import Lookup, join_lookup, prune_if_few
+from tallyhouse.operators.lookup import join_lookup, prune_if_few
 from tallyhouse.operators.merge import KEY, fact_changes
 from tallyhouse.operators.running import position, with_running
 from tallyhouse.operators.summary import STORE_DAY, apply_deltas
-from tallyhouse.sources.warehouse import DATA_FILE, Change, data_files
+from tallyhouse.sources.warehouse import DATA_FILE, DATA_ROW, Change
 from tallyhouse.tables import FACTS, LEDGER, QUARANTINE, RUN_LOG, STAGING, STORE_DAYS, Table
 
 
@@ -40,41 +41,27 @@ def log_attempts(change: Change, counts: DataFrame) -> None:
 
 
 def find_fact_changes(change: Change, sales: DataFrame, *stored_columns: str) -> DataFrame:
-    """Compute the `fact_changes` of materialized sales, with the named columns in `stored`."""
-    wanted = dict.fromkeys([KEY, "sold_at", DATA_FILE, *stored_columns])
-    return materialize(fact_changes(rivals(change, FACTS, sales).select(*wanted), sales))
+    """Return the `fact_changes` of materialized sales, with the named columns in `stored`."""
+    wanted = dict.fromkeys([KEY, "sold_at", DATA_FILE, DATA_ROW, *stored_columns])
+    return fact_changes(rivals(change, FACTS, sales).select(*wanted), sales)
 
 
-def rivals(change: Change, table: Table, sales: DataFrame) -> DataFrame:
+def rivals(
+    change: Change, table: Table, sales: DataFrame, files: Sequence[str] | None = None
+) -> DataFrame:
     """Locate stored rows that include all those with the id of one of some materialized sales."""
-    located = change.read_located(table)
+    located = change.read_located(table, files)
     return prune_if_few(located, sales.select(KEY)) if change.files_of(table) else located
 
 
-def apply_fact_changes(change: Change, changes: DataFrame) -> None:
-    """Write the changed facts, stamping `processed_at` on them alone."""
-    replace_transactions(change, FACTS, changes.withColumn("processed_at", F.lit(change.time)))
+def apply_fact_changes(change: Change, changes: DataFrame) -> DataFrame:
+    """Write the changed facts, stamping `processed_at` on them alone, and return them."""
+    return change.upsert(FACTS, changes.withColumn("processed_at", F.lit(change.time)))
 
 
 def upsert_sales(change: Change, sales: DataFrame) -> DataFrame:
-    """Merge materialized sales into the facts and return the `fact_changes` that this made."""
-    changes = find_fact_changes(change, sales)
-    apply_fact_changes(change, changes)
-    return changes
-
-
-def replace_transactions(change: Change, table: Table, rows: DataFrame) -> None:
-    """Store rows in place of the rows that their struct `stored` locates, if any.
-
-    Only the files that lose a row are rewritten, wherever in time that row lay. So a load of new
-    sales just appends, and a sale that moves to another date leaves nothing under its old one.
-    """
-    files = data_files(rows.select(f"stored.{DATA_FILE}"))
-    unchanged = change.read(table, files)
-    if files:
-        replaced = Lookup(rows.where("stored IS NOT NULL").select(KEY))
-        unchanged = replaced.join_unique(unchanged, [KEY], "left_anti")
-    change.replace(table, files, unchanged.unionByName(table.conform(rows)))
+    """Merge materialized sales into the facts. Of those returned, new ids have a null `stored`."""
+    return apply_fact_changes(change, find_fact_changes(change, sales))
 
 
 def restate_summary(change: Change, deltas: DataFrame) -> None:
@@ -86,6 +73,8 @@ def restate_summary(change: Change, deltas: DataFrame) -> None:
 
 def _append_with_ids(change: Change, table: Table, id_column: str, rows: DataFrame) -> None:
     """Append rows with consecutive ids above the stored ones, in the table's own order."""
-    last_id = change.read(table).selectExpr(f"coalesce(max({id_column}), 0)").scalar()
+    last_id = F.lit(0)
+    if change.files_of(table):
+        last_id = change.read(table).selectExpr(f"coalesce(max({id_column}), 0)").scalar()
     numbered = with_running(rows, [], table.cluster_by, number=position())
     change.append(table, numbered.withColumn(id_column, last_id + F.col("number")), clustered=True)

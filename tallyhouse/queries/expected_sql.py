@@ -12,6 +12,10 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def expected_sql(name: str) -> str:
-    """Return a query's statement, with each `{{part}}` replaced by that shared subquery."""
-    text = files("tallyhouse.queries").joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda part: f"(\n{expected_sql('parts/' + part[1])})", text)
+    """Return a query's statement."""
+    return with_parts(files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_parts(statement: str) -> str:
+    """Replace each `{{part}}` by that shared subquery."""
+    return _INCLUDE.sub(lambda part: f"(\n{expected_sql('parts/' + part[1])})", statement)

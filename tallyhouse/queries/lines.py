@@ -11,7 +11,7 @@ from tallyhouse.operators.metrics import file_counts
 from tallyhouse.plans.merging import publish_clean_files
 from tallyhouse.plans.writes import quarantine_rejects
 from tallyhouse.sources.snapshot import read_table, read_tables, trial_warehouse
-from tallyhouse.tables import FACTS, QUARANTINE, SALE_COLUMNS, STAGING
+from tallyhouse.tables import FACTS, FREE_FORM_LINES, QUARANTINE, SALE_COLUMNS, STAGING
 
 _POSITION = ("source_file", "line_no")
 
@@ -47,6 +47,13 @@ def coerce_free_form_timestamps(
     )
 
 
+def site_timestamps(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Read the times of sites that write them their own way, each by its declared date order."""
+    lines = validation.well_formed_fields(read_table(spark, snapshot, FREE_FORM_LINES))
+    sold_at = read_free_form_time(F.col("time_text"), date_order=F.expr("nvl(date_order, 'MDY')"))
+    return lines.select(*_POSITION, "time_text", "date_order", sold_at.alias("sold_at"))
+
+
 def validate_rows(spark: SparkSession, snapshot: str) -> DataFrame:
     """Tag every staged line with the first rule that it breaks, or null."""
     return _checked(spark, snapshot).select(*_POSITION, "error_reason")

@@ -5,11 +5,23 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from typing import Self
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from pathlib import Path
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_STATUSES_PER_CALL = 10_000
+
+
+class Entry(NamedTuple):
+    """A listed file. `modified` is in the store's own unit of time, so it can only be compared."""
+
+    name: str
+    size: int
+    modified: int
 
 
 def literal_path(path: str) -> str:
@@ -36,17 +48,33 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def file_sizes(self) -> Iterator[tuple[str, int]]:
-        """Stream the name and the size in bytes of every file directly in this folder."""
-        if self.is_mounted:
-            # A mounted folder can be listed without several JVM calls per file.
-            with os.scandir(self.path.removeprefix("file:")) as entries:
-                yield from ((e.name, e.stat().st_size) for e in entries if e.is_file())
+    def resolved(self) -> Folder:
+        """Follow a mount table to the store that really holds this existing folder."""
+        return Folder(self.spark, self._files.resolvePath(self._location).toString())
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.child(name)))
+
+    def entries(self) -> Iterator[Entry]:
+        """Stream the files directly in this folder, without a JVM call for each."""
+        real = self if self.is_mounted else self.resolved()
+        if real.is_mounted:
+            with os.scandir(real.path.removeprefix("file:")) as found:
+                for entry in filter(os.DirEntry.is_file, found):
+                    with suppress(FileNotFoundError):
+                        yield Entry(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns)
             return
-        statuses = self._files.listStatusIterator(self._location)
-        while statuses.hasNext():
-            if (status := statuses.next()).isFile():
-                yield status.getPath().getName(), status.getLen()
+        statuses = real._files.listStatus(real._location)
+        for start in range(0, len(statuses), _STATUSES_PER_CALL):
+            page = range(start, min(start + _STATUSES_PER_CALL, len(statuses)))
+            getters = ("isFile", "getPath", "getLen", "getModificationTime")
+            columns = (self._ask_each(statuses, page, getter) for getter in getters)
+            for is_file, path, size, modified in zip(*columns, strict=True):
+                if is_file == "true":
+                    yield Entry(path.rpartition("/")[2], int(size), int(modified))
+
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        return ((entry.name, entry.size) for entry in self.entries())
 
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob pattern, if any does."""
@@ -61,8 +89,19 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole. Raises `FileExistsError` if the name is taken."""
+        """Make a new file appear whole. Raises `FileExistsError` if the name is taken.
+
+        Of two writers only one succeeds, in a mounted folder and where a rename never replaces.
+        """
         draft = f"_draft-{uuid.uuid4().hex}"
+        if self.is_mounted:
+            written = Path(self.create().path.removeprefix("file:"), draft)
+            written.write_bytes(text.encode())
+            try:
+                os.link(written, written.with_name(name))
+            finally:
+                written.unlink()
+            return
         stream = self._files.create(self._hadoop_path(self.child(draft)), False)
         try:
             stream.write(text.encode())
@@ -70,13 +109,42 @@ class Folder:
             stream.close()
         self.move(draft, self.child(name))
 
+    def can_concat(self) -> bool:
+        """Tell whether the store can join files without moving their bytes, as HDFS does."""
+        return self._files.hasPathCapability(self._location, "fs.capability.paths.concat")
+
+    def concat(self, first: str, others: Sequence[str]) -> None:
+        """Move the contents of some files to the end of another."""
+        paths = self.spark.sparkContext._gateway.new_array(self._hadoop_path, len(others))
+        for index, name in enumerate(others):
+            paths[index] = self._hadoop_path(self.child(name))
+        self._files.concat(self._hadoop_path(self.child(first)), paths)
+
+    def move_over(self, name: str, target: str) -> None:
+        """Rename a file of this folder to `target`, in place of any file that is there."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._hadoop_path(self.child(name)), self._hadoop_path(target), options)
+
     def move(self, name: str, target: str) -> None:
         """Rename an entry of this folder. Raises `FileExistsError` if `target` is taken."""
         destination = self._hadoop_path(target)
-        if self._files.exists(destination):
-            raise FileExistsError(target)
-        if not self._files.rename(self._hadoop_path(self.child(name)), destination):
-            raise OSError(f"could not rename {self.child(name)} to {target}")
+        source = self._hadoop_path(self.child(name))
+        if self._files.exists(destination) or not self._files.rename(source, destination):
+            error = FileExistsError if self._files.exists(destination) else OSError
+            raise error(f"could not rename {self.child(name)} to {target}")
+
+    def _ask_each(self, array, page: range, getter: str) -> list[str]:
+        """Call a getter on some elements of a JVM array, and fetch the answers as one text."""
+        commons = self.spark._jvm.org.apache.commons
+        iterators = commons.collections4.IteratorUtils
+        answers = iterators.transformedIterator(
+            iterators.arrayIterator(array, page.start, page.stop),
+            commons.collections4.TransformerUtils.invokerTransformer(getter),
+        )
+        return commons.lang3.StringUtils.join(answers, "\0\0").split("\0\0")
 
 
 class OwnFolder(Folder):

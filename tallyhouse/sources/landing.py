@@ -1,42 +1,48 @@
 """The landing folder: which files are in it, and their headers and numbered data lines."""
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.execution import materialize, scratch_path
+from tallyhouse.execution import materialize, materialize_as_table, scratch_path
 from tallyhouse.functions.text import BYTE_ORDER_MARK, decoded_file_name, strip
 from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.folder import Folder, literal_path
 
-# Spark passes over names that start with "_" or ".", and Hadoop paths cannot hold a colon.
-UNREADABLE_NAME = r"\A[_.]|:"
-
 # The most file names that are held outside a DataFrame at a time.
 FILES_PER_PAGE = 100_000
+# The most bytes without a line feed that a task holds, before it looks for carriage returns.
+LONG_LINE_BYTES = 32 << 20
 
-_LISTING = pa.schema({"file_name": pa.string(), "file_size": pa.int64(), "file_path": pa.string()})
+_LISTING = pa.schema(
+    {"file_name": pa.string(), "file_size": pa.int64(), "modified": pa.int64(), "file_path": pa.string()}
+)
+# Spark passes over names that start with "_" or ".", and takes a colon for the end of a scheme.
+_AWKWARD_NAME = re.compile(r"/(?:[_.]|[^/]*:)[^/]*\Z")
+_SPLIT = ["encoded_name", "split_start"]
 
 
 def list_files(spark: SparkSession, folder: str, page_size: int = FILES_PER_PAGE) -> DataFrame:
-    """List `file_name`, `file_size` and `file_path` for the files directly in a folder.
+    """List `file_name`, `file_size`, `modified` and `file_path` for the files directly in a folder.
 
     Spark's own listings leave out empty files and descend into subfolders; this one does neither.
-    A long listing goes to a scratch table page by page, so it is never held whole.
+    A long listing goes to a scratch table page by page.
     """
     landing = Folder(spark, folder)
-    entries = landing.file_sizes()
+    entries = ((*entry, landing.child(entry.name)) for entry in landing.entries())
 
     def next_page() -> pa.Table:
-        sizes = dict(islice(entries, page_size))
-        paths = [landing.child(name) for name in sizes]
-        return pa.table([list(sizes), list(sizes.values()), paths], schema=_LISTING)
+        return pa.Table.from_struct_array(pa.array(islice(entries, page_size), pa.struct(_LISTING)))
 
     page = next_page()
     if len(page) < page_size:
@@ -59,49 +65,49 @@ class ScannedFiles:
     lines: DataFrame
     splits: DataFrame
 
-    def headers(self) -> DataFrame:
-        """Return `file_name`, `header` and `data_lines` for every file that has a line."""
-        files = self.splits.groupBy("file_name").agg(
-            F.min_by("first_text", "split_start").alias("first_text"),
-            F.expr("sum(filled_lines) - count_if(split_start = 0 AND first_text != '') data_lines"),
-            F.expr("max(file_size) - sum(bytes) AS unread_bytes"),
-        )
+    def contents(self) -> DataFrame:
+        """Describe every file that gave a line: `header`, `data_lines`, `is_whole`, `is_utf8`."""
         # Spark drops a byte-order mark silently. It shows as three bytes that no line accounts
-        # for, or two if the file lacks its last line feed.
+        # for, or two if the file lacks its last line end. Any more were lost to an error.
         mark = F.when(F.col("unread_bytes") >= 2, BYTE_ORDER_MARK).otherwise("")
-        return files.select("file_name", F.concat(mark, "first_text").alias("header"), "data_lines")
+        return self.splits.where("split_start = 0").select(
+            "file_name",
+            F.concat(mark, "first_text").alias("header"),
+            "data_lines",
+            F.expr("unread_bytes <= 3 AS is_whole"),
+            "is_utf8",
+        )
 
     def data_lines(self, files: DataFrame) -> DataFrame:
-        """Return `source_file`, `line_no` and `raw_line` for the files named in `file_name`.
+        """Add `source_file` and `line_no` to the data lines of the files named in `file_name`.
 
         Data lines are the stripped, non-blank lines after the first, numbered from 1. Any other
         columns of `files` are repeated on each line.
         """
-        in_file = Window.partitionBy("file_name").orderBy("split_start")
-        data_through_split = F.expr("sum(filled_lines - int(split_start = 0 AND first_text != ''))")
-        shifts = self.splits.select(
-            "file_name",
-            "encoded_name",
-            "split_start",
-            (data_through_split.over(in_file) - F.col("last_count")).alias("shift"),
-        ).join(files, "file_name")
-        filled = self.lines.where("text != ''").select(
-            "encoded_name", "split_start", "filled_count", "text"
-        )
+        shifts = self.splits.select("file_name", *_SPLIT, "shift").join(files, "file_name")
+        filled = self.lines.where("filled_count IS NOT NULL")
         return (
-            join_lookup(filled, shifts, ["encoded_name", "split_start"])
+            join_lookup(filled.drop("file_size", "bytes", "is_utf8", "row_count"), shifts, _SPLIT)
             .selectExpr(
                 "file_name AS source_file",
                 "filled_count + shift AS line_no",
-                "text AS raw_line",
-                *(name for name in files.columns if name != "file_name"),
+                "* EXCEPT (file_name, encoded_name, split_start, filled_count, shift)",
             )
             .where("line_no > 0")
         )
 
 
-def scan_files(spark: SparkSession, paths: Sequence[str]) -> ScannedFiles:
-    """Read UTF-8 text files with distinct names. Undecodable bytes become U+FFFD."""
+def scan_files(
+    spark: SparkSession,
+    sizes: Mapping[str, int],
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    long_line_bytes: int = LONG_LINE_BYTES,
+) -> ScannedFiles:
+    """Read text files with distinct names, given as sizes by path, into one scratch table.
+
+    A line feed or a carriage return ends a line. `parse` may add columns made from `raw_line`, so
+    that they are saved in the same pass. A file that is gone or breaks off gives what was read.
+    """
     # Most landed files are tiny. By default each would get a task to look it up, and no task would
     # read more than 32 of them.
     for_small_files = {
@@ -110,34 +116,109 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> ScannedFiles:
         ),
         "spark.sql.files.openCostInBytes": "128k",
     }
-    with temporary_settings(spark, for_small_files):
-        lines = materialize(_counted_lines(spark, paths))
-    splits = lines.groupBy("encoded_name", "file_size", "split_start").agg(
-        F.expr("min_by(text, row_count) AS first_text"),
-        F.expr("count(filled_count) AS filled_lines"),
-        F.expr("max(filled_count) AS last_count"),
-        F.expr("sum(bytes) AS bytes"),
+
+    def scan(paths: Collection[str], options: Mapping[str, object]) -> ScannedFiles:
+        with temporary_settings(spark, for_small_files):
+            lines = materialize_as_table(parse(_counted_lines(_read_present(spark, paths, options))))
+        return ScannedFiles(lines, materialize(_describe_splits(lines)))
+
+    skip_long_lines = {"mapreduce.input.linerecordreader.line.maxlength": long_line_bytes}
+    first = scan(sizes, {"lineSep": "\n", **skip_long_lines})
+    large = {path.rpartition("/")[2]: path for path, n in sizes.items() if n >= long_line_bytes}
+    if large:
+        whole = first.contents().where("is_whole").select("file_name").collect()
+        if again := large.keys() - {name for (name,) in whole}:
+            second = scan([large[name] for name in again], {"lineSep": "\r"})
+            stays = ~decoded_file_name("encoded_name").isin(again)
+            return ScannedFiles(
+                first.lines.where(stays).union(second.lines),
+                first.splits.where(stays).union(second.splits),
+            )
+    return first
+
+
+def _read_present(spark: SparkSession, paths: Collection[str], options: Mapping) -> DataFrame:
+    """Open the files that still exist. Spark refuses the whole list if one does not."""
+    while True:
+        try:
+            return _read_text(spark, paths, options)
+        except AnalysisException:
+            listed = set()
+            for parent in {path.rpartition("/")[0] for path in paths}:
+                with suppress(FileNotFoundError):
+                    listed.update(f"{parent}/{e.name}" for e in Folder(spark, parent).entries())
+            if listed.issuperset(paths):
+                raise
+            paths = listed.intersection(paths)
+
+
+def _read_text(spark: SparkSession, paths: Collection[str], options: Mapping) -> DataFrame:
+    """Read `value`, with the `encoded_name`, `file_size` and `split_start` that it came from."""
+
+    def read(some: Collection[str], name: str, settings: Mapping[str, object]) -> DataFrame:
+        reader = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True, **settings)
+        return reader.text([literal_path(path) for path in some]).selectExpr(
+            "value",
+            f"{name} AS encoded_name",
+            "_metadata.file_size AS file_size",
+            "_metadata.file_block_start AS split_start",
+        )
+
+    awkward = sorted(filter(_AWKWARD_NAME.search, paths))
+    text = read(sorted(set(paths).difference(awkward)), "_metadata.file_name", options)
+    if not awkward:
+        return text
+    # A mount table, known to this scan alone, offers each such file under its name in hex digits.
+    table = "landing" + hashlib.sha256(repr(awkward).encode()).hexdigest()[:32]
+    aliases = {path.rpartition("/")[2].encode().hex(): quote(path, "/:@") for path in awkward}
+    mounts = {f"fs.viewfs.mounttable.{table}.link./{name}": uri for name, uri in aliases.items()}
+    without_checksums = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
+    return text.union(
+        read(
+            [f"viewfs://{table}/{name}" for name in aliases],
+            "regexp_replace(_metadata.file_name, '..', '%$0')",
+            {**options, **mounts, **without_checksums},
+        )
     )
-    named = splits.withColumn("file_name", decoded_file_name("encoded_name"))
-    return ScannedFiles(lines, materialize(named))
 
 
-def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Count each task's rows, and separately its non-blank rows, in the order they are read.
+def _counted_lines(text: DataFrame) -> DataFrame:
+    """Count each task's lines, and separately its non-blank lines, in the order they are read.
 
-    A counter advances only where it is evaluated. Both sit directly on the scan, so a task that
+    A counter advances only where it is evaluated. No shuffle comes before either, so a task that
     runs again gives the same counts.
     """
-    readable = [path for path in paths if not re.search(UNREADABLE_NAME, path.rpartition("/")[2])]
-    text = spark.read.text([literal_path(path) for path in readable], lineSep="\n")
-    return text.select(
-        F.expr("_metadata.file_name AS encoded_name"),
-        F.expr("_metadata.file_size AS file_size"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        F.expr("octet_length(value) + 1 AS bytes"),
-        strip(F.make_valid_utf8("value")).alias("text"),
-    ).selectExpr(
-        "*",
+    lines = text.selectExpr(
+        "* EXCEPT (value)",
+        "is_valid_utf8(value) AS is_utf8",
+        "octet_length(value) + 1 AS bytes",
+        r"posexplode(IF(contains(value, '\r'), split(value, '\r', -1), array(value))) (n, line)",
+    )
+    return lines.withColumn("raw_line", strip(F.make_valid_utf8("line"))).selectExpr(
+        "* EXCEPT (bytes, n, line)",
+        "IF(n = 0, bytes, 0) AS bytes",
         "monotonically_increasing_id() AS row_count",
-        "CASE WHEN text != '' THEN monotonically_increasing_id() END AS filled_count",
+        "CASE WHEN raw_line != '' THEN monotonically_increasing_id() END AS filled_count",
+    )
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Give each split the `shift` from its counts to line numbers, and its file's totals."""
+    splits = lines.groupBy(*_SPLIT, "file_size").agg(
+        F.expr("min_by(raw_line, row_count) AS first_text"),
+        F.expr("count(filled_count) - int(split_start = 0 AND first_text != '') AS data_lines"),
+        F.expr("max(filled_count) AS last_count"),
+        F.expr("sum(bytes) AS bytes"),
+        F.expr("every(is_utf8) AS is_utf8"),
+    )
+    in_file = Window.partitionBy("encoded_name")
+    through_split = F.sum("data_lines").over(in_file.orderBy("split_start"))
+    return splits.select(
+        decoded_file_name("encoded_name").alias("file_name"),
+        *_SPLIT,
+        "first_text",
+        (through_split - F.col("last_count")).alias("shift"),
+        F.sum("data_lines").over(in_file).alias("data_lines"),
+        (F.col("file_size") - F.sum("bytes").over(in_file)).alias("unread_bytes"),
+        F.every("is_utf8").over(in_file).alias("is_utf8"),
     )

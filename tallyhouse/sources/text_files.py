@@ -1,9 +1,10 @@
 """A sink for text files with exact names, which Spark's own writers cannot give.
 
-Lines are shuffled and encoded by many tasks, each writing a part of a file. The parts are then
-copied into place as plain bytes. In a mounted folder many tasks do that too, each filling its own
-stretch of a large file. Stores such as HDFS and S3 take one writer per file, which streams them.
-A file appears whole or not at all, and retried or speculative tasks do no harm.
+Lines are shuffled and encoded by many tasks, each writing a part of a file. In a mounted folder
+many tasks then copy the parts into place, each filling its own stretch of a large file. On other
+stores Spark's text writer makes the parts, and a store such as HDFS joins them without moving a
+byte. Only where it cannot does one task write a whole file. A file appears whole or not at all,
+and retried or speculative tasks do no harm.
 """
 
 import hashlib
@@ -15,16 +16,15 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize, scratch_scope
+from tallyhouse.operators.lookup import join_lookup
 from tallyhouse.sources.folder import Folder, OwnFolder
 
 # Tasks carry this module's functions with them, so executors need not install the package.
@@ -48,27 +48,86 @@ def write_text_files(
 
     A null `line_text` adds no line but still makes its file.
     """
-    if order_by:
-        order = ["file_name", order_by]
-        arranged = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    name = F.col("file_name")
+    refusal = F.raise_error(F.format_string("not a plain file name: '%s'", name))
+    is_plain = ~name.isin("", ".", "..") & ~name.contains("/")
+    lines = lines.withColumn("file_name", F.when(is_plain, name).otherwise(refusal))
+    target = Folder(lines.sparkSession, folder).create().resolved()
+    order = ["file_name", order_by] if order_by else ["file_name"]
+    if not target.is_mounted and not target.can_concat():
+        spread = lines.repartition("file_name")
+    elif order_by:
+        spread = lines.repartitionByRange(*order)
     else:
-        arranged = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name")
-    encoded = arranged.selectExpr(
-        "file_name", r"CAST(coalesce(concat(line_text, '\n'), '') AS binary) AS content"
-    )
-    preamble = b"" if header is None else f"{header}\n".encode()
-    target = Folder(lines.sparkSession, folder)
-    if not target.is_mounted:
-        stretch_bytes = sys.maxsize
+        spread = lines.hint("rebalance", "file_name")
+    arranged = spread.sortWithinPartitions(*order)
+    if target.is_mounted:
+        content = r"CAST(coalesce(concat(line_text, '\n'), '') AS binary) AS content"
+        preamble = b"" if header is None else f"{header}\n".encode()
+        write_mounted_files(arranged.selectExpr("file_name", content), target, preamble, stretch_bytes)
+    else:
+        _join_in_store(arranged, target, header)
+
+
+def _join_in_store(arranged: DataFrame, target: Folder, header: str | None) -> None:
+    """Write numbered parts through Hadoop, the header with the first line, and join them there."""
+    with scratch_scope(), OwnFolder.inside(target, "_parts") as work:
+        lines = materialize(arranged.withColumn("place", F.monotonically_increasing_id()))
+        parts = materialize(
+            lines.groupBy("file_name", _task().alias("task"))
+            .agg(F.min("place").alias("part"), F.count("line_text").alias("lines"))
+            .withColumn("opening", F.min("part").over(Window.partitionBy("file_name")))
+        )
+        texts = F.array(F.when(F.expr("place = opening"), F.lit(header).cast("string")), "line_text")
+        (
+            join_lookup(lines.withColumn("task", _task()), parts, ["file_name", "task"])
+            .repartition("part")
+            .sortWithinPartitions("part", "place")
+            .select("part", F.explode(F.array_compact(texts)))
+            .write.mode("append")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy("part")
+            .text(work.path, "none")
+        )
+        has_text = F.expr("lines > 0") | (F.expr("part = opening") & F.lit(header is not None))
+        written = F.sort_array(F.collect_list(F.when(has_text, F.col("part"))))
+        for name, numbers in parts.groupBy("file_name").agg(written).toLocalIterator():
+            pieces = [_part_file(work, number) for number in numbers]
+            work.move_over(_joined(work, pieces), target.child(name))
+
+
+def _task() -> Column:
+    return F.shiftright("place", 33)
+
 
+def _part_file(work: Folder, number: int) -> str:
+    """Bring a part up from its own folder, as HDFS joins only files that lie side by side."""
+    own = Folder(work.spark, work.child(f"part={number}"))
+    own.move(own.last_name("part-*"), work.child(str(number)))
+    return str(number)
+
+
+def _joined(work: Folder, pieces: list[str]) -> str:
+    if len(pieces) == 1:
+        return pieces[0]
+    work.publish_text("joined", "")
+    if pieces:
+        work.concat("joined", pieces)
+    return "joined"
+
+
+def write_mounted_files(
+    encoded: DataFrame, target: Folder, preamble: bytes = b"", stretch_bytes: int = STRETCH_BYTES
+) -> None:
+    """Join binary `content`, which is in order within and across partitions, per `file_name`."""
     with scratch_scope(), OwnFolder.inside(target, "_parts") as work:
-        tasks = _Tasks(work.path, target.path, preamble)
+        tasks = _Tasks(work.path.removeprefix("file:"), target.path.removeprefix("file:"), preamble)
         parts = encoded.mapInArrow(tasks.write_parts, "file_name string, part string, size bigint")
         # A rerun task may order its lines differently, so all stretches must use one set of parts.
         parts = materialize(parts.withColumn("part_no", F.spark_partition_id()))
         (
             _copy_orders(parts, len(preamble), stretch_bytes)
-            .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "start")
+            .repartition(target.spark.sparkContext.defaultParallelism, "file_name", "start")
             .sortWithinPartitions("file_name", "start", "part_no")
             .mapInArrow(tasks.fill_stretches, "file_name string")
             .distinct()
@@ -100,59 +159,55 @@ def _copy_orders(parts: DataFrame, preamble_bytes: int, stretch_bytes: int) -> D
 
 @dataclass(frozen=True)
 class _Tasks:
-    """The three steps that run on executors."""
+    """The three steps that run on executors, in a folder that they all have mounted."""
 
     work: str
     target: str
     preamble: bytes
 
     def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, work = _open_folder(self.work)
         for name, chunks in groupby(_file_chunks(batches), key=itemgetter(0)):
-            if name in (None, "", ".", "..") or "/" in name:
-                raise ValueError(f"not a plain file name: {name!r}")
-            part = f"{work}/{uuid.uuid4().hex}"
-            with files.open_output_stream(part) as output:
+            with open(part := self._new_path(), "wb") as output:
                 size = sum(output.write(content) for _, content in chunks)
             yield pa.record_batch({"file_name": [name], "part": [part], "size": [size]})
 
     def fill_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the files of one stretch, and name those whose draft other tasks fill too."""
-        (files, work), (_, target) = _open_folder(self.work), _open_folder(self.target)
         rows = (row for batch in batches for row in batch.to_pylist())
         stretch_of = itemgetter("file_name", "start", "is_shared")
         for (name, start, is_shared), orders in groupby(rows, key=stretch_of):
+            draft = self._shared_draft(name) if is_shared else self._new_path()
+            with open(os.open(draft, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as untruncated:
+                untruncated.seek(start)
+                self._copy(orders, untruncated)
             if is_shared:
-                untruncated = os.open(_shared_draft(work, name), os.O_WRONLY | os.O_CREAT, 0o666)
-                with open(untruncated, "wb") as output:
-                    output.seek(start)
-                    self._copy(files, orders, output)
                 yield pa.record_batch({"file_name": [name]})
             else:
-                draft = f"{work}/{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as output:
-                    self._copy(files, orders, output)
-                files.move(draft, f"{target}/{name}")
+                os.replace(draft, f"{self.target}/{name}")
 
     def publish_shared_drafts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (_, work), (_, target) = _open_folder(self.work), _open_folder(self.target)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 # Renaming a link leaves the draft in place for a retry.
-                link = f"{work}/{uuid.uuid4().hex}"
-                os.link(_shared_draft(work, name), link)
-                os.replace(link, f"{target}/{name}")
+                os.link(self._shared_draft(name), link := self._new_path())
+                os.replace(link, f"{self.target}/{name}")
             yield batch
 
-    def _copy(self, files: FileSystem, orders: Iterable[dict], output: BinaryIO) -> None:
+    def _copy(self, orders: Iterable[dict], output: BinaryIO) -> None:
         if output.tell() == 0:
             output.write(self.preamble)
         for order in orders:
-            with files.open_input_file(order["part"]) as part:
+            with open(order["part"], "rb") as part:
                 part.seek(order["skip"])
                 for remaining in range(order["length"], 0, -_COPY_BUFFER_BYTES):
                     output.write(part.read(min(remaining, _COPY_BUFFER_BYTES)))
 
+    def _new_path(self) -> str:
+        return f"{self.work}/{uuid.uuid4().hex}"
+
+    def _shared_draft(self, name: str) -> str:
+        return f"{self.work}/{hashlib.sha256(name.encode()).hexdigest()}"
+
 
 def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
@@ -162,12 +217,3 @@ def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
         for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
             yield name, b"".join(content[start:end])
             start = end
-
-
-def _shared_draft(work: str, name: str) -> str:
-    return f"{work}/{hashlib.sha256(name.encode()).hexdigest()}"
-
-
-def _open_folder(path: str) -> tuple[FileSystem, str]:
-    scheme, rest = path.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

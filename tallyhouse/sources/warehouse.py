@@ -4,6 +4,9 @@ Plain Parquet has neither upserts nor transactions, and a load needs both. So da
 changed: a job writes new ones, then publishes one small JSON file that lists the current files of
 every table. Readers follow the newest list, and a job that stops earlier has changed nothing.
 One job may write at a time.
+
+An upsert leaves the rows that it replaces where they are, and appends their places to a small side
+table. Reads leave those rows out by an anti join, until a rewrite of the table drops them for good.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from tallyhouse.sources.folder import Folder, literal_path
 from tallyhouse.tables import Table
 
 DATA_FILE = "data_file"
+DATA_ROW = "data_row"
+
+_PLACE = {"file_hash": "bigint", DATA_ROW: "bigint"}
+_MAX_BROADCAST_PLACES = 1_000_000
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -36,13 +43,14 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.on_publish: set[Callable[[Warehouse], None]] = set()
         self._versions = Folder(spark, self.root.child("_versions"))
+        self._newest_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """Pin the newest version, or an earlier one, to read several tables consistently."""
-        name = self._versions.last_name("*.json") if number is None else _version_name(number)
-        if name is None:
+        number = self._newest_number() if number is None else number
+        if number == 0:
             return Version(self.spark, number=0, files={}, stream_batches={})
-        return Version(self.spark, **json.loads(self._versions.read_text(name)))
+        return Version(self.spark, **json.loads(self._versions.read_text(_version_name(number))))
 
     def read(self, table: Table) -> DataFrame:
         return self.version().read(table)
@@ -60,6 +68,7 @@ class Warehouse:
             "number": change.number,
             "files": change.files,
             "stream_batches": change.stream_batches,
+            "superseded_rows": change.superseded_rows,
         }
         try:
             self._versions.publish_text(_version_name(change.number), json.dumps(record))
@@ -68,6 +77,17 @@ class Warehouse:
         for listener in tuple(self.on_publish):
             listener(self)
 
+    def _newest_number(self) -> int:
+        """Gallop on from the last version seen. Numbers have no gaps, so nothing is listed."""
+        newest, stride = self._newest_seen, 1
+        while stride:
+            if self._versions.has(_version_name(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        self._newest_seen = newest
+        return newest
+
 
 class Version:
     """The files of every table, and the last micro-batch of every stream, at one moment."""
@@ -78,11 +98,13 @@ class Version:
         number: int,
         files: dict[str, list[str]],
         stream_batches: dict[str, int],
+        superseded_rows: dict[str, int] | None = None,
     ):
         self.spark = spark
         self.number = number
         self.files = dict(files)
         self.stream_batches = dict(stream_batches)
+        self.superseded_rows = dict(superseded_rows or {})
 
     def has(self, table: Table) -> bool:
         return table.name in self.files
@@ -92,20 +114,27 @@ class Version:
 
     def read(self, table: Table, files: Sequence[str] | None = None) -> DataFrame:
         """Read a table, or only some of its files."""
-        files = self.files_of(table) if files is None else files
-        if not files:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(table.schema).parquet(*map(literal_path, files))
+        return self.read_located(table, files).drop(DATA_FILE, DATA_ROW)
 
     def read_appended(self, table: Table, since: Version) -> DataFrame:
         """Read the rows that an append-only table has gained since an earlier version."""
         return self.read(table, sorted(set(self.files_of(table)) - set(since.files_of(table))))
 
-    def read_located(self, table: Table) -> DataFrame:
-        """Read a table with the file of each row in the column `DATA_FILE`."""
-        location = "_metadata.file_path" if self.files_of(table) else "CAST(NULL AS string)"
-        return self.read(table).withColumn(DATA_FILE, F.expr(location))
+    def read_located(self, table: Table, files: Sequence[str] | None = None) -> DataFrame:
+        """Read like `read`, with each row's file in `DATA_FILE` and its index in `DATA_ROW`."""
+        files = self.files_of(table) if files is None else files
+        if not files:
+            columns = {**table.columns, DATA_FILE: "string", DATA_ROW: "bigint"}
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        rows = self._scan(table, files).selectExpr(
+            "*", f"_metadata.file_path AS {DATA_FILE}", f"_metadata.row_index AS {DATA_ROW}"
+        )
+        if not (count := self.superseded_rows.get(table.name)):
+            return rows
+        places = self._scan(_superseded(table), self.files_of(_superseded(table)))
+        places = F.broadcast(places) if count <= _MAX_BROADCAST_PLACES else places
+        return _with_file_hash(rows).join(places, list(_PLACE), "left_anti").select(rows.columns)
 
     def files_holding(self, table: Table, keys: DataFrame) -> list[str]:
         """Narrow a table down to the files that may hold a row with one of the given keys."""
@@ -118,12 +147,17 @@ class Version:
         stored_keys = located.select(*keys.columns, DATA_FILE).distinct()
         return data_files(stored_keys.join(keys.distinct(), keys.columns))
 
+    def _scan(self, table: Table, files: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*map(literal_path, files))
+
 
 class Change(Version):
     """An unpublished version. It reads its own writes, and `time` stamps all rows it adds."""
 
     def __init__(self, warehouse: Warehouse, base: Version):
-        super().__init__(base.spark, base.number + 1, base.files, base.stream_batches)
+        super().__init__(
+            base.spark, base.number + 1, base.files, base.stream_batches, base.superseded_rows
+        )
         self.time = datetime.now(UTC)
         self._warehouse = warehouse
 
@@ -139,19 +173,32 @@ class Change(Version):
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet data to a table where it lies. It is only ever read."""
-        found = self.spark.read.schema(table.schema).parquet(literal_path(path)).inputFiles()
+        found = self._scan(table, [path]).inputFiles()
         self.files[table.name] = self.files_of(table) + sorted(map(_path_of, found))
 
     def append(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows. Pass `clustered=True` to spare the shuffle if they are in table order."""
-        rows = table.conform(rows)
-        if table.cluster_by and not clustered:
-            # Unlike a repartition, a rebalance spreads a value that is too large for one task.
-            rows = rows.hint("rebalance", table.cluster_by[0])
-            rows = rows.sortWithinPartitions(*table.cluster_by)
-        path = self._warehouse.root.child(f"{table.name}/{self.number}-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
-        self.adopt(table, path)
+        self._write(table, table.conform(rows), clustered)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in place of those that their struct `stored` locates, and return them as saved.
+
+        No stored row is read or written, so the cost follows the batch. Only once a quarter of a
+        large table is superseded is it rewritten, which keeps its reads cheap.
+        """
+        place = f"named_struct('{DATA_FILE}', stored.{DATA_FILE}, '{DATA_ROW}', stored.{DATA_ROW})"
+        marked = table.conform(rows, f"IF(stored IS NULL, NULL, {place}) AS stored")
+        had_rows = bool(self.files_of(table))
+        path = self._write(table, marked, clustered=False)
+        saved = self.spark.read.schema(marked.schema).parquet(literal_path(path))
+        replaced = saved.where("stored IS NOT NULL").select("stored.*")
+        if had_rows and (count := replaced.count()):
+            self.append(_superseded(table), _with_file_hash(replaced))
+            total = self.superseded_rows[table.name] = self.superseded_rows.get(table.name, 0) + count
+            stored = self._scan(table, self.files_of(table))
+            if total > _MAX_BROADCAST_PLACES and 4 * total > stored.count():
+                self.overwrite(table, self.read(table))
+        return saved
 
     def replace(self, table: Table, files: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some of a table's files."""
@@ -163,6 +210,8 @@ class Change(Version):
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self.replace(table, self.files_of(table), rows)
+        self.files.pop(_superseded(table).name, None)
+        self.superseded_rows.pop(table.name, None)
 
     def delete(self, table: Table, condition: Column) -> None:
         """Remove the rows that meet a condition, rewriting only their files."""
@@ -178,12 +227,30 @@ class Change(Version):
         files = self.files_holding(table, keys)
         self.replace(table, files, edit(self.read(table, files)))
 
+    def _write(self, table: Table, rows: DataFrame, clustered: bool) -> str:
+        if table.cluster_by and not clustered:
+            # Unlike a repartition, a rebalance spreads a value that is too large for one task.
+            rows = rows.hint("rebalance", table.cluster_by[0])
+            rows = rows.sortWithinPartitions(*table.cluster_by)
+        path = self._warehouse.root.child(f"{table.name}/{self.number}-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        self.adopt(table, path)
+        return path
+
 
 def data_files(located: DataFrame) -> list[str]:
     """List the files in the `DATA_FILE` column: at most those that the version already lists."""
     return [_path_of(row[0]) for row in located.select(DATA_FILE).dropna().distinct().collect()]
 
 
+def _superseded(table: Table) -> Table:
+    return Table(f"{table.name}_superseded", _PLACE, cluster_by=tuple(_PLACE))
+
+
+def _with_file_hash(located: DataFrame) -> DataFrame:
+    return located.withColumn("file_hash", F.xxhash64(DATA_FILE))
+
+
 def _path_of(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 

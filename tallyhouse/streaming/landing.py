@@ -1,54 +1,43 @@
-"""Loading files as they land."""
+"""Loading files as they land, and again when they are sent anew."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.coercion import TimeReader, read_time
-from tallyhouse.operators.ledger import FAILED
-from tallyhouse.plans.load import load_files
-from tallyhouse.sources.folder import literal_path
-from tallyhouse.sources.landing import FILES_PER_PAGE, UNREADABLE_NAME, list_files
+from tallyhouse.plans.load import failure_cause, load_files
+from tallyhouse.sources.landing import list_files
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import for_each_batch
-from tallyhouse.tables import LEDGER
+from tallyhouse.tables import Table
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Files that failed for what is in them, as they were then. They are not tried until they change.
+REFUSED = Table(
+    "refused_deliveries", {"file_name": "string", "file_size": "bigint", "modified": "bigint"}
+)
 
 
 def watch_folder(
-    warehouse: Warehouse,
-    folder: str,
-    time_reader: TimeReader = read_time,
-    files_per_batch: int = FILES_PER_PAGE,
+    warehouse: Warehouse, folder: str, time_reader: TimeReader = read_time
 ) -> DataStreamWriter:
-    """Run the load on each batch of files that appears, whole, in a folder.
+    """Load, in every micro-batch, the files that have appeared whole in a folder or changed there.
 
-    The stream carries only paths; the load reads the files, and the ledger makes a replayed batch
-    harmless. Spark announces a name once, so a file replaced in place waits for `load_folder`.
+    Spark's file source announces a name only once, remembers it for ever and skips empty files.
+    So the stream here only sets the pace, and each batch compares one listing with the ledger.
+    That finds new, resized and mended files alike, and makes a replayed batch harmless.
     """
     spark = warehouse.spark
-
-    def load_arrivals(batch: DataFrame, _batch_id: int) -> None:
-        listing = list_files(spark, folder)
-        # Spark announces neither empty files nor those it cannot open. They must fail, once.
-        is_unannounced = (F.col("file_size") == 0) | F.col("file_name").rlike(UNREADABLE_NAME)
-        failed = warehouse.read(LEDGER).where(F.col("status") == FAILED)
-        unannounced = listing.where(is_unannounced).join(
-            failed, ["file_name", "file_size"], "left_anti"
-        )
-        announced = listing.where(~is_unannounced).join(batch, "file_name", "left_semi")
-        load_files(warehouse, announced.unionByName(unannounced), time_reader)
-
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # A file moved into the folder keeps its modification time, however old.
-        .option("maxFileAge", "36500d")
-        # Otherwise a subfolder named like `day=1` would be taken for the only place to look.
-        .option("recursiveFileLookup", True)
-        .load(literal_path(folder))
-        .selectExpr("substring_index(path, '/', -1) AS file_name")
-    )
-    return for_each_batch(arrivals, warehouse, "landing", load_arrivals)
+    delivery = list(REFUSED.columns)
+
+    def load_changes(_batch: DataFrame, _batch_id: int) -> None:
+        before = warehouse.version()
+        listing, refused = list_files(spark, folder), before.read(REFUSED)
+        outcomes = load_files(warehouse, listing.join(refused, delivery, "left_anti"), time_reader)
+        if warehouse.version().number > before.number:
+            failed = outcomes.where(failure_cause() != "UNREADABLE").select("file_name")
+            still_refused = refused.join(listing, delivery, "left_semi")
+            with warehouse.change() as change:
+                newly_refused = REFUSED.conform(listing.join(failed, "file_name"))
+                change.overwrite(REFUSED, still_refused.union(newly_refused))
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.load(), warehouse, "watch", load_changes)

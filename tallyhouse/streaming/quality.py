@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.execution import materialize, run_together
 from tallyhouse.functions.measures import summed
-from tallyhouse.operators.lookup import filter_if_few
+from tallyhouse.operators.lookup import filter_if_few, prune_if_few
 from tallyhouse.operators.metrics import additive_counts
 from tallyhouse.operators.validation import check_lines, rejected_lines, valid_sales
 from tallyhouse.plans.writes import quarantine_rejects
@@ -82,7 +82,7 @@ def _count_batch(change: Change, checked: DataFrame) -> None:
     batch_counts = materialize(checked.groupBy("source_file").agg(*additive_counts()))
     files = batch_counts.select("source_file")
     ids = SEEN_IDS.conform(valid_sales(checked)).distinct()
-    seen = filter_if_few(change.read(SEEN_IDS), files)
+    seen = prune_if_few(filter_if_few(change.read(SEEN_IDS), files), files)
     new_ids = materialize(ids.join(seen, ids.columns, "left_anti"))
     counts = batch_counts.join(new_ids.groupBy("source_file").count(), "source_file", "left")
     counts = counts.withColumn("duplicate_count", F.expr("valid_count - coalesce(count, 0)"))

@@ -8,8 +8,8 @@ from tallyhouse.execution import materialize, run_together
 from tallyhouse.operators.merge import KEY, VERSION_COLUMNS, change_images, latest_sales, precedence
 from tallyhouse.operators.summary import store_day_deltas
 from tallyhouse.operators.validation import sales_of
-from tallyhouse.plans.writes import replace_transactions, restate_summary, rivals
-from tallyhouse.sources.warehouse import Change, Warehouse
+from tallyhouse.plans.writes import restate_summary, rivals
+from tallyhouse.sources.warehouse import Change, Warehouse, data_files
 from tallyhouse.streaming.sink import into_warehouse
 from tallyhouse.tables import SALE_COLUMNS, Table
 
@@ -25,7 +25,7 @@ def track_latest_sales(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     """Keep each id's winning line, and its number of valid lines, in `LIVE_SALES`."""
 
     def merge(change: Change, sales: DataFrame) -> None:
-        replace_transactions(change, LIVE_SALES, _live_changes(change, sales))
+        change.upsert(LIVE_SALES, _live_changes(change, sales))
 
     return into_warehouse(sales_of(lines), warehouse, "latest_sales", merge)
 
@@ -40,7 +40,7 @@ def track_store_days(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         changes = _live_changes(change, sales)
         run_together(
             change.spark,
-            lambda: replace_transactions(change, LIVE_SALES, changes),
+            lambda: change.upsert(LIVE_SALES, changes),
             lambda: restate_summary(change, store_day_deltas(change_images(changes))),
         )
 
@@ -50,7 +50,9 @@ def track_store_days(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def _live_changes(change: Change, sales: DataFrame) -> DataFrame:
     """Return the new live row of each id in a batch, with the row it replaces as `stored`."""
     sales = materialize(sales)
-    stored = rivals(change, LIVE_SALES, sales).selectExpr(KEY, "struct(*) AS stored")
+    # Ids are matched first, so that whole rows are read only from the files that are hit.
+    hit = data_files(rivals(change, LIVE_SALES, sales).join(sales.select(KEY).distinct(), KEY))
+    stored = rivals(change, LIVE_SALES, sales, hit).selectExpr(KEY, "struct(*) AS stored")
     contested = (
         latest_sales(sales, [KEY], F.count("*").alias("line_count"))
         .join(stored, KEY, "left")

@@ -24,10 +24,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select this table's columns from `rows`, in order and with the declared types."""
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Select this table's columns in order and with the declared types, then `also`."""
         return rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()), *also
         )
 
 
@@ -150,3 +150,5 @@ RULE_REQUESTS = Table(
         "description": "string",
     },
 )
+
+FREE_FORM_LINES = Table("stg_free_form_lines", {**STAGING.columns, "date_order": "string"})

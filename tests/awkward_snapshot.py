@@ -6,6 +6,7 @@ from pathlib import Path
 from tallyhouse.feed import DAILY_FILE_PATTERN, HEADER
 from tallyhouse.tables import (
     FACTS,
+    FREE_FORM_LINES,
     LANDING_ARCHIVE,
     LEDGER,
     QUARANTINE,
@@ -57,6 +58,7 @@ def write_awkward_snapshot(folder: Path) -> None:
         folder,
         {
             STAGING.name: staged_rows(staged),
+            FREE_FORM_LINES.name: [(*row, None) for row in staged_rows(staged)],
             LANDING_ARCHIVE.name: [
                 (name, 1000 * place - 1500, text)
                 for name, texts in landed.items()

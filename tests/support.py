@@ -15,17 +15,17 @@ from pyspark.sql.types import StructType
 from tallyhouse.feed import HEADER
 from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyhouse.operators.running import BLOCK_ROWS_SETTING
-from tallyhouse.queries.expected_sql import expected_sql
 from tallyhouse.tables import (
     CORE_TABLES,
     FACTS,
+    FREE_FORM_LINES,
     LANDING_ARCHIVE,
     RULE_REQUESTS,
     STAGING,
     STATUS_EVENTS,
 )
 
-SNAPSHOT_TABLES = (*CORE_TABLES, LANDING_ARCHIVE, STATUS_EVENTS, RULE_REQUESTS)
+SNAPSHOT_TABLES = (*CORE_TABLES, LANDING_ARCHIVE, STATUS_EVENTS, RULE_REQUESTS, FREE_FORM_LINES)
 
 # Settings that send small inputs down the paths meant for large ones.
 AS_IF_HUGE = {
@@ -119,10 +119,10 @@ def open_snapshot(snapshot: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(actual: pa.Table, name: str, snapshot: Path) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, snapshot: Path) -> None:
     """Compare column names, column types and rows with those of a query's SQL statement."""
     with open_snapshot(snapshot) as database:
-        expected = pa.table(database.sql(expected_sql(name)))
+        expected = pa.table(database.sql(statement))
     assert _columns(actual) == _columns(expected)
     found, wanted = (Counter(map(_comparable, _tuples(table))) for table in (actual, expected))
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])

@@ -121,6 +121,32 @@ def test_free_form_edges(spark, any_ansi_mode):
     assert read_all(spark, read_free_form_time, expected) == expected
 
 
+def test_free_form_zones(spark):
+    noon_in = {
+        "IST": "10:00",
+        "met": "11:00",
+        "EAT": "09:00",
+        "WAT": "11:00",
+        "PKT": "07:00",
+        "BRT": "15:00",
+        "Japan": "03:00",
+        "Singapore": "04:00",
+        "EST5EDT": "16:00",
+        "UTC+2": "14:00",
+        "GMT-5:30": "06:30",
+        "Etc/GMT+2": "14:00",
+    }
+    expected = times(
+        {f"Jul 1 2026 12:00 {zone}": f"2026-07-01T{clock}" for zone, clock in noon_in.items()}
+        | {
+            "2026-03-29 02:30 Europe/Berlin": "2026-03-29T01:30",
+            "2026-10-25 02:30 Europe/Berlin": "2026-10-25T01:30",
+            "2026-10-25 01:59 Europe/Berlin": "2026-10-24T23:59",
+        }
+    )
+    assert read_all(spark, read_free_form_time, expected) == expected
+
+
 @pytest.mark.parametrize(
     ("order", "day"), [("MDY", "2003-01-02"), ("DMY", "2003-02-01"), ("YMD", "2001-02-03")]
 )

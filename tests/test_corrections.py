@@ -3,11 +3,13 @@
 from decimal import Decimal
 
 from tallyhouse import full_run
+from tallyhouse.analytics.audits import audit_files
+from tallyhouse.analytics.reconciliation import warehouse_totals
 from tallyhouse.operators.summary import store_days
 from tallyhouse.operators.validation import sales_of
 from tallyhouse.plans.corrections import back_out, release_mended
 from tallyhouse.plans.merging import merge_and_restate, publish_clean_files, store_summary
-from tallyhouse.tables import FACTS, QUARANTINE, STORE_DAYS
+from tallyhouse.tables import FACTS, LEDGER, QUARANTINE, RUN_LOG, STORE_DAYS
 from tests.support import fact, feed_text, frame, land, line, rows_of, staged_frame, utc
 
 
@@ -62,6 +64,25 @@ def test_released_lines_move_from_the_quarantine_into_the_facts(warehouse):
     ]
 
 
+def test_the_counts_still_balance_after_a_release_and_a_back_out(warehouse, tmp_path):
+    def totals() -> tuple:
+        ledger, log, held, facts = map(warehouse.read, (LEDGER, RUN_LOG, QUARANTINE, FACTS))
+        assert set(rows_of(audit_files(ledger, log, held, facts), "finding")) == {("OK",)}
+        return tuple(warehouse_totals(log, facts).first())
+
+    files = {
+        "sales_day_1.csv": feed_text(line("a"), line("b", "2026-01-09", name="")),
+        "sales_day_2.csv": feed_text(line("c"), line("d"), "TOTAL"),
+    }
+    full_run(warehouse, land(tmp_path / "in", files))
+    # Raw, clean, rejected, duplicate and late lines.
+    assert totals() == (5, 3, 2, 0, 2)
+    release_mended(warehouse)
+    assert totals() == (5, 4, 1, 0, 3)
+    back_out(warehouse, "sales_day_2.csv")
+    assert totals() == (2, 2, 0, 0, 1)
+
+
 def test_a_restated_summary_equals_a_recomputed_one(spark, warehouse):
     store(warehouse, FACTS, [fact("moves", store="closing"), fact("stays"), fact("same")])
     store_summary(warehouse)

@@ -5,14 +5,15 @@ import pytest
 
 from tallyhouse.feed import HEADER
 from tallyhouse.plans.export import export_daily_files
+from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.landing import list_files, scan_files
 from tallyhouse.sources.text_files import write_text_files
 from tests.support import fact, facts_frame, frame, land, rows_of
 
 
-def scan_folder(spark, folder):
+def scan_folder(spark, folder, **options):
     files = list_files(spark, folder)
-    scanned = scan_files(spark, [row.file_path for row in files.collect()])
+    scanned = scan_files(spark, dict(files.select("file_path", "file_size").collect()), **options)
     return scanned, scanned.data_lines(files.select("file_name"))
 
 
@@ -47,19 +48,54 @@ def test_headers_keep_byte_order_marks_and_blank_first_lines(spark, tmp_path):
         "blank first": b"\nh\nx\n",
         "latin": b"h\ncaf\xe9\n",
     }
-    scanned, lines = scan_folder(spark, land(tmp_path, files))
-    assert rows_of(scanned.headers()) == [
-        ("blank first", "", 2),
-        ("latin", "h", 1),
-        ("mark", "\ufeffh", 1),
-        ("mark, open end", "\ufeffh", 1),
-        ("open end", "h", 1),
+    scanned, _ = scan_folder(spark, land(tmp_path, files))
+    assert rows_of(scanned.contents().where("is_whole").drop("is_whole")) == [
+        ("blank first", "", 2, True),
+        ("latin", "h", 1, False),
+        ("mark", "\ufeffh", 1, True),
+        ("mark, open end", "\ufeffh", 1, True),
+        ("open end", "h", 1, True),
     ]
-    assert ("latin", 1, "caf\ufffd") in rows_of(lines)
 
 
-@pytest.mark.parametrize("stretch_bytes", [16, 1000, sys.maxsize])
-def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path, configure, stretch_bytes):
+def test_a_large_file_without_line_feeds_is_split_at_carriage_returns(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    texts = [f"é{number}" for number in range(3000)]
+    files = {"cr": "\r".join(["h", *texts]), "lf": "\n".join(["h", *texts])}
+    scanned, lines = scan_folder(spark, land(tmp_path, files), long_line_bytes=500)
+    assert rows_of(scanned.contents()) == [(name, "h", 3000, True, True) for name in files]
+    assert scanned.splits.where("file_name = 'cr'").count() > 8
+    assert rows_of(lines) == [(name, *line) for name in files for line in enumerate(texts, 1)]
+
+
+@pytest.fixture
+def store(request, monkeypatch):
+    """Leave folders mounted, or make them act like a remote store that can or cannot join files."""
+
+    def as_remote(folder: Folder) -> Folder:
+        folder.is_mounted = False
+        return folder
+
+    open_folder = Folder.__init__
+
+    def open_without_checksums(folder: Folder, *arguments) -> None:
+        open_folder(folder, *arguments)
+        folder._files = folder._files.getRaw()
+
+    if request.param != "mounted":
+        monkeypatch.setattr(Folder, "resolved", as_remote)
+    if request.param == "joining":
+        monkeypatch.setattr(Folder, "__init__", open_without_checksums)
+
+
+@pytest.mark.parametrize(
+    ("store", "stretch_bytes"),
+    [("mounted", 16), ("mounted", 1000), ("mounted", sys.maxsize), ("joining", 0), ("plain", 0)],
+    indirect=["store"],
+)
+def test_a_file_written_by_many_tasks_keeps_its_order(
+    spark, tmp_path, configure, store, stretch_bytes
+):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files = {
         "long": [f"é{number}" for number in range(5000)],
@@ -70,7 +106,7 @@ def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path, configure
     rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts)]
     lines = frame(spark, "file_name string, n int, line_text string", rows[::-1])
     write_text_files(lines, str(tmp_path), order_by="n", header="head", stretch_bytes=stretch_bytes)
-    assert {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()} == {
+    assert {path.name: path.read_bytes().decode() for path in tmp_path.glob("[!.]*")} == {
         name: "".join(f"{text}\n" for text in ["head", *texts] if text is not None)
         for name, texts in files.items()
     }
@@ -85,12 +121,21 @@ def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
 
 def test_a_repeated_export_replaces_its_files_and_no_others(spark, tmp_path):
     folder = tmp_path / "out put%20"
-    land(folder, {"keep.txt": "mine"})
-    export_daily_files(facts_frame(spark, [fact("old")]), str(folder))
+    land(folder, {"keep.txt": "mine", "sales_day_9.csv": "also mine"})
+    export_daily_files(facts_frame(spark, [fact("old"), fact("a", "2026-01-05")]), str(folder))
     facts = [fact("a", name='12" PAN', store=""), fact("b", "2025-12-30T23:59:59.9", price="0.5")]
     export_daily_files(facts_frame(spark, facts), str(folder))
-    assert {path.name: path.read_text() for path in folder.iterdir()} == {
+    assert {path.name: path.read_text() for path in folder.glob("*.*")} == {
         "keep.txt": "mine",
+        "sales_day_9.csv": "also mine",
+        "sales_day_5.csv": f"{HEADER}\n",
         "sales_day_1.csv": f'{HEADER}\na,2026-01-01T12:00:00,,A,"12"" PAN",1,1.00\n',
         "sales_day_-1.csv": f"{HEADER}\nb,2025-12-30T23:59:59,north,A,MUG,1,0.50\n",
     }
+
+
+@pytest.mark.parametrize("store", ["mounted", "plain"], indirect=True)
+def test_a_listing_has_empty_and_hidden_files_but_no_folders(spark, tmp_path, store):
+    land(tmp_path / "folder", {"nested": "x"})
+    folder = Folder(spark, land(tmp_path, {"empty": "", "_é; b=1%20": "abc"})).resolved()
+    assert dict(folder.file_sizes()) == {"empty": 0, "_é; b=1%20": 3}

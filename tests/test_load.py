@@ -10,14 +10,15 @@ import pytest
 from tallyhouse import Warehouse, full_run, load_folder, set_up
 from tallyhouse.feed import HEADER
 from tallyhouse.functions.free_form_time import read_free_form_time
-from tallyhouse.operators.registry import rule_request
+from tallyhouse.operators.registry import route_files, rule_request
 from tallyhouse.plans.corrections import forget_earlier_attempts
-from tallyhouse.plans.load import load_files, process_staged, stage_folder
+from tallyhouse.plans.export import export_daily_files
+from tallyhouse.plans.load import failure_cause, load_files, process_staged, stage_folder
 from tallyhouse.plans.setup import register_rules
 from tallyhouse.sources.landing import list_files
 from tallyhouse.sources.warehouse import ConcurrentChangeError
 from tallyhouse.tables import CORE_TABLES, FACTS, LEDGER, QUARANTINE, REGISTRY, RUN_LOG, STAGING
-from tests.support import feed_text, land, line, rows_of, utc
+from tests.support import feed_text, frame, land, line, rows_of, utc
 
 # Made up for the test: every rejection reason and every outcome of the merge, on purpose.
 FILES = {
@@ -245,14 +246,58 @@ def test_staged_files_are_processed_by_their_own_rule(spark, warehouse, tmp_path
     ]
 
 
-def test_names_that_spark_cannot_open_fail_visibly(spark, warehouse, tmp_path):
+def test_names_that_spark_hides_or_misreads_load_like_any_other(spark, warehouse, tmp_path):
     register_rules(warehouse, rule_request(spark, ".*", HEADER))
-    files = dict.fromkeys(["_a.csv", ".b.csv", "10:30.csv", "plain.csv"], feed_text(line("t")))
+    names = [".b.csv", "_a.csv", "_é %41+[1]${x}.csv", "plain.csv", "sales_popup_10:30.csv"]
+    files = {name: feed_text(line(f"t{number}")) for number, name in enumerate(names)}
     land(tmp_path / "in" / "folder.csv", {"nested.csv": feed_text(line("nested"))})
     outcomes = load_folder(warehouse, land(tmp_path / "in", files))
-    assert dict(rows_of(outcomes, "file_name", "outcome")) == dict.fromkeys(files, "FAILED") | {
-        "plain.csv": "SUCCESS"
+    assert dict(rows_of(outcomes, "file_name", "outcome")) == dict.fromkeys(files, "SUCCESS")
+    assert rows_of(warehouse.read(FACTS), "transaction_id", "source_file") == [
+        (f"t{number}", name) for number, name in enumerate(names)
+    ]
+
+
+def test_a_damaged_file_fails_alone_and_adds_no_rows(spark, warehouse, tmp_path):
+    register_rules(warehouse, rule_request(spark, ".*", HEADER))
+    # Made up for the test: a file in the wrong encoding, and one that fails its checksum.
+    files = {
+        "corrupt.csv": feed_text(line("a")),
+        ".corrupt.csv.crc": b"crc\0\0\0\2\0wrong sum",
+        "gone.csv": feed_text(line("b")),
+        "latin.csv": feed_text(line("café"), line("cafè"), "TOTAL").encode("latin-1"),
+        "replacement.csv": feed_text(line("caf\ufffd")),
+        "returns.csv": feed_text(line("c"), line("d")).replace("\n", "\r"),
     }
+    listing = list_files(spark, land(tmp_path / "in", files))
+    (tmp_path / "in" / "gone.csv").unlink()
+    load_files(warehouse, listing)
+    assert rows_of(warehouse.read(LEDGER), "file_name", "status", failure_cause(), "row_count") == [
+        ("corrupt.csv", "FAILED", "UNREADABLE", 0),
+        ("gone.csv", "FAILED", "UNREADABLE", 0),
+        ("latin.csv", "FAILED", "NOT_UTF8", 0),
+        ("replacement.csv", "SUCCESS", None, 1),
+        ("returns.csv", "SUCCESS", None, 2),
+    ]
+    assert rows_of(warehouse.read(FACTS), "transaction_id") == [("c",), ("caf\ufffd",), ("d",)]
+    assert [warehouse.read(table).count() for table in (STAGING, QUARANTINE, RUN_LOG)] == [3, 0, 2]
+
+
+def test_a_long_registry_routes_by_priority(spark, warehouse):
+    requests = spark.range(1001).selectExpr(
+        "id AS request_id",
+        "concat('(?:all|f', id, ')[.]') AS name_pattern",
+        "string(id) AS expected_cols",
+        "'' AS description",
+    )
+    registry = register_rules(warehouse, requests)
+    files = frame(spark, "file_name string", [(f"{n}.csv",) for n in ("all", "f1000", "f500", "x")])
+    assert rows_of(route_files(files, registry), "file_name", "expected_cols") == [
+        ("all.csv", "0"),
+        ("f1000.csv", "1000"),
+        ("f500.csv", "500"),
+        ("x.csv", None),
+    ]
 
 
 def test_a_pattern_that_does_not_compile_is_not_registered(spark, warehouse):
@@ -272,7 +317,11 @@ def test_folders_may_lie_on_any_hadoop_file_system(spark, tmp_path):
     mount = "fs.viewfs.mounttable.test.link./data"
     spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     warehouse = Warehouse(spark, "viewfs://test/data/warehouse")
+    land(tmp_path / "in" / "sales_day_3.csv", {"nested": ""})
     for day in (1, 2):
         land(tmp_path / "in", {f"sales_day_{day}.csv": feed_text(line("t", f"2026-01-0{day}"))})
         full_run(warehouse, "viewfs://test/data/in")
     assert rows_of(warehouse.read(FACTS), "source_file") == [("sales_day_2.csv",)]
+    export_daily_files(warehouse.read(FACTS), "viewfs://test/data/out")
+    exported = feed_text(line("t", "2026-01-02T00:00:00", name="MUG"))
+    assert (tmp_path / "out" / "sales_day_2.csv").read_text() == exported

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.execution import scratch_scope
 from tallyhouse.queries.catalog import all_queries
+from tallyhouse.queries.expected_sql import expected_sql
 from tallyhouse.session import temporary_settings
 from tests.awkward_snapshot import write_awkward_snapshot
 from tests.support import AS_IF_HUGE, assert_matches_sql, write_snapshot
@@ -57,4 +58,4 @@ def test_query(results, snapshot, kind, name):
     if kind != "empty":
         assert result.num_rows > 0
     if name in STATED:
-        assert_matches_sql(result, name, snapshot)
+        assert_matches_sql(result, expected_sql(name), snapshot)

@@ -110,3 +110,20 @@ def test_a_watched_folder_is_loaded_once_despite_a_crash(warehouse, tmp_path):
     assert rows_of(warehouse.read(RUN_LOG), "run_id", "raw_count") == [(1, 2), (2, 1)]
     assert rows_of(warehouse.read(FACTS), "source_file") == [("sales_day_3.csv",)]
     assert warehouse.read(QUARANTINE).count() == 1
+
+
+def test_a_watched_folder_reloads_mended_and_resized_files_and_no_others(warehouse, tmp_path):
+    def deliver(files: dict[str, str]) -> list[tuple]:
+        catch_up(watch_folder(warehouse, land(tmp_path / "in", files)))
+        return rows_of(warehouse.read(LEDGER), "status", "row_count")
+
+    set_up(warehouse)
+    sound = feed_text(line("a"))
+    first = {"sales_day_1.csv": sound.replace("sku", "SKU"), "sales_day_2.csv": feed_text(line("b"))}
+    assert deliver(first) == [("FAILED", 0), ("SUCCESS", 1)]
+    version = warehouse.version().number
+    deliver({})
+    assert warehouse.version().number == version
+    again = {"sales_day_1.csv": sound, "sales_day_2.csv": feed_text(line("b"), line("c"))}
+    assert deliver(again) == [("SUCCESS", 1), ("SUCCESS", 2)]
+    assert warehouse.read(FACTS).count() == 3

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from tallyhouse.execution import materialize, run_together, scratch_path, scratc
 from tallyhouse.operators.validation import sales_of
 from tallyhouse.plans.merging import merge_sales
 from tallyhouse.plans.upkeep import compact, unused_files
-from tallyhouse.sources.warehouse import ConcurrentChangeError
+from tallyhouse.sources.warehouse import ConcurrentChangeError, Warehouse
 from tallyhouse.tables import FACTS
 from tests.support import fact, facts_frame, line, rows_of, staged_frame
 
@@ -49,7 +50,7 @@ def test_a_reader_keeps_its_version(warehouse):
     assert stored_ids(pinned) == stored_ids(warehouse.version(1)) == ["a", "b"]
 
 
-def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, warehouse):
+def test_an_upsert_leaves_the_stored_files_in_place(spark, warehouse):
     add_facts(warehouse, "updated", "stale", "untouched")
     before = warehouse.version().files_of(FACTS)
     lines = [line("updated", "2026-02-01"), line("stale", "2025-01-01"), line("new")]
@@ -60,7 +61,47 @@ def test_an_upsert_rewrites_only_the_files_that_lose_a_row(spark, warehouse):
         "untouched": "KEPT",
         "new": "INSERTED",
     }
-    assert set(before) - set(warehouse.version().files_of(FACTS)) == {before[0]}
+    assert set(before) < set(warehouse.version().files_of(FACTS))
+
+
+def test_scattered_corrections_write_little_and_compaction_folds_them_in(spark, warehouse):
+    def sales(every: int, hour: int):
+        sold = f"concat(date_add('2026-01-01', int(id DIV 2000)), 'T{hour}:00')"
+        text = f"concat_ws(',', md5(string(id)), {sold}, 'north,A,mug,{hour},1')"
+        ids = spark.range(0, 80_000, every)
+        return sales_of(ids.selectExpr("'f' source_file", "id line_no", f"{text} raw_line"))
+
+    def stored_bytes() -> int:
+        files = Path(warehouse.root.path.removeprefix("file:")).rglob("*.parquet")
+        return sum(file.stat().st_size for file in files)
+
+    def quantities(version) -> list[tuple]:
+        return rows_of(version.read(FACTS).groupBy("quantity").count())
+
+    merge_sales(warehouse, sales(1, 10))
+    original, size = warehouse.version(), stored_bytes()
+    merge_sales(warehouse, sales(500, 11))
+    merge_sales(warehouse, sales(1000, 12))
+    assert stored_bytes() - size < 0.02 * size
+    assert quantities(original) == [(10, 80_000)]
+    assert quantities(warehouse) == [(10, 79_840), (11, 80), (12, 80)]
+    compact(warehouse, FACTS)
+    assert quantities(warehouse) == [(10, 79_840), (11, 80), (12, 80)]
+    assert list(warehouse.version().files) == [FACTS.name]
+
+
+def test_of_racing_writers_exactly_one_publishes_each_version(spark, warehouse):
+    def publishes(change) -> bool:
+        try:
+            warehouse.publish(change)
+        except ConcurrentChangeError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(1, 38):
+            assert sum(pool.map(publishes, [warehouse.change()] * 8)) == 1
+            assert Warehouse(spark, warehouse.root.path).version().number == number
 
 
 def test_compaction_keeps_the_rows_and_frees_the_old_files(warehouse):
