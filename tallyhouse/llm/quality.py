@@ -26,6 +26,8 @@ _LEVEL = 3
 # Added to sizes before dividing, so that a byte or two cannot decide a very short text.
 _SLACK_BYTES = 64
 _MEASURES = 3
+# More help from the good dictionary never counts against a text.
+_LOWEST_SLOPES = np.array([0, -np.inf, -np.inf])
 _RIDGE = 0.02
 
 
@@ -49,22 +51,35 @@ class Dictionaries:
         return np.column_stack([(bad - good) / (bad + good), np.log(ratio), _SLACK_BYTES / raw])
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic fit, which does not extrapolate beyond the measures that it has seen."""
+
+    slopes: np.ndarray
+    intercept: float
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def probabilities(self, measures: np.ndarray) -> np.ndarray:
+        within = np.clip(measures, self.lowest, self.highest)
+        return probability((within * self.slopes).sum(1) + self.intercept)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Two dictionaries, and the calibration of what they measure."""
 
     dictionaries: Dictionaries
-    slopes: tuple[float, ...]
-    intercept: float
+    calibration: Calibration
 
     def score(self, column: str = "text") -> Column:
         """The probability that a whole text, however long, is good; 0 if it is null or blank."""
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            log_odds = (self.dictionaries.measure(texts) * self.slopes).sum(1) + self.intercept
+            scores = self.calibration.probabilities(self.dictionaries.measure(texts))
             has_words = [bool(text.as_py().strip()) for text in texts]
-            return pa.array(np.where(has_words, probability(log_odds), 0.0))
+            return pa.array(np.where(has_words, scores, 0.0))
 
         return quality_score(whole_text(column).cast("binary"))
 
@@ -101,7 +116,7 @@ def fit_quality(
     measured = sorted(texts.where(calibrates).select("label", measure("text")).collect())
     classes = np.array([row[0] for row in measured], int)
     measures = np.array([row[1] for row in measured]).reshape(-1, _MEASURES)
-    return QualityModel(dictionaries, *_calibrate(measures, classes, sample.row_weights(classes)))
+    return QualityModel(dictionaries, _calibrate(measures, classes, sample.row_weights(classes)))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -109,17 +124,16 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     return docs.where(model.score() >= threshold)
 
 
-def _calibrate(
-    measures: np.ndarray, labels: np.ndarray, row_weights: np.ndarray
-) -> tuple[tuple[float, ...], float]:
+def _calibrate(measures: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> Calibration:
     if not len(labels):
-        return (0.0,) * _MEASURES, 0.0
+        return Calibration(zeros := np.zeros(_MEASURES), 0.0, zeros, zeros)
     centre, spread = measures.mean(0), measures.std(0) + 1e-6
     row, column = np.indices(measures.shape).reshape(2, -1)
     features = Features(row, column, ((measures - centre) / spread).ravel())
-    fitted = fit_logistic(features, labels, row_weights, np.zeros(_MEASURES + 1), _RIDGE)
+    prior = np.zeros(_MEASURES + 1)
+    fitted = fit_logistic(features, labels, row_weights, prior, _RIDGE, lowest=_LOWEST_SLOPES)
     slopes = fitted[:-1] / spread
-    return tuple(slopes.tolist()), float(fitted[-1] - slopes @ centre)
+    return Calibration(slopes, fitted[-1] - slopes @ centre, measures.min(0), measures.max(0))
 
 
 def _build_dictionary(examples: Sequence[bytes], size: int) -> bytes:

@@ -82,7 +82,7 @@ def fit_logistic(
     prior: np.ndarray,
     ridge: float,
     lasso: float = 0.0,
-    lowest: float = -np.inf,
+    lowest: float | np.ndarray = -np.inf,
 ) -> np.ndarray:
     """Fit a weight per column and, last, an intercept, by accelerated proximal gradient steps.
 

@@ -1,5 +1,7 @@
 """The insults and the junk text here are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -79,12 +81,17 @@ def test_a_lexicon_learns_new_insults_but_not_the_words_around_them(spark):
 
 
 def test_quality_judges_whole_texts_and_odd_rows(spark):
+    vocabulary = prose(0, 300).split()
+
+    def good(seed: int, words: int) -> str:
+        return " ".join(random.Random(seed).choices(vocabulary, k=words))
+
     def junk(seed: int, words: int) -> str:
-        return prose(seed, words).upper().replace(" ", "### ")
+        return good(seed, words).upper().replace(" ", "### ")
 
-    labelled = [(n, (junk, prose)[n % 2](n, 80)) for n in range(200)]
+    labelled = [(n, (junk, good)[n % 2](n, 30 + n)) for n in range(200)]
     labels = [*((n, n % 2) for n in range(200)), (200, None), (201, 1), (None, 0), (999, 1)]
-    odd = [(200, prose(1, 50_000)), (201, None), (202, " "), (203, prose(2, 500) + junk(3, 9_000))]
+    odd = [(200, good(1, 50_000)), (201, None), (202, " "), (203, good(2, 500) + junk(3, 9_000))]
     docs = documents(spark, [*labelled, *odd, odd[0], (None, prose(4, 80))])
     kept = keep_good(docs, fit_quality(docs, frame(spark, LABELS, labels)))
     assert kept.columns == docs.columns

@@ -84,7 +84,8 @@ def test_repeats_are_found_where_earlier_documents_hold_only_their_parts(spark,
 
 def test_odd_rows_and_removal(spark):
     passage, almost, long = prose(1, 50), prose(2, 49), prose(3, 120_000)
-    texts = [None, "", f"{passage} {almost}", f" a\n{passage.upper()}\nb {almost}", f"{long} {passage}"]
+    first, second = f"{passage} {prose(4, 60)} {almost}", f" a\n{passage.upper()}\nb {almost}"
+    texts = [None, "", first, second, f"{long} {passage}"]
     rows = list(enumerate([*texts, "la " * 5_000, "la " * 60 + "end"]))
     docs = documents(spark, [*rows, rows[2], rows[3], (None, passage)])
     passages = repeated_passages(docs)
