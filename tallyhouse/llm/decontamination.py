@@ -172,7 +172,8 @@ def _extend(likely: DataFrame, windows: DataFrame) -> DataFrame:
             "doc_id",
             "start",
             "start + length AS stop",
-            "concat_ws(' ', slice(context, greatest(start - context_start, 0) + 1, length)) wording",
+            "concat_ws(' ', slice(context, greatest(start - context_start, 0) + 1, length))"
+            " AS wording",
         )
     )
     wordings = windows.select("wording", "item_id").distinct()

@@ -117,7 +117,8 @@ def plan_mix(
         "wanted DIV source_size * epoch_blocks"
         f" + (wanted % source_size + {block_tokens - 1}) DIV {block_tokens} AS quota",
     )
-    slots = _assign_blocks(_draw_sources(quotas, blocks_per_shard, seed), quotas, block_tokens, seed)
+    draws = _draw_sources(quotas, blocks_per_shard, seed)
+    slots = _assign_blocks(draws, quotas, block_tokens, seed)
     pieces = (
         slots.join(_pack(sizes, block_tokens, seed), ["source_key", "block"])
         .where("block_offset < room")

@@ -76,7 +76,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and locate each document's secrets. It stands for a repository, its source for an owner."""
+    """Count and locate secrets, taking documents for repositories and sources for owners."""
     docs = read_table(spark, folder, "documents")
     findings = scan_secrets(docs, repository="doc_id", owner="source").where("is_reported")
 

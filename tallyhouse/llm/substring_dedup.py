@@ -100,7 +100,8 @@ class PassageSearch:
             for row in batch.to_struct_array():
                 keys = run_hashes(np.frombuffer(row["words"].as_py(), np.uint32), self.min_words)
                 starts = row["start"].as_py() + np.arange(len(keys))
-                yield _window_batch(np.full(len(keys), row["doc_id"].as_py()), 0, keys, starts, starts)
+                ids = np.full(len(keys), row["doc_id"].as_py())
+                yield _window_batch(ids, 0, keys, starts, starts)
 
     def verify(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn pairs of stretches into the passages in them that are similar enough."""

@@ -180,13 +180,14 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _viterbi(name: str, known: list[dict], total: int) -> list[str]:
-    costs = {(word["start"], word["stop"]): -math.log(word["count"]) for word in known}
-    word_cost = math.log(total + 1)
+    log_counts = {(word["start"], word["stop"]): math.log(word["count"]) for word in known}
+
+    def surprise(start: int, stop: int) -> float:
+        if_unknown = (start - stop) * _UNKNOWN_LETTER_COST
+        return math.log(total + 1) - log_counts.get((start, stop), if_unknown)
+
     best: list[tuple[float, list[str]]] = [(0.0, [])]
     for stop in range(1, len(name) + 1):
-        cost, start = min(
-            (best[start][0] + costs.get((start, stop), (stop - start) * _UNKNOWN_LETTER_COST), start)
-            for start in range(stop)
-        )
-        best.append((cost + word_cost, [*best[start][1], name[start:stop]]))
+        cost, start = min((best[start][0] + surprise(start, stop), start) for start in range(stop))
+        best.append((cost, [*best[start][1], name[start:stop]]))
     return best[-1][1]

@@ -23,7 +23,9 @@ from tallyhouse.operators.lookup import Lookup, join_lookup
 from tallyhouse.sources.folder import Folder, OwnFolder, literal_path
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 _GZIP_LEVEL = 4
 _BATCH_BYTES = 8 << 20
@@ -90,7 +92,8 @@ def write_archives(
     captures = pages.where("page_id IS NOT NULL").select(
         "page_id", "url", whole_text("html").cast("binary").alias("payload")
     )
-    marked = Lookup(_revisits(captures, min_revisit_bytes)).join_unique(captures, ["page_id"], "left")
+    revisits = Lookup(_revisits(captures, min_revisit_bytes))
+    marked = revisits.join_unique(captures, ["page_id"], "left")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     members = marked.mapInArrow(partial(_encode_members, date=date), "member binary")
 

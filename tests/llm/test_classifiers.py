@@ -11,7 +11,13 @@ from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.folding import fold
 from tallyhouse.llm.quality import fit_quality, keep_good
 from tallyhouse.llm.toxicity import Lexicon, Matcher, fit_lexicon
-from tallyhouse.llm.training import Features, fit_logistic, is_held_out, labelled_sample, probability
+from tallyhouse.llm.training import (
+    Features,
+    fit_logistic,
+    is_held_out,
+    labelled_sample,
+    probability,
+)
 from tests.llm.support import documents, prose
 from tests.support import frame, rows_of
 

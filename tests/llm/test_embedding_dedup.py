@@ -69,7 +69,8 @@ def test_odd_vectors(spark):
 
 def test_the_sample_embeddings_match_brute_force(spark, corpus):
     vectors = [row[1] for row in sorted(stored_rows(corpus, "embeddings", "vec_id", "embedding"))]
-    assert rows_of(queries.embedding_duplicates(spark, str(corpus))) == plain_groups(np.array(vectors))
+    found = rows_of(queries.embedding_duplicates(spark, str(corpus)))
+    assert found == plain_groups(np.array(vectors))
 
 
 def test_an_empty_table_has_no_groups(spark):

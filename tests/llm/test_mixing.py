@@ -34,7 +34,8 @@ def assert_meets_targets(usage, rows):
     targets, found = plain_targets(sizes), usage.collect()
     assert sorted((row.doc_id, row.size) for row in found) == sorted(size.items())
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = targets[row.source] / max(sizes[row.source], 1)
         assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size
         taken[row.source] += row.taken
@@ -63,7 +64,7 @@ def test_blocks_hold_the_planned_tokens_however_the_input_is_split(spark):
     again = plan_mix(docs.repartition(5), weights, block_tokens=8, blocks_per_shard=64)
     assert rows_of(again.blocks(docs)) == blocks
 
-    assert [(shard, slot) for shard, slot, *_ in blocks] == [divmod(n, 64) for n in range(len(blocks))]
+    assert [block[:2] for block in blocks] == [divmod(n, 64) for n in range(len(blocks))]
     assert all(len(text.split()) == n_tokens for *_, n_tokens, _, text in blocks)
     assert sum(n_tokens != 8 for *_, n_tokens, _, _ in blocks) <= 4
     used = Counter(int(token.split(":")[0]) for *_, text in blocks for token in text.split())
@@ -83,7 +84,7 @@ def test_permutations_are_one_to_one_and_depend_on_their_key(spark):
     )
     rows = rows_of(moved)
     assert sorted((size, key, to) for size, key, _, to in rows) == cases
-    orders = [range(1000), *([to for *case, _, to in rows if case == [1000, key]] for key in (1, 2))]
+    orders = [range(1000), *([row[3] for row in rows if row[:2] == (1000, key)] for key in (1, 2))]
     assert np.abs(np.corrcoef(orders) - np.eye(3)).max() < 0.1
 
 

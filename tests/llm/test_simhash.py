@@ -55,7 +55,8 @@ def test_no_close_pair_is_lost_in_crowded_buckets(spark, distance, bucket_rows):
             prints.add(centre ^ sum({1 << bit for bit in chance.choices(unstable, k=3)}))
     values = sorted(prints)
     signed = [(n, (value + 2**63) % 2**64 - 2**63) for n, value in enumerate(values)]
-    found = close_pairs(frame(spark, "doc_id long, fingerprint long", signed), distance, bucket_rows)
+    distinct = frame(spark, "doc_id long, fingerprint long", signed)
+    found = close_pairs(distinct, distance, bucket_rows)
     pairs = combinations(range(len(values)), 2)
     expected = {(a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= distance}
     assert {tuple(sorted(pair)) for pair in rows_of(found)} == expected != set()

@@ -74,7 +74,7 @@ def test_repeats_are_found_where_earlier_documents_hold_only_their_parts(spark,
     chance = random.Random(0)
     lines = [prose(n, 18) for n in range(6)]
     rows = [
-        (n, " ".join([prose(100 + n, 30), *chance.choices(lines, k=1 + n // 100), prose(900 + n, 30)]))
+        (n, " ".join([prose(n + 9, 30), *chance.choices(lines, k=1 + n // 100), prose(n + 900, 9)]))
         for n in range(400)
     ]
     passages = rows_of(repeated_passages(documents(spark, rows)))

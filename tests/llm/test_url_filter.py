@@ -13,7 +13,8 @@ COUNTS = {
 
 def judge(spark, rows, rules=(), **options):
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string", rows))
-    return judge_urls(pages, rules, frame(spark, "word string, count long", COUNTS.items()), **options)
+    vocabulary = frame(spark, "word string, count long", COUNTS.items())
+    return judge_urls(pages, rules, vocabulary, **options)
 
 
 def test_names_split_into_their_likeliest_words(spark):
@@ -31,7 +32,7 @@ def test_names_split_into_their_likeliest_words(spark):
 def test_the_longest_fitting_rule_decides(spark, as_if_huge):
     long = "/" + "x" * 20_000
     cases = {
-        "http://WWW.Example.COM/en/A?x=/": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "x://WWW.Example.COM/en/A?x/": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
         "http://m.example.com/en/#x": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -56,7 +57,8 @@ def test_words_hidden_in_a_host_block_it_and_parts_of_words_do_not(spark):
 
 def test_labels_teach_words_that_decide_unseen_hosts(spark):
     hosts = ["luckyspin", "bestspin", "luckyonline", "citynews", "bestgarden", "gardenonline"]
-    rows = [(n, f"http://{host}.org/") for n, host in enumerate([*hosts, "spinlucky", "citygarden"])]
+    hosts += ["spinlucky", "citygarden"]
+    rows = [(n, f"http://{host}.org/") for n, host in enumerate(hosts)]
     labels = frame(spark, "page_id bigint, is_blocked boolean", [(n, n < 3) for n in range(6)])
     found = judge(spark, rows, labels=labels).where("page_id >= 6")
     assert rows_of(found, "page_id", "verdict") == [(6, "block"), (7, "allow")]

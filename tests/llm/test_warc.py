@@ -31,7 +31,8 @@ def salvaged(data: bytes) -> tuple[list[int], list[Gap]]:
     numbers = [int(item.headers["warc-record-id"]) for item in items if isinstance(item, Record)]
     gaps = []
     for gap in (item for item in items if isinstance(item, Gap) and item.start < item.stop):
-        gaps.append(replace(gaps.pop(), stop=gap.stop) if gaps and gaps[-1].stop == gap.start else gap)
+        goes_on = gaps and gaps[-1].stop == gap.start
+        gaps.append(replace(gaps.pop(), stop=gap.stop) if goes_on else gap)
     return numbers, gaps
 
 
@@ -42,7 +43,7 @@ def test_the_sample_pages_come_back_as_the_sql_says(spark, corpus):
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, as_if_huge):
     nested = record(99, b"inner").decode()
-    htmls = [None, "", "é" * 500, "é" * 500, "é" * 500, "x" * 999, "x" * 999, nested, "y" * 17_000_000]
+    htmls = [None, "", *["é" * 500] * 3, *["x" * 999] * 2, nested, "y" * 17_000_000]
     rows = [(n, f"http://a.org/{n}\r\nWARC-Type: é" if n else None, h) for n, h in enumerate(htmls)]
     pages = with_clashing_columns(frame(spark, PAGES, [*rows, rows[4], (None, "u", "h")]))
     write_archives(pages, str(tmp_path), records_per_file=3)
@@ -96,14 +97,16 @@ def test_all_untouched_members_are_recovered(start, length, rubbish):
     members = [gzip.compress(record(n, b"%d " % n * 200), mtime=0) for n in range(10)]
     data, ends = b"".join(members), list(accumulate(map(len, members)))
     numbers, _ = salvaged(data[:start] + rubbish + data[start + length :])
-    spared = {n for n, end in enumerate(ends) if end <= start or end - len(members[n]) >= start + length}
+    begins = [0, *ends]
+    spared = {n for n in range(10) if ends[n] <= start or begins[n] >= start + length}
     assert spared <= set(numbers) and numbers == sorted(set(numbers))
 
 
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_every_byte_is_in_one_record_or_gap_however_files_are_split(spark, tmp_path, split_bytes):
     holder = record(1, b"-" * 200 + record(8) + gzip.compress(record(9)))
-    parts = [record(0), holder, b"?" * 700, gzip.compress(record(2)), gzip.compress(record(3))[:-200]]
+    sound, cut_off = gzip.compress(record(2)), gzip.compress(record(3))[:-200]
+    parts = [record(0), holder, b"?" * 700, sound, cut_off]
     (tmp_path / "a b.warc").write_bytes(b"".join(parts))
     ends = list(accumulate(map(len, parts)))
     archives = read_archives(spark, str(tmp_path), split_bytes=split_bytes)
