@@ -174,7 +174,8 @@ def _latest_instant(local: Column, zone: Column) -> Column:
 
     by_next_day = shifted(F.to_utc_timestamp, local + _DAY_MICROS) - _DAY_MICROS
     fits = shifted(F.from_utc_timestamp, by_next_day) == local
-    return F.timestamp_micros(F.when(fits, by_next_day).otherwise(shifted(F.to_utc_timestamp, local)))
+    plain = shifted(F.to_utc_timestamp, local)
+    return F.timestamp_micros(F.when(fits, by_next_day).otherwise(plain))
 
 
 def _epoch_day(parts: Parts, date_order: Column) -> Column:

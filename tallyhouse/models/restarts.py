@@ -58,7 +58,7 @@ def _seeds(points: DataFrame, clusters: int) -> np.ndarray:
 
 
 def _highest_bids(centres: np.ndarray, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    """A weight over an exponential variate is the greatest with odds in proportion to the weight."""
+    """Of weights over exponential variates, each is the greatest in proportion to its weight."""
     for batch in batches:
         points = _matrix(batch["point"])
         uniform = (_matrix(batch["lots"]) % 2**52 + 0.5) / 2**52

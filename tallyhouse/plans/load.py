@@ -64,7 +64,8 @@ class Load:
     @scratch_scope()
     def write(self, change: Change, time_reader: TimeReader = read_time) -> None:
         """Write the files' data and their final statuses."""
-        scanned = scan_files(change.spark, self.sizes, partial(check_fields, time_reader=time_reader))
+        parse = partial(check_fields, time_reader=time_reader)
+        scanned = scan_files(change.spark, self.sizes, parse)
         statuses = materialize(_final_statuses(self.pending, scanned.contents()))
         admitted = statuses.where(F.col("status") == SUCCESS)
         if admitted.isEmpty():

@@ -25,7 +25,12 @@ FILES_PER_PAGE = 100_000
 LONG_LINE_BYTES = 32 << 20
 
 _LISTING = pa.schema(
-    {"file_name": pa.string(), "file_size": pa.int64(), "modified": pa.int64(), "file_path": pa.string()}
+    {
+        "file_name": pa.string(),
+        "file_size": pa.int64(),
+        "modified": pa.int64(),
+        "file_path": pa.string(),
+    }
 )
 # Spark passes over names that start with "_" or ".", and takes a colon for the end of a scheme.
 _AWKWARD_NAME = re.compile(r"/(?:[_.]|[^/]*:)[^/]*\Z")
@@ -119,7 +124,8 @@ def scan_files(
 
     def scan(paths: Collection[str], options: Mapping[str, object]) -> ScannedFiles:
         with temporary_settings(spark, for_small_files):
-            lines = materialize_as_table(parse(_counted_lines(_read_present(spark, paths, options))))
+            text = _read_present(spark, paths, options)
+            lines = materialize_as_table(parse(_counted_lines(text)))
         return ScannedFiles(lines, materialize(_describe_splits(lines)))
 
     skip_long_lines = {"mapreduce.input.linerecordreader.line.maxlength": long_line_bytes}

@@ -64,7 +64,8 @@ def write_text_files(
     if target.is_mounted:
         content = r"CAST(coalesce(concat(line_text, '\n'), '') AS binary) AS content"
         preamble = b"" if header is None else f"{header}\n".encode()
-        write_mounted_files(arranged.selectExpr("file_name", content), target, preamble, stretch_bytes)
+        encoded = arranged.selectExpr("file_name", content)
+        write_mounted_files(encoded, target, preamble, stretch_bytes)
     else:
         _join_in_store(arranged, target, header)
 
@@ -78,7 +79,8 @@ def _join_in_store(arranged: DataFrame, target: Folder, header: str | None) -> N
             .agg(F.min("place").alias("part"), F.count("line_text").alias("lines"))
             .withColumn("opening", F.min("part").over(Window.partitionBy("file_name")))
         )
-        texts = F.array(F.when(F.expr("place = opening"), F.lit(header).cast("string")), "line_text")
+        heading = F.when(F.expr("place = opening"), F.lit(header).cast("string"))
+        texts = F.array(heading, "line_text")
         (
             join_lookup(lines.withColumn("task", _task()), parts, ["file_name", "task"])
             .repartition("part")

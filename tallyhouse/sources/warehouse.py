@@ -194,7 +194,8 @@ class Change(Version):
         replaced = saved.where("stored IS NOT NULL").select("stored.*")
         if had_rows and (count := replaced.count()):
             self.append(_superseded(table), _with_file_hash(replaced))
-            total = self.superseded_rows[table.name] = self.superseded_rows.get(table.name, 0) + count
+            total = self.superseded_rows.get(table.name, 0) + count
+            self.superseded_rows[table.name] = total
             stored = self._scan(table, self.files_of(table))
             if total > _MAX_BROADCAST_PLACES and 4 * total > stored.count():
                 self.overwrite(table, self.read(table))

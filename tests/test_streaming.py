@@ -119,7 +119,8 @@ def test_a_watched_folder_reloads_mended_and_resized_files_and_no_others(warehou
 
     set_up(warehouse)
     sound = feed_text(line("a"))
-    first = {"sales_day_1.csv": sound.replace("sku", "SKU"), "sales_day_2.csv": feed_text(line("b"))}
+    misspelt = sound.replace("sku", "SKU")
+    first = {"sales_day_1.csv": misspelt, "sales_day_2.csv": feed_text(line("b"))}
     assert deliver(first) == [("FAILED", 0), ("SUCCESS", 1)]
     version = warehouse.version().number
     deliver({})

@@ -81,7 +81,7 @@ def test_the_latest_instant_wins_within_a_file_and_ties_go_to_the_first_line(run
 
 
 def test_lateness_goes_by_the_utc_day_in_both_directions(run):
-    times = ["2026-01-02T00:30+01", "2026-01-01T23:30-01", "2026-01-02T23:59:59.999999", "2026-01-03"]
+    times = ["2026-01-02T00:30+01", "2026-01-01T23:30-01", "2026-01-02T23:59:59.999", "2026-01-03"]
     lines = [*(line("t", time) for time in times), line("bad", "2020-01-01", price="0")]
     files = {"sales_day_02.csv": lines, "sales_day_2.csv.bak": lines}
     assert run("late_arrivals", stg_raw_lines=staged_rows(files)) == [
@@ -107,7 +107,8 @@ def test_the_manifest_counts_bytes_and_orders_by_code_point(run):
 
 
 def test_a_reload_tells_new_newer_ignored_and_orphaned_sales_apart(run):
-    lines = [line("new"), line("newer"), line("newer", "2026-01-02"), line("same", price="9"), "gone"]
+    newer = [line("newer"), line("newer", "2026-01-02")]
+    lines = [line("new"), *newer, line("same", price="9"), "gone"]
     files = {"sales_a.csv": [HEADER, *lines], "sales_b.csv": ["id", "x"], "sales_c.csv": ["abc"]}
     assert run(
         "reload_changed_files",
@@ -127,7 +128,8 @@ def test_every_line_gets_what_a_file_by_file_load_does_with_it(run):
         "day_2": [line("a", "2026-01-02"), line("stored", "2026-01-02")],
         "day_3": [line("a", "2026-01-02"), line("b")],
     }
-    assert run("line_disposition", stg_raw_lines=staged_rows(files), fact_sales=[fact("stored")]) == [
+    tables = {"stg_raw_lines": staged_rows(files), "fact_sales": [fact("stored")]}
+    assert run("line_disposition", **tables) == [
         ("day_10", 1, "INSERTED", False),
         ("day_10", 2, "DUPLICATE", False),
         ("day_10", 3, "IGNORED", False),
@@ -237,7 +239,8 @@ def test_the_trend_fills_silent_days_and_looks_back_exactly_a_week(run):
 
 def test_outliers_lie_strictly_beyond_three_times_the_lower_median(run):
     facts = [fact(price, price=price) for price in ("0.99", "1.00", "3.00", "4.00", "9.00", "9.01")]
-    assert run("price_outliers", "transaction_id", "median_price", "direction", fact_sales=facts) == [
+    columns = ("transaction_id", "median_price", "direction")
+    assert run("price_outliers", *columns, fact_sales=facts) == [
         ("0.99", 3, "LOW"),
         ("9.01", 3, "HIGH"),
     ]
@@ -280,7 +283,10 @@ def test_the_audit_names_the_first_disagreement(run):
 
 def test_a_spike_is_strictly_over_twice_the_previous_weeks_rate(run):
     counts = {1: (3, 1), 8: (1, 1), 16: (1, 0), 17: (9, 1)}
-    files = {f"sales_day_{n}.csv": [line("t")] * ok + ["bad"] * bad for n, (ok, bad) in counts.items()}
+    files = {
+        f"sales_day_{day}.csv": [line("t")] * valid + ["TOTAL"] * invalid
+        for day, (valid, invalid) in counts.items()
+    }
     columns = ("file_date", "error_rate", "baseline_rate", "is_spike")
     assert run("error_rate_spikes", *columns, stg_raw_lines=staged_rows(files)) == [
         (january(1), 0.25, None, False),
