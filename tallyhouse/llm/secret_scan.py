@@ -21,32 +21,35 @@ MASK = "[SECRET]"
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern whose whole match is the span, and whose `group` is the secret value.
+    """A pattern for a secret `value`, and for the `lead` that must come before it.
 
     The value needs `min_length` characters and `min_switches` changes between letter and digit.
     Matches of a base kind are always reported, and those of other kinds only if they are live.
     """
 
     name: str
-    pattern: str
+    value: str
     min_length: int
-    group: int = 0
+    lead: str = ""
     min_switches: int = 0
     is_base: bool = False
 
+    @property
+    def pattern(self) -> str:
+        return self.lead + self.value
+
 
 KINDS = (
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-        r"([A-Za-z0-9+/_.=-]+)",
+        r"[A-Za-z0-9+/_.=-]+",
         min_length=8,
-        group=2,
+        lead=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
         is_base=True,
     ),
     Kind("access", r"AKIA[A-Z0-9]+", min_length=16, is_base=True),
     Kind("hex", r"[0-9a-f]{32,}", min_length=32, is_base=True),
-    Kind("login", r"://[^\s/:@]++:([^\s/@]++)@", min_length=8, group=1),
+    Kind("login", r"[^\s/@]++(?=@)", min_length=8, lead=r"://[^\s/:@]++:"),
     Kind("opaque", r"[A-Za-z0-9+/_-]{20,}={0,2}", min_length=20, min_switches=4),
 )
 
@@ -66,9 +69,9 @@ def scan_secrets(
     """List the candidate secrets in the `text` of all documents, and judge each by its spread.
 
     `repository` and `owner` name columns; null is one owner or repository like any other. A row
-    has `doc_id`, `kind`, `kind_rank`, `is_base`, `start` and `stop` (code points from 0, without
-    `stop`), `secret_hash`, `n_repositories`, `n_owners`, `verdict` and `is_reported`. The verdict
-    is `example` from both given counts on, else `live` if the value looks random, else
+    has `doc_id`, `kind`, `kind_rank`, `is_base`, the value's `start` and `stop` (code points from
+    0, without `stop`), `secret_hash`, `n_repositories`, `n_owners`, `verdict` and `is_reported`.
+    The verdict is `example` from both given counts on, else `live` if the value looks random, else
     `placeholder`. Spans of base kinds are reported, and live ones that lie in no base span.
 
     Texts of any length are searched whole. Null and empty ones have no rows, and a repeated
@@ -138,26 +141,26 @@ def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[Ki
     )
     in_text = Window.partitionBy(*origin, "kind_rank").orderBy("number")
     return (
-        hashed.withColumn("stop", F.expr("sum(gap + length)").over(in_text).cast("int"))
+        hashed.withColumn("stop", F.sum("advance").over(in_text).cast("int"))
         .withColumn("start", F.expr("stop - length"))
         .where("qualifies")
-        .drop("text_hash", "number", "gap", "length", "qualifies")
+        .drop("text_hash", "number", "advance", "length", "qualifies")
     )
 
 
 def _with_gaps(kind: Kind, rank: int) -> Column:
-    """Describe each match of a kind, with the length of the text since the previous one."""
+    """Describe each match of a kind, and how far it ends after the previous one."""
 
     def describe(match: Column, gap: Column) -> Column:
-        value = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match
+        value = F.regexp_replace(match, rf"\A{kind.lead}", "")
         switches = F.regexp_count(value, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"))
         qualifies = (F.length(value) >= kind.min_length) & (switches >= kind.min_switches)
         return F.struct(
             F.lit(kind.name).alias("kind"),
             F.lit(rank).alias("kind_rank"),
             F.lit(kind.is_base).alias("is_base"),
-            F.length(gap).alias("gap"),
-            F.length(match).alias("length"),
+            (F.length(gap) + F.length(match)).alias("advance"),
+            F.length(value).alias("length"),
             value.alias("value"),
             qualifies.alias("qualifies"),
         )

@@ -49,7 +49,7 @@ def test_each_stage_removes_its_own_cases(outputs):
 
 def test_secrets_are_masked_and_other_texts_untouched(outputs):
     before, after = (dict(rows_of(docs, "doc_id", "text")) for docs in outputs[3:5])
-    assert after[SECRET] == before[SECRET].replace("password=q7Zk29xTm4", "[SECRET]")
+    assert after[SECRET] == before[SECRET].replace("q7Zk29xTm4", "[SECRET]")
     assert all(after[n] == text or "[SECRET]" in after[n] for n, text in before.items())
 
 

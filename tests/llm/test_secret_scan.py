@@ -19,7 +19,7 @@ OWN_TOKEN, COPIED_TOKEN = "zq_7Kx2Vb9Lm4Rt8Yw3Hn6Pd", "zq_5Gs1Jc8Uf3Wn7Ek2Bz9Mt"
 
 def plain_row(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
         for rank, (kind, pattern, group, length) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -48,7 +48,7 @@ def test_odd_rows_and_boundaries(spark, tmp_path, as_if_huge):
     table.write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(queries.secret_spans(spark, str(tmp_path)))
     assert [row[:-1] for row in found] == [plain_row(*row) for row in rows]
-    assert found[5][-1] == "assign:0:46,hex:6:46,access:47:83,hex:51:83"
+    assert found[5][-1] == "assign:6:46,hex:6:46,access:47:83,hex:51:83"
 
 
 def test_spread_tells_copied_examples_from_live_credentials(spark):
@@ -71,7 +71,7 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_all_else(spark):
     masked = redact(docs, scan_secrets(docs, "doc_id", "source").where("is_reported"))
     assert masked.dtypes == docs.dtypes
     assert rows_of(masked, "doc_id", "text", "n_chars", "ranges") == [
-        (1, "é [SECRET] and [SECRET]", 23, "extra"),
+        (1, "é token=[SECRET] and [SECRET]", 29, "extra"),
         (2, "a_long_but_quite_ordinary_name", 30, "extra"),
         (3, None, None, "extra"),
     ]
