@@ -5,15 +5,19 @@ a few. Buckets are matched on ids alone, and vectors travel only to those in whi
 another resident. A large bucket is cut into tiles of bounded size for many tasks. Pairs never
 leave a task, which returns a link count and one edge per vector. A pair counts only in the first
 table where it meets, so the counts add up exactly.
+
+A crowd of near copies is not compared pair by pair at all. Those within half the linking angle of
+one of them form a *ball*, in which the triangle inequality links every two.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize, materialize_as_table
@@ -22,6 +26,7 @@ from tallyhouse.operators.components import label_components, smallest_connected
 from tallyhouse.operators.lookup import Lookup, join_lookup
 
 _VECTORS_AT_ONCE = 2_048
+_ROUNDING = 1e-9
 _LINKS = pa.schema({"vec_id": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
@@ -56,7 +61,12 @@ def embedding_groups(
 
     count, dimensions = distinct.selectExpr("count(*)", "mode(size(embedding), true)").first()
     family = CrossPolytope.for_corpus(count, dimensions or 1, min_cosine, recall)
-    found = materialize(_verified_links(distinct, family, min_cosine, tile_rows))
+    schema = distinct.selectExpr("*", "array(CAST(NULL AS bigint)) AS buckets").schema
+    hashed = materialize_as_table(distinct.mapInArrow(partial(_hash, family=family), schema))
+    balls = materialize(_balls(hashed, family, min_cosine, tile_rows))
+    found = materialize(
+        _verified_links(hashed, balls, family, min_cosine, tile_rows).unionByName(balls)
+    )
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = (
         label_components(classes, "vec_id", found.select("vec_id", "root"))
@@ -71,36 +81,53 @@ def embedding_groups(
     )
 
 
-def _verified_links(
-    distinct: DataFrame, family: CrossPolytope, min_cosine: float, tile_rows: int
-) -> DataFrame:
-    """Return rows of `vec_id`, some of its `links`, and a `root` that it is connected with."""
-    schema = distinct.selectExpr("*", "array(CAST(NULL AS bigint)) AS buckets").schema
-    hashed = materialize_as_table(distinct.mapInArrow(partial(_hash, family=family), schema))
-    visits = hashed.selectExpr("vec_id", "posexplode(buckets) AS (probe, bucket)").selectExpr(
-        "vec_id",
-        "bucket",
+def _visits(hashed: DataFrame, family: CrossPolytope) -> DataFrame:
+    return hashed.selectExpr("*", "posexplode(buckets) AS (probe, bucket)").selectExpr(
+        "* EXCEPT (embedding, copies, buckets, probe)",
         f"int(probe DIV {family.probes}) AS hash_table",
         f"probe % {family.probes} = 0 AS is_home",
     )
-    meetings = Lookup(
-        visits.groupBy("bucket")
-        .agg(
-            F.expr(f"ceil(count(*) / {tile_rows}) AS across"),
-            F.expr(f"ceil(count_if(is_home) / {tile_rows}) AS down"),
-            F.expr("count(*) * down + count_if(is_home) * across AS seats"),
-            F.expr("min(vec_id) < max(IF(is_home, vec_id, NULL)) AS has_pair"),
-        )
-        .where("has_pair")
+
+
+def _balls(
+    hashed: DataFrame, family: CrossPolytope, min_cosine: float, tile_rows: int
+) -> DataFrame:
+    """List the members of large balls, their `links` there, and the first as `root`."""
+    homes = _visits(hashed, family).where("is_home").select("vec_id", "bucket")
+    crowds = homes.groupBy("bucket").agg(F.min("vec_id").alias("root"), F.count("*").alias("size"))
+    crowds = Lookup(crowds.where(F.col("size") > tile_rows))
+    if crowds.table.isEmpty():
+        return crowds.table.selectExpr("root AS vec_id", "size AS links", "root")
+    nearest = crowds.join(homes, ["bucket"]).groupBy("vec_id").agg(F.min("root").alias("root"))
+    centres = hashed.selectExpr("vec_id AS root", "embedding AS centre")
+    centres = centres.join(crowds.table, "root", "left_semi")
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(vectors, others, strict=True)
+        units = (unit_rows(np.array([a.values, b.values], np.float64)) for a, b in pairs)
+        return pa.array([a @ b for a, b in units], pa.float64())
+
+    of_half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    members = materialize(
+        join_lookup(hashed.drop("buckets").join(nearest, "vec_id"), centres, ["root"])
+        .where(cosine("embedding", "centre") >= of_half_angle)
+        .select("vec_id", "copies", "root")
     )
-    as_visitor = "transform(sequence(0, down - 1), y -> (pmod(lot, across) AS x, y, false AS own))"
-    as_resident = "transform(sequence(0, across - 1), x -> (x, pmod(lot, down) AS y, true AS own))"
-    seats = (
-        meetings.join(visits, ["bucket"])
-        .withColumn("lot", F.xxhash64("vec_id"))
-        .selectExpr("*", f"inline(concat({as_visitor}, IF(is_home, {as_resident}, array())))")
-        .selectExpr("vec_id", "hash_table", "xxhash64(bucket, x, y) AS tile", "own AS is_resident")
+    sizes = members.groupBy("root").agg(
+        F.expr("count(*) AS size"), F.expr("sum(copies) AS total"), F.expr("min(vec_id) AS first")
     )
+    large = join_lookup(members, sizes.where(F.col("size") > tile_rows), ["root"])
+    return large.selectExpr("vec_id", "total - copies AS links", "first AS root")
+
+
+def _verified_links(
+    hashed: DataFrame, balls: DataFrame, family: CrossPolytope, min_cosine: float, tile_rows: int
+) -> DataFrame:
+    """Return rows of `vec_id`, some of its `links` beyond its ball, and a connected `root`."""
+    in_balls = Lookup(balls.selectExpr("vec_id", "root AS ball"))
+    hashed = in_balls.join_unique(hashed, ["vec_id"], "left")
+    seats = materialize_as_table(_seats(_visits(hashed, family), tile_rows))
 
     def verify(tiles: pa.Table) -> pa.Table:
         ordered = tiles.sort_by([("tile", "ascending"), ("is_resident", "ascending")])
@@ -108,13 +135,51 @@ def _verified_links(
         return pa.concat_tables(parts)
 
     # Most tiles hold a few rows, so they are handed to Python in bundles.
-    total = meetings.table.selectExpr("coalesce(sum(seats), 0)").first()[0]
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bundle = F.pmod("tile", max(total // _VECTORS_AT_ONCE, 8 * tasks))
-    bundles = seats.join(hashed, "vec_id").withColumn("bundle", bundle).groupBy("bundle")
+    tasks = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundle = F.pmod("tile", max(seats.count() // _VECTORS_AT_ONCE, 8 * tasks))
+    seated = seats.join(hashed, "vec_id").withColumn("party", F.coalesce("ball", "vec_id"))
+    bundles = seated.withColumn("bundle", bundle).groupBy("bundle")
     return bundles.applyInArrow(verify, "vec_id bigint, links bigint, root bigint")
 
 
+def _seats(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Seat each vector in the tiles where it may meet a partner.
+
+    A bucket's visitors are dealt into bands across and its residents into bands down. If it has
+    just one ball, that one's members get bands with negative numbers, which need not meet.
+    """
+
+    def bands(who: str) -> list[Column]:
+        apart = f"IF(min(ball) = max(ball), count_if({who} AND ball IS NOT NULL), 0)"
+        others = f"count_if({who}) - {apart}"
+        return [F.expr(f"-ceil({apart} / {tile_rows})"), F.expr(f"ceil(({others}) / {tile_rows})")]
+
+    def seats_as(is_resident: bool, own: str, other: str) -> Column:
+        is_apart = F.expr(f"ball IS NOT NULL AND {own}_start < 0")
+        lot = F.xxhash64("vec_id")
+        band = F.when(is_apart, -1 - F.pmod(lot, -F.col(f"{own}_start")))
+        band = band.otherwise(F.pmod(lot, f"{own}_stop"))
+        first, stop = F.when(is_apart, 0).otherwise(F.col(f"{other}_start")), F.col(f"{other}_stop")
+
+        def seat(met: Column) -> Column:
+            tile = F.xxhash64("bucket", *((met, band) if is_resident else (band, met)))
+            return F.struct(tile.alias("tile"), F.lit(is_resident).alias("is_resident"))
+
+        return F.transform(F.array_remove(F.sequence(first, stop), stop), seat)
+
+    has_pair = F.expr("min(nvl(ball, vec_id)) < max(IF(is_home, nvl(ball, vec_id), NULL))")
+    meetings = (
+        visits.groupBy("bucket")
+        .agg(*bands("true"), *bands("is_home"), has_pair)
+        .toDF("bucket", "across_start", "across_stop", "down_start", "down_stop", "has_pair")
+        .where("has_pair")
+    )
+    at_home = F.when(F.col("is_home"), seats_as(True, "down", "across")).otherwise(F.array())
+    return join_lookup(visits, meetings, ["bucket"]).select(
+        "vec_id", "hash_table", F.inline(F.concat(seats_as(False, "across", "down"), at_home))
+    )
+
+
 def _hash(batches: Iterator[pa.RecordBatch], family: CrossPolytope) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
@@ -135,16 +200,17 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table, np.n
 def _links_in(
     seats: pa.Table, units: np.ndarray, family: CrossPolytope, min_cosine: float
 ) -> pa.Table:
-    """Verify each tile's visitors against its residents with greater ids."""
-    ids, tiles, is_resident, tables, copies = (
-        seats[name].to_numpy() for name in ("vec_id", "tile", "is_resident", "hash_table", "copies")
+    """Verify each tile's visitors against its residents of a greater `party`: ball or own id."""
+    ids, parties, tiles, is_resident, tables, copies = (
+        seats[name].to_numpy()
+        for name in ("vec_id", "party", "tile", "is_resident", "hash_table", "copies")
     )
     _, starts, sizes = np.unique(tiles, return_index=True, return_counts=True)
     middles = starts + np.add.reduceat(~is_resident, starts)
     pairs = []
     for start, middle, stop in zip(starts, middles, starts + sizes, strict=True):
         is_close = units[start:middle] @ units[middle:stop].T >= min_cosine
-        is_link = is_close & (ids[start:middle, None] < ids[middle:stop])
+        is_link = is_close & (parties[start:middle, None] < parties[middle:stop])
         pairs.append(np.argwhere(is_link) + (start, middle))
     visitor, resident = np.concatenate(pairs).T
 

@@ -47,9 +47,10 @@ def test_pairs_just_above_the_limit_are_found_and_none_below(spark):
     assert links[:400].mean() > 0.97 and links.max() == 1 and not links[400:800].any()
 
 
-def test_a_hot_group_is_tiled_and_every_link_counted_once(spark, as_if_huge):
+def test_every_link_of_a_crowd_counts_once_in_its_tight_core_and_around_it(spark, as_if_huge):
     chance = np.random.default_rng(4)
-    crowd = chance.normal(size=64) + 0.08 * chance.normal(size=(120, 64))
+    spread = np.repeat([0.04, 0.14], [100, 40])[:, None]
+    crowd = np.sign(chance.normal(size=64)) + spread * chance.normal(size=(140, 64))
     angles = np.arange(12) * 0.2
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 62)])
     vectors = chance.permutation(
