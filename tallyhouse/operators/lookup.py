@@ -25,8 +25,8 @@ class Lookup:
     each over a number of tasks in proportion to its rows.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, is_materialized: bool = False):
+        self.table = table if is_materialized else materialize(table)
         self._is_small = _fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ block is windowed by itself, and a one-row summary per block supplies what the o
 contribute. The cut points affect only the balance of the work, never the result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -81,22 +82,28 @@ def next_value(column: str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    at_most: float = math.inf,
+    **columns: Running,
 ) -> DataFrame:
     """Add window columns over the groups of `keys`, in ascending `order`.
 
-    Without keys all rows form one group. The input is computed once, as it is read several times.
+    Without keys all rows form one group. The input is computed once, as it is read several times,
+    unless the caller knows that it has `at_most` the rows of one block.
     """
     if not keys:
         one_group = rows.withColumn("_all", F.lit(0))
-        return with_running(one_group, ["_all"], order, **columns).drop("_all")
-
-    rows = materialize(rows)
-    total = rows.count()
-    setting = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))
-    block_rows = max(int(setting), total // _MAX_BLOCKS)
-    cuts = _cut_points(rows, keys, order, block_rows) if total > block_rows else None
-    most_cuts = None if cuts is None else cuts.selectExpr("max(size(_cuts))").first()[0]
+        return with_running(one_group, ["_all"], order, at_most, **columns).drop("_all")
+
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
+    most_cuts = None
+    if at_most > block_rows:
+        rows = materialize(rows)
+        if (total := rows.count()) > block_rows:
+            cuts = _cut_points(rows, keys, order, max(block_rows, total // _MAX_BLOCKS))
+            most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
     if not most_cuts:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: c.within_block(window) for name, c in columns.items()})

@@ -6,6 +6,7 @@ published together, so a load that stops at any point can simply be started agai
 cannot be read whole, is not UTF-8 or has the wrong header fails alone, and adds no row anywhere.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,7 @@ from tallyhouse.feed import FIELD_COUNT
 from tallyhouse.functions.coercion import TimeReader, read_time
 from tallyhouse.operators.admission import PENDING, header_matches, screen_files
 from tallyhouse.operators.ledger import FAILED, PROCESSING, SUCCESS
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.metrics import file_counts, with_empty_files
 from tallyhouse.operators.registry import route_files
 from tallyhouse.operators.validation import (
@@ -34,17 +36,14 @@ from tallyhouse.plans.writes import (
     unstage_files,
     upsert_sales,
 )
-from tallyhouse.sources.landing import FILES_PER_PAGE, list_files, scan_files
+from tallyhouse.sources.landing import FILES_PER_PAGE, ScannedFiles, list_files, scan_files
 from tallyhouse.sources.warehouse import Change, Version, Warehouse
 from tallyhouse.tables import LEDGER, REGISTRY, RUN_LOG, STAGING
 
-
-# Why a file can fail, in the order of the checks. Its ledger message begins with the text.
-FAILURES = {
-    "UNREADABLE": "the file is gone or could not be read to its end",
-    "NOT_UTF8": "the file is not UTF-8",
-    "BAD_HEADER": "the header must be",
-}
+_UNREADABLE = "the file is gone or could not be read to its end"
+_NOT_UTF8 = "the file is not UTF-8"
+_EMPTY = "the file is empty"
+_WRONG_HEADER = "the header must be '%s' but is '%s'"
 
 
 @dataclass(frozen=True)
@@ -65,29 +64,26 @@ class Load:
     def write(self, change: Change, time_reader: TimeReader = read_time) -> None:
         """Write the files' data and their final statuses."""
         parse = partial(check_fields, time_reader=time_reader)
-        scanned = scan_files(change.spark, self.sizes, parse)
-        statuses = materialize(_final_statuses(self.pending, scanned.contents()))
-        admitted = statuses.where(F.col("status") == SUCCESS)
-        if admitted.isEmpty():
-            _record_statuses(change, statuses)
+        scanned = scan_files(change.spark, self.sizes, parse, partial(_with_statuses, self.pending))
+        files, lines = scanned.files().agg(F.count_if(_is_admitted()), F.sum("row_count")).first()
+        if not files:
+            _record_statuses(change, scanned.files())
             return
-        names = admitted.selectExpr("file_name AS source_file")
-        lines = scanned.data_lines(admitted.select("file_name", "column_count"))
-        checked = check_field_count(lines, F.col("column_count"))
+        names, admitted = _admitted(scanned)
+        checked = check_field_count(admitted, F.col("column_count"))
         run_together(
             change.spark,
-            lambda: _store_checked(change, checked, names),
-            lambda: _stage(change, lines, names),
-            lambda: _record_statuses(change, statuses),
+            lambda: _store_checked(change, checked, names, most_lines=lines, most_files=files),
+            lambda: _stage(change, admitted, names),
+            lambda: _record_statuses(change, scanned.files()),
         )
 
     @scratch_scope()
     def stage(self, change: Change) -> None:
         """Only replace the staged lines of the files that a load would not fail."""
-        scanned = scan_files(change.spark, self.sizes)
-        statuses = _final_statuses(self.pending, scanned.contents())
-        names = materialize(statuses.where(F.col("status") == SUCCESS).select("file_name"))
-        _stage(change, scanned.data_lines(names), names.toDF("source_file"))
+        scanned = scan_files(change.spark, self.sizes, judge=partial(_with_statuses, self.pending))
+        names, admitted = _admitted(scanned)
+        _stage(change, admitted, names)
 
 
 def load_folder(
@@ -174,31 +170,46 @@ def check_staged(
 
 
 def failure_cause() -> Column:
-    """Name the key of `FAILURES` that a ledger row's message stands for, or give null."""
+    """Read the `error_message` of a load as `UNREADABLE`, `NOT_UTF8` or `BAD_HEADER`."""
     message = F.col("error_message")
-    return F.coalesce(*(F.when(message.startswith(text), key) for key, text in FAILURES.items()))
+    return (
+        F.when(message == _UNREADABLE, "UNREADABLE")
+        .when(message == _NOT_UTF8, "NOT_UTF8")
+        .when(message.isNotNull(), "BAD_HEADER")
+    )
 
 
-def _final_statuses(pending: DataFrame, contents: DataFrame) -> DataFrame:
-    found = F.expr("""IF(header IS NULL, 'the file is empty', concat("is '", header, "'"))""")
-    wrong_header = F.format_string(f"{FAILURES['BAD_HEADER']} '%s' but %s", "expected_cols", found)
+def _with_statuses(pending: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add its file's final status to each split, and a row for each file that gave no line."""
     problem = (
-        F.when(F.expr("NOT coalesce(is_whole, file_size = 0)"), FAILURES["UNREADABLE"])
-        .when(~F.col("is_utf8"), FAILURES["NOT_UTF8"])
-        .when(~header_matches(), wrong_header)
+        F.when(F.expr("NOT coalesce(is_whole, file_size = 0)"), _UNREADABLE)
+        .when(~F.col("is_utf8"), _NOT_UTF8)
+        .when(F.col("header").isNull(), _EMPTY)
+        .when(~header_matches(), F.format_string(_WRONG_HEADER, "expected_cols", "header"))
     )
     return (
-        pending.join(contents, "file_name", "left")
+        pending.join(splits, "file_name", "left")
+        .fillna({"is_first": True})
         .withColumn("error_message", problem)
         .selectExpr(
-            *pending.columns,
-            "error_message",
+            "*",
             f"IF(error_message IS NULL, '{SUCCESS}', '{FAILED}') AS status",
             "IF(error_message IS NULL, data_lines, 0) AS row_count",
         )
     )
 
 
+def _is_admitted() -> Column:
+    return F.col("status") == SUCCESS
+
+
+def _admitted(scanned: ScannedFiles) -> tuple[DataFrame, DataFrame]:
+    """Return the files that passed all checks, as `source_file`, and their data lines."""
+    names = scanned.files().where(_is_admitted()).selectExpr("file_name AS source_file")
+    splits = Lookup(scanned.numbering(_is_admitted(), "column_count"), is_materialized=True)
+    return names, scanned.data_lines(splits)
+
+
 def _record_statuses(change: Change, statuses: DataFrame) -> None:
     now = {"event_id": F.expr("0L"), "event_at": F.lit(change.time)}
     record_events(change, statuses.withColumns(now))
@@ -209,11 +220,17 @@ def _stage(change: Change, lines: DataFrame, files: DataFrame) -> None:
     change.append(STAGING, lines, clustered=True)
 
 
-def _store_checked(change: Change, checked: DataFrame, files: DataFrame) -> None:
+def _store_checked(
+    change: Change,
+    checked: DataFrame,
+    files: DataFrame,
+    most_lines: float = math.inf,
+    most_files: float = math.inf,
+) -> None:
     """Send materialized checked lines to the facts, the quarantine and the run log."""
     run_together(
         change.spark,
         lambda: upsert_sales(change, valid_sales(checked)),
-        lambda: quarantine_rejects(change, rejected_lines(checked)),
-        lambda: log_attempts(change, with_empty_files(file_counts(checked), files)),
+        lambda: quarantine_rejects(change, rejected_lines(checked), most_lines),
+        lambda: log_attempts(change, with_empty_files(file_counts(checked), files), most_files),
     )

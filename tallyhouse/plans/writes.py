@@ -1,5 +1,6 @@
 """The table writes that jobs are made of. Each adds to an unpublished `Change`."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,15 +30,16 @@ def unstage_files(change: Change, files: DataFrame) -> None:
         change.replace(STAGING, holders, others)
 
 
-def quarantine_rejects(change: Change, rejected: DataFrame) -> None:
+def quarantine_rejects(change: Change, rejected: DataFrame, at_most: float = math.inf) -> None:
     """Append rejected lines to the quarantine, with an id and the time of rejection."""
     stamped = rejected.withColumn("quarantined_at", F.lit(change.time))
-    _append_with_ids(change, QUARANTINE, "id", stamped)
+    _append_with_ids(change, QUARANTINE, "id", stamped, at_most)
 
 
-def log_attempts(change: Change, counts: DataFrame) -> None:
+def log_attempts(change: Change, counts: DataFrame, at_most: float = math.inf) -> None:
     """Append per-file counts to the run log."""
-    _append_with_ids(change, RUN_LOG, "run_id", counts.withColumn("run_at", F.lit(change.time)))
+    stamped = counts.withColumn("run_at", F.lit(change.time))
+    _append_with_ids(change, RUN_LOG, "run_id", stamped, at_most)
 
 
 def find_fact_changes(change: Change, sales: DataFrame, *stored_columns: str) -> DataFrame:
@@ -71,10 +73,12 @@ def restate_summary(change: Change, deltas: DataFrame) -> None:
     )
 
 
-def _append_with_ids(change: Change, table: Table, id_column: str, rows: DataFrame) -> None:
-    """Append rows with consecutive ids above the stored ones, in the table's own order."""
+def _append_with_ids(
+    change: Change, table: Table, id_column: str, rows: DataFrame, at_most: float
+) -> None:
+    """Append `at_most` rows with consecutive ids above the stored ones, in the table's order."""
     last_id = F.lit(0)
     if change.files_of(table):
         last_id = change.read(table).selectExpr(f"coalesce(max({id_column}), 0)").scalar()
-    numbered = with_running(rows, [], table.cluster_by, number=position())
+    numbered = with_running(rows, [], table.cluster_by, at_most, number=position())
     change.append(table, numbered.withColumn(id_column, last_id + F.col("number")), clustered=True)

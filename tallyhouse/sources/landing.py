@@ -10,12 +10,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize, materialize_as_table, scratch_path
 from tallyhouse.functions.text import BYTE_ORDER_MARK, decoded_file_name, strip
-from tallyhouse.operators.lookup import join_lookup
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.folder import Folder, literal_path
 
@@ -64,35 +64,25 @@ class ScannedFiles:
     """Text files that were read once, split by split, so that no task reads a large file whole.
 
     Each task counts the lines of its own splits. A line's number is its count plus the lines of
-    the file's earlier splits, which takes no shuffle or sort of the text.
+    the file's earlier splits, which takes no shuffle or sort of the text. Each row of `splits` also
+    describes its whole file: `header`, `data_lines`, `is_whole` and `is_utf8`.
     """
 
     lines: DataFrame
     splits: DataFrame
 
-    def contents(self) -> DataFrame:
-        """Describe every file that gave a line: `header`, `data_lines`, `is_whole`, `is_utf8`."""
-        # Spark drops a byte-order mark silently. It shows as three bytes that no line accounts
-        # for, or two if the file lacks its last line end. Any more were lost to an error.
-        mark = F.when(F.col("unread_bytes") >= 2, BYTE_ORDER_MARK).otherwise("")
-        return self.splits.where("split_start = 0").select(
-            "file_name",
-            F.concat(mark, "first_text").alias("header"),
-            "data_lines",
-            F.expr("unread_bytes <= 3 AS is_whole"),
-            "is_utf8",
-        )
+    def files(self) -> DataFrame:
+        """Keep one row of `splits` per file."""
+        return self.splits.where("is_first").drop(*_SPLIT, "shift", "is_first")
 
-    def data_lines(self, files: DataFrame) -> DataFrame:
-        """Add `source_file` and `line_no` to the data lines of the files named in `file_name`.
+    def data_lines(self, splits: Lookup) -> DataFrame:
+        """Add `source_file` and `line_no` to the data lines of some `numbering` rows.
 
-        Data lines are the stripped, non-blank lines after the first, numbered from 1. Any other
-        columns of `files` are repeated on each line.
+        Data lines are the stripped, non-blank lines after the first, numbered from 1.
         """
-        shifts = self.splits.select("file_name", *_SPLIT, "shift").join(files, "file_name")
         filled = self.lines.where("filled_count IS NOT NULL")
         return (
-            join_lookup(filled.drop("file_size", "bytes", "is_utf8", "row_count"), shifts, _SPLIT)
+            splits.join(filled.drop("file_size", "bytes", "is_utf8", "row_count"), _SPLIT)
             .selectExpr(
                 "file_name AS source_file",
                 "filled_count + shift AS line_no",
@@ -101,17 +91,22 @@ class ScannedFiles:
             .where("line_no > 0")
         )
 
+    def numbering(self, wanted: Column, *columns: str) -> DataFrame:
+        """Choose splits for `data_lines`, with any of their columns to repeat on each line."""
+        return self.splits.where(wanted).select("file_name", *_SPLIT, "shift", *columns)
+
 
 def scan_files(
     spark: SparkSession,
     sizes: Mapping[str, int],
     parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    judge: Callable[[DataFrame], DataFrame] = lambda splits: splits,
     long_line_bytes: int = LONG_LINE_BYTES,
 ) -> ScannedFiles:
     """Read text files with distinct names, given as sizes by path, into one scratch table.
 
-    A line feed or a carriage return ends a line. `parse` may add columns made from `raw_line`, so
-    that they are saved in the same pass. A file that is gone or breaks off gives what was read.
+    A line feed or a carriage return ends a line. A file that is gone or breaks off gives what was
+    read. `parse` may add to the lines and `judge` to the splits, to be saved in the same pass.
     """
     # Most landed files are tiny. By default each would get a task to look it up, and no task would
     # read more than 32 of them.
@@ -122,25 +117,19 @@ def scan_files(
         "spark.sql.files.openCostInBytes": "128k",
     }
 
-    def scan(paths: Collection[str], options: Mapping[str, object]) -> ScannedFiles:
+    def scan(paths: Collection[str], options: Mapping[str, object]) -> DataFrame:
         with temporary_settings(spark, for_small_files):
-            text = _read_present(spark, paths, options)
-            lines = materialize_as_table(parse(_counted_lines(text)))
-        return ScannedFiles(lines, materialize(_describe_splits(lines)))
+            return materialize_as_table(parse(_counted_lines(_read_present(spark, paths, options))))
 
     skip_long_lines = {"mapreduce.input.linerecordreader.line.maxlength": long_line_bytes}
-    first = scan(sizes, {"lineSep": "\n", **skip_long_lines})
+    lines = scan(sizes, {"lineSep": "\n", **skip_long_lines})
     large = {path.rpartition("/")[2]: path for path, n in sizes.items() if n >= long_line_bytes}
     if large:
-        whole = first.contents().where("is_whole").select("file_name").collect()
+        whole = _describe_splits(lines).where("is_first AND is_whole").select("file_name").collect()
         if again := large.keys() - {name for (name,) in whole}:
-            second = scan([large[name] for name in again], {"lineSep": "\r"})
-            stays = ~decoded_file_name("encoded_name").isin(again)
-            return ScannedFiles(
-                first.lines.where(stays).union(second.lines),
-                first.splits.where(stays).union(second.splits),
-            )
-    return first
+            others = lines.where(~decoded_file_name("encoded_name").isin(again))
+            lines = others.union(scan([large[name] for name in again], {"lineSep": "\r"}))
+    return ScannedFiles(lines, materialize(judge(_describe_splits(lines))))
 
 
 def _read_present(spark: SparkSession, paths: Collection[str], options: Mapping) -> DataFrame:
@@ -217,14 +206,19 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         F.expr("sum(bytes) AS bytes"),
         F.expr("every(is_utf8) AS is_utf8"),
     )
-    in_file = Window.partitionBy("encoded_name")
-    through_split = F.sum("data_lines").over(in_file.orderBy("split_start"))
+    so_far = Window.partitionBy("encoded_name").orderBy("split_start")
+    in_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Spark drops a byte-order mark silently. It shows as three bytes that no line accounts for, or
+    # two if the file lacks its last line end. Any more were lost to an error.
+    unread_bytes = F.col("file_size") - F.sum("bytes").over(in_file)
+    mark = F.when(unread_bytes >= 2, BYTE_ORDER_MARK).otherwise("")
     return splits.select(
         decoded_file_name("encoded_name").alias("file_name"),
         *_SPLIT,
-        "first_text",
-        (through_split - F.col("last_count")).alias("shift"),
+        (F.row_number().over(so_far) == 1).alias("is_first"),
+        (F.sum("data_lines").over(so_far) - F.col("last_count")).alias("shift"),
+        F.concat(mark, F.first("first_text").over(in_file)).alias("header"),
         F.sum("data_lines").over(in_file).alias("data_lines"),
-        (F.col("file_size") - F.sum("bytes").over(in_file)).alias("unread_bytes"),
+        (unread_bytes <= 3).alias("is_whole"),
         F.every("is_utf8").over(in_file).alias("is_utf8"),
     )

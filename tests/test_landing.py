@@ -2,8 +2,10 @@ import random
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.feed import HEADER
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.plans.export import export_daily_files
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.landing import list_files, scan_files
@@ -14,7 +16,7 @@ from tests.support import fact, facts_frame, frame, land, rows_of
 def scan_folder(spark, folder, **options):
     files = list_files(spark, folder)
     scanned = scan_files(spark, dict(files.select("file_path", "file_size").collect()), **options)
-    return scanned, scanned.data_lines(files.select("file_name"))
+    return scanned, scanned.data_lines(Lookup(scanned.numbering(F.lit(True))))
 
 
 @pytest.mark.parametrize("generated_code", ["true", "false"])
@@ -49,7 +51,7 @@ def test_headers_keep_byte_order_marks_and_blank_first_lines(spark, tmp_path):
         "latin": b"h\ncaf\xe9\n",
     }
     scanned, _ = scan_folder(spark, land(tmp_path, files))
-    assert rows_of(scanned.contents().where("is_whole").drop("is_whole")) == [
+    assert rows_of(scanned.files().where("is_whole").drop("is_whole")) == [
         ("blank first", "", 2, True),
         ("latin", "h", 1, False),
         ("mark", "\ufeffh", 1, True),
@@ -63,7 +65,7 @@ def test_a_large_file_without_line_feeds_is_split_at_carriage_returns(spark, tmp
     texts = [f"é{number}" for number in range(3000)]
     files = {"cr": "\r".join(["h", *texts]), "lf": "\n".join(["h", *texts])}
     scanned, lines = scan_folder(spark, land(tmp_path, files), long_line_bytes=500)
-    assert rows_of(scanned.contents()) == [(name, "h", 3000, True, True) for name in files]
+    assert rows_of(scanned.files()) == [(name, "h", 3000, True, True) for name in files]
     assert scanned.splits.where("file_name = 'cr'").count() > 8
     assert rows_of(lines) == [(name, *line) for name in files for line in enumerate(texts, 1)]
 
