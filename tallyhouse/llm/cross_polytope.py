@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe, for a batch of unit vectors within a task.
 
-A vector is turned by three rounds of random signs and a fast Hadamard transform, and hashed to
+A vector is turned three times by random signs and a fast Hadamard transform, and hashed to
 the nearest signed axis. The other axes that it lies close to are where its neighbours are likely
 to be (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015).
 """
