@@ -23,7 +23,8 @@ def watch_folder(
 
     Spark's file source announces a name only once, remembers it for ever and skips empty files.
     So the stream here only sets the pace, and each batch compares one listing with the ledger.
-    That finds new, resized and mended files alike, and makes a replayed batch harmless.
+    That finds new, resized and mended files alike, and makes a replayed batch harmless. Start it
+    with a `processingTime` or `availableNow` trigger.
     """
     spark = warehouse.spark
     delivery = list(REFUSED.columns)

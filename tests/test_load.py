@@ -283,6 +283,16 @@ def test_a_damaged_file_fails_alone_and_adds_no_rows(spark, warehouse, tmp_path)
     assert [warehouse.read(table).count() for table in (STAGING, QUARANTINE, RUN_LOG)] == [3, 0, 2]
 
 
+def test_a_load_whose_only_file_has_vanished_ends_and_is_retried(spark, warehouse, tmp_path):
+    register_rules(warehouse, rule_request(spark, ".*", HEADER))
+    files = {"_only.csv": feed_text(line("a"))}
+    listing = list_files(spark, land(tmp_path / "in", files))
+    (tmp_path / "in" / "_only.csv").unlink()
+    assert rows_of(load_files(warehouse, listing), "outcome") == [("FAILED",)]
+    land(tmp_path / "in", files)
+    assert rows_of(load_files(warehouse, listing), "outcome") == [("SUCCESS",)]
+
+
 def test_a_long_registry_routes_by_priority(spark, warehouse):
     requests = spark.range(1001).selectExpr(
         "id AS request_id",

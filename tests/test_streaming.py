@@ -1,11 +1,13 @@
 """What the streams publish between batches, and how they come back from a crash."""
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import set_up
+from tallyhouse.execution import materialize
 from tallyhouse.streaming.attempts import ATTEMPTS, track_attempts
 from tallyhouse.streaming.landing import watch_folder
 from tallyhouse.streaming.quality import (
@@ -69,6 +71,18 @@ def test_a_tie_goes_to_the_earlier_line_whichever_arrives_first(warehouse, deliv
     assert rows_of(warehouse.read(LIVE_SALES), "price", "line_count") == [(Decimal(2), 3)]
 
 
+def test_a_batch_of_many_files_shuffles_only_their_own_ids(deliver, configure, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    deliver(track_file_counts, ("earlier", 1, line("t")))
+    monkeypatch.setattr("tallyhouse.streaming.quality.materialize", explained)
+    deliver(track_file_counts, *((f"f{number}", 1, line("t")) for number in range(600)))
+    assert re.search(r"BroadcastHashJoin \[source_file.*LeftSemi", capsys.readouterr().out)
+
+
 def test_a_correction_takes_the_sale_from_its_old_store_day(warehouse, deliver):
     deliver(track_store_days, ("f", 1, line("t", store="wrong")))
     assert rows_of(warehouse.read(STORE_DAYS), "store_id", "total_units") == [("wrong", 1)]
