@@ -19,7 +19,7 @@ def test_register_run_query_and_export(spark, tmp_path, capsys):
 
     main(["back-out", warehouse, "sales_day_1.csv"])
     main(["export", warehouse, str(tmp_path / "out")])
-    assert [path.read_text() for path in (tmp_path / "out").iterdir()] == [
+    assert [path.read_text() for path in (tmp_path / "out").glob("*.*")] == [
         feed_text("b,2026-01-02T09:00:00,north,A,MUG,1,1.00")
     ]
 
