@@ -83,9 +83,10 @@ def _join_in_store(arranged: DataFrame, target: Folder, header: str | None) -> N
         texts = F.array(heading, "line_text")
         (
             join_lookup(lines.withColumn("task", _task()), parts, ["file_name", "task"])
+            .select("part", "place", F.posexplode(F.array_compact(texts)).alias("rank", "text"))
             .repartition("part")
-            .sortWithinPartitions("part", "place")
-            .select("part", F.explode(F.array_compact(texts)))
+            .sortWithinPartitions("part", "place", "rank")
+            .select("part", "text")
             .write.mode("append")
             .option("maxRecordsPerFile", 0)
             .partitionBy("part")
