@@ -97,7 +97,7 @@ def _balls(
     crowds = homes.groupBy("bucket").agg(F.min("vec_id").alias("root"), F.count("*").alias("size"))
     crowds = Lookup(crowds.where(F.col("size") > tile_rows))
     if crowds.table.isEmpty():
-        return crowds.table.selectExpr("root AS vec_id", "size AS links", "root")
+        return hashed.limit(0).selectExpr("vec_id", "0L AS links", "vec_id AS root")
     nearest = crowds.join(homes, ["bucket"]).groupBy("vec_id").agg(F.min("root").alias("root"))
     centres = hashed.selectExpr("vec_id AS root", "embedding AS centre")
     centres = centres.join(crowds.table, "root", "left_semi")
