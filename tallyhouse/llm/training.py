@@ -57,7 +57,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     chosen = F.broadcast(drawn(0).union(drawn(1)))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
-    rows = texts.where(F.col("text").rlike(SPACED_WORD)).repartition(tasks, "text").distinct()
+    rows = texts.where(F.col("text").rlike(SPACED_WORD)).distinct().repartition(tasks, "text")
     return Sample(materialize(rows), stands_for)
 
 
