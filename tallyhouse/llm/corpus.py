@@ -48,6 +48,28 @@ def with_edited_text(
     return edited.select(*(f"`{column.replace('`', '``')}`" for column in docs.columns))
 
 
+def texts_between(
+    ranges: Column, end: Column, pieces: Column, read: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """List `read(pieces, start, stop)` for the stretches from 0 to `end` that sorted ranges leave.
+
+    `pieces` is computed once, not once per stretch, so the work is linear in the text.
+    """
+    starts = F.concat(F.array(F.lit(0)), ranges["stop"])
+    stops = F.concat(ranges["start"], F.array(end))
+
+    def read_all(computed: Column) -> Column:
+        return F.zip_with(starts, stops, lambda start, stop: read(computed, start, stop))
+
+    return F.transform(F.array(pieces), read_all)[0]
+
+
+def joined_pieces(pieces: Column, start: Column, stop: Column) -> Column:
+    """Concatenate the strings of an array from `start` up to `stop`, touching no others."""
+    wanted = F.transform(F.sequence(start, stop - 1), lambda index: F.get(pieces, index))
+    return F.when(start < stop, F.array_join(wanted, "")).otherwise("")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """Return a column name that `rows` does not have."""
     while name in map(str.lower, rows.columns):

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.execution import materialize
-from tallyhouse.llm.corpus import identified, matches_of, whole_text, with_edited_text
+from tallyhouse.llm.corpus import (
+    identified,
+    joined_pieces,
+    matches_of,
+    texts_between,
+    whole_text,
+    with_edited_text,
+)
 from tallyhouse.operators.lookup import join_lookup
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
@@ -56,6 +63,8 @@ KINDS = (
 # What authors of manuals write where the reader's own secret belongs.
 _PLACEHOLDER_WORDS = "(?i)example|sample|change_?me|placeholder|your|dummy|redacted|xxxx|12345678"
 _MIN_BITS_PER_CHARACTER = 2.7
+# A substring is found by walking from the start, so texts are first cut into pieces of this length.
+_PIECE_LENGTH = 256
 
 
 def scan_secrets(
@@ -101,13 +110,20 @@ def scan_secrets(
 
 
 def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
-    """Put `mask` in place of the given findings in `text`, one for spans that overlap."""
+    """Put `mask` in place of the given findings in `text`, one for spans that overlap.
+
+    The work is linear in a text's length, however many findings it has. Texts without any, null
+    ones included, stay as they are, and so does every other column but `n_chars`.
+    """
+
+    def characters(pieces: Column, start: Column, stop: Column) -> Column:
+        first, last = (F.floor(place / _PIECE_LENGTH).cast("int") for place in (start, stop))
+        around = joined_pieces(pieces, first, last + 1)
+        return F.substring(around, start % _PIECE_LENGTH + 1, stop - start)
 
     def masked(text: Column, spans: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), spans["stop"])
-        stops = F.concat(spans["start"], F.array(F.length(text)))
-        between = F.zip_with(starts, stops, lambda a, b: F.substring(text, a + 1, b - a))
-        return F.array_join(between, mask)
+        pieces = matches_of(text, f"(?s).{{1,{_PIECE_LENGTH}}}")
+        return F.array_join(texts_between(spans, F.length(text), pieces, characters), mask)
 
     return with_edited_text(docs, findings, masked)
 

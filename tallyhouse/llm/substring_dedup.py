@@ -39,8 +39,10 @@ from tallyhouse.llm.compact_windows import (
 from tallyhouse.llm.corpus import (
     SPACED_WORD,
     identified,
+    joined_pieces,
     matches_of,
     merge_ranges,
+    texts_between,
     whole_text,
     with_edited_text,
 )
@@ -160,14 +162,15 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Cut `repeated_passages` out of `text`, so that only their first occurrences remain."""
+    """Cut `repeated_passages` out of `text`, so that only their first occurrences remain.
 
-    def without(text: Column, cuts: Column) -> Column:
-        def stays(word: Column, at: Column) -> Column:
-            return ~F.exists(cuts, lambda cut: (cut["start"] <= at) & (at < cut["stop"]))
+    A word goes with the white space after it. The work is linear in a text's length, however many
+    passages it has. Texts without any, null ones included, stay as they are.
+    """
 
+    def without(text: Column, cuts: Column) -> Column:
         spaced = matches_of(text, rf"(?:\A\s+)?{SPACED_WORD}\s*")
-        return F.array_join(F.filter(spaced, stays), "")
+        return F.array_join(texts_between(cuts, F.size(spaced), spaced, joined_pieces), "")
 
     return with_edited_text(docs, passages, without)
 

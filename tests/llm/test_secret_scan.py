@@ -6,7 +6,7 @@ from hashlib import sha256
 from tallyhouse.llm import queries
 from tallyhouse.llm.secret_scan import redact, scan_secrets
 from tests.llm.support import documents, prose, stored_rows
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE = (
@@ -77,5 +77,24 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_all_else(spark):
     ]
 
 
+def test_a_very_long_text_full_of_secrets_is_masked_whole(spark):
+    def settings_file(value) -> str:
+        return "\r\n".join(f"{'é😀' * (n % 7)} token={value(n)}" for n in range(40_000))
+
+    docs = documents(spark, [(1, settings_file(lambda n: f"made-up-{n}"))])
+    masked = redact(docs, scan_secrets(docs, "doc_id", "source").where("is_reported"))
+    assert masked.first().text.splitlines() == settings_file(lambda n: "[SECRET]").splitlines()
+
+
+def test_masking_is_exact_wherever_a_span_starts_and_stops(spark):
+    text = ("aé😀\n\u2028" * 200)[:768]
+    places = (0, 1, 255, 256, 257, 511, 512, 767, 768)
+    spans = list(enumerate((a, b) for a in places for b in places if a < b))
+    findings = frame(spark, "doc_id bigint, start int, stop int", [(n, *s) for n, s in spans])
+    masked = redact(documents(spark, [(n, text) for n, _ in spans]), findings, mask="#")
+    expected = [(n, f"{text[:start]}#{text[stop:]}") for n, (start, stop) in spans]
+    assert rows_of(masked, "doc_id", "text") == expected
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert scan_secrets(documents(spark, []), "doc_id", "source").count() == 0

@@ -10,7 +10,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.compact_windows import compact_windows
 from tallyhouse.llm.substring_dedup import remove_passages, repeated_passages
 from tests.llm.support import documents, prose, stored_rows
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def assert_sound_and_complete(passages: list[tuple], rows) -> None:
@@ -100,3 +100,14 @@ def test_odd_rows_and_removal(spark):
 
 def test_an_empty_table_has_no_passages(spark):
     assert repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_many_passages_are_cut_from_a_very_long_text(spark):
+    lines = 50_000
+    text = "".join(f"kept{n} gone  too\n" for n in range(lines))
+    docs = documents(spark, [(1, text), (2, " all gone "), (3, "\tfirst second third"), (4, None)])
+    cuts = [(1, 3 * n + 1, 3 * n + 3) for n in range(lines)] + [(2, 0, 2), (3, 1, 9)]
+    cleaned = remove_passages(docs, frame(spark, "doc_id bigint, start int, stop int", cuts))
+    (_, long_text), *others = rows_of(cleaned, "doc_id", "text")
+    assert long_text.split(" ") == [*(f"kept{n}" for n in range(lines)), ""]
+    assert others == [(2, ""), (3, "\tfirst "), (4, None)]
