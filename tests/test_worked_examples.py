@@ -1,5 +1,6 @@
 """Queries on a few made-up rows, with their ties and boundaries worked out by hand."""
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -303,3 +304,169 @@ def test_identical_files_have_the_same_data_lines_in_the_same_order(run):
         ("Z", "Z", 2, 2),
         ("b", "Z", 2, 2),
     ]
+
+
+def test_a_days_sales_build_up_by_the_utc_day_of_their_load(run):
+    def loaded(transaction_id: str, at: str) -> tuple:
+        *sale, _, file = fact(transaction_id, "2026-01-02T12:00", quantity=2, price="1.25")
+        return (*sale, utc(at), file)
+
+    times = ["2026-01-01T23:59", "2026-01-02T00:00", "2026-01-02T23:59", "2026-01-05T00:00"]
+    facts = [loaded(str(n), at) for n, at in enumerate(times)]
+    assert run("arrival_completeness", fact_sales=facts) == [
+        (january(2), -1, 1, Decimal("2.50"), 0.25),
+        (january(2), 0, 2, Decimal("5.00"), 0.75),
+        (january(2), 3, 1, Decimal("2.50"), 1.0),
+    ]
+
+
+def test_the_calendar_gives_each_day_its_best_state(run):
+    ledger = [
+        ledger_row("sales_day_1.csv", status="FAILED"),
+        ledger_row("sales_day_001.csv"),
+        ledger_row("sales_day_2.csv", status="PROCESSING"),
+        ledger_row("sales_day_9.csv.bak"),
+    ]
+    files = landed({"sales_day_2.csv": [HEADER], "sales_day_4.csv": [None]})
+    facts = [
+        fact("own", file="sales_day_01.csv"),
+        fact("undated", file="till.csv"),
+        fact("early", "2026-01-03T00:00"),
+        fact("beyond", "2026-01-05T00:00"),
+    ]
+    tables = {"file_ingestion_log": ledger, "landing_lines": files, "fact_sales": facts}
+    assert run("daily_file_calendar", **tables) == [
+        (january(1), "LOADED", 2, 1),
+        (january(2), "UNFINISHED", 0, 0),
+        (january(3), "MISSING", 1, 1),
+        (january(4), "LANDED", 0, 0),
+    ]
+
+
+def test_a_products_day_counts_the_empty_store_and_a_zero_price(run):
+    facts = [
+        fact("a", quantity=3, price="2.50"),
+        fact("b", name="CUP", price="4.00"),
+        fact("c", store="", quantity=2, price="0.00"),
+        fact("d", sku=""),
+    ]
+    one = Decimal("1.00")
+    assert run("product_daily_summary", fact_sales=facts) == [
+        ("", january(1), one, 1, 1, 1, one, one),
+        ("A", january(1), Decimal("11.50"), 3, 6, 2, Decimal("0.00"), Decimal("4.00")),
+    ]
+
+
+def test_aliases_chain_through_names_but_not_through_empty_ones(run):
+    sold = [("a", "MUG"), ("B", "MUG"), ("B", "CUP"), ("c", "CUP"), ("c", ""), ("d", "")]
+    sold += [("", "MUG"), ("", "Mug"), ("e", "Mug")]
+    facts = [fact(str(n), sku=sku, name=name) for n, (sku, name) in enumerate(sold)]
+    assert run("product_alias_groups", fact_sales=facts) == [
+        *((sku, "B", 3, Decimal("5.00")) for sku in "Bac"),
+        ("d", "d", 1, Decimal("1.00")),
+        ("e", "e", 1, Decimal("1.00")),
+    ]
+
+
+def test_elasticity_needs_thirty_priced_sales_at_two_prices(run):
+    sold = {
+        "halves": [("1.00", 8), ("4.00", 2)] * 15,
+        "flat": [("1.00", 3), ("2.00", 3)] * 15,
+        "few": [("1.00", 8), ("4.00", 2)] * 14 + [("2.00", 4), ("0.00", 1)],
+        "one price": [("1.00", 8), ("1.00", 2)] * 15,
+    }
+    facts = [
+        fact(f"{sku}{n}", sku=sku, price=price, quantity=quantity)
+        for sku, sales in sold.items()
+        for n, (price, quantity) in enumerate(sales)
+    ]
+    assert run("price_elasticity", fact_sales=facts) == [
+        ("flat", 30, 0.0, pytest.approx(math.log(3))),
+        ("halves", 30, pytest.approx(-1), pytest.approx(math.log(8))),
+    ]
+
+
+def test_lineage_compares_a_fact_with_every_valid_line_of_its_file(run):
+    own = [line("same", price="9"), line("same"), line("edited", quantity=2), line("bad", price="")]
+    own += [line("lost"), line("lost"), line("moved")]
+    lines = staged_rows({"f": own, "g": [line("new")]})
+    facts = [fact(name, file="f") for name in ("same", "edited", "bad")] + [fact("moved", file="h")]
+    ledger = [ledger_row("f"), ledger_row("g", status="PROCESSING")]
+    tables = {"stg_raw_lines": lines, "fact_sales": facts, "file_ingestion_log": ledger}
+    assert run("fact_lineage_audit", **tables) == [
+        ("f", "bad", "NO_LINE"),
+        ("f", "edited", "DIFFERS"),
+        ("f", "lost", "LOST"),
+    ]
+
+
+def test_the_profile_counts_code_points_and_reads_negative_numbers(run):
+    lines = staged_rows({"f": ["b,2026-01-01, x ,,😀😀,-1,1e2", "B,soon,x,,,1.5,free", "too,few"]})
+    assert run("field_profile", stg_raw_lines=lines) == [
+        (1, 2, 0, 0, 2, 1, 0, "B", 1),
+        (2, 2, 0, 0, 2, 10, 1, "2026-01-01", 1),
+        (3, 2, 0, 1, 1, 1, 0, "x", 2),
+        (4, 2, 2, 0, 0, 0, 0, None, 0),
+        (5, 2, 1, 0, 1, 2, 0, "😀😀", 1),
+        (6, 2, 0, 0, 2, 3, 1, "-1", 1),
+        (7, 2, 0, 0, 2, 4, 1, "1e2", 1),
+    ]
+
+
+def test_the_scorecard_counts_only_valid_lines_of_daily_files_as_late(run):
+    late = "2026-01-02T00:00"
+    daily = [line("a", late), line("", late), line("b", price="0"), line("c", store=""), ",,north"]
+    lines = staged_rows({"sales_day_1.csv": daily, "till.csv": [line("d", late, store=" north ")]})
+    assert run("store_quality_scorecard", stg_raw_lines=lines) == [
+        ("", 1, 0, 0.0, 0, None),
+        ("north", 4, 2, 0.5, 1, "INVALID_PRICE"),
+    ]
+
+
+def test_replay_groups_chain_through_valid_ids_only(run):
+    files = {
+        "day_9": [line("x")],
+        "day_2": [line("x"), line("y"), line("z")],
+        "day_10": [line("y")],
+        "other": [line("X"), line("z", quantity=0)],
+        "junk": ["x"],
+    }
+    assert run("file_replay_groups", stg_raw_lines=staged_rows(files)) == [
+        *((name, "day_10", 3) for name in ("day_10", "day_2", "day_9")),
+        ("junk", "junk", 1),
+        ("other", "other", 1),
+    ]
+
+
+def test_a_same_size_edit_is_exposed_and_a_reordering_is_not(run):
+    lines = staged_rows({"edited": ["é1", "k"], "grown": ["a"], "turned": ["a", "b"], "old": ["a"]})
+    files = {"edited": ["h", "é2", "k"], "grown": ["h", "a", " a\r"], "turned": ["h", "b", "", "a"]}
+    ledger = [ledger_row("edited", size=8), ledger_row("grown", size=4)]
+    tables = {"stg_raw_lines": lines, "landing_lines": landed(files), "file_ingestion_log": ledger}
+    assert run("redelivery_diff", **tables) == [
+        ("edited", "é1", 1, 0, True),
+        ("edited", "é2", 0, 1, True),
+        ("grown", "a", 1, 2, False),
+    ]
+
+
+def test_the_reconciliations_take_every_attempt_as_logged(run):
+    log = [(1, "f", 5, 4, 1, 1, 2, NOON), (2, "f", 5, 4, 1, 1, 2, NOON)]
+    log += [(3, "g", 1, -1, 2, 0, 0, NOON)]
+    facts = [fact("a"), fact("b"), fact("c")]
+    assert run("reconciliation", load_run_log=log, fact_sales=facts) == [(11, 3, 4, 4, 4)]
+    assert run("file_reconciliation", load_run_log=log) == [
+        ("f", 5, 4, 1, 1, 2),
+        ("f", 5, 4, 1, 1, 2),
+        ("g", 1, -1, 2, 0, 0),
+    ]
+
+
+def test_a_reason_counts_once_per_attempt_with_or_without_a_line_number(run):
+    miscounted = "COLUMN_COUNT_MISMATCH(1 cols, expected 7)"
+    quarantine = [held(1, "f", 1), held(2, "f", 1), held(3, "f", None)]
+    quarantine += [(4, "f", 2, "x", miscounted, NOON)]
+    assert run("error_reason_counts", error_quarantine=quarantine) == [
+        (miscounted, 1),
+        ("INVALID_PRICE", 3),
+    ]
