@@ -1,12 +1,14 @@
 """Joins that choose their method by a measured size, and withstand hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tallyhouse.execution import materialize, materialize_as_table
+from tallyhouse.operators.key_filter import MAX_KEYS_PER_WORD, KeyFilter, key_hash
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 
@@ -27,17 +29,17 @@ class Lookup:
 
     def __init__(self, table: DataFrame, is_materialized: bool = False):
         self.table = table if is_materialized else materialize(table)
-        self._is_small = _fits_broadcast(self.table)
+        self._size = _measure(self.table)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows` to the table; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
-        if self._is_small:
+        if self._size.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)
         rows = materialize_as_table(rows)
         hot = F.broadcast(_hot_keys(rows, keys))
 
         def with_salts(side: DataFrame) -> DataFrame:
-            hashed = side.withColumn("_key", _key_hash(keys)).join(hot, "_key", "left")
+            hashed = side.withColumn("_key", key_hash(keys)).join(hot, "_key", "left")
             return hashed.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
 
         # A row's place in the scratch table is the same when a task is run again.
@@ -51,7 +53,20 @@ class Lookup:
 
     def join_unique(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join rows that have no hot key, and so need no salt if the table is large."""
-        return rows.join(F.broadcast(self.table) if self._is_small else self.table, list(keys), how)
+        table = F.broadcast(self.table) if self._size.fits_broadcast else self.table
+        return rows.join(table, list(keys), how)
+
+    def join_wide(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Like `join_unique`, `inner` or `left`, for rows that cost less to reread than to shuffle.
+
+        If the table is too large to broadcast but a filter of its keys is not, only the rows that
+        pass the filter are shuffled. A left join then reads `rows` again for the others.
+        """
+        if self._size.fits_broadcast or not self._size.filter_words:
+            return self.join_unique(rows, keys, how)
+        likely, others = KeyFilter(self.table.select(*keys), self._size.filter_words).divide(rows)
+        joined = likely.join(self.table, list(keys), how)
+        return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def join_lookup(
@@ -62,13 +77,16 @@ def join_lookup(
 
 
 def prune_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows without one of the keys, if those are few enough to broadcast.
+    """Drop the rows without one of the keys: all if those can be broadcast, most if a filter can.
 
-    Ahead of a join, this keeps a small batch from shuffling a whole stored table. `keys` is read
-    twice, so it should come from a materialized DataFrame.
+    Ahead of a join, this keeps a batch from shuffling a whole stored table. `keys` is read twice,
+    so it should come from a materialized DataFrame.
     """
-    if _fits_broadcast(keys):
+    size = _measure(keys)
+    if size.fits_broadcast:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if size.filter_words:
+        rows, _ = KeyFilter(keys, size.filter_words).divide(rows)
     return rows
 
 
@@ -92,22 +110,37 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_rows = partitions * _SHARES_PER_PARTITION * _SAMPLES_PER_SHARE
     fraction = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.select(_key_hash(keys).alias("_key")).sample(fraction, seed=0)
+    sample = rows.select(key_hash(keys).alias("_key")).sample(fraction, seed=0)
     shares = sample.groupBy("_key").agg(F.ceil(F.count("*") / _SAMPLES_PER_SHARE).alias("_salts"))
     return materialize(shares.where("_salts > 1"))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+@dataclass(frozen=True)
+class _Size:
+    """A table's measured rows and bytes, and the bytes that may be broadcast."""
+
+    rows: int
+    bytes: int
+    limit: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= self.limit
+
+    @property
+    def filter_words(self) -> int:
+        """The size of a `KeyFilter` within the limit, or 0 if it would be too full to help."""
+        words = self.limit // (2 * _FIELD_BYTES)
+        return min(words, self.rows) if self.rows <= words * MAX_KEYS_PER_WORD else 0
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _measure(table: DataFrame) -> _Size:
     terms = [str(_FIELD_BYTES * len(table.columns))]
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType | StructType):
             terms.append(f"coalesce(2 * octet_length(to_json({field.name})), 0)")
-    size = table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
+    rows, size = table.selectExpr("count(*)", f"coalesce(sum({' + '.join(terms)}), 0)").first()
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return size <= int(limit)
+    return _Size(rows, size, int(limit))
