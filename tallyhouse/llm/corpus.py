@@ -24,8 +24,11 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Keep the documents whose id is neither null nor in `unwanted`, with all their columns."""
-    others = Lookup(unwanted.select("doc_id"))
-    return others.join_unique(identified(docs), ["doc_id"], "left_anti").select(docs["*"])
+    mark = unused_name(docs, "is_unwanted")
+    marks = Lookup(unwanted.select("doc_id", F.lit(True).alias(mark)))
+    # Spark would move an anti join ahead of the filter that keeps most texts out of its shuffle.
+    marked = marks.join_wide(identified(docs), ["doc_id"], "left")
+    return marked.where(F.col(mark).isNull()).select(*_quoted_columns(docs))
 
 
 def with_edited_text(
@@ -40,12 +43,12 @@ def with_edited_text(
     merged = merge_ranges(cuts.select("doc_id", "start", "stop"), ["doc_id"])
     by_document = merged.groupBy("doc_id").agg(range_list().alias(name))
     ranges, text = F.col(name), F.col("text")
-    edited = Lookup(by_document).join_unique(identified(docs), ["doc_id"], "left")
+    edited = Lookup(by_document).join_wide(identified(docs), ["doc_id"], "left")
     edited = edited.withColumn("text", F.when(ranges.isNull(), text).otherwise(edit(text, ranges)))
     if kind := dict(docs.dtypes).get("n_chars"):
         length = F.when(ranges.isNull(), F.col("n_chars")).otherwise(F.length(text).cast(kind))
         edited = edited.withColumn("n_chars", length)
-    return edited.select(*(f"`{column.replace('`', '``')}`" for column in docs.columns))
+    return edited.select(*_quoted_columns(docs))
 
 
 def texts_between(
@@ -113,3 +116,7 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 def range_list() -> Column:
     """Aggregate `start` and `stop` into a sorted array of distinct structs."""
     return F.sort_array(F.collect_set(F.struct("start", "stop")))
+
+
+def _quoted_columns(rows: DataFrame) -> list[str]:
+    return [f"`{column.replace('`', '``')}`" for column in rows.columns]

@@ -255,7 +255,7 @@ def _fetch(texts: DataFrame, *requests: DataFrame) -> list[DataFrame]:
     tagged = [rows.toDF(*_OWN).withColumn("request", F.lit(n)) for n, rows in enumerate(requests)]
     wanted = reduce(DataFrame.union, tagged).groupBy("doc_id")
     wanted = wanted.agg(F.expr("collect_set(struct(start, stop, request)) AS stretches"))
-    asked = Lookup(wanted).join_unique(texts, ["doc_id"])
+    asked = Lookup(wanted).join_wide(texts, ["doc_id"])
     fetched = materialize_as_table(asked.mapInArrow(_cut_stretches, from_arrow_schema(_STRETCHES)))
     return [fetched.where(F.col("request") == n).drop("request") for n in range(len(requests))]
 
