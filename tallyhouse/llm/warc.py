@@ -87,13 +87,13 @@ def write_archives(
     Of equal payloads with at least `min_revisit_bytes`, only the page with the largest id is a
     response, and the others revisit it. Null html is empty, and html of any length is kept whole.
     A null url is `about:blank`, and others are percent-encoded where a header needs it. A
-    repeated page is written as often as it came.
+    repeated page is written as often as it came, and an empty table writes no file.
     """
     captures = pages.where("page_id IS NOT NULL").select(
         "page_id", "url", whole_text("html").cast("binary").alias("payload")
     )
     revisits = Lookup(_revisits(captures, min_revisit_bytes))
-    marked = revisits.join_unique(captures, ["page_id"], "left")
+    marked = revisits.join_wide(captures, ["page_id"], "left")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     members = marked.mapInArrow(partial(_encode_members, date=date), "member binary")
 
@@ -118,15 +118,18 @@ def read_archives(
     """Salvage the `.warc` and `.warc.gz` files in a folder. No damage makes this fail.
 
     Files up to `split_bytes` come through Spark's own reader. Longer ones are read in ranges of
-    that size by many tasks, through PyArrow, which must then be able to reach the store. Without
-    `keep_payloads` the payloads are still read and checked, but are null.
+    that size by many tasks, through PyArrow. On a store that only Spark can reach they too are read
+    whole, which Spark allows up to 2 GB a file. Without `keep_payloads` the payloads are still read
+    and checked, but are null. Empty files and an empty folder have neither records nor gaps.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.load(literal_path(folder))
-    is_short = F.col("length") <= split_bytes
-    whole = files.where(is_short).selectExpr("path", "0L AS split", "length AS stop", "content")
+    is_split = F.col("length") > split_bytes
+    if not all(_is_seekable(path) for (path,) in files.where(is_split).select("path").take(1)):
+        is_split = F.lit(False)
+    whole = files.where(~is_split).selectExpr("path", "0L AS split", "length AS stop", "content")
     ranges = (
-        files.where(~is_short)
+        files.where(is_split)
         .selectExpr("path", "length", f"explode(sequence(0L, length - 1, {split_bytes})) AS split")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "split")
         .selectExpr("path", "split", f"least(split + {split_bytes}, length)", "binary(NULL)")
@@ -244,6 +247,15 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     return io.BufferedReader(files.open_input_file(name), 1 << 20)
 
 
+def _is_seekable(path: str) -> bool:
+    """Tell whether PyArrow, which knows nothing of Hadoop's settings, can open a file."""
+    try:
+        _open(path, content=None).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 

@@ -16,7 +16,7 @@ from tallyhouse.llm.expected_sql import WARC_ROUND_TRIP
 from tallyhouse.llm.warc import page_of, read_archives, write_archives
 from tallyhouse.llm.warc_records import Gap, Record, encode, salvage
 from tests.llm.support import sql_rows, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, land, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -124,3 +124,16 @@ def test_every_byte_is_in_one_record_or_gap_however_files_are_split(spark, tmp_p
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).with_revisits_resolved().count() == 0
+
+
+def test_long_files_are_salvaged_from_a_store_that_only_spark_reaches(spark, tmp_path, configure):
+    rows = [(n, f"http://example.com/{n}", f"<p>page {n}</p>") for n in range(20)]
+    pages = frame(spark, "page_id bigint, url string, html string", rows)
+    write_archives(pages.coalesce(1), str(tmp_path / "sound"))
+    (archive,) = (tmp_path / "sound").glob("*.warc.gz")
+    # The leading bytes are damage that is made up for the test.
+    land(tmp_path / "damaged", {"crawl.warc.gz": b"rubbish" + archive.read_bytes()})
+    configure({"fs.viewfs.mounttable.archives.link./crawls": tmp_path.as_uri()})
+    read = read_archives(spark, "viewfs://archives/crawls/damaged", split_bytes=1000)
+    assert rows_of(read.records, "payload") == sorted((html.encode(),) for *_, html in rows)
+    assert rows_of(read.gaps, "start", "stop") == [(0, 7)]
