@@ -46,6 +46,7 @@ def benchmark_overlap(
 
     Texts of any length are searched whole. Null texts have no words and are clean, as is
     everything if the benchmark is empty. An item without an id hits words but is not listed.
+    Repeated documents and items count once, and without documents there are no rows.
     """
     if not 0 < gram_words < window_words:
         raise ValueError("gram_words must be positive and less than window_words")

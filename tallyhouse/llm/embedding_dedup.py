@@ -41,7 +41,7 @@ def embedding_groups(
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with
     nothing; nor do two vectors of different lengths. A repeated row counts once. `tile_rows` only
-    balances the work.
+    balances the work. An empty table has no groups.
     """
     vectors = embeddings.where("vec_id IS NOT NULL").select("vec_id", "embedding")
     is_sound = F.expr(

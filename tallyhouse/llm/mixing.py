@@ -98,6 +98,7 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gives nothing. Null and
     blank texts have size 0. Long texts span several blocks. A repeated document counts once.
+    Documents that draw the same lot go by id, and a table without tokens gives no blocks.
     """
     size = F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("bigint")
     measured = identified(docs).select("doc_id", "source", size.alias("size"))

@@ -120,7 +120,10 @@ def fit_quality(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the rows whose `text` scores at least `threshold`. Nothing is shuffled."""
+    """Keep the rows whose `text` scores at least `threshold`. Nothing is shuffled.
+
+    Each row is judged by itself, so repeated rows stay or go together and an empty table stays so.
+    """
     return docs.where(model.score() >= threshold)
 
 

@@ -84,7 +84,8 @@ def scan_secrets(
     `placeholder`. Spans of base kinds are reported, and live ones that lie in no base span.
 
     Texts of any length are searched whole. Null and empty ones have no rows, and a repeated
-    document counts once.
+    document counts once. Matches of two kinds at one place have a row each. An empty table has no
+    findings.
     """
     candidates = materialize(_candidates(docs, repository, owner, kinds))
     spread = (

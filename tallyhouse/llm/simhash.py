@@ -53,7 +53,7 @@ def simhash_groups(
 
     Whole texts of any length are hashed. Null and blank ones have the fingerprint 0 and link like
     any other. A repeated row is returned as often as it came. Equal fingerprints are collapsed
-    before the search, and `bucket_rows` only balances the work.
+    before the search, and `bucket_rows` only balances the work. An empty table has no groups.
     """
 
     @F.arrow_udf("bigint")

@@ -134,7 +134,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     one inside another is left out. Words lie between ASCII white space; A to Z are lower-cased.
 
     Texts of any length are searched whole. Null and short texts have no passages, and a repeated
-    row does not repeat itself.
+    row does not repeat itself. Of equally similar sources found for one passage, the earliest is
+    named. An empty table has no passages.
     """
     spark = docs.sparkSession
     texts = identified(docs).select(

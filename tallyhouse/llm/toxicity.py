@@ -80,7 +80,10 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
     def score(self, column: str = "text") -> Column:
-        """The probability that a whole text, however long, is toxic. Null is an empty text."""
+        """The probability that a whole text, however long, is toxic.
+
+        Null and empty texts get that of a text without any term. Equal texts score alike.
+        """
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:

@@ -72,7 +72,8 @@ def judge_urls(
     the blocked class. `vocabulary` has the `count` of each `word`, as from `count_words`.
 
     A null address or one without `://` has an empty host and path, and is judged by the prior
-    alone. Addresses of any length are read whole. A repeated page is returned once.
+    alone. Addresses of any length are read whole. A repeated page is returned once, a score of
+    exactly one half allows, and an empty table has no verdicts.
     """
     urls = pages.where("page_id IS NOT NULL").groupBy("page_id").agg(F.max("url").alias("url"))
     urls = materialize_as_table(urls.select("page_id", *_host_and_path()))
