@@ -9,12 +9,15 @@ source. Only those stretches are fetched again and verified.
 
 Where more than two windows share a min-hash, the first may hold only a part of what the others
 share. Such crowded stretches are also compared by the hash of each whole passage, so no verbatim
-repeat is missed.
+repeat is missed. Those that could then still hold an unreported word of a repeat are verified
+against all earlier crowded stretches that could be its source, however many there are.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, groupby
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +45,12 @@ from tallyhouse.llm.corpus import (
     joined_pieces,
     matches_of,
     merge_ranges,
+    range_list,
     texts_between,
     whole_text,
     with_edited_text,
 )
+from tallyhouse.llm.passage_ends import possible_members, possible_starts, telling_ends
 from tallyhouse.operators.lookup import Lookup, join_lookup
 from tallyhouse.session import temporary_settings
 
@@ -61,6 +66,8 @@ _PLACE = {"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
 _SOURCE_PLACE = {f"source_{name}": kind for name, kind in _PLACE.items()}
 _STRETCHES = pa.schema({**_PLACE, "request": pa.int32(), "words": pa.binary()})
 _PASSAGES = pa.schema({**_PLACE, **_SOURCE_PLACE, "similarity": pa.float64()})
+_SHINGLES = pa.schema({**_PLACE, "at": pa.int32(), "key": pa.int64()})
+_PROBES = pa.schema({**_PLACE, "crowd": pa.int64(), "is_source": pa.bool_()})
 _OWN, _SOURCE = list(_PLACE), list(_SOURCE_PLACE)
 
 
@@ -105,6 +112,68 @@ class PassageSearch:
                 ids = np.full(len(keys), row["doc_id"].as_py())
                 yield _window_batch(ids, 0, keys, starts, starts)
 
+    def distinct_shingles(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List each stretch's shingles once, by `key` and the first offset they occur `at`."""
+        for batch in stretches:
+            for row in (row.as_py() for row in batch.to_struct_array()):
+                keys, at = np.unique(self._shingles(row["words"]), return_index=True)
+                place = [np.full(len(keys), row[name]) for name in _OWN]
+                yield pa.record_batch([*place, at, keys.view(np.int64)], schema=_SHINGLES)
+
+    def probes(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Name the crowds where a stretch must look for sources, and those where it may be one."""
+        for batch in stretches:
+            for row in batch.to_struct_array():
+                asked, offered = self._crowds_of(row)
+                if len(crowds := np.concatenate([asked, offered])):
+                    place = [np.full(len(crowds), row[name].as_py()) for name in _OWN]
+                    is_source = np.arange(len(crowds)) >= len(asked)
+                    yield pa.record_batch([*place, crowds, is_source], schema=_PROBES)
+
+    def verify_unreported(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn sorted pairs of stretches into the passages that add a word to those `reported`."""
+        rows = (row for batch in candidates for row in batch.to_struct_array())
+        for _, pairs in groupby(rows, lambda row: [row[name].as_py() for name in _OWN]):
+            if found := [dict(zip(_PASSAGES.names, p, strict=True)) for p in self._added(pairs)]:
+                yield pa.RecordBatch.from_pylist(found, _PASSAGES)
+
+    def _added(self, pairs: Iterator[pa.StructScalar]) -> Iterator[tuple]:
+        first = next(pairs)
+        start, unreported = first["start"].as_py(), _unreported_words(first)
+        shingles = self._shingles(first["words"].as_py())
+        kinds, firsts, kind = np.unique(shingles, return_index=True, return_inverse=True)
+        is_new, is_open = firsts[kind] == np.arange(len(kind)), self._touching(unreported)
+        limits = self.min_shingles, self.min_similarity
+        for pair in chain([first], pairs):
+            theirs = np.sort(self._shingles(pair["source_words"].as_py()))
+            is_held = (theirs.take(theirs.searchsorted(kinds), mode="clip") == kinds)[kind]
+            if not possible_starts(is_held, is_new, is_open, *limits).any():
+                continue
+            for passage in self._in({n: pair[n].as_py() for n in pair if n != "reported"}):
+                if (inside := unreported[passage[1] - start : passage[2] - start]).any():
+                    inside[:] = False
+                    is_open = self._touching(unreported)
+                    yield passage
+
+    def _crowds_of(self, stretch: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        shingles = self._shingles(stretch["words"].as_py())
+        _, firsts, kind = np.unique(shingles, return_index=True, return_inverse=True)
+        at, *known = (field.to_numpy() for field in stretch["held"].values.flatten())
+        at_firsts = np.zeros((len(known), len(shingles)), np.int64)
+        at_firsts[:, at] = known
+        crowds, holders, is_held_later = at_firsts[:, firsts[kind]]
+        is_new = firsts[kind] == np.arange(len(kind))
+        limits = self.min_shingles, self.min_similarity
+        asked = telling_ends(holders, is_new, self._touching(_unreported_words(stretch)), *limits)
+        offered = possible_members(is_held_later > 0, is_new, *limits)
+        return np.unique(crowds[asked]), np.unique(crowds[offered])
+
+    def _touching(self, marked_words: np.ndarray) -> np.ndarray:
+        return np.convolve(marked_words, np.ones(self.shingle_words, bool), "valid")
+
+    def _shingles(self, words: bytes) -> np.ndarray:
+        return run_hashes(np.frombuffer(words, np.uint32), self.shingle_words)
+
     def verify(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn pairs of stretches into the passages in them that are similar enough."""
         for batch in candidates:
@@ -113,15 +182,13 @@ class PassageSearch:
             yield pa.RecordBatch.from_pylist(found, _PASSAGES)
 
     def _in(self, pair: dict) -> Iterator[tuple]:
-        def shingles(side: str) -> np.ndarray:
-            return run_hashes(np.frombuffer(pair[f"{side}words"], np.uint32), self.shingle_words)
-
         def place(side: str, found: range) -> tuple[int, int, int]:
             start = pair[f"{side}start"] + found.start
             return pair[f"{side}doc_id"], start, start + len(found) + self.shingle_words - 1
 
         limits = self.min_shingles, self.min_similarity
-        for ours, theirs, similarity in similar_ranges(shingles(""), shingles("source_"), *limits):
+        sides = self._shingles(pair["words"]), self._shingles(pair["source_words"])
+        for ours, theirs, similarity in similar_ranges(*sides, *limits):
             yield *place("", ours), *place("source_", theirs), similarity
 
 
@@ -146,10 +213,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         shared = _shared_windows(texts, search.windows)
         borrowed = shared.where("source.doc_id < doc_id")
         pairs = materialize(_agreeing_stretches(borrowed, search, search.min_agreeing))
-        # With fewer crowded windows than this, the others suffice to pair a verbatim repeat.
-        too_many = search.hashes - search.min_agreeing + 1
-        crowded = shared.where("holders > 2").withColumn("source", _own_place())
-        crowded = _agreeing_stretches(crowded, search, too_many)
+        # One crowded window among those that agree is enough to hide a source.
+        own = shared.withColumn("source", _own_place())
+        crowded = _agreeing_stretches(own, search, search.min_agreeing, min_holders=3)
 
         ours, theirs, in_crowds = _fetch(
             texts, pairs.select(*_OWN), pairs.select(*_SOURCE), crowded.select(*_OWN)
@@ -159,7 +225,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
             .join(ours, _OWN)
             .mapInArrow(search.verify, from_arrow_schema(_PASSAGES))
         )
-        return save_table(_outermost(near.unionByName(_verbatim(in_crowds, search))), result)
+        found = materialize_as_table(_outermost(near.unionByName(_verbatim(in_crowds, search))))
+        edited = _edited(_originals(in_crowds), found, search)
+        return save_table(_outermost(found.unionByName(edited)), result)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -190,10 +258,14 @@ def _shared_windows(rows: DataFrame, to_windows: Callable) -> DataFrame:
         rows.mapInArrow(to_windows, _WINDOWS)
         .join(F.broadcast(hot), "key", "left")
         .withColumns(
-            {"source": F.min(_own_place()).over(together), "holders": F.count("*").over(together)}
+            {
+                "source": F.min(_own_place()).over(together),
+                "holders": F.count("*").over(together),
+                "last_doc_id": F.max("doc_id").over(together),
+            }
         )
-        .where("is_hot OR holders > 1")
-        .selectExpr("* EXCEPT (key, is_hot)", "IF(is_hot, key, NULL) AS hot_key")
+        .where("is_hot OR last_doc_id > source.doc_id")
+        .selectExpr("* EXCEPT (key, is_hot, last_doc_id)", "IF(is_hot, key, NULL) AS hot_key")
     )
     overall = (
         shared.where("hot_key IS NOT NULL")
@@ -210,15 +282,18 @@ def _shared_windows(rows: DataFrame, to_windows: Callable) -> DataFrame:
     )
 
 
-def _agreeing_stretches(windows: DataFrame, search: PassageSearch, enough: int) -> DataFrame:
+def _agreeing_stretches(
+    windows: DataFrame, search: PassageSearch, enough: int, min_holders: int = 2
+) -> DataFrame:
     """Find the stretches of a document and a source where the windows of enough functions overlap.
 
     This interval join is a sweep. One function's windows never overlap within a document, so where
-    a window opens, only the latest one of each function can still be open.
+    a window opens, only the latest one of each function can still be open. At least one of the
+    overlapping windows must have `min_holders`.
     """
     pair = ["doc_id", "source_doc_id"]
     sweep = Window.partitionBy(*pair).orderBy("first", "function")
-    this = F.expr("struct(last, source)")
+    this = F.expr("struct(last, source, holders)")
 
     def overlaps(other: Column, slack: int) -> Column:
         return (
@@ -231,10 +306,12 @@ def _agreeing_stretches(windows: DataFrame, search: PassageSearch, enough: int)
         f"latest_{n}": F.last(F.when(F.col("function") == n, this), ignorenulls=True).over(sweep)
         for n in range(search.hashes)
     }
+    is_held = [overlaps(F.col(n), 0) & (F.col(n)["holders"] >= min_holders) for n in latest]
     seeds = (
         windows.withColumn("source_doc_id", F.col("source.doc_id"))
         .withColumns(latest)
         .where(sum(overlaps(F.col(name), 0).cast("int") for name in latest) >= enough)
+        .where(reduce(or_, is_held))
     )
     opens_stretch = ~overlaps(F.col("previous"), search.min_words)
     return (
@@ -293,6 +370,75 @@ def _verbatim(stretches: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _originals(stretches: DataFrame) -> DataFrame:
+    """Leave out the stretches that an earlier document has word for word."""
+    digested = stretches.withColumn("digest", F.sha2("words", 256))
+    earliest = digested.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return digested.join(earliest, ["digest", "doc_id"], "left_semi").select(*_OWN, "words")
+
+
+def _edited(stretches: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Find the repeats among some stretches that add a word to the passages already `found`."""
+    reported = found.groupBy("doc_id").agg(range_list().alias("reported"))
+    stretches = stretches.join(reported, "doc_id", "left").withColumn(
+        "reported", F.expr("filter(reported, p -> p.start < stop AND start < p.stop)")
+    )
+    stretches = materialize_as_table(_spread(stretches))
+    sources = stretches.select(*_OWN, "words").toDF(*_SOURCE, "source_words")
+    pairs = _possible_sources(stretches, search).join(sources.hint("merge"), _SOURCE)
+    return (
+        _spread(pairs)
+        .join(stretches.hint("merge"), _OWN)
+        .sortWithinPartitions(*_OWN, *_SOURCE)
+        .mapInArrow(search.verify_unreported, from_arrow_schema(_PASSAGES))
+    )
+
+
+def _possible_sources(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Pair each stretch with all earlier ones that could add a word to its `reported` passages.
+
+    The stretches that hold a shingle are its `crowd`, named by a hash of their places. The
+    shingles of a common line have the same crowd, so its members are listed once for all of them.
+    """
+    shingles = stretches.select(*_OWN, "words")
+    shingles = shingles.mapInArrow(search.distinct_shingles, from_arrow_schema(_SHINGLES))
+    crowds = shingles.groupBy("key").agg(
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("doc_id").alias("last_doc_id"),
+        F.bit_xor(F.xxhash64(*_OWN)).alias("crowd"),
+    )
+    held = join_lookup(shingles, crowds.where("first_doc_id < last_doc_id"), ["key"]).selectExpr(
+        *_OWN,
+        "struct(at, crowd, IF(first_doc_id < doc_id, holders, 0) AS holders,"
+        " int(last_doc_id > doc_id) AS is_held_later) AS shingle",
+    )
+    probes = materialize_as_table(
+        _spread(held)
+        .groupBy(*_OWN)
+        .agg(F.collect_list("shingle").alias("held"))
+        .join(stretches.hint("merge"), _OWN)
+        .mapInArrow(search.probes, from_arrow_schema(_PROBES))
+    )
+    members = probes.where("is_source").select(*_OWN, "crowd").toDF(*_SOURCE, "crowd")
+    pairs = join_lookup(members, probes.where("NOT is_source"), ["crowd"])
+    return pairs.where("source_doc_id < doc_id").select(*_OWN, *_SOURCE).distinct()
+
+
+def _unreported_words(stretch: pa.StructScalar) -> np.ndarray:
+    start, words = stretch["start"].as_py(), np.frombuffer(stretch["words"].as_py(), np.uint32)
+    unreported = np.ones(len(words), bool)
+    for passage in stretch["reported"].as_py() or ():
+        unreported[max(passage["start"] - start, 0) : max(passage["stop"] - start, 0)] = False
+    return unreported
+
+
+def _spread(stretches: DataFrame) -> DataFrame:
+    """Deal stretches over all cores, as their few bytes would otherwise all go to one task."""
+    spark = stretches.sparkSession
+    return stretches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_OWN)
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     order = ["start", F.desc("stop"), F.desc("similarity"), *_SOURCE]
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

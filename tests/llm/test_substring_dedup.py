@@ -10,7 +10,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.compact_windows import compact_windows
 from tallyhouse.llm.substring_dedup import remove_passages, repeated_passages
 from tests.llm.support import documents, prose, stored_rows
-from tests.support import frame, rows_of
+from tests.support import AS_IF_HUGE, frame, rows_of
 
 
 def assert_sound_and_complete(passages: list[tuple], rows) -> None:
@@ -82,6 +82,39 @@ def test_repeats_are_found_where_earlier_documents_hold_only_their_parts(spark,
     assert_sound_and_complete(passages, rows)
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_edited_copies_are_found_where_earlier_texts_hold_their_lines(spark, configure, is_huge):
+    configure(AS_IF_HUGE if is_huge else {})
+    rows = []
+    for n in range(0, 300, 10):
+        lines = [prose(n + k, 20) for k in range(3)]
+        passage = " ".join(lines).split()
+        edited = [*passage[:30], "changed", *passage[31:]]
+        texts = [*lines, " ".join(passage), " ".join(edited)]
+        for k, text in enumerate(texts, n):
+            rows.append((k, f"{prose(1000 + k, 40)} {text} {prose(2000 + k, 40)}"))
+    passages = rows_of(repeated_passages(documents(spark, rows)))
+    assert_sound_and_complete(passages, rows)
+    expected = [(n + 4, 40, 100, n + 3, 40, 100) for n in range(0, 300, 10)]
+    assert [passage[:6] for passage in passages] == expected
+    covered = {(p[0], at) for p in passages for at in range(*p[1:3])}
+    assert covered == nearly_repeated_words(rows)
+
+
+def nearly_repeated_words(rows) -> set[tuple[int, int]]:
+    """Compare every 50 words with all earlier 50 that begin and end alike."""
+    earlier, repeated = defaultdict(list), set()
+    for doc_id, text in sorted(rows):
+        words = tuple(text.split())
+        shingles = [words[at : at + 5] for at in range(len(words) - 4)]
+        for at in range(len(words) - 49):
+            ours, others = set(shingles[at : at + 46]), earlier[shingles[at], shingles[at + 45]]
+            if any(n < doc_id and len(ours & s) / len(ours | s) >= 0.8 for n, s in others):
+                repeated.update((doc_id, word) for word in range(at, at + 50))
+            others.append((doc_id, ours))
+    return repeated
+
+
 def test_odd_rows_and_removal(spark):
     passage, almost, long = prose(1, 50), prose(2, 49), prose(3, 120_000)
     first, second = f"{passage} {prose(4, 60)} {almost}", f" a\n{passage.upper()}\nb {almost}"
