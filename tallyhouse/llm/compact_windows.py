@@ -67,11 +67,11 @@ def similar_ranges(
 ) -> Iterator[tuple[range, range, float]]:
     """Find ranges of at least `width` shingles on both sides that have enough Jaccard similarity.
 
-    Both sides are trimmed to shingles that the other has too. If they still differ too much, the
-    widest stretch that matches nothing is cut out, and the two parts are tried by themselves.
-    Common shingles are never cut, so every common run of `width` ends up in a result.
+    Both sides are trimmed to shingles that the other has too. If they still differ too much, all
+    their aligned ranges are tried. To find text in another order as well, the widest stretch that
+    matches nothing is then cut out, and the two parts are tried by themselves.
     """
-    waiting = [(range(len(ours)), range(len(theirs)))]
+    waiting, is_uncut = [(range(len(ours)), range(len(theirs)))], True
     while waiting:
         sides = waiting.pop()
         if min(map(len, sides)) < width:
@@ -89,8 +89,91 @@ def similar_ranges(
         elif (similarity := float((in_a & in_b).mean())) >= min_similarity:
             yield *sides, similarity
         else:
+            if is_uncut:
+                is_uncut = False
+                aligned = _aligned_ranges(kind, len(a), in_a & in_b, width, min_similarity)
+                yield from ((sides[0][i], sides[1][j], score) for i, j, score in aligned)
+                common = a[shared[0]]
+                if len(common) == (in_a & in_b).sum() and np.array_equal(common, b[shared[1]]):
+                    return
             steps = [np.diff(at, append=at[-1]) for at in shared]
             which = int(steps[1].max() > steps[0].max())
             cut = shared[which][steps[which].argmax()] + 1
             for part in (sides[which][:cut], sides[which][cut:]):
                 waiting.append((sides[0], part) if which else (part, sides[1]))
+
+
+def _aligned_ranges(
+    kind: np.ndarray, split: int, is_common: np.ndarray, width: int, min_similarity: float
+) -> Iterator[tuple[slice, slice, float]]:
+    """Cover all similar ranges whose two sides begin with the same shingle and end with the same.
+
+    `kind` numbers the shingles: ours before `split`, theirs from there. Adding one shingle to both
+    sides never lowers their similarity. So it is enough to try the ranges from the start of one
+    common run to the end of another, and to keep those that reach further than any before.
+    """
+    a, b = kind[:split], kind[split:]
+    starts = _run_starts(a[: len(a) - width + 1], b[: len(b) - width + 1])
+    stops_a, stops_b = ((len(a), len(b)) - _run_starts(a[::-1], b[::-1])).T
+    previous_a, previous_b = _previous_places(a), _previous_places(b)
+    # Running counts bound a range's similarity from above, which rules out most starts cheaply.
+    hits_a, hits_b, misses_a, misses_b = (
+        np.concatenate([[0], marks.cumsum()])
+        for marks in (
+            is_common[a],
+            is_common[b],
+            ~is_common[a] & (previous_a < 0),
+            ~is_common[b] & (previous_b < 0),
+        )
+    )
+    reach, all_common = 0, is_common.sum()
+    for i, j in starts.tolist():
+        if not len(stops_a):
+            return
+        if stops_a[-1] < (nearest := max(reach + 1, i + width)):
+            stops_a, stops_b = stops_a[stops_a >= nearest], stops_b[stops_a >= nearest]
+        hits = np.minimum(hits_a[stops_a] - hits_a[i], hits_b[stops_b] - hits_b[j])
+        hits = np.maximum(np.minimum(hits, all_common), 1)
+        misses = misses_a[stops_a] + misses_b[stops_b] - (misses_a[i] + misses_b[j])
+        is_possible = hits / (hits + np.abs(misses)) >= min_similarity
+        is_possible &= stops_b >= j + width
+        if not is_possible.any():
+            continue
+        sizes_a, sizes_b = stops_a[is_possible] - i, stops_b[is_possible] - j
+        new_a, new_b = np.flatnonzero(previous_a[i:] < i), np.flatnonzero(previous_b[j:] < j)
+        first_in_b = np.full(len(kind), len(b))
+        first_in_b[b[j + new_b]] = new_b
+        partners = first_in_b[a[i + new_a]]
+        distinct_a = new_a.searchsorted(sizes_a)
+        totals = distinct_a + new_b.searchsorted(sizes_b)
+        most_common = np.minimum(
+            new_a[partners < len(b)].searchsorted(sizes_a), np.sort(partners).searchsorted(sizes_b)
+        )
+        for n in np.flatnonzero(most_common / (totals - most_common) >= min_similarity):
+            common = np.count_nonzero(partners[: distinct_a[n]] < sizes_b[n])
+            if (similarity := float(common / (totals[n] - common))) >= min_similarity:
+                reach = i + int(sizes_a[n])
+                yield slice(i, reach), slice(j, j + int(sizes_b[n])), similarity
+                break
+
+
+def _run_starts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """List the pairs of places with equal numbers after unequal ones, in the order of `a`."""
+    base = max(a.max(), b.max()) + 3
+    ours = a * base + np.concatenate([[base - 1], a[:-1]])
+    theirs = b * base + np.concatenate([[base - 2], b[:-1]])
+    order = theirs.argsort(kind="stable")
+    # Of their places with our number, those before and after the ones with our predecessor too.
+    edges = np.array([a * base, ours, ours + 1, (a + 1) * base]).T
+    lows, highs = theirs[order].searchsorted(edges).reshape(-1, 2).T
+    sizes = highs - lows
+    places = np.repeat(highs - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+    return np.array([np.repeat(np.arange(len(sizes)) // 2, sizes), order[places]]).T
+
+
+def _previous_places(values: np.ndarray) -> np.ndarray:
+    """Give each place the last one before it with the same value, or -1."""
+    order = np.argsort(values, kind="stable")
+    previous = np.full(len(values), -1)
+    previous[order[1:]] = np.where(np.diff(values[order]) == 0, order[:-1], -1)
+    return previous
