@@ -13,7 +13,7 @@ from tallyhouse.llm.secret_scan import KINDS, scan_secrets
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.substring_dedup import repeated_passages
 from tallyhouse.llm.training import is_held_out, training_labels
-from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, count_words, judge_urls, page_title
+from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, count_words, judge_urls, page_text
 from tallyhouse.llm.warc import page_of, read_archives, write_archives
 
 URL_RULES = (
@@ -26,9 +26,9 @@ URL_RULES = (
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page's address, splitting names into the words of the pages' titles."""
+    """Allow or block every page's address, splitting names into the words of the pages' text."""
     pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, URL_RULES, count_words(pages, page_title()))
+    return judge_urls(pages, URL_RULES, count_words(pages, page_text()))
 
 
 def substring_duplicates(spark: SparkSession, folder: str) -> DataFrame:

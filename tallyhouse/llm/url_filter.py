@@ -5,6 +5,7 @@ through all known words in the name, and multinomial naive Bayes scores the word
 path. Word counts and weights are tables that are joined, so no vocabulary has to fit anywhere.
 """
 
+import html
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -33,6 +34,13 @@ _UNKNOWN_LETTER_COST = math.log(10)
 # Each class is smoothed by this many words, in their proportions over both classes.
 _SMOOTHING_WORDS = 1.0
 
+_TAG_END = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+(?:>|\z)"""
+# Group 2 is empty for the tags that may stand inside a word, and a separator for all others.
+_MARKUP = (
+    r"(?is)<!--.*?(?:-->|\z)|<(script|style|template)[\s/>].*?(?:</\1\s*>|\z)"
+    rf"|</?(?:b|i|u|em|strong|span|mark|wbr)(?=[\s/>]){_TAG_END}|(<)[a-z/!?]{_TAG_END}"
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -107,9 +115,17 @@ def count_words(rows: DataFrame, text: Column) -> DataFrame:
     return words.groupBy("word").count()
 
 
-def page_title() -> Column:
-    """The title in `html`: the text whose words are most like those of site names."""
-    return F.regexp_extract("html", r"(?i)<title[^<>]*+>([^<]*)", 1)
+def page_text() -> Column:
+    """The title and body of `html`, with entities decoded and no markup, scripts or styles.
+
+    A `<` stays in the place of each tag that parts words.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(texts: pa.Array) -> pa.Array:
+        return pa.array((html.unescape(text.as_py()) for text in texts), pa.string())
+
+    return decoded(F.make_valid_utf8(F.regexp_replace(whole_text("html"), _MARKUP, "$2")))
 
 
 def url_words(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """All addresses here are made up for the tests."""
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.url_filter import judge_urls, segment
+from tallyhouse.llm.url_filter import count_words, judge_urls, page_text, segment
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -70,5 +70,24 @@ def test_the_classifier_finds_the_sample_corpus_spam_hosts(spark, corpus):
     assert all(("-" in host) == (score > 0.5) for host, score in found)
 
 
+def test_words_from_the_body_of_a_page_split_host_names(spark, tmp_path):
+    page = f"<title>cross news</title><p>{'roads ' * 20}</p>"
+    hosts = ["crossroads", "casino", *(f"news{n}" for n in range(30))]
+    rows = [(n, f"http://{host}.org/", page) for n, host in enumerate(hosts)]
+    pages = frame(spark, "page_id bigint, url string, html string", rows)
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.url_verdicts(spark, str(tmp_path))
+    assert rows_of(found.where("verdict = 'block'"), "host") == [("casino.org",)]
+
+
+def test_only_visible_words_are_counted(spark):
+    page = (
+        '<!DOCTYPE html><title>Free</title><STYLE>p{top:0}</STYLE><script>t="</p>";go()</script>'
+        '<!-- a > b --><p title="c > d">caf&eacute;&nbsp;<b>f</b>ree<br>win < lose&amp;</p><a href'
+    )
+    counts = count_words(frame(spark, "html string", [(page,), (None,)]), page_text())
+    assert dict(rows_of(counts)) == {"free": 2, "café": 1, "win": 1, "lose": 1}
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge(spark, []).count() == 0
