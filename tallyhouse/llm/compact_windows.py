@@ -7,6 +7,8 @@ import xxhash
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
+_ROUNDING = 1e-6
+_RANGES_AT_ONCE = 1 << 17
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -42,11 +44,13 @@ def compact_windows(
     level yields its minima with the first and last position at which such a subsequence starts.
     Equal minima are taken on one level, so that repetitive text does not make a tree deep.
     """
+    possible = _possible_roots(values, width)
     while (is_wide := stops - starts >= width).any():
         starts, stops = starts[is_wide], stops[is_wide]
-        sizes = stops - starts
+        lows = possible.searchsorted(starts)
+        sizes = possible.searchsorted(stops) - lows
         offsets = np.cumsum(sizes) - sizes
-        places = np.repeat(starts - offsets, sizes) + np.arange(sizes.sum())
+        places = possible[np.repeat(lows - offsets, sizes) + np.arange(sizes.sum())]
         inside = values[places]
         lowest = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, offsets), sizes))
         roots, tree = places[lowest], np.searchsorted(offsets, lowest, "right") - 1
@@ -62,6 +66,19 @@ def compact_windows(
         stops = np.concatenate([roots, stops])
 
 
+def _possible_roots(values: np.ndarray, width: int) -> np.ndarray:
+    """List places that include every minimum of `width` values, about a tenth of all by default.
+
+    That many values around a place take in the whole block before its own, or the one after.
+    """
+    block = (width + 1) // 3
+    if not block or not len(values):
+        return np.arange(len(values))
+    lowest = np.pad(np.minimum.reduceat(values, np.arange(0, len(values), block)), 1)
+    limits = np.repeat(np.maximum(lowest[:-2], lowest[2:]), block)
+    return np.flatnonzero(values <= limits[: len(values)])
+
+
 def similar_ranges(
     ours: np.ndarray, theirs: np.ndarray, width: int, min_similarity: float
 ) -> Iterator[tuple[range, range, float]]:
@@ -113,9 +130,7 @@ def _aligned_ranges(
     common run to the end of another, and to keep those that reach further than any before.
     """
     a, b = kind[:split], kind[split:]
-    starts = _run_starts(a[: len(a) - width + 1], b[: len(b) - width + 1])
-    stops_a, stops_b = ((len(a), len(b)) - _run_starts(a[::-1], b[::-1])).T
-    previous_a, previous_b = _previous_places(a), _previous_places(b)
+    previous_a, previous_b = previous_places(a), previous_places(b)
     # Running counts bound a range's similarity from above, which rules out most starts cheaply.
     hits_a, hits_b, misses_a, misses_b = (
         np.concatenate([[0], marks.cumsum()])
@@ -126,22 +141,21 @@ def _aligned_ranges(
             ~is_common[b] & (previous_b < 0),
         )
     )
+    # Repetitive text has many starts but few kinds, so a few misses end a range for good.
     reach, all_common = 0, is_common.sum()
-    for i, j in starts.tolist():
-        if not len(stops_a):
-            return
-        if stops_a[-1] < (nearest := max(reach + 1, i + width)):
-            stops_a, stops_b = stops_a[stops_a >= nearest], stops_b[stops_a >= nearest]
-        hits = np.minimum(hits_a[stops_a] - hits_a[i], hits_b[stops_b] - hits_b[j])
-        hits = np.maximum(np.minimum(hits, all_common), 1)
-        misses = misses_a[stops_a] + misses_b[stops_b] - (misses_a[i] + misses_b[j])
-        is_possible = hits / (hits + np.abs(misses)) >= min_similarity
-        is_possible &= stops_b >= j + width
-        if not is_possible.any():
-            continue
-        sizes_a, sizes_b = stops_a[is_possible] - i, stops_b[is_possible] - j
-        new_a, new_b = np.flatnonzero(previous_a[i:] < i), np.flatnonzero(previous_b[j:] < j)
-        first_in_b = np.full(len(kind), len(b))
+    most_misses = all_common / min_similarity - all_common + _ROUNDING
+    early_a = distinct_sums(~is_common[a], previous_a, width)[: len(a) - width + 1]
+    early_b = distinct_sums(~is_common[b], previous_b, width)[: len(b) - width + 1]
+    if early_a.min() + early_b.min() > most_misses:
+        return
+    starts = _run_starts(a[: len(early_a)], b[: len(early_b)])
+    starts = starts[early_a[starts[:, 0]] + early_b[starts[:, 1]] <= most_misses]
+    from_ends = np.asfortranarray(_run_starts(a[::-1], b[::-1]))
+
+    def furthest(i: int, j: int, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple | None:
+        new_a = np.flatnonzero(previous_a[i : i + sizes_a[0]] < i)
+        new_b = np.flatnonzero(previous_b[j : j + sizes_b.max()] < j)
+        first_in_b = np.full(len(is_common), len(b))
         first_in_b[b[j + new_b]] = new_b
         partners = first_in_b[a[i + new_a]]
         distinct_a = new_a.searchsorted(sizes_a)
@@ -152,9 +166,30 @@ def _aligned_ranges(
         for n in np.flatnonzero(most_common / (totals - most_common) >= min_similarity):
             common = np.count_nonzero(partners[: distinct_a[n]] < sizes_b[n])
             if (similarity := float(common / (totals[n] - common))) >= min_similarity:
-                reach = i + int(sizes_a[n])
-                yield slice(i, reach), slice(j, j + int(sizes_b[n])), similarity
-                break
+                return slice(i, i + int(sizes_a[n])), slice(j, j + int(sizes_b[n])), similarity
+        return None
+
+    step = max(_RANGES_AT_ONCE // len(from_ends), 1)
+    for some in (starts[at : at + step] for at in range(0, len(starts), step)):
+        starts_a, starts_b = some[:, :1], some[:, 1:]
+        nearest = max(reach + 1, some[0, 0] + width)
+        too_far = misses_a.searchsorted(misses_a[some[-1, 0]] + int(most_misses), "right")
+        within = from_ends[:, 0].searchsorted([len(a) - too_far, len(a) - nearest], "right")
+        if within[0] >= within[1]:
+            continue
+        stops_a, stops_b = ((len(a), len(b)) - from_ends[slice(*within)]).T
+        hits = np.minimum(hits_a[stops_a] - hits_a[starts_a], hits_b[stops_b] - hits_b[starts_b])
+        hits = hits.clip(1, all_common)
+        misses = misses_a[stops_a] + misses_b[stops_b] - (misses_a[starts_a] + misses_b[starts_b])
+        is_possible = hits / (hits + np.abs(misses)) >= min_similarity
+        is_possible &= (stops_a >= starts_a + width) & (stops_b >= starts_b + width)
+        limits = (is_possible * stops_a).max(axis=1).tolist()
+        for (i, j), limit, is_tried in zip(some.tolist(), limits, is_possible, strict=True):
+            if limit > reach:
+                is_tried &= stops_a > reach
+                if found := furthest(i, j, stops_a[is_tried] - i, stops_b[is_tried] - j):
+                    reach = found[0].stop
+                    yield found
 
 
 def _run_starts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -171,9 +206,30 @@ def _run_starts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([np.repeat(np.arange(len(sizes)) // 2, sizes), order[places]]).T
 
 
-def _previous_places(values: np.ndarray) -> np.ndarray:
+def previous_places(values: np.ndarray) -> np.ndarray:
     """Give each place the last one before it with the same value, or -1."""
     order = np.argsort(values, kind="stable")
     previous = np.full(len(values), -1)
     previous[order[1:]] = np.where(np.diff(values[order]) == 0, order[:-1], -1)
     return previous
+
+
+def distinct_sums(worth: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
+    """Add up the `worth` of the distinct values among the `width` from each place on."""
+    counted_from = np.maximum(previous, np.arange(len(worth)) - width) + 1
+    return np.cumsum(np.bincount(counted_from, worth, len(worth)) - worth) + worth
+
+
+def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Find values in a sorted array. Those that it lacks get its length."""
+    places = known.searchsorted(values)
+    if len(known):
+        places[known[np.minimum(places, len(known) - 1)] != values] = len(known)
+    return places
+
+
+def group_starts(*columns: np.ndarray) -> np.ndarray:
+    """List the first place of every run of rows that are equal in all columns."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(opens)

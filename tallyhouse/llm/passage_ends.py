@@ -1,57 +1,156 @@
-"""Choosing the shingles by which every source of a passage that is still missing can be found."""
+"""Bounds on where a passage that is still missing can begin and end, and on who can be its source.
+
+A distinct shingle is worth 1 - `min_similarity` if both sides have it, and costs `min_similarity`
+if only one has. Two ranges are similar enough just if the sum is not negative. Every sum here is
+at least the true one, so no repeat is ruled out.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 
-_ROUNDING = 1e-6
+from tallyhouse.llm.compact_windows import distinct_sums, places_in, previous_places
+
+_ROUNDING = 1e-3
+_CELLS_AT_ONCE = 1 << 20
+
+
+class Stretch:
+    """The shingles of a stretch, in which repeats of at least `width` shingles are looked for."""
+
+    def __init__(self, shingles: np.ndarray, width: int, min_similarity: float):
+        self.shingles, self.width, self.min_similarity = shingles, width, min_similarity
+        self.places, self.previous = np.arange(len(shingles)), previous_places(shingles)
+        self.is_new = self.previous < 0
+        # Past a range's first `width` shingles, only these can be new to it.
+        self.is_fresh = self.is_new | (self.places - self.previous > width)
+
+    def nearest_stops(self, is_open: np.ndarray) -> np.ndarray:
+        """Tell from each place where a range is first wide enough and has an open shingle."""
+        opens = np.where(is_open, self.places, len(self.places))
+        return np.maximum(self.places + self.width, np.minimum.accumulate(opens[::-1])[::-1] + 1)
 
+    def possible_members(self, is_held: np.ndarray, nearest_stops: np.ndarray) -> np.ndarray:
+        """Mark the shingles that a repeat could share with another side that has `is_held`."""
+        size, worth = len(is_held), is_held - self.min_similarity
+        if not is_held.any():
+            return is_held
+        totals = np.cumsum(worth * np.where(is_held, self.is_fresh, self.is_new))
+        best = np.maximum.accumulate(np.where(is_held, totals, -np.inf)[::-1])
+        needed = totals.take(self.places + self.width - 1, mode="clip")
+        needed -= distinct_sums(worth, self.previous, self.width) + _ROUNDING
+        stops = size - best.searchsorted(needed)
+        reach = np.maximum.accumulate(stops * (is_held & (stops >= nearest_stops)))
+        return is_held & (reach > self.places)
 
-def telling_ends(
-    holders: np.ndarray, is_new: np.ndarray, is_open: np.ndarray, width: int, min_similarity: float
-) -> np.ndarray:
-    """Mark the rarer end of every range of shingles that could be a repeat and has an open one.
+    def telling_shingles(self, counts: np.ndarray, nearest_stops: np.ndarray) -> np.ndarray:
+        """Mark the shingles that could be the rarest one that a repeat shares with its source.
 
-    `holders` counts the stretches with each shingle, and is 0 if no earlier document has it.
-    `is_new` marks a shingle's first occurrence here. A repeat has at least `width` shingles, and
-    its source has both of its ends and `min_similarity` of its distinct shingles. So every source
-    of such a range holds a marked shingle.
+        `counts` says how common each shingle is, and is 0 if no earlier document has it.
+        """
+        levels = np.frexp(counts)[1]
+        marked = np.zeros(len(counts), bool)
+        for level in np.unique(levels[levels > 0]):
+            if not (members := self.possible_members(levels >= level, nearest_stops)).any():
+                break
+            marked |= members & (levels == level)
+        return marked
+
+
+class Sources:
+    """Where each of some stretches first has each of the `wanted` shingles, which come sorted.
+
+    Places run on from one source to the next, and count from 1. They are negative for shingles
+    that recur, as those do not show which parts of two texts belong together.
     """
-    gains = _gains(holders > 0, is_new, min_similarity)
-    levels = np.frexp(holders)[1]
-    marked = np.zeros(len(holders), bool)
-    for level in np.unique(levels[levels > 0]):
-        begins = _reaches(levels >= level, gains, is_open, width)
-        ends = _reaches(levels[::-1] > level, gains[::-1], is_open[::-1], width)[::-1]
-        marked |= (levels == level) & (begins | ends)
-    return marked
-
-
-def possible_starts(
-    is_held: np.ndarray, is_new: np.ndarray, is_open: np.ndarray, width: int, min_similarity: float
-) -> np.ndarray:
-    """Mark where a repeat with an open shingle could begin, if the other side has `is_held`."""
-    return is_held & _reaches(is_held, _gains(is_held, is_new, min_similarity), is_open, width)
-
-
-def possible_members(
-    is_held: np.ndarray, is_new: np.ndarray, width: int, min_similarity: float
-) -> np.ndarray:
-    """Mark the held shingles from the first possible start of a repeat to the last possible end."""
-    limits = np.ones(len(is_held), bool), width, min_similarity
-    begun = np.logical_or.accumulate(possible_starts(is_held, is_new, *limits))
-    unended = np.logical_or.accumulate(possible_starts(is_held[::-1], is_new[::-1], *limits))
-    return is_held & begun & unended[::-1]
-
-
-def _gains(is_held: np.ndarray, is_new: np.ndarray, min_similarity: float) -> np.ndarray:
-    """Weigh shingles so that a range with a negative sum cannot be similar enough."""
-    return np.where(is_held, 1 - min_similarity, -min_similarity * is_new)
-
-
-def _reaches(is_end: np.ndarray, gains: np.ndarray, is_open: np.ndarray, width: int) -> np.ndarray:
-    """Tell from where a wide enough range runs over an open place to an end, at no net loss."""
-    size = len(gains)
-    places, totals = np.arange(size), np.cumsum(gains)
-    best = np.maximum.accumulate(np.where(is_end, totals, -np.inf)[::-1])[::-1]
-    next_open = np.minimum.accumulate(np.where(is_open, places, size)[::-1])[::-1]
-    nearest_end = np.maximum(places + width - 1, next_open).clip(max=size)
-    return np.append(best, -np.inf)[nearest_end] >= totals - gains - _ROUNDING
+
+    def __init__(self, texts: Sequence[np.ndarray], wanted: np.ndarray):
+        sizes = np.array([len(text) for text in texts])
+        shingles, source = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
+        previous = previous_places(shingles)
+        is_new = previous < (sizes.cumsum() - sizes)[source]
+        recurs = np.zeros(len(shingles), bool)
+        recurs[previous[~is_new]] = True
+        firsts = np.flatnonzero(is_new & (places_in(wanted, shingles) < len(wanted)))
+        self._keys, column = np.unique(shingles[firsts], return_inverse=True)
+        often_recurs = 4 * np.bincount(column, recurs[firsts]) > np.bincount(column)
+        signs = np.where(recurs[firsts] | often_recurs[column], -1, 1)
+        self._places = np.zeros((len(self._keys) + 1, len(texts)), np.int32)
+        self._places[column, source[firsts]] = signs * (firsts + 1)
+        self._new_before = _running(is_new)
+
+    def holding(self, keys: np.ndarray) -> np.ndarray:
+        """Mark the sources that have one of some wanted shingles."""
+        rows = places_in(self._keys, keys)
+        return self._places[rows[rows < len(self._keys)]].any(axis=0)
+
+    def possible(self, chosen: np.ndarray, ours: Stretch, nearest_stops: np.ndarray) -> np.ndarray:
+        """Keep those of the `chosen` sources that a range of `ours` could repeat."""
+        step = max(_CELLS_AT_ONCE // len(ours.shingles), 1)
+        parts = (chosen[at : at + step] for at in range(0, len(chosen), step))
+        kept = [part[self._reached(part, ours, nearest_stops)] for part in parts]
+        return np.concatenate([chosen[:0], *kept])
+
+    def _reached(self, chosen: np.ndarray, ours: Stretch, nearest_stops: np.ndarray) -> np.ndarray:
+        """Try the ranges from the start of a common run to the end of one, for all sources."""
+        cost, size = ours.min_similarity, len(ours.shingles)
+        # A row for each source, with an empty first cell to keep its runs apart from the last's.
+        grid = np.zeros((len(chosen), size + 1), np.int32)
+        theirs = grid[:, 1:]
+        theirs[:] = self._places[places_in(self._keys, ours.shingles)[None, :], chosen[:, None]]
+        recurring = np.concatenate([ours.places[~ours.is_new], ours.previous[~ours.is_new]])
+        theirs[:, recurring] = -np.abs(theirs[:, recurring])
+        cells = np.maximum(grid.ravel(), -1)
+        edges = np.append(np.flatnonzero(np.diff(cells) != (cells[:-1] > 0)) + 1, len(cells))
+        is_common = cells[edges[:-1]] != 0
+        begins, ends = edges[:-1][is_common], edges[1:][is_common]
+        row, starts = np.divmod(begins - 1, size + 1)
+        sizes, is_placed = ends - begins, cells[begins] > 0
+        stops = starts + sizes
+
+        unplaced = np.sort(-theirs[(theirs < 0) & ours.is_new] - 1)
+        charges = np.zeros(len(row))
+        placed = row[is_placed], cells[begins[is_placed]] - 1, sizes[is_placed]
+        charges[is_placed] = cost * self._skipped(*placed, unplaced)
+        new, fresh = _running(ours.is_new), _running(ours.is_fresh)
+        gains = (1 - cost) * (fresh[stops] - fresh[starts])
+        # Each row lies so far below the last that no running maximum carries over.
+        drop = row * 8.0 * (size + len(self._new_before))
+        at_stops = np.cumsum(gains + cost * (new[stops] - new[starts]) - charges)
+        at_stops -= cost * new[stops] + drop
+        soon_again = _running(np.bincount(ours.previous[~ours.is_fresh], minlength=size))
+        at_starts = at_stops - gains - (1 - cost) * (soon_again[starts] - starts + fresh[starts])
+
+        # A range that ends on a recurring shingle may pass placed ones that its source leaves out.
+        # Each of those loses 1, and what the source has between them then costs nothing.
+        after = np.cumsum(charges - sizes * is_placed) - drop
+        before = after + sizes * is_placed
+        at_stops += ~is_placed * (after - np.minimum.accumulate(after))
+        at_starts -= ~is_placed * (_best_ahead(before) - before)
+
+        nearest = ends.searchsorted(begins + nearest_stops[starts] - starts)
+        reaches = np.append(_best_ahead(at_stops), -np.inf)[nearest] >= at_starts - _ROUNDING
+        return np.bincount(row[reaches], minlength=len(chosen)) > 0
+
+    def _skipped(
+        self, row: np.ndarray, starts: np.ndarray, sizes: np.ndarray, unplaced: np.ndarray
+    ) -> np.ndarray:
+        """Count the shingles that only the source has between each common run and the one before.
+
+        That is left at 0 for a source that has the runs in another order.
+        """
+
+        def unshared(places: np.ndarray) -> np.ndarray:
+            return self._new_before[places] - unplaced.searchsorted(places)
+
+        follows, last_stops = np.diff(row, prepend=-1) == 0, np.roll(starts + sizes, 1)
+        is_in_order = np.bincount(row, follows & (starts < last_stops))[row] == 0
+        return (unshared(starts) - unshared(last_stops)) * (follows & is_in_order)
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], values.cumsum()])
+
+
+def _best_ahead(values: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(values[::-1])[::-1]

@@ -10,14 +10,15 @@ source. Only those stretches are fetched again and verified.
 Where more than two windows share a min-hash, the first may hold only a part of what the others
 share. Such crowded stretches are also compared by the hash of each whole passage, so no verbatim
 repeat is missed. Those that could then still hold an unreported word of a repeat are verified
-against all earlier crowded stretches that could be its source, however many there are.
+against all earlier crowded stretches that could be its source, however many there are. Alike
+stretches do that in groups, so a source is sent once to a group and no pair becomes a row.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby
-from operator import or_
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from tallyhouse.execution import (
 )
 from tallyhouse.llm.compact_windows import (
     compact_windows,
+    group_starts,
     rehash,
     run_hashes,
     similar_ranges,
@@ -50,11 +52,15 @@ from tallyhouse.llm.corpus import (
     whole_text,
     with_edited_text,
 )
-from tallyhouse.llm.passage_ends import possible_members, possible_starts, telling_ends
+from tallyhouse.llm.passage_ends import Sources, Stretch
+from tallyhouse.llm.run_tallies import run_counts, with_tallies
 from tallyhouse.operators.lookup import Lookup, join_lookup
+from tallyhouse.operators.running import running_sum, with_running
 from tallyhouse.session import temporary_settings
 
 _WORDS_AT_ONCE = 100_000
+# The most that the number of sources held at once, times their words, may come to.
+_SOURCE_CELLS = 1 << 24
 # Keys that recur in this share of the rows are spread over many tasks. It changes no result.
 _HOT_SAMPLE = 0.02
 _MAX_HOT_KEYS = 100_000
@@ -62,15 +68,34 @@ _MAX_HOT_KEYS = 100_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 _WINDOWS = "doc_id bigint, function tinyint, key bigint, first int, last int"
+_WINDOW_PLACE = {"doc_id": pa.int64(), "first": pa.int32(), "last": pa.int32()}
+_SHARED = pa.schema(
+    _WINDOW_PLACE
+    | {f"source_{name}": kind for name, kind in _WINDOW_PLACE.items()}
+    | {"function": pa.int8(), "holders": pa.int64(), "hot_key": pa.int64()}
+)
 _PLACE = {"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
 _SOURCE_PLACE = {f"source_{name}": kind for name, kind in _PLACE.items()}
 _STRETCHES = pa.schema({**_PLACE, "request": pa.int32(), "words": pa.binary()})
 _PASSAGES = pa.schema({**_PLACE, **_SOURCE_PLACE, "similarity": pa.float64()})
-_SHINGLES = pa.schema({**_PLACE, "at": pa.int32(), "key": pa.int64()})
-_PROBES = pa.schema({**_PLACE, "crowd": pa.int64(), "is_source": pa.bool_()})
+_CANDIDATES = pa.schema({**_PLACE, **_SOURCE_PLACE})
+_COPIES = pa.schema({**_PLACE, "source_doc_id": pa.int64(), "shift": pa.int32()})
+_SEEKER = {"words": pa.binary(), "unreported": pa.binary(), "asked": pa.list_(pa.int64())}
+_PROBES = pa.schema({**_PLACE, **_SEEKER, "offered": pa.list_(pa.int64()), "family": pa.int64()})
 _OWN, _SOURCE = list(_PLACE), list(_SOURCE_PLACE)
 
 
+@dataclass
+class _Seeker:
+    """A stretch with `unreported` words. Any source of those has one of the `asked` shingles."""
+
+    place: tuple[int, int]
+    stretch: Stretch
+    asked: np.ndarray
+    unreported: np.ndarray
+    nearest_stops: np.ndarray
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and the steps of the search that run within tasks.
@@ -103,93 +128,153 @@ class PassageSearch:
                     first, last = first[order] - starts[doc], last[order] - starts[doc]
                     yield _window_batch(ids[doc], function, keys[order], first, last)
 
-    def whole_passages(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn stretches into a window per passage, keyed by the hash of all its words."""
-        for batch in stretches:
-            for row in batch.to_struct_array():
-                keys = run_hashes(np.frombuffer(row["words"].as_py(), np.uint32), self.min_words)
-                starts = row["start"].as_py() + np.arange(len(keys))
-                ids = np.full(len(keys), row["doc_id"].as_py())
-                yield _window_batch(ids, 0, keys, starts, starts)
-
-    def distinct_shingles(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """List each stretch's shingles once, by `key` and the first offset they occur `at`."""
-        for batch in stretches:
-            for row in (row.as_py() for row in batch.to_struct_array()):
-                keys, at = np.unique(self._shingles(row["words"]), return_index=True)
-                place = [np.full(len(keys), row[name]) for name in _OWN]
-                yield pa.record_batch([*place, at, keys.view(np.int64)], schema=_SHINGLES)
-
-    def probes(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Name the crowds where a stretch must look for sources, and those where it may be one."""
-        for batch in stretches:
-            for row in batch.to_struct_array():
-                asked, offered = self._crowds_of(row)
-                if len(crowds := np.concatenate([asked, offered])):
-                    place = [np.full(len(crowds), row[name].as_py()) for name in _OWN]
-                    is_source = np.arange(len(crowds)) >= len(asked)
-                    yield pa.record_batch([*place, crowds, is_source], schema=_PROBES)
-
-    def verify_unreported(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn sorted pairs of stretches into the passages that add a word to those `reported`."""
-        rows = (row for batch in candidates for row in batch.to_struct_array())
-        for _, pairs in groupby(rows, lambda row: [row[name].as_py() for name in _OWN]):
-            if found := [dict(zip(_PASSAGES.names, p, strict=True)) for p in self._added(pairs)]:
-                yield pa.RecordBatch.from_pylist(found, _PASSAGES)
-
-    def _added(self, pairs: Iterator[pa.StructScalar]) -> Iterator[tuple]:
-        first = next(pairs)
-        start, unreported = first["start"].as_py(), _unreported_words(first)
-        shingles = self._shingles(first["words"].as_py())
-        kinds, firsts, kind = np.unique(shingles, return_index=True, return_inverse=True)
-        is_new, is_open = firsts[kind] == np.arange(len(kind)), self._touching(unreported)
-        limits = self.min_shingles, self.min_similarity
-        for pair in chain([first], pairs):
-            theirs = np.sort(self._shingles(pair["source_words"].as_py()))
-            is_held = (theirs.take(theirs.searchsorted(kinds), mode="clip") == kinds)[kind]
-            if not possible_starts(is_held, is_new, is_open, *limits).any():
+    def candidates(self, windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn shared windows, sorted by document, into stretches and those of their sources.
+
+        A crowded stretch is listed as its own source.
+        """
+        for table in _whole_groups(windows, "doc_id"):
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            is_borrowed = columns["source_doc_id"] < columns["doc_id"]
+            borrowed = {name: column[is_borrowed] for name, column in columns.items()}
+            yield self._agreeing_stretches(borrowed, min_holders=2)
+            # One crowded window among those that agree is enough to hide a source.
+            own = {f"source_{name}": columns[name] for name in ("doc_id", "first", "last")}
+            yield self._agreeing_stretches(columns | own, min_holders=3)
+
+    def _agreeing_stretches(self, windows: dict, min_holders: int) -> pa.RecordBatch:
+        """Find the stretches of a document and a source where windows of enough functions overlap.
+
+        This interval join is a sweep. One function's windows never overlap within a document, so
+        where a window opens, only the latest one of each function can still be open. At least one
+        of the overlapping windows must have `min_holders`.
+        """
+        sweep = "function", "first", "source_doc_id", "doc_id"
+        order = np.lexsort([windows[name] for name in sweep])
+        function, first, source, doc, last, source_first, source_last, holders = (
+            windows[name][order]
+            for name in (*sweep, "last", "source_first", "source_last", "holders")
+        )
+        rows, pairs = np.arange(len(order)), group_starts(doc, source)
+        pair_start = np.repeat(pairs, np.diff(pairs, append=len(rows)))
+
+        def overlaps(other: np.ndarray, this: np.ndarray | slice, slack: int) -> np.ndarray:
+            return (
+                (other >= pair_start[this])
+                & (last[other] + slack >= first[this])
+                & (source_last[other] + slack >= source_first[this])
+                & (source_first[other] - slack <= source_last[this])
+            )
+
+        agreeing, is_held = np.zeros(len(rows), int), np.zeros(len(rows), bool)
+        for n in range(self.hashes):
+            latest = np.maximum.accumulate(np.where(function == n, rows, -1))
+            is_open = overlaps(latest, slice(None), 0)
+            agreeing += is_open
+            is_held |= is_open & (holders[latest] >= min_holders)
+        seeds = np.flatnonzero((agreeing >= self.min_agreeing) & is_held)
+        opens = np.flatnonzero(~overlaps(np.append(-1, seeds)[:-1], seeds, self.min_words))
+
+        def stretches(ids: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> list[np.ndarray]:
+            stops = np.maximum.reduceat(highs[seeds], opens) + self.min_words
+            return [ids[seeds[opens]], np.minimum.reduceat(lows[seeds], opens), stops]
+
+        found = stretches(doc, first, last) + stretches(source, source_first, source_last)
+        return pa.record_batch(found, schema=_CANDIDATES)
+
+    def probes(self, block: pa.Table, _own: np.ndarray, overall: np.ndarray) -> pa.Table:
+        """Name the shingles by which a stretch must look for sources, and by which it may be one.
+
+        Its `family` is a min-hash of its commoner shingles, which near copies mostly share.
+        """
+        found, stops = [], run_counts(block, self.shingle_words).cumsum()
+        for row, tallies in zip(block.to_pylist(), np.split(overall, stops[:-1]), strict=True):
+            keys, counts = tallies["key"].astype(np.int64), tallies["count"]
+            is_earlier = tallies["doc_id"] < row["doc_id"]
+            is_later = tallies["last_doc_id"] > row["doc_id"]
+            if len(keys) < self.min_shingles or not (is_shared := is_earlier | is_later).any():
+                continue
+            stretch, unreported, asked = self._stretch(keys), _unreported_words(row), keys[:0]
+            if unreported.any():
+                nearest_stops = self._nearest_stops(stretch, unreported)
+                asked = keys[stretch.telling_shingles(counts * is_earlier, nearest_stops)]
+            offered = keys[stretch.possible_members(is_later, stretch.places + stretch.width)]
+            if len(asked) or len(offered):
+                family = keys[is_shared & (2 * counts >= np.median(counts[is_shared]))].min()
+                row |= {"asked": np.unique(asked), "offered": offered, "family": family}
+                found.append(row | {"unreported": unreported.tobytes()})
+        return pa.Table.from_pylist(found, _PROBES)
+
+    def verify_unreported(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn groups of stretches, each followed by its sources in order, into added passages."""
+        rows = (row.as_py() for batch in stretches for row in batch.to_struct_array())
+        seekers = []
+        for (_, is_source), members in groupby(rows, itemgetter("group", "is_source")):
+            if not is_source:
+                seekers = [self._seeker(row) for row in members]
                 continue
-            for passage in self._in({n: pair[n].as_py() for n in pair if n != "reported"}):
-                if (inside := unreported[passage[1] - start : passage[2] - start]).any():
-                    inside[:] = False
-                    is_open = self._touching(unreported)
+            wanted = np.sort(np.concatenate([seeker.stretch.shingles for seeker in seekers]))
+            for chunk in _in_chunks(members):
+                places = np.array([(row["doc_id"], row["start"]) for row in chunk])
+                texts = [self._shingles(row["words"]) for row in chunk]
+                sources = Sources(texts, wanted)
+                if found := [p for s in seekers for p in self._added(s, sources, places, texts)]:
+                    yield _passage_batch(found)
+
+    def _added(
+        self, seeker: _Seeker, sources: Sources, places: np.ndarray, texts: list[np.ndarray]
+    ) -> Iterator[tuple]:
+        """Verify the sources in turn, keeping the passages that add a word to those reported."""
+        (doc_id, start), stretch = seeker.place, seeker.stretch
+        waiting = np.flatnonzero((places[:, 0] < doc_id) & sources.holding(seeker.asked))
+        waiting = sources.possible(waiting, stretch, seeker.nearest_stops)
+        while len(waiting):
+            n, waiting, has_added = waiting[0], waiting[1:], False
+            for passage in self._in(seeker.place, stretch.shingles, places[n].tolist(), texts[n]):
+                if (inside := seeker.unreported[passage[1] - start : passage[2] - start]).any():
+                    inside[:], has_added = False, True
                     yield passage
+            if has_added:
+                seeker.nearest_stops = self._nearest_stops(stretch, seeker.unreported)
+                waiting = sources.possible(waiting, stretch, seeker.nearest_stops)
+
+    def _seeker(self, row: dict) -> _Seeker:
+        stretch = self._stretch(self._shingles(row["words"]))
+        asked = np.array(row["asked"], np.int64).view(np.uint64)
+        unreported = np.frombuffer(row["unreported"], bool).copy()
+        nearest_stops = self._nearest_stops(stretch, unreported)
+        return _Seeker((row["doc_id"], row["start"]), stretch, asked, unreported, nearest_stops)
+
+    def _stretch(self, shingles: np.ndarray) -> Stretch:
+        return Stretch(shingles, self.min_shingles, self.min_similarity)
 
-    def _crowds_of(self, stretch: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-        shingles = self._shingles(stretch["words"].as_py())
-        _, firsts, kind = np.unique(shingles, return_index=True, return_inverse=True)
-        at, *known = (field.to_numpy() for field in stretch["held"].values.flatten())
-        at_firsts = np.zeros((len(known), len(shingles)), np.int64)
-        at_firsts[:, at] = known
-        crowds, holders, is_held_later = at_firsts[:, firsts[kind]]
-        is_new = firsts[kind] == np.arange(len(kind))
-        limits = self.min_shingles, self.min_similarity
-        asked = telling_ends(holders, is_new, self._touching(_unreported_words(stretch)), *limits)
-        offered = possible_members(is_held_later > 0, is_new, *limits)
-        return np.unique(crowds[asked]), np.unique(crowds[offered])
-
-    def _touching(self, marked_words: np.ndarray) -> np.ndarray:
-        return np.convolve(marked_words, np.ones(self.shingle_words, bool), "valid")
+    def _nearest_stops(self, stretch: Stretch, unreported: np.ndarray) -> np.ndarray:
+        is_open = np.convolve(unreported, np.ones(self.shingle_words, bool), "valid")
+        return stretch.nearest_stops(is_open)
 
     def _shingles(self, words: bytes) -> np.ndarray:
         return run_hashes(np.frombuffer(words, np.uint32), self.shingle_words)
 
     def verify(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn pairs of stretches into the passages in them that are similar enough."""
+
+        def side(pair: dict, prefix: str) -> tuple:
+            place = pair[f"{prefix}doc_id"], pair[f"{prefix}start"]
+            return place, self._shingles(pair[f"{prefix}words"])
+
         for batch in candidates:
             rows = (row.as_py() for row in batch.to_struct_array())
-            found = [dict(zip(_PASSAGES.names, p, strict=True)) for r in rows for p in self._in(r)]
-            yield pa.RecordBatch.from_pylist(found, _PASSAGES)
+            pairs = (side(row, "") + side(row, "source_") for row in rows)
+            yield _passage_batch(passage for pair in pairs for passage in self._in(*pair))
 
-    def _in(self, pair: dict) -> Iterator[tuple]:
-        def place(side: str, found: range) -> tuple[int, int, int]:
-            start = pair[f"{side}start"] + found.start
-            return pair[f"{side}doc_id"], start, start + len(found) + self.shingle_words - 1
+    def _in(
+        self, place: Iterable[int], ours: np.ndarray, source: Iterable[int], theirs: np.ndarray
+    ) -> Iterator[tuple]:
+        def placed(doc_id: int, start: int, found: range) -> tuple[int, int, int]:
+            return doc_id, start + found.start, start + found.stop + self.shingle_words - 1
 
-        limits = self.min_shingles, self.min_similarity
-        sides = self._shingles(pair["words"]), self._shingles(pair["source_words"])
-        for ours, theirs, similarity in similar_ranges(*sides, *limits):
-            yield *place("", ours), *place("source_", theirs), similarity
+        for a, b, score in similar_ranges(ours, theirs, self.min_shingles, self.min_similarity):
+            yield *placed(*place, a), *placed(*source, b), score
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -210,12 +295,14 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     )
     result = scratch_path(spark, "passages")
     with scratch_scope(), temporary_settings(spark, _FREE_SHUFFLES):
-        shared = _shared_windows(texts, search.windows)
-        borrowed = shared.where("source.doc_id < doc_id")
-        pairs = materialize(_agreeing_stretches(borrowed, search, search.min_agreeing))
-        # One crowded window among those that agree is enough to hide a source.
-        own = shared.withColumn("source", _own_place())
-        crowded = _agreeing_stretches(own, search, search.min_agreeing, min_holders=3)
+        candidates = materialize_as_table(
+            _shared_windows(texts, search.windows)
+            .repartition("doc_id")
+            .sortWithinPartitions("doc_id")
+            .mapInArrow(search.candidates, from_arrow_schema(_CANDIDATES))
+        )
+        pairs = candidates.where("source_doc_id < doc_id")
+        crowded = candidates.where("source_doc_id = doc_id")
 
         ours, theirs, in_crowds = _fetch(
             texts, pairs.select(*_OWN), pairs.select(*_SOURCE), crowded.select(*_OWN)
@@ -253,79 +340,58 @@ def _shared_windows(rows: DataFrame, to_windows: Callable) -> DataFrame:
     sample = rows.sample(_HOT_SAMPLE, seed=0).mapInArrow(to_windows, _WINDOWS)
     recurring = sample.groupBy("key").count().where("count > 1").orderBy(F.desc("count"))
     hot = materialize(recurring.limit(_MAX_HOT_KEYS).selectExpr("key", "true AS is_hot"))
-    together = Window.partitionBy("key", F.when(F.col("is_hot"), F.col("doc_id")))
     shared = materialize_as_table(
         rows.mapInArrow(to_windows, _WINDOWS)
         .join(F.broadcast(hot), "key", "left")
-        .withColumns(
-            {
-                "source": F.min(_own_place()).over(together),
-                "holders": F.count("*").over(together),
-                "last_doc_id": F.max("doc_id").over(together),
-            }
-        )
-        .where("is_hot OR last_doc_id > source.doc_id")
-        .selectExpr("* EXCEPT (key, is_hot, last_doc_id)", "IF(is_hot, key, NULL) AS hot_key")
+        .fillna({"is_hot": False})
+        .repartition("key", F.when(F.col("is_hot"), F.col("doc_id")))
+        .sortWithinPartitions("key")
+        .mapInArrow(_with_first_holders, from_arrow_schema(_SHARED))
     )
+    source = [f"source_{name}" for name in _WINDOW_PLACE]
     overall = (
         shared.where("hot_key IS NOT NULL")
+        .groupBy("hot_key", *source)
+        .count()
         .groupBy("hot_key")
-        .agg(F.min("source").alias("first_source"), F.count("*").alias("all_holders"))
+        .agg(F.min(F.struct(*source)).alias("earliest"), F.sum("count").alias("all_holders"))
     )
     return shared.join(F.broadcast(overall), "hot_key", "left").selectExpr(
-        "doc_id",
         "function",
-        "first",
-        "last",
-        "coalesce(first_source, source) AS source",
+        *_WINDOW_PLACE,
+        *(f"coalesce(earliest.{name}, {name}) AS {name}" for name in source),
         "coalesce(all_holders, holders) AS holders",
     )
 
 
-def _agreeing_stretches(
-    windows: DataFrame, search: PassageSearch, enough: int, min_holders: int = 2
-) -> DataFrame:
-    """Find the stretches of a document and a source where the windows of enough functions overlap.
-
-    This interval join is a sweep. One function's windows never overlap within a document, so where
-    a window opens, only the latest one of each function can still be open. At least one of the
-    overlapping windows must have `min_holders`.
-    """
-    pair = ["doc_id", "source_doc_id"]
-    sweep = Window.partitionBy(*pair).orderBy("first", "function")
-    this = F.expr("struct(last, source, holders)")
-
-    def overlaps(other: Column, slack: int) -> Column:
-        return (
-            (other["last"] + slack >= F.col("first"))
-            & (other["source"]["last"] + slack >= F.col("source.first"))
-            & (other["source"]["first"] - slack <= F.col("source.last"))
-        ).eqNullSafe(True)
-
-    latest = {
-        f"latest_{n}": F.last(F.when(F.col("function") == n, this), ignorenulls=True).over(sweep)
-        for n in range(search.hashes)
-    }
-    is_held = [overlaps(F.col(n), 0) & (F.col(n)["holders"] >= min_holders) for n in latest]
-    seeds = (
-        windows.withColumn("source_doc_id", F.col("source.doc_id"))
-        .withColumns(latest)
-        .where(sum(overlaps(F.col(name), 0).cast("int") for name in latest) >= enough)
-        .where(reduce(or_, is_held))
-    )
-    opens_stretch = ~overlaps(F.col("previous"), search.min_words)
-    return (
-        seeds.withColumn("previous", F.lag(this).over(sweep))
-        .withColumn("stretch", F.count_if(opens_stretch).over(sweep))
-        .groupBy(*pair, "stretch")
-        .agg(
-            F.min("first").alias("start"),
-            (F.max("last") + search.min_words).alias("stop"),
-            F.min("source.first").alias("source_start"),
-            (F.max("source.last") + search.min_words).alias("source_stop"),
-        )
-        .drop("stretch")
-    )
+def _with_first_holders(windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the sorted windows whose key is hot or in several documents, with its first holder."""
+    for table in _whole_groups(windows, "key"):
+        keys, ids, is_hot = (table[name].to_numpy() for name in ("key", "doc_id", "is_hot"))
+        starts = group_starts(keys)
+        sizes = np.diff(starts, append=len(keys))
+        is_kept = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
+        is_kept |= is_hot[starts]
+        rows, sizes = np.flatnonzero(np.repeat(is_kept, sizes)), sizes[is_kept]
+        place = [table[name].to_numpy()[rows] for name in _WINDOW_PLACE]
+        firsts = np.repeat(np.lexsort([*place[::-1], keys[rows]])[sizes.cumsum() - sizes], sizes)
+        source = [column[firsts] for column in place]
+        hot_key = pa.array(keys[rows], mask=~is_hot[rows])
+        others = [table["function"].to_numpy()[rows], np.repeat(sizes, sizes), hot_key]
+        yield pa.record_batch(place + source + others, schema=_SHARED)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by a column, so that those of one value stay together."""
+    waiting = []
+    for batch in filter(len, batches):
+        values = batch[column].to_numpy()
+        if cut := int(values.searchsorted(values[-1])):
+            yield pa.Table.from_batches([*waiting, batch[:cut]])
+            waiting = []
+        waiting.append(batch[cut:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _fetch(texts: DataFrame, *requests: DataFrame) -> list[DataFrame]:
@@ -351,14 +417,7 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _verbatim(stretches: DataFrame, search: PassageSearch) -> DataFrame:
     """Pair each passage in some stretches with its first copy, and join those that run on."""
-    copies = _shared_windows(stretches, search.whole_passages).where("source.doc_id < doc_id")
-    placed = copies.selectExpr(
-        "doc_id",
-        "source.doc_id AS source_doc_id",
-        "source.first - first AS shift",
-        "first AS start",
-        "first + 1 AS stop",
-    )
+    placed = with_tallies(stretches, search.min_words, _copied_starts, _COPIES)
     return merge_ranges(placed, ["doc_id", "source_doc_id", "shift"]).selectExpr(
         "doc_id",
         "start",
@@ -370,6 +429,16 @@ def _verbatim(stretches: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _copied_starts(_block: pa.Table, own: np.ndarray, overall: np.ndarray) -> pa.Table:
+    """List the ranges in which passages start that an earlier document has, `shift` words on."""
+    is_copy = overall["doc_id"] < own["doc_id"]
+    doc, source, at = own["doc_id"][is_copy], overall["doc_id"][is_copy], own["at"][is_copy]
+    shift = overall["at"][is_copy] - at
+    opens = group_starts(doc, source, shift, at - np.arange(len(at)))
+    stops = at[opens] + np.diff(opens, append=len(at))
+    return pa.table([doc[opens], at[opens], stops, source[opens], shift[opens]], schema=_COPIES)
+
+
 def _originals(stretches: DataFrame) -> DataFrame:
     """Leave out the stretches that an earlier document has word for word."""
     digested = stretches.withColumn("digest", F.sha2("words", 256))
@@ -383,60 +452,69 @@ def _edited(stretches: DataFrame, found: DataFrame, search: PassageSearch) -> Da
     stretches = stretches.join(reported, "doc_id", "left").withColumn(
         "reported", F.expr("filter(reported, p -> p.start < stop AND start < p.stop)")
     )
-    stretches = materialize_as_table(_spread(stretches))
-    sources = stretches.select(*_OWN, "words").toDF(*_SOURCE, "source_words")
-    pairs = _possible_sources(stretches, search).join(sources.hint("merge"), _SOURCE)
+    stretches = materialize_as_table(stretches)
+    probes = _in_groups(with_tallies(stretches, search.shingle_words, search.probes, _PROBES))
+    seekers = probes.where("size(asked) > 0").select("group", *_OWN, *_SEEKER)
+    # The number is given, as the groups' few bytes would otherwise all go to one task.
+    partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _spread(pairs)
-        .join(stretches.hint("merge"), _OWN)
-        .sortWithinPartitions(*_OWN, *_SOURCE)
+        seekers.unionByName(_possible_sources(probes), allowMissingColumns=True)
+        .withColumn("is_source", F.col("asked").isNull())
+        .repartition(partitions, "group")
+        .sortWithinPartitions("group", "is_source", *_OWN)
         .mapInArrow(search.verify_unreported, from_arrow_schema(_PASSAGES))
     )
 
 
-def _possible_sources(stretches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Pair each stretch with all earlier ones that could add a word to its `reported` passages.
-
-    The stretches that hold a shingle are its `crowd`, named by a hash of their places. The
-    shingles of a common line have the same crowd, so its members are listed once for all of them.
-    """
-    shingles = stretches.select(*_OWN, "words")
-    shingles = shingles.mapInArrow(search.distinct_shingles, from_arrow_schema(_SHINGLES))
-    crowds = shingles.groupBy("key").agg(
-        F.count("*").alias("holders"),
-        F.min("doc_id").alias("first_doc_id"),
-        F.max("doc_id").alias("last_doc_id"),
-        F.bit_xor(F.xxhash64(*_OWN)).alias("crowd"),
-    )
-    held = join_lookup(shingles, crowds.where("first_doc_id < last_doc_id"), ["key"]).selectExpr(
-        *_OWN,
-        "struct(at, crowd, IF(first_doc_id < doc_id, holders, 0) AS holders,"
-        " int(last_doc_id > doc_id) AS is_held_later) AS shingle",
+def _in_groups(probes: DataFrame) -> DataFrame:
+    """Cut each family of stretches into groups that a task can hold. They change no result."""
+    sized = probes.withColumn("size", F.expr("stop - start"))
+    counted = with_running(sized, ["family"], _OWN, so_far=running_sum("size"))
+    group = F.expr(f"xxhash64(family, so_far DIV {_WORDS_AT_ONCE})")
+    return materialize_as_table(counted.withColumn("group", group).drop("family", "size", "so_far"))
+
+
+def _possible_sources(probes: DataFrame) -> DataFrame:
+    """List for each `group` earlier stretches, among them all that could add a word to it."""
+    asked = probes.select("group", "doc_id", F.explode("asked").alias("key"))
+    asked = asked.groupBy("key", "group").agg(F.max("doc_id").alias("last_doc_id"))
+    members = probes.withColumnRenamed("group", "source_group").where("size(offered) > 0")
+    offered = members.select("source_group", "doc_id", F.explode("offered").alias("key"))
+    offered = offered.groupBy("key", "source_group").agg(F.min("doc_id").alias("first_doc_id"))
+    linked = (
+        join_lookup(offered, asked, ["key"])
+        .where("first_doc_id < last_doc_id")
+        .groupBy("group", "source_group")
+        .agg(F.min("first_doc_id").alias("first_doc_id"), F.max("last_doc_id").alias("last_doc_id"))
     )
-    probes = materialize_as_table(
-        _spread(held)
-        .groupBy(*_OWN)
-        .agg(F.collect_list("shingle").alias("held"))
-        .join(stretches.hint("merge"), _OWN)
-        .mapInArrow(search.probes, from_arrow_schema(_PROBES))
-    )
-    members = probes.where("is_source").select(*_OWN, "crowd").toDF(*_SOURCE, "crowd")
-    pairs = join_lookup(members, probes.where("NOT is_source"), ["crowd"])
-    return pairs.where("source_doc_id < doc_id").select(*_OWN, *_SOURCE).distinct()
+    sources = join_lookup(members.select("source_group", *_OWN, "words"), linked, ["source_group"])
+    in_reach = sources.where("first_doc_id <= doc_id AND doc_id < last_doc_id")
+    return in_reach.select("group", *_OWN, "words")
 
 
-def _unreported_words(stretch: pa.StructScalar) -> np.ndarray:
-    start, words = stretch["start"].as_py(), np.frombuffer(stretch["words"].as_py(), np.uint32)
+def _unreported_words(stretch: dict) -> np.ndarray:
+    start, words = stretch["start"], np.frombuffer(stretch["words"], np.uint32)
     unreported = np.ones(len(words), bool)
-    for passage in stretch["reported"].as_py() or ():
+    for passage in stretch["reported"] or ():
         unreported[max(passage["start"] - start, 0) : max(passage["stop"] - start, 0)] = False
     return unreported
 
 
-def _spread(stretches: DataFrame) -> DataFrame:
-    """Deal stretches over all cores, as their few bytes would otherwise all go to one task."""
-    spark = stretches.sparkSession
-    return stretches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_OWN)
+def _in_chunks(stretches: Iterator[dict]) -> Iterator[list[dict]]:
+    chunk, words = [], 0
+    for stretch in stretches:
+        size = stretch["stop"] - stretch["start"]
+        if chunk and (len(chunk) + 1) * (words + size) > _SOURCE_CELLS:
+            yield chunk
+            chunk, words = [], 0
+        chunk.append(stretch)
+        words += size
+    yield chunk
+
+
+def _passage_batch(passages: Iterable[tuple]) -> pa.RecordBatch:
+    rows = [dict(zip(_PASSAGES.names, passage, strict=True)) for passage in passages]
+    return pa.RecordBatch.from_pylist(rows, _PASSAGES)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -446,10 +524,6 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.where("reach IS NULL OR stop > reach").drop("reach")
 
 
-def _own_place() -> Column:
-    return F.struct("doc_id", "first", "last")
-
-
 def _hashed_in_chunks(docs: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
     """Yield the ids and the hashed words of a few whole documents at a time."""
     ids, texts, size = [], [], 0

@@ -1,9 +1,11 @@
 import random
+import time
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm.compact_windows import run_hashes, similar_ranges
+from tallyhouse.llm.passage_ends import Sources, Stretch
 
 
 def test_a_passage_beside_more_heavily_edited_text_is_kept():
@@ -35,3 +37,49 @@ def test_every_aligned_range_that_brute_force_finds_is_covered(kinds):
                 sides = a[i : last_i + 1], b[j : last_j + 1]
                 if min(map(len, sides)) >= width and similarity(*sides) >= 0.8:
                     assert covered.issuperset(range(i, last_i + 1))
+
+
+def test_long_loops_that_differ_too_much_are_dismissed_quickly():
+    theirs = np.tile(np.arange(30, dtype=np.uint32), 200)
+    ours = np.where(theirs == 7, 99, theirs)
+    began = time.process_time()
+    assert not list(similar_ranges(run_hashes(ours, 5), run_hashes(theirs, 5), 46, 0.8))
+    assert time.process_time() - began < 3
+
+
+@pytest.mark.parametrize("kinds", [4, 25, 120, 5000])
+def test_the_bounds_keep_every_source_that_adds_a_shingle(kinds):
+    chance, width, checked = random.Random(kinds), 8, 0
+
+    def edited(text: list[int]) -> np.ndarray:
+        cut = chance.choice([0, 0, chance.randrange(len(text))])
+        edits = (
+            chance.choices([[v], [], [chance.randrange(2 * kinds)], [v, -n]], [12, 1, 1, 1])[0]
+            for n, v in enumerate(text[cut:] + text[:cut], chance.randrange(1000))
+        )
+        return np.array([value for edit in edits for value in edit])
+
+    for _ in range(150):
+        base = chance.choices(range(kinds), k=40)
+        ours, texts = Stretch(edited(base), width, 0.8), [edited(base) for _ in range(8)]
+        is_open = ours.places == chance.choice(ours.places)
+        nearest_stops = ours.nearest_stops(is_open)
+        counts = sum(np.isin(ours.shingles, text) for text in texts)
+        sources = Sources(texts, np.sort(ours.shingles))
+        holding = sources.holding(ours.shingles[ours.telling_shingles(counts, nearest_stops)])
+        kept = sources.possible(np.flatnonzero(holding), ours, nearest_stops)
+        for n, text in enumerate(texts):
+            if any(is_open[a].any() for a, _, _ in similar_ranges(ours.shingles, text, width, 0.8)):
+                checked += 1
+                assert n in kept
+    assert checked > 100
+
+
+def test_near_copies_are_ruled_out_unverified_by_what_only_they_hold():
+    base = np.arange(122, dtype=np.uint32)
+    ours = Stretch(run_hashes(np.where(np.isin(base, [39, 43, 78, 82]), 999, base), 5), 46, 0.8)
+    copies = [run_hashes(np.where(base == n, 1000, base), 5) for n in range(122)]
+    sources = Sources([*copies, ours.shingles], np.sort(ours.shingles))
+    nearest_stops = ours.nearest_stops(np.ones(len(ours.places), bool))
+    assert ours.possible_members(np.isin(ours.shingles, copies[121]), nearest_stops).any()
+    assert sources.possible(np.arange(123), ours, nearest_stops).tolist() == [122]

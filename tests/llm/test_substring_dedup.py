@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, substring_dedup
 from tallyhouse.llm.compact_windows import compact_windows
 from tallyhouse.llm.substring_dedup import remove_passages, repeated_passages
 from tests.llm.support import documents, prose, stored_rows
@@ -101,6 +101,20 @@ def test_edited_copies_are_found_where_earlier_texts_hold_their_lines(spark, con
     assert covered == nearly_repeated_words(rows)
 
 
+def test_near_copies_give_the_same_passages_however_they_are_grouped(spark, monkeypatch):
+    chance, base = random.Random(0), prose(0, 150).split()
+    rows = [
+        (n, " ".join(word if chance.random() > 0.04 else f"edit{n % 7}" for word in base))
+        for n in range(200)
+    ]
+    passages = rows_of(repeated_passages(documents(spark, rows)))
+    assert passages
+    assert_sound_and_complete(passages, rows)
+    monkeypatch.setattr(substring_dedup, "_WORDS_AT_ONCE", 1_000)
+    monkeypatch.setattr(substring_dedup, "_SOURCE_CELLS", 20_000)
+    assert rows_of(repeated_passages(documents(spark, rows))) == passages
+
+
 def nearly_repeated_words(rows) -> set[tuple[int, int]]:
     """Compare every 50 words with all earlier 50 that begin and end alike."""
     earlier, repeated = defaultdict(list), set()
