@@ -76,9 +76,13 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and locate secrets, taking documents for repositories and sources for owners."""
+    """Count and locate secrets, taking documents for repositories and sources for owners.
+
+    A base span is its pattern's whole match, so that of an assignment begins with the keyword.
+    """
     docs = read_table(spark, folder, "documents")
     findings = scan_secrets(docs, repository="doc_id", owner="source").where("is_reported")
+    findings = findings.withColumn("start", F.expr("IF(is_base, match_start, start)"))
 
     def listed(condition: Column) -> Column:
         label = F.concat_ws(":", "kind", "start", "stop").alias("label")

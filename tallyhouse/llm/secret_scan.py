@@ -80,6 +80,7 @@ def scan_secrets(
     `repository` and `owner` name columns; null is one owner or repository like any other. A row
     has `doc_id`, `kind`, `kind_rank`, `is_base`, the value's `start` and `stop` (code points from
     0, without `stop`), `secret_hash`, `n_repositories`, `n_owners`, `verdict` and `is_reported`.
+    The whole match, with a lead such as `token=`, runs from `match_start` to the same `stop`.
     The verdict is `example` from both given counts on, else `live` if the value looks random, else
     `placeholder`. Spans of base kinds are reported, and live ones that lie in no base span.
 
@@ -160,8 +161,9 @@ def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[Ki
     return (
         hashed.withColumn("stop", F.sum("advance").over(in_text).cast("int"))
         .withColumn("start", F.expr("stop - length"))
+        .withColumn("match_start", F.expr("stop - match_length"))
         .where("qualifies")
-        .drop("text_hash", "number", "advance", "length", "qualifies")
+        .drop("text_hash", "number", "advance", "length", "match_length", "qualifies")
     )
 
 
@@ -178,6 +180,7 @@ def _with_gaps(kind: Kind, rank: int) -> Column:
             F.lit(kind.is_base).alias("is_base"),
             (F.length(gap) + F.length(match)).alias("advance"),
             F.length(value).alias("length"),
+            F.length(match).alias("match_length"),
             value.alias("value"),
             qualifies.alias("qualifies"),
         )

@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests."""
 
+import random
 import re
 from hashlib import sha256
 
@@ -19,7 +20,7 @@ OWN_TOKEN, COPIED_TOKEN = "zq_7Kx2Vb9Lm4Rt8Yw3Hn6Pd", "zq_5Gs1Jc8Uf3Wn7Ek2Bz9Mt"
 
 def plain_row(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, length) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -48,7 +49,25 @@ def test_odd_rows_and_boundaries(spark, tmp_path, as_if_huge):
     table.write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(queries.secret_spans(spark, str(tmp_path)))
     assert [row[:-1] for row in found] == [plain_row(*row) for row in rows]
-    assert found[5][-1] == "assign:6:46,hex:6:46,access:47:83,hex:51:83"
+    assert found[5][-1] == "assign:0:46,hex:6:46,access:47:83,hex:51:83"
+
+
+def test_an_assignment_is_located_from_its_keyword_on(spark, tmp_path):
+    table = documents(spark, [(1, f"😀 my_API_KEY' = 'abcdefgh' {OWN_TOKEN}")])
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    digest = sha256(b"assign:5:25").hexdigest()
+    found = rows_of(queries.secret_spans(spark, str(tmp_path)))
+    assert found == [(1, 1, 0, 0, digest, "assign:5:25,opaque:27:51")]
+
+
+def test_jumbled_pieces_of_secrets_have_the_plainly_matched_spans(spark, tmp_path):
+    pieces = ["token", "PASSWD=", "Secret: ", "apikey", "api_\u212aey=", "AKIA", "Q7" * 6, "a1" * 8]
+    pieces += ["0f" * 16, "password", *"=:'\" .-/\t\n\0é😀\u0301\u2028"]
+    chance = random.Random(0)
+    rows = [(n, "".join(chance.choices(pieces, k=n % 60))) for n in range(2_000)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.secret_spans(spark, str(tmp_path)).drop("spans"))
+    assert found == [plain_row(*row) for row in rows]
 
 
 def test_spread_tells_copied_examples_from_live_credentials(spark):
