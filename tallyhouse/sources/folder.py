@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -29,6 +29,12 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def literal_paths(spark: SparkSession, paths: Iterable[str]) -> Sequence[str]:
+    """Escape many paths for a reader. They reach the JVM in one call rather than in one each."""
+    util = spark._jvm.java.util
+    return util.Collections.list(util.StringTokenizer("\0".join(map(literal_path, paths)), "\0"))
+
+
 class Folder:
     """A folder that may or may not exist yet. `path` is fully qualified, scheme included."""
 

@@ -17,7 +17,7 @@ from tallyhouse.execution import materialize, materialize_as_table, scratch_path
 from tallyhouse.functions.text import BYTE_ORDER_MARK, decoded_file_name, strip
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources.folder import Folder, literal_path
+from tallyhouse.sources.folder import Folder, literal_path, literal_paths
 
 # The most file names that are held outside a DataFrame at a time.
 FILES_PER_PAGE = 100_000
@@ -152,7 +152,7 @@ def _read_text(spark: SparkSession, paths: Collection[str], options: Mapping) ->
 
     def read(some: Collection[str], name: str, settings: Mapping[str, object]) -> DataFrame:
         reader = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True, **settings)
-        return reader.text([literal_path(path) for path in some]).selectExpr(
+        return reader.text(literal_paths(spark, some)).selectExpr(
             "value",
             f"{name} AS encoded_name",
             "_metadata.file_size AS file_size",

@@ -12,8 +12,9 @@ import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -34,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STRETCH_BYTES = 128 << 20
 
 _COPY_BUFFER_BYTES = 1 << 20
+_PARTS_PER_BATCH = 10_000
 
 
 def write_text_files(
@@ -169,20 +171,26 @@ class _Tasks:
     preamble: bytes
 
     def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, chunks in groupby(_file_chunks(batches), key=itemgetter(0)):
-            with open(part := self._new_path(), "wb") as output:
-                size = sum(output.write(content) for _, content in chunks)
-            yield pa.record_batch({"file_name": [name], "part": [part], "size": [size]})
+        files = groupby(_file_chunks(batches), key=itemgetter(0))
+        parts = (self._write_part(name, chunks) for name, chunks in files)
+        while some := list(islice(parts, _PARTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
 
     def fill_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the files of one stretch, and name those whose draft other tasks fill too."""
         rows = (row for batch in batches for row in batch.to_pylist())
         stretch_of = itemgetter("file_name", "start", "is_shared")
         for (name, start, is_shared), orders in groupby(rows, key=stretch_of):
+            opening = list(islice(orders, 2))
+            if len(opening) == 1 and not is_shared and not self.preamble:
+                # A folder without hard links gets a copy instead.
+                with suppress(OSError):
+                    self._publish(opening[0]["part"], name)
+                    continue
             draft = self._shared_draft(name) if is_shared else self._new_path()
             with open(os.open(draft, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as untruncated:
                 untruncated.seek(start)
-                self._copy(orders, untruncated)
+                self._copy(chain(opening, orders), untruncated)
             if is_shared:
                 yield pa.record_batch({"file_name": [name]})
             else:
@@ -191,11 +199,19 @@ class _Tasks:
     def publish_shared_drafts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["file_name"].to_pylist():
-                # Renaming a link leaves the draft in place for a retry.
-                os.link(self._shared_draft(name), link := self._new_path())
-                os.replace(link, f"{self.target}/{name}")
+                self._publish(self._shared_draft(name), name)
             yield batch
 
+    def _write_part(self, name: str, chunks: Iterable[tuple[str, bytes]]) -> dict:
+        with open(part := self._new_path(), "wb") as output:
+            size = sum(output.write(content) for _, content in chunks)
+        return {"file_name": name, "part": part, "size": size}
+
+    def _publish(self, draft: str, name: str) -> None:
+        # Renaming a link leaves the draft in place for a retry.
+        os.link(draft, link := self._new_path())
+        os.replace(link, f"{self.target}/{name}")
+
     def _copy(self, orders: Iterable[dict], output: BinaryIO) -> None:
         if output.tell() == 0:
             output.write(self.preamble)
